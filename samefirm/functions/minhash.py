@@ -1,0 +1,44 @@
+"""MinHash band keys: texts that share most of their two-character pieces tend to share a key."""
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from samefirm.functions.subsequence import code_points, offsets
+from samefirm.functions.text import ColumnOrName
+
+
+def band_keys(text: ColumnOrName, bands: int, hashes_per_band: int) -> Column:
+    """An array of one key per band, for text that is not null.
+
+    Two texts whose pieces have Jaccard similarity J agree in a band with probability
+    ``J ** hashes_per_band``. Equal texts agree in all of them.
+    """
+
+    @F.arrow_udf(T.ArrayType(T.LongType()))
+    def minhash_bands(texts: pa.Array) -> pa.Array:
+        # Each text starts with a space, which also closes the last piece of the text before it.
+        characters = code_points(texts).astype(np.uint64)
+        pieces = _mix(characters << np.uint64(32) | np.roll(characters, -1)).astype(np.uint32)
+        starts = offsets(pc.utf8_length(texts).to_numpy())
+        seeds = _mix(np.arange(1, bands * hashes_per_band + 1, dtype=np.uint64))
+        keys = np.empty((len(texts), bands), np.uint64)
+        for band, multipliers in enumerate(np.split(seeds.astype(np.uint32) | 1, bands)):
+            key = np.full(len(texts), band << 32, np.uint64)
+            for multiplier in multipliers:
+                key = _mix(key + np.minimum.reduceat(pieces * multiplier, starts))
+            keys[:, band] = key
+        ends = np.arange(len(texts) + 1, dtype=np.int32) * bands
+        return pa.ListArray.from_arrays(ends, keys.ravel().view(np.int64))
+
+    return minhash_bands(F.concat(F.lit(" "), text))
+
+
+def _mix(values: np.ndarray) -> np.ndarray:
+    """The SplitMix64 finalizer (Steele et al., 2014)."""
+    values = (values ^ values >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
+    values = (values ^ values >> np.uint64(27)) * np.uint64(0x94D049BB133111EB)
+    return values ^ values >> np.uint64(31)

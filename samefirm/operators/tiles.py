@@ -1,0 +1,152 @@
+"""Score the pairs within blocks, tile by tile.
+
+A tile ships a few hundred records to a task in place of the many thousand pairs they form. Pairs
+exist only as positions inside the task, and only those that the caller wants become rows.
+"""
+
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from samefirm.functions.similarity import sort_tokens
+from samefirm.functions.subsequence import ValuePairs, offsets, ranges, split_by_weight
+from samefirm.operators.blocking import Blocks
+from samefirm.operators.cleaning import require_columns
+from samefirm.operators.scoring import POINTS_PER_FIELD
+from samefirm.operators.spec import MatchSpec
+
+# Optional columns that select pairs: the fewest points that a left record accepts, and a value on
+# both sides that rules a pair out where it is equal.
+FLOOR = "_floor"
+EXCLUDE = "_exclude"
+
+_PAIRS_PER_STEP = 262_144
+
+
+def score_blocks(
+    left: DataFrame, right: DataFrame, spec: MatchSpec, unless_equal: tuple[str, str] | None = None
+) -> DataFrame:
+    """Every pair of records in the same block, with ``<name>_points`` and their total ``points``.
+
+    Columns that ``spec`` does not mention, such as record IDs, are carried along and must be named
+    differently on the two sides. A pair is left out if the left and the right column named by
+    ``unless_equal`` hold the same value. To get only good pairs, use ``operators.search``.
+    """
+    blocks = Blocks(*comparable(left, right, spec, unless_equal), spec.block)
+    return TileScorer(spec).score(blocks.tiles())
+
+
+def value_column(name: str) -> str:
+    """The column in which ``comparable`` puts the value of a field."""
+    return f"_value_{name}"
+
+
+def comparable(
+    left: DataFrame, right: DataFrame, spec: MatchSpec, unless_equal: tuple[str, str] | None = None
+) -> list[DataFrame]:
+    """Both sides in the form that tiles hold. Tokens are sorted here, once per record."""
+    values = [sort_tokens(column).alias(value_column(name)) for name, column in spec.fuzzy.items()]
+    values += [F.col(column).alias(value_column(name)) for name, column in spec.exact.items()]
+    sides = []
+    for records, excluding in zip((left, right), unless_equal or (None, None)):
+        require_columns(records, spec.columns)
+        if excluding:
+            records = records.withColumn(EXCLUDE, F.col(excluding))
+        carried = [column for column in records.columns if column not in spec.columns]
+        sides.append(records.select(*carried, *spec.block, *values))
+    return sides
+
+
+@dataclass(frozen=True)
+class TileScorer:
+    """Scores tiles of ``comparable`` records.
+
+    With a ``depth``, only pairs among a left record's ``depth`` best totals in the tile are kept.
+    """
+
+    spec: MatchSpec
+    depth: int | None = None
+
+    def score(self, tiles: DataFrame) -> DataFrame:
+        def score_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield from self.score_batch(batch)
+
+        return tiles.mapInArrow(score_partition, self.schema(tiles))
+
+    def schema(self, tiles: DataFrame) -> T.StructType:
+        """The carried columns of both sides, then the points."""
+        fields = [field for side in tiles.schema for field in side.dataType.elementType]
+        carried = [T.StructField(f.name, f.dataType) for f in fields if self._is_carried(f.name)]
+        points = [T.StructField(c, T.IntegerType()) for c in (*self.spec.point_columns, "points")]
+        return T.StructType(carried + points)
+
+    def score_batch(self, tiles: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        """Scored pairs in bounded steps. A left record's pairs in one tile stay together."""
+        left, right = tiles["left"].flatten(), tiles["right"].flatten()
+        n_left, n_right = (side.value_lengths().to_numpy().astype(np.int64) for side in tiles)
+        first_partner, n_partners = np.repeat(offsets(n_right), n_left), np.repeat(n_right, n_left)
+        columns = [field.name for field in left.type]
+        values = {
+            column: ValuePairs(left.field(column), right.field(column))
+            for column in (*map(value_column, self.spec.fields), EXCLUDE)
+            if column in columns
+        }
+        floor = left.field(FLOOR).to_numpy().copy() if FLOOR in columns else None
+
+        for step in split_by_weight(np.arange(len(left)), n_partners, _PAIRS_PER_STEP):
+            i, j = np.repeat(step, n_partners[step]), ranges(first_partner[step], n_partners[step])
+            if EXCLUDE in values:
+                allowed = ~values[EXCLUDE].equal(i, j)
+                i, j = i[allowed], j[allowed]
+            i, j, points = self._points(values, i, j, floor)
+            earned = {f"{name}_points": points[name] for name in self.spec.fields}
+            carried = {**self._carried(left, i), **self._carried(right, j)}
+            yield pa.RecordBatch.from_pydict({**carried, **earned, "points": sum(earned.values())})
+
+    def _points(self, values: dict[str, ValuePairs], i, j, floor: np.ndarray | None):
+        """Score cheap fields first, and drop each pair as soon as it can no longer be wanted."""
+        full = np.int32(POINTS_PER_FIELD)
+        points = {name: values[value_column(name)].equal(i, j) * full for name in self.spec.exact}
+        pending = {name: values[value_column(name)] for name in self.spec.fuzzy}
+        while True:
+            if floor is not None:
+                keep = self._promising(i, j, points, pending, floor)
+                i, j = i.take(keep), j.take(keep)
+                points = {name: earned.take(keep) for name, earned in points.items()}
+            if not pending:
+                return i, j, points
+            name = next(iter(pending))
+            points[name] = pending.pop(name).ratio(i, j)
+
+    def _promising(self, i, j, points: dict, pending: dict, floor: np.ndarray) -> np.ndarray:
+        earned = sum(points.values(), np.zeros(len(i), np.int32))
+        if self.depth and len(i):
+            _raise_floor(floor, i, earned, self.depth)
+        shortfall = floor.take(i) - earned
+        keep = np.flatnonzero(shortfall <= POINTS_PER_FIELD * len(pending))
+        i, j = i.take(keep), j.take(keep)
+        within_reach = sum(field.ratio_ceiling(i, j) for field in pending.values())
+        return keep[shortfall.take(keep) <= within_reach]
+
+    def _is_carried(self, column: str) -> bool:
+        return column not in (FLOOR, EXCLUDE, *map(value_column, self.spec.fields))
+
+    def _carried(self, records: pa.StructArray, positions: np.ndarray) -> dict[str, pa.Array]:
+        names = [field.name for field in records.type if self._is_carried(field.name)]
+        return {name: records.field(name).take(positions) for name in names}
+
+
+def _raise_floor(floor: np.ndarray, i: np.ndarray, earned: np.ndarray, depth: int) -> None:
+    """Lift each left record's floor to the ``depth``-th highest total that it has earned so far."""
+    starts = np.flatnonzero(np.diff(i, prepend=-1))
+    best = np.maximum.reduceat(earned, starts)
+    for _ in range(depth - 1):
+        earned = np.where(earned < np.repeat(best, np.diff(starts, append=len(i))), earned, 0)
+        best = np.maximum.reduceat(earned, starts)
+    floor[i[starts]] = np.maximum(floor[i[starts]], best)
