@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from samefirm.functions.text import WORD_CHARACTERS, ColumnOrName, has_content
+from samefirm.functions.text import NON_WORD, ColumnOrName, has_content
 
 PHONE_LENGTH = 10
 POSTAL_LENGTH = 5
@@ -54,7 +54,7 @@ def _expand_exponent(scientific: Column) -> Column:
 
 def strip_formatting(text: ColumnOrName) -> Column:
     """Delete punctuation and white space. Empty or punctuation-only text becomes null."""
-    return F.when(has_content(text), F.regexp_replace(text, f"[^{WORD_CHARACTERS}]+", ""))
+    return F.when(has_content(text), F.regexp_replace(text, NON_WORD, ""))
 
 
 def cut_to_length(text: Column, length_limit: int | None, keep: str = "last") -> Column:
@@ -73,7 +73,8 @@ def null_listed(text: Column, deny: Collection[object]) -> Column:
 
 def null_repeated(text: Column) -> Column:
     """Null where the value has exactly one distinct character, like ``00000`` or ``7``."""
-    return F.when(~text.rlike(r"(?s)\A(.)\1*+\z"), text)
+    # Extracting, unlike a condition, evaluates the expression behind ``text`` only once.
+    return F.get(F.regexp_extract_all(text, F.lit(r"(?s)\A(?!(.)\1*+\z).*"), 0), 0)
 
 
 def clean_number(

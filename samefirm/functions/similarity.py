@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from samefirm.functions.subsequence import ValuePairs
-from samefirm.functions.text import WORD_CHARACTERS, ColumnOrName
+from samefirm.functions.text import NON_WORD, ColumnOrName
 
 Scorer = Callable[[Column, Column], Column]
 
@@ -43,8 +43,8 @@ def partial_ratio(left: ColumnOrName, right: ColumnOrName) -> Column:
 
 def tokens(text: ColumnOrName) -> Column:
     """The lower-cased words, sorted. Latin-1 accents and symbols are deleted beforehand."""
-    without_latin_1 = F.regexp_replace(text, r"[\x80-\xff]+", "")
-    words = F.lower(F.regexp_replace(without_latin_1, f"[^{WORD_CHARACTERS}]+", " "))
+    without_latin_1 = F.regexp_replace(text, r"[\x80-\xff]", "")
+    words = F.lower(F.regexp_replace(without_latin_1, NON_WORD, " "))
     return F.sort_array(F.array_remove(F.split(words, " "), ""))
 
 

@@ -1,6 +1,7 @@
 """Text cleaning as built-in Spark expressions: no UDF and no shuffle."""
 
 import re
+import string
 from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column
@@ -12,25 +13,33 @@ ColumnOrName = Column | str
 Replacements = Mapping[str, str] | Sequence[tuple[str, str]]
 
 # Java's \w and \s cover ASCII only, so the Unicode classes are spelled out.
-WORD_CHARACTERS = r"\p{L}\p{N}_"
-SPACE_CHARACTERS = r"\t-\r\x1c-\x1f\x85\p{Z}"
+_WORD = r"\p{L}\p{N}_"
+_SPACE = r"\t-\r\x1c-\x1f\x85\p{Z}"
+
+# Java tests listed ASCII characters with one table lookup. Ruling them out first changes no result
+# and spares nearly every character the much slower Unicode tests.
+_COMMON = string.ascii_letters + string.digits
+NON_WORD = f"[[^{_COMMON}]&&[^{_WORD}]]"
+_PUNCTUATION = f"[[^{_COMMON} ]&&[^{_WORD}{_SPACE}]]"
+_WHITESPACE = f"[[^{_COMMON}]&&[{_SPACE}]]"
 
 _REGEX_SYNTAX = re.compile(r"[\\^$.|?*+()\[\]{}]")
+_MAX_NESTED_RULES = 50
 
 
 def has_content(text: ColumnOrName) -> Column:
     """Whether anything, even white space, survives ``strip_punctuation``; null for null."""
-    return F.rlike(text, F.lit(f"[{WORD_CHARACTERS}{SPACE_CHARACTERS}]"))
+    return F.rlike(text, F.lit(f"[{_WORD}{_SPACE}]"))
 
 
 def strip_punctuation(text: ColumnOrName) -> Column:
     """Delete everything but letters, numbers, underscores and white space."""
-    return F.regexp_replace(text, f"[^{WORD_CHARACTERS}{SPACE_CHARACTERS}]+", "")
+    return F.regexp_replace(text, _PUNCTUATION, "")
 
 
 def collapse_whitespace(text: ColumnOrName) -> Column:
     """Trim, and turn every run of white space into one space."""
-    return F.trim(F.regexp_replace(text, f"[{SPACE_CHARACTERS}]+", " "))
+    return F.trim(F.regexp_replace(text, f"{_WHITESPACE}+", " "))
 
 
 def normalize_text(text: ColumnOrName) -> Column:
@@ -46,7 +55,9 @@ def replace_terms(text: Column, replacements: Replacements) -> Column:
 
     Rules use Java regex syntax, with ``$1`` for a group. Plain words skip the regex engine.
     """
-    rules = replacements.items() if isinstance(replacements, Mapping) else replacements
+    rules = list(replacements.items() if isinstance(replacements, Mapping) else replacements)
+    if len(rules) > _MAX_NESTED_RULES:
+        return _replace_in_groups(text, rules)
     for pattern, replacement in rules:
         if pattern and not _REGEX_SYNTAX.search(pattern + replacement):
             text = F.replace(text, F.lit(pattern), F.lit(replacement))
@@ -55,6 +66,17 @@ def replace_terms(text: Column, replacements: Replacements) -> Column:
     return text
 
 
+def _replace_in_groups(text: Column, rules: list[tuple[str, str]]) -> Column:
+    """Fold over groups of rules, since one expression nested that deep would overflow the stack."""
+    starts = range(0, len(rules), _MAX_NESTED_RULES)
+
+    def apply_group(so_far: Column, number: Column) -> Column:
+        groups = (replace_terms(so_far, rules[at : at + _MAX_NESTED_RULES]) for at in starts)
+        return F.elt(number, *groups)
+
+    return F.aggregate(F.sequence(F.lit(1), F.lit(len(starts))), text, apply_group)
+
+
 def replace_tokens(text: ColumnOrName, replacements: Replacements) -> Column:
     """Replace the space-separated tokens that equal a listed word, and leave all others alone."""
     lookup = F.create_map(*(F.lit(word) for rule in dict(replacements).items() for word in rule))

@@ -46,10 +46,11 @@ def add_score_sum(pairs: DataFrame, fuzzy: Iterable[str], exact: Iterable[str])
     )
 
 
-def rescale_scores(pairs: DataFrame, fuzzy: Iterable[str]) -> DataFrame:
-    """Bring the named fuzzy scores from 0-100 to 0-1, the range of the exact ones."""
+def rescale_scores(pairs: DataFrame, fuzzy: Iterable[str], exact: Iterable[str]) -> DataFrame:
+    """Make the named scores doubles from 0 to 1, so that fuzzy and exact ones weigh the same."""
+    full_scores = {**dict.fromkeys(fuzzy, POINTS_PER_FIELD), **dict.fromkeys(exact, 1)}
     return pairs.withColumns(
-        {f"{name}_score": F.col(f"{name}_score") / POINTS_PER_FIELD for name in fuzzy}
+        {f"{name}_score": F.expr(f"`{name}_score` / {full}") for name, full in full_scores.items()}
     )
 
 

@@ -109,7 +109,7 @@ def sample_pairs(
         sample_rows(pairs, PAIR_KEY, fraction, seed)
         .transform(scoring.add_scores, fuzzy, exact)
         .transform(scoring.add_score_sum, fuzzy, exact)
-        .transform(scoring.rescale_scores, fuzzy)
+        .transform(scoring.rescale_scores, fuzzy, exact)
         .transform(with_label)
         .select(*PAIR_KEY, *_SCORES, "label")
     )

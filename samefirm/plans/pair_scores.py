@@ -1,8 +1,9 @@
 """Scores for the review queue, a table that already holds both records of each pair."""
 
 from collections.abc import Callable, Mapping
+from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from samefirm.functions import numbers, similarity, text
 from samefirm.operators import scoring
@@ -15,7 +16,6 @@ _CLEANERS = {
     "phone": numbers.clean_phone,
     "postal": numbers.clean_postal_code,
 }
-_CLEANED_COLUMNS = [f"{field}_{side}_clean" for field in _CLEANERS for side in (1, 2)]
 
 FUZZY_COMPARISONS = {
     "name": ("name_1_clean", "name_2_clean", similarity.token_sort_ratio),
@@ -28,15 +28,18 @@ EXACT_COMPARISONS = {
 }
 
 
+@cache
+def _cleaned_sides() -> dict[str, Column]:
+    return {
+        f"{field}_{side}_clean": clean(f"{field}_{side}")
+        for field, clean in _CLEANERS.items()
+        for side in (1, 2)
+    }
+
+
 def with_clean_sides(pairs: DataFrame) -> DataFrame:
     """Append ``<field>_1_clean`` and ``<field>_2_clean`` for the five compared fields."""
-    return pairs.withColumns(
-        {
-            f"{field}_{side}_clean": clean(f"{field}_{side}")
-            for field, clean in _CLEANERS.items()
-            for side in (1, 2)
-        }
-    )
+    return pairs.withColumns(_cleaned_sides())
 
 
 def with_scores(
@@ -49,6 +52,11 @@ def with_scores(
     return scoring.add_score_sum(scored, [name for name in fuzzy if name not in exact], exact)
 
 
+def with_features(pairs: DataFrame) -> DataFrame:
+    """Like ``with_scores``, but with all five scores from 0 to 1."""
+    return scoring.rescale_scores(with_scores(pairs), FUZZY_COMPARISONS, EXACT_COMPARISONS)
+
+
 def read_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw review queue."""
     return tables.REVIEW_PAIRS.read(spark, data_dir, spread=True)
@@ -57,7 +65,7 @@ def read_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def drop_incomplete(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the queued pairs and keep those in which no field is missing on either side."""
     cleaned = with_clean_sides(read_pairs(spark, data_dir))
-    return cleaned.select("pair_id", *_CLEANED_COLUMNS).dropna()
+    return cleaned.select("pair_id", *_cleaned_sides()).dropna()
 
 
 def score_pairs(
@@ -79,8 +87,8 @@ def score_exact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rescale_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each queued pair's five scores from 0 to 1, the form in which the models take them."""
-    scores = score_pairs(spark, data_dir).drop("scores_sum", "score_normalized")
-    return scoring.rescale_scores(scores, FUZZY_COMPARISONS)
+    features = [f"{name}_score" for name in (*FUZZY_COMPARISONS, *EXACT_COMPARISONS)]
+    return with_features(read_pairs(spark, data_dir)).select("pair_id", *features)
 
 
 def sum_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -69,7 +69,7 @@ SCORE_EXACT = f"{WITH_SCORED} SELECT pair_id, city_score, phone_score, postalcod
 RESCALE_SCORES = f"""
 {WITH_SCORED}
 SELECT pair_id, name_score / 100 AS name_score, street_score / 100 AS street_score,
-    city_score, phone_score, postalcode_score
+    COLUMNS('^(city|phone|postalcode)_score$')::DOUBLE
 FROM scored
 """
 

@@ -20,12 +20,8 @@ def _judged(pairs: DataFrame) -> DataFrame:
     return pairs.where("is_match IN (0, 1)").withColumnRenamed("is_match", "label")
 
 
-def _with_features(pairs: DataFrame) -> DataFrame:
-    return scoring.rescale_scores(pair_scores.with_scores(pairs), pair_scores.FUZZY_COMPARISONS)
-
-
 def _scored_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _with_features(_judged(pair_scores.read_pairs(spark, data_dir)))
+    return pair_scores.with_features(_judged(pair_scores.read_pairs(spark, data_dir)))
 
 
 def stratified_split(
@@ -75,7 +71,7 @@ def classify_review_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Unless both verdicts occur there is nothing to learn from, and there are no rows.
     """
-    scored = _with_features(pair_scores.read_pairs(spark, data_dir))
+    scored = pair_scores.with_features(pair_scores.read_pairs(spark, data_dir))
     matcher = LogisticMatcher.fit(count_examples(_judged(scored), _FEATURES), _FEATURES)
     return scored.where(F.isnull("is_match") & F.lit(matcher.is_fitted)).select(
         "pair_id",
