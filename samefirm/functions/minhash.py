@@ -7,7 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from samefirm.functions.subsequence import code_points, offsets
+from samefirm.functions.runs import code_points, offsets
 from samefirm.functions.text import ColumnOrName
 
 

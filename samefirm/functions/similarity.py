@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from samefirm.functions.subsequence import ValuePairs
+from samefirm.functions.subsequence import TextPairs
 from samefirm.functions.text import NON_WORD, ColumnOrName
 
 Scorer = Callable[[Column, Column], Column]
@@ -23,14 +23,14 @@ def _row_by_row(method: Callable, left: ColumnOrName, right: ColumnOrName) -> Co
     @F.arrow_udf(T.IntegerType())
     def subsequence_score(left_values: pa.Array, right_values: pa.Array) -> pa.Array:
         rows = np.arange(len(left_values))
-        return pa.array(method(ValuePairs(left_values, right_values), rows, rows), pa.int32())
+        return pa.array(method(TextPairs(left_values, right_values), rows, rows), pa.int32())
 
     return subsequence_score(F.make_valid_utf8(left), F.make_valid_utf8(right))
 
 
 def ratio(left: ColumnOrName, right: ColumnOrName) -> Column:
     """Twice the longest common subsequence over the total length, in percent; equal gives 100."""
-    return _row_by_row(ValuePairs.ratio, left, right)
+    return _row_by_row(TextPairs.ratio, left, right)
 
 
 def partial_ratio(left: ColumnOrName, right: ColumnOrName) -> Column:
@@ -38,7 +38,7 @@ def partial_ratio(left: ColumnOrName, right: ColumnOrName) -> Column:
 
     Windows are clipped at the end. On equal lengths the left value counts as the shorter.
     """
-    return _row_by_row(ValuePairs.partial_ratio, left, right)
+    return _row_by_row(TextPairs.partial_ratio, left, right)
 
 
 def tokens(text: ColumnOrName) -> Column:

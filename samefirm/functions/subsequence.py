@@ -1,185 +1,148 @@
-"""Longest-common-subsequence (LCS) similarity for one Arrow batch of string pairs.
+"""Longest-common-subsequence (LCS) similarity within one Arrow batch.
 
 Spark has no LCS function and its ``levenshtein`` cannot stand in for one, so this is the one
-comparison that runs in Python. Every step works on thousands of pairs at once with NumPy.
+comparison that runs in Python. It is bit-parallel (Crochemore et al., 2001): one string is a word
+of bits, and each character of the other takes one step, for thousands of pairs at once.
 """
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from samefirm.functions.runs import code_points, offsets, ranges, split_by_weight
+
 # One bit of each 64-bit word stays free for the carry into the next word.
 _WORD_BITS = 63
 _FULL_WORD = np.uint64(2**_WORD_BITS - 1)
-# Pairs are processed in strips whose working arrays stay in the CPU cache.
+# Work is done in strips of this many words, which stay in the CPU cache.
 _STRIP_SIZE = 32_768
+# A left string is run against this many neighbouring right strings with one table lookup per step.
+_NEIGHBOURS = 16
 
 
-def offsets(counts: np.ndarray) -> np.ndarray:
-    """Where each run starts when runs of the given lengths are laid end to end."""
-    return np.cumsum(counts) - counts
-
-
-def ranges(starts: np.ndarray | int, counts: np.ndarray) -> np.ndarray:
-    """All of ``range(start, start + count)``, laid end to end."""
-    return np.arange(counts.sum()) + np.repeat(starts - offsets(counts), counts)
-
-
-def split_by_weight(items: np.ndarray, weights: np.ndarray, limit: int) -> list[np.ndarray]:
-    """Consecutive non-empty runs of items, each weighing about ``limit``."""
-    if not len(items):
-        return []
-    return np.split(items, np.flatnonzero(np.diff(offsets(weights) // limit)) + 1)
+class TextPairs:
+    """Two columns of strings that are compared by position, left ``i`` with right ``j``.
 
-
-def code_points(strings: pa.Array) -> np.ndarray:
-    """The characters of all strings, laid end to end."""
-    joined = "".join(strings.to_numpy(zero_copy_only=False))
-    return np.frombuffer(joined.encode("utf-32-le"), np.uint32)
-
-
-class ValuePairs:
-    """Two Arrow columns whose values are compared by position: left ``i`` with right ``j``.
-
-    Values are numbered once, so repeats cost nothing extra. Null is -1 and scores 0.
+    Scores run from 0 to 100. A null scores 0, and two empty strings score 100.
     """
 
     def __init__(self, left: pa.Array, right: pa.Array):
-        encoded = pa.concat_arrays([left, right.cast(left.type)]).dictionary_encode()
-        numbers = encoded.indices.fill_null(-1).to_numpy()
-        self._values = encoded.dictionary
-        self._left, self._right = numbers[: len(left)], numbers[len(left) :]
-        self._decoded: _Texts | None = None
-
-    @property
-    def _texts(self) -> "_Texts":
-        self._decoded = self._decoded or _Texts(self._values)
-        return self._decoded
-
-    def equal(self, i: np.ndarray, j: np.ndarray) -> np.ndarray:
-        """Whether both values are present and the same."""
-        left = self._left.take(i)
-        return (left == self._right.take(j)) & (left >= 0)
+        strings = pa.concat_arrays([right, left])
+        self._n_right = len(right)
+        self._is_present = strings.is_valid().to_numpy(zero_copy_only=False)
+        strings = strings.fill_null("")
+        self._length = pc.utf8_length(strings).to_numpy().astype(np.int64)
+        self._start = offsets(self._length)
+        # Characters are numbered densely and matched byte by byte, which keeps the tables small.
+        characters = code_points(strings)
+        numbering = np.cumsum(np.bincount(characters, minlength=1) > 0, dtype=np.int32)
+        alphabet = int(numbering[-1]) + 1
+        self._symbols = numbering[characters]
+        self._table_width = min(alphabet, 256)
+        shifts = range(0, alphabet.bit_length(), 8)
+        self._bytes = [(self._symbols >> shift).astype(np.uint8) for shift in shifts]
 
     def ratio(self, i: np.ndarray, j: np.ndarray) -> np.ndarray:
-        """Whole-string similarity, 0 to 100."""
-        return self._score(i, j, self._texts.ratio)
+        """Twice the LCS over the total length. Fastest if ``j`` ascends for each ``i``."""
+        i = i + self._n_right
+        left, right = self._length.take(i), self._length.take(j)
+        common = self._common_short(i, j)
+        long = np.flatnonzero(np.maximum(left, right) > _WORD_BITS)
+        common[long] = self._in_strips(self._common_long, i[long], j[long], _WORD_BITS)
+        return self._with_blanks(_percent(common, left + right), i, j, left + right == 0)
 
     def ratio_ceiling(self, i: np.ndarray, j: np.ndarray) -> np.ndarray:
-        """The most that ``ratio`` can be, judging by the two lengths alone."""
-        length = self._texts.length
-        left, right = length[self._left].take(i), length[self._right].take(j)
-        return np.where(left == right, 100, _percent(np.minimum(left, right), left + right))
+        """A number that ``ratio`` cannot exceed, judging by the two lengths alone."""
+        length = self._length.astype(np.float32) + np.float32(0.001)
+        left, right = length[self._n_right :].take(i), length.take(j)
+        return 200 * np.minimum(left, right) / (left + right) + 1
 
     def partial_ratio(self, i: np.ndarray, j: np.ndarray) -> np.ndarray:
-        """The best ``ratio`` of the shorter value with any window of the longer one."""
-        return self._score(i, j, self._texts.partial_ratio)
-
-    def _score(self, i: np.ndarray, j: np.ndarray, scorer) -> np.ndarray:
-        length = self._texts.length
-        left, right = self._left.take(i), self._right.take(j)
-        left_is_shorter = length.take(left) <= length.take(right)
-        shorter = np.where(left_is_shorter, left, right)
-        longer = np.where(left_is_shorter, right, left)
-        scores = np.where((left == right) & (left >= 0), np.int32(100), np.int32(0))
-        undecided = np.flatnonzero((left != right) & (length.take(shorter) > 0))
-        scores[undecided] = scorer(shorter.take(undecided), longer.take(undecided))
+        """The best ``ratio`` of the shorter string with any window of the longer one."""
+        i = i + self._n_right
+        scores = self._in_strips(self._best_windows, i, j, 1)
+        return self._with_blanks(scores, i, j, self._length[i] + self._length[j] == 0)
+
+    def _with_blanks(self, scores: np.ndarray, i, j, is_blank: np.ndarray) -> np.ndarray:
+        blank = np.flatnonzero(is_blank)
+        scores[blank] = 100 * (self._is_present[i[blank]] & self._is_present[j[blank]])
         return scores
 
-
-def _percent(common: np.ndarray, total: np.ndarray) -> np.ndarray:
-    """The order of operations is part of the score: it decides how near-halves are rounded."""
-    return np.rint(100 * (2 * common / np.maximum(total, 1))).astype(np.int32)
-
-
-def _still_running(steps: np.ndarray) -> np.ndarray:
-    """For descending ``steps``, how many entries take part in step 0, 1, 2 and so on."""
-    return np.searchsorted(-steps, -np.arange(steps[0]))
-
-
-class _Texts:
-    """Distinct strings as one array of densely numbered characters, plus an empty one for null."""
-
-    def __init__(self, strings: pa.Array):
-        characters = code_points(strings)
-        numbering = np.cumsum(np.bincount(characters, minlength=1) > 0, dtype=np.int32)
-        alphabet = int(numbering[-1])
-        self.symbols = numbering[characters] - 1
-        self.length = np.append(pc.utf8_length(strings).to_numpy(), 0)
-        self.start = offsets(self.length)
-        self.words = -(-self.length // _WORD_BITS)
-        # Characters are matched byte by byte, so that large alphabets need no large tables.
-        self.table_width = min(alphabet, 256)
-        shifts = range(0, max((alphabet - 1).bit_length(), 1), 8)
-        self.planes = [(self.symbols >> shift).astype(np.uint8) for shift in shifts]
-
-    def ratio(self, shorter: np.ndarray, longer: np.ndarray) -> np.ndarray:
-        words = self.words.take(longer)
-        steps = self.length.take(shorter) + words - 1
-        sort_key = steps.astype(np.min_scalar_type(steps.max(initial=0)))
-        common = np.zeros(len(shorter), np.int64)
-        for pairs in (np.flatnonzero(words == 1), np.flatnonzero(words > 1)):
-            for strip in split_by_weight(pairs, words.take(pairs), _STRIP_SIZE):
-                strip = strip.take(np.argsort(sort_key.take(strip), kind="stable")[::-1])
-                common[strip] = self._common_lengths(shorter.take(strip), longer.take(strip))
-        return _percent(common, self.length.take(shorter) + self.length.take(longer))
-
-    def _common_lengths(self, shorter: np.ndarray, longer: np.ndarray) -> np.ndarray:
-        """Bit-parallel LCS (Crochemore et al., 2001), one lane per word of the longer string.
-
-        Word ``w`` runs ``w`` steps behind the first, so its carry is ready when it needs it.
-        """
-        tables, row = self._position_masks(longer)
-        cursor, length, words = (
-            self.start.take(shorter),
-            self.length.take(shorter),
-            self.words.take(longer),
-        )
-        steps = length + words - 1
-        chained = words[0] > 1
-        if chained:
-            word = ranges(0, words)
-            row, cursor = np.repeat(row, words) + word, np.repeat(cursor, words) - word
-            steps, finish = np.repeat(steps, words), np.repeat(length, words) + word
-            carry, takes_carry = np.zeros(len(word), np.uint64), word > 0
-        row *= self.table_width
-        state = np.full(len(row), _FULL_WORD)
-        for step, n in enumerate(_still_running(steps)):
-            matched = bits = state[:n]
-            for table, plane in zip(tables, self.planes):
-                character = plane.take(cursor[:n] + step, mode="clip")
-                matched = matched & table.take(row[:n] + character, mode="clip")
-            if chained:
-                matched *= (word[:n] <= step) & (step < finish[:n])
-                total = bits + matched + carry[:n]
-                carry[1:n] = (total[:-1] >> np.uint64(_WORD_BITS)) * takes_carry[1:n]
-                total &= _FULL_WORD
-            else:
-                total = bits + matched
-            bits ^= matched
-            bits |= total
-        found = np.bitwise_count(~state & _FULL_WORD).astype(np.int64)
-        return np.add.reduceat(found, offsets(words)) if chained else found
-
-    def _position_masks(self, texts: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
-        """Per word and character, the bits where it occurs; and each text's first table row."""
-        encoded = pa.array(texts).dictionary_encode()
-        distinct = encoded.dictionary.to_numpy()
-        length, words = self.length[distinct], self.words[distinct]
-        word, bit = np.divmod(ranges(0, length), _WORD_BITS)
-        slot = (np.repeat(offsets(words), length) + word) * self.table_width
-        characters = ranges(self.start[distinct], length)
-        tables = [np.zeros(words.sum() * self.table_width, np.uint64) for _ in self.planes]
-        for table, plane in zip(tables, self.planes):
-            np.add.at(table, slot + plane[characters], (1 << bit).astype(np.uint64))
-        return tables, offsets(words).take(encoded.indices.to_numpy())
-
-    def partial_ratio(self, shorter: np.ndarray, longer: np.ndarray) -> np.ndarray:
-        scores = np.zeros(len(shorter), np.int32)
-        pairs = np.argsort(-self.length[shorter])
-        for strip in split_by_weight(pairs, self.length[longer[pairs]], _STRIP_SIZE):
-            scores[strip] = self._best_windows(shorter[strip], longer[strip])
-        return scores
+    def _common_short(self, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+        """The LCS of the pairs in which both strings fit one word."""
+        group, lane = j // _NEIGHBOURS, j & (_NEIGHBOURS - 1)
+        starts = np.flatnonzero(np.diff(i * self._n_right + group, prepend=-1))
+        text, group = i[starts], group[starts]
+        steps = self._length[text] * (self._length[text] <= _WORD_BITS)
+        common = np.empty((len(starts), _NEIGHBOURS), np.int32)
+        for first in range(0, len(starts), _STRIP_SIZE // _NEIGHBOURS):
+            rows = first + np.argsort(-steps[first : first + _STRIP_SIZE // _NEIGHBOURS])
+            groups, table_row = np.unique(group[rows], return_inverse=True)
+            members = ranges(groups * _NEIGHBOURS, np.full(len(groups), _NEIGHBOURS))
+            start, length = (a.take(members, mode="clip") for a in (self._start, self._length))
+            tables = self._masks(start, length * (length <= _WORD_BITS), _NEIGHBOURS)
+            cursor, table_row = self._start[text[rows]], table_row * self._table_width
+            state = np.full((len(rows), _NEIGHBOURS), _FULL_WORD)
+            for step, n in enumerate(_still_running(steps[rows])):
+                bits = state[:n]
+                matched = self._matches(tables, table_row[:n], cursor[:n] + step, bits)
+                unmatched = bits ^ matched
+                bits += matched
+                bits |= unmatched
+            common[rows] = np.bitwise_count(~state & _FULL_WORD)
+        row = np.repeat(np.arange(len(starts)) * _NEIGHBOURS, np.diff(starts, append=len(i)))
+        return common.ravel().take(row + lane)
+
+    def _in_strips(self, compare, i, j, characters_per_slot: int) -> np.ndarray:
+        """Call ``compare(shorter, longer)`` on strips of the pairs that have no empty string."""
+        is_shorter = self._length[i] <= self._length[j]
+        shorter, longer = np.where(is_shorter, i, j), np.where(is_shorter, j, i)
+        pairs = np.argsort(-self._length[shorter])[: np.count_nonzero(self._length[shorter])]
+        slots = self._length[longer[pairs]] // characters_per_slot + 1
+        results = np.zeros(len(i), np.int32)
+        for strip in split_by_weight(pairs, slots, _STRIP_SIZE):
+            results[strip] = compare(shorter[strip], longer[strip])
+        return results
+
+    def _common_long(self, shorter: np.ndarray, longer: np.ndarray) -> np.ndarray:
+        """The LCS with several words per string. Word w runs w steps late, awaiting its carry."""
+        distinct, which = np.unique(longer, return_inverse=True)
+        n_words = -(-self._length[distinct] // _WORD_BITS)
+        owner, skipped = np.repeat(distinct, n_words), ranges(0, n_words) * _WORD_BITS
+        length = np.minimum(self._length[owner] - skipped, _WORD_BITS)
+        tables = self._masks(self._start[owner] + skipped, length, 1)
+        table_row = ranges(offsets(n_words)[which], n_words[which]) * self._table_width
+
+        word, text = ranges(0, n_words[which]), np.repeat(shorter, n_words[which])
+        cursor, finish = self._start[text] - word, self._length[text] + word
+        state, carry = np.full((len(word), 1), _FULL_WORD), np.zeros((len(word), 1), np.uint64)
+        for step, n in enumerate(_still_running(np.maximum.accumulate(finish[::-1])[::-1])):
+            bits = state[:n]
+            matched = self._matches(tables, table_row[:n], cursor[:n] + step, bits)
+            matched[:, 0] *= (word[:n] <= step) & (step < finish[:n])
+            total = bits + matched + carry[:n]
+            carry[1:n, 0] = (total[:-1, 0] >> np.uint64(_WORD_BITS)) * (word[1:n] > 0)
+            state[:n] = (total & _FULL_WORD) | (bits ^ matched)
+        found = np.bitwise_count(~state[:, 0] & _FULL_WORD)
+        return np.add.reduceat(found, offsets(n_words[which]), dtype=np.int64)
+
+    def _masks(self, start: np.ndarray, length: np.ndarray, per_row: int) -> list[np.ndarray]:
+        """For pieces of text of up to one word, the bits at which each character occurs."""
+        bit, (row, lane) = ranges(0, length), np.divmod(np.arange(len(start)), per_row)
+        slot = np.repeat(row * self._table_width * per_row + lane, length)
+        characters, tables = np.repeat(start, length) + bit, []
+        for symbols in self._bytes:
+            table = np.zeros(len(start) * self._table_width, np.int64)
+            np.add.at(table, slot + symbols[characters] * np.int64(per_row), 1 << bit)
+            tables.append(table.view(np.uint64).reshape(-1, per_row))
+        return tables
+
+    def _matches(self, tables, table_row, cursor, bits: np.ndarray) -> np.ndarray:
+        """Those of ``bits`` at which the character under the cursor occurs."""
+        for table, symbols in zip(tables, self._bytes):
+            masks = table.take(table_row + symbols.take(cursor, mode="clip"), axis=0)
+            bits = np.bitwise_and(masks, bits, out=masks)
+        return bits
 
     def _best_windows(self, shorter: np.ndarray, longer: np.ndarray) -> np.ndarray:
         """All-substrings LCS (Alves et al., 2008), which serves every window in one sweep.
@@ -187,13 +150,13 @@ class _Texts:
         Position ``p`` of the longer string adds one to the LCS of each window that contains it
         and starts after ``origin[p]``.
         """
-        width, size = self.length[shorter], self.length[longer]
-        text = self.symbols[ranges(self.start[longer], size)]
-        cursor, window = np.repeat(self.start[shorter], size), np.repeat(width, size)
+        width, size = self._length[shorter], self._length[longer]
+        text = self._symbols[ranges(self._start[longer], size)]
+        cursor, window = np.repeat(self._start[shorter], size), np.repeat(width, size)
         position = ranges(1, size)
         origin, is_first, stride = position.copy(), position == 1, size.max() + 1
         for step, n in enumerate(_still_running(window)):
-            match = text[:n] == self.symbols[cursor[:n] + step]
+            match = text[:n] == self._symbols[cursor[:n] + step]
             # A running minimum that starts afresh at every match and at every new string.
             shift = np.cumsum(match | is_first[:n]) * stride
             seeds = np.where(is_first[:n] & ~match, 0, origin[:n])
@@ -204,3 +167,13 @@ class _Texts:
         common = np.cumsum(np.bincount(first_window, minlength=len(index) + 1))[:-1] - index
         clipped = np.minimum(window, np.repeat(size, size) - position + 1)
         return np.maximum.reduceat(_percent(common, window + clipped), offsets(size))
+
+
+def _percent(common: np.ndarray, total: np.ndarray) -> np.ndarray:
+    """The order of operations is part of the score: it decides how near-halves are rounded."""
+    return np.rint(100 * (2 * common / np.maximum(total, 1))).astype(np.int32)
+
+
+def _still_running(steps: np.ndarray) -> np.ndarray:
+    """For descending ``steps``, how many entries take part in step 0, 1, 2 and so on."""
+    return np.searchsorted(-steps, -np.arange(steps[0]))

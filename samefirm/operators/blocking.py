@@ -12,8 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from samefirm.operators.cleaning import require_columns
-from samefirm.sources.tables import SchemaError
+from samefirm.sources.checks import require_same_columns
 from samefirm.sources.workspace import Lookup, stage
 
 TILE_RECORDS = 128
@@ -33,7 +32,9 @@ class Blocks:
 
     def __init__(self, left: DataFrame, right: DataFrame, keys: Sequence[str]):
         self.keys = list(keys)
-        _check_keys(left, right, self.keys)
+        if not self.keys:
+            raise ValueError("At least one blocking column is needed")
+        require_same_columns(left, right, self.keys)
         self._cell = [*self.keys, "_left_lane", "_right_lane"]
         self._left, self._right = (
             side.dropna(subset=self.keys).withColumn("_block", F.xxhash64(*self.keys))
@@ -46,15 +47,15 @@ class Blocks:
             .agg(F.expr("sum(on_left) AS _left_size"), F.expr("sum(1 - on_left) AS _right_size"))
             .where("_left_size > 0 AND _right_size > 0")
         )
-        n_pairs, n_records, self.thickest = self._sizes.rows.selectExpr(
+        self.n_pairs, n_records, self.thickest = self._sizes.rows.selectExpr(
             "coalesce(sum(double(_left_size) * _right_size), 0)",
             "coalesce(sum(_left_size + _right_size), 0)",
             "coalesce(max(least(_left_size, _right_size)), 0)",
         ).first()
-        needed = math.ceil(max(n_pairs / _PAIRS_PER_TASK, n_records / _RECORDS_PER_TASK))
+        needed = math.ceil(max(self.n_pairs / _PAIRS_PER_TASK, n_records / _RECORDS_PER_TASK))
         cores = left.sparkSession.sparkContext.defaultParallelism
         self._tasks = max(cores, min(needed, _MAX_TASKS))
-        square_side = math.isqrt(int(n_pairs / self._tasks / _CELLS_PER_TASK))
+        square_side = math.isqrt(int(self.n_pairs / self._tasks / _CELLS_PER_TASK))
         self._lane_records = max(TILE_RECORDS, square_side)
 
     def pairs(self) -> DataFrame:
@@ -142,14 +143,3 @@ def block_sizes(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataF
         .agg(F.expr("count_if(on_left) AS n_left"), F.expr("count_if(NOT on_left) AS n_right"))
         .selectExpr("*", "n_left * n_right AS n_pairs")
     )
-
-
-def _check_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> None:
-    if not keys:
-        raise ValueError("At least one blocking column is needed")
-    require_columns(left, keys)
-    require_columns(right, keys)
-    for key in keys:
-        left_type, right_type = (side.schema[key].dataType.simpleString() for side in (left, right))
-        if left_type != right_type:
-            raise SchemaError(f"Column {key} is {left_type} on the left, {right_type} on the right")

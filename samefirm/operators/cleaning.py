@@ -10,19 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from samefirm.functions import numbers, text
-from samefirm.sources.tables import SchemaError
+from samefirm.sources.checks import require_columns
 
 FIELDS = ("name", "street", "city", "state", "phone", "postal")
 CLEAN_COLUMNS = tuple(f"{field}_clean" for field in FIELDS)
 
 
-def require_columns(table: DataFrame, columns: Collection[str]) -> None:
-    """Raise a ``SchemaError`` that names the columns which the table lacks."""
-    missing = [column for column in columns if column not in table.columns]
-    if missing:
-        raise SchemaError(f"Missing column {', '.join(missing)}; found {', '.join(table.columns)}")
-
-
 def clean_text_columns(
     table: DataFrame,
     columns: Sequence[str],

@@ -22,6 +22,8 @@ from samefirm.sources.workspace import Lookup, stage, stage_all
 
 # Up to about this many partners, scanning them costs a record less than shuffling it by keys.
 SCAN_LIMIT = 1_000
+# Up to about this many pairs, a core is done scanning before the further passes could be set up.
+SCAN_PAIRS_PER_CORE = 20_000_000
 
 # Unequal strings can be rounded up to a full score only if both are at least this long.
 _LONG_TEXT = 100
@@ -68,7 +70,8 @@ class _Search:
 
     def run(self, left: DataFrame, right: DataFrame) -> DataFrame:
         blocks = Blocks(left, right, self.spec.block)
-        if blocks.thickest <= SCAN_LIMIT:
+        cores = left.sparkSession.sparkContext.defaultParallelism
+        if blocks.thickest <= SCAN_LIMIT or blocks.n_pairs <= cores * SCAN_PAIRS_PER_CORE:
             return self._scan(blocks)
         thin, crowded = blocks.split(SCAN_LIMIT)
         return self._scan(Blocks(*thin, self.spec.block)).unionByName(self._probe(*crowded))

@@ -4,7 +4,7 @@ A tile ships a few hundred records to a task in place of the many thousand pairs
 exist only as positions inside the task, and only those that the caller wants become rows.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,12 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from samefirm.functions.runs import offsets, ranges, split_by_weight
 from samefirm.functions.similarity import sort_tokens
-from samefirm.functions.subsequence import ValuePairs, offsets, ranges, split_by_weight
+from samefirm.functions.subsequence import TextPairs
 from samefirm.operators.blocking import Blocks
-from samefirm.operators.cleaning import require_columns
 from samefirm.operators.scoring import POINTS_PER_FIELD
 from samefirm.operators.spec import MatchSpec
+from samefirm.sources.checks import require_same_columns
 
 # Optional columns that select pairs: the fewest points that a left record accepts, and a value on
 # both sides that rules a pair out where it is equal.
@@ -50,11 +51,11 @@ def comparable(
     left: DataFrame, right: DataFrame, spec: MatchSpec, unless_equal: tuple[str, str] | None = None
 ) -> list[DataFrame]:
     """Both sides in the form that tiles hold. Tokens are sorted here, once per record."""
+    require_same_columns(left, right, spec.columns)
     values = [sort_tokens(column).alias(value_column(name)) for name, column in spec.fuzzy.items()]
     values += [F.col(column).alias(value_column(name)) for name, column in spec.exact.items()]
     sides = []
     for records, excluding in zip((left, right), unless_equal or (None, None)):
-        require_columns(records, spec.columns)
         if excluding:
             records = records.withColumn(EXCLUDE, F.col(excluding))
         carried = [column for column in records.columns if column not in spec.columns]
@@ -91,29 +92,29 @@ class TileScorer:
         left, right = tiles["left"].flatten(), tiles["right"].flatten()
         n_left, n_right = (side.value_lengths().to_numpy().astype(np.int64) for side in tiles)
         first_partner, n_partners = np.repeat(offsets(n_right), n_left), np.repeat(n_right, n_left)
+
+        def sides(column: str) -> tuple[pa.Array, pa.Array]:
+            return left.field(column), right.field(column)
+
+        exact = {name: _equality(*sides(value_column(name))) for name in self.spec.exact}
+        fuzzy = {name: TextPairs(*sides(value_column(name))) for name in self.spec.fuzzy}
         columns = [field.name for field in left.type]
-        values = {
-            column: ValuePairs(left.field(column), right.field(column))
-            for column in (*map(value_column, self.spec.fields), EXCLUDE)
-            if column in columns
-        }
+        is_excluded = _equality(*sides(EXCLUDE)) if EXCLUDE in columns else None
         floor = left.field(FLOOR).to_numpy().copy() if FLOOR in columns else None
 
         for step in split_by_weight(np.arange(len(left)), n_partners, _PAIRS_PER_STEP):
             i, j = np.repeat(step, n_partners[step]), ranges(first_partner[step], n_partners[step])
-            if EXCLUDE in values:
-                allowed = ~values[EXCLUDE].equal(i, j)
+            if is_excluded:
+                allowed = ~is_excluded(i, j)
                 i, j = i[allowed], j[allowed]
-            i, j, points = self._points(values, i, j, floor)
+            i, j, points = self._points(exact, dict(fuzzy), i, j, floor)
             earned = {f"{name}_points": points[name] for name in self.spec.fields}
             carried = {**self._carried(left, i), **self._carried(right, j)}
             yield pa.RecordBatch.from_pydict({**carried, **earned, "points": sum(earned.values())})
 
-    def _points(self, values: dict[str, ValuePairs], i, j, floor: np.ndarray | None):
+    def _points(self, exact: dict, pending: dict[str, TextPairs], i, j, floor: np.ndarray | None):
         """Score cheap fields first, and drop each pair as soon as it can no longer be wanted."""
-        full = np.int32(POINTS_PER_FIELD)
-        points = {name: values[value_column(name)].equal(i, j) * full for name in self.spec.exact}
-        pending = {name: values[value_column(name)] for name in self.spec.fuzzy}
+        points = {name: agree(i, j) * np.int32(POINTS_PER_FIELD) for name, agree in exact.items()}
         while True:
             if floor is not None:
                 keep = self._promising(i, j, points, pending, floor)
@@ -142,6 +143,14 @@ class TileScorer:
         return {name: records.field(name).take(positions) for name in names}
 
 
+def _equality(left: pa.Array, right: pa.Array) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A test of whether left value ``i`` equals right value ``j``. Null equals nothing."""
+    numbers = pa.concat_arrays([left, right]).dictionary_encode().indices
+    left_numbers = numbers[: len(left)].fill_null(-1).to_numpy()
+    right_numbers = numbers[len(left) :].fill_null(-2).to_numpy()
+    return lambda i, j: left_numbers.take(i) == right_numbers.take(j)
+
+
 def _raise_floor(floor: np.ndarray, i: np.ndarray, earned: np.ndarray, depth: int) -> None:
     """Lift each left record's floor to the ``depth``-th highest total that it has earned so far."""
     starts = np.flatnonzero(np.diff(i, prepend=-1))

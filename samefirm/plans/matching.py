@@ -11,7 +11,6 @@ from samefirm.operators.cleaning import (
     CompanyColumns,
     drop_incomplete,
     missing_fields,
-    require_columns,
     with_clean_fields,
 )
 from samefirm.operators.ranking import first_rows
@@ -21,6 +20,7 @@ from samefirm.operators.spec import points_needed, scores_sum
 from samefirm.plans import companies, labeled
 from samefirm.plans.companies import COMPANY_MATCH, DEFAULT_CUTOFF, PAIR_KEY
 from samefirm.sources import tables
+from samefirm.sources.checks import require_columns
 from samefirm.sources.outputs import SnapshotTable
 from samefirm.sources.workspace import Lookup, output_folder, stage, stage_all
 

@@ -6,35 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from samefirm.sources import files, schemas
+from samefirm.sources.checks import check_schema
 
 # A Parquet row group is read by one task, and is usually no larger than this.
 _ROW_GROUP_BYTES = 128 * 1024 * 1024
 
-# Stored types that Spark's Parquet reader widens to the declared type without loss.
-_WIDENS_TO = {
-    "bigint": {"int", "smallint", "tinyint"},
-    "int": {"smallint", "tinyint"},
-    "timestamp": {"timestamp_ntz"},
-}
-
-
-class SchemaError(ValueError):
-    """A table lacks a column that a job needs, or holds it with another type."""
-
-
-def check_schema(actual: T.StructType, declared: T.StructType, source: str) -> None:
-    """Raise a ``SchemaError`` that names every missing or mistyped column. Extra ones are fine."""
-    found = {field.name: field.dataType.simpleString() for field in actual}
-    problems = []
-    for field in declared:
-        expected, stored = field.dataType.simpleString(), found.get(field.name)
-        if stored is None:
-            problems.append(f"column {field.name} is missing")
-        elif stored != expected and stored not in _WIDENS_TO.get(expected, ()):
-            problems.append(f"column {field.name} is {stored}, expected {expected}")
-    if problems:
-        raise SchemaError(f"{source}: {'; '.join(problems)}")
-
 
 @dataclass(frozen=True)
 class SourceTable:

@@ -119,8 +119,9 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
     clients += [client(9, "C1"), client(10, "C3"), client(11), client(-5, "C4", state="YY")]
     clients += [client(12, "C90", state="XX"), client(13, "C90", state="XX")]
 
-    for number in range(14):
-        same_firm = fields(dirt=0) | {"phone": f"296-555-02{number:02d}"}
+    # True links, each in a state of its own, give the models something to learn.
+    for number in range(40):
+        same_firm = fields(dirt=0) | {"state": f"T{number}"}
         accounts.append(account(f"T{number}", f"T{number}", **same_firm))
         clients.append(client(100 + number, f"T{number}", **same_firm | {"city": "Orvan"}))
 

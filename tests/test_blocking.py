@@ -6,7 +6,7 @@ from samefirm.operators.blocking import Blocks, block_join
 from samefirm.operators.ranking import number_rows
 from samefirm.plans.candidates import block_candidates
 from samefirm.plans.companies_sql import WITH_USABLE
-from samefirm.sources.tables import SchemaError
+from samefirm.sources.checks import SchemaError
 from tests.support import assert_equals_sql, physical_plan, rows
 
 

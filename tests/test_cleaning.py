@@ -16,6 +16,7 @@ from samefirm.operators.cleaning import (
 )
 from samefirm.plans.companies import CLIENT_COLUMNS
 from samefirm.sources import tables
+from samefirm.sources.checks import SchemaError
 from tests.support import evaluate, physical_plan
 
 
@@ -136,7 +137,7 @@ def test_bad_arguments_are_rejected(spark):
         cleaned_numbers(spark, ["1"], "string", keep="middle")
     with pytest.raises(ValueError, match="negative"):
         cleaned_numbers(spark, ["1"], "string", length_limit=-1)
-    with pytest.raises(tables.SchemaError, match="Missing column title"):
+    with pytest.raises(SchemaError, match="Missing column title"):
         clean_text_columns(spark.range(1), ["title"])
 
 

@@ -68,6 +68,7 @@ def sides(spark, monkeypatch):
 def strategy(request, monkeypatch):
     if request.param == "crowded":
         monkeypatch.setattr(search, "SCAN_LIMIT", 15)
+        monkeypatch.setattr(search, "SCAN_PAIRS_PER_CORE", 0)
 
 
 def test_scoring_whole_blocks(sides):

@@ -6,7 +6,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from samefirm.functions import similarity
-from samefirm.functions.subsequence import ValuePairs
+from samefirm.functions.subsequence import TextPairs
 from samefirm.operators import scoring
 from tests import brute_force
 from tests.support import evaluate, physical_plan
@@ -36,9 +36,9 @@ def texts(alphabet: str, lengths: list[int]):
     return st.lists(st.tuples(st.none() | sized, st.none() | sized), min_size=1, max_size=8)
 
 
-def value_pairs(pairs: list[tuple]) -> tuple[ValuePairs, np.ndarray]:
+def value_pairs(pairs: list[tuple]) -> tuple[TextPairs, np.ndarray]:
     left, right = (pa.array(side, pa.string()) for side in zip(*pairs))
-    return ValuePairs(left, right), np.arange(len(pairs))
+    return TextPairs(left, right), np.arange(len(pairs))
 
 
 def test_known_scores(spark):

@@ -10,6 +10,7 @@ from samefirm.functions.text import clean_text
 from samefirm.operators.cleaning import CompanyColumns
 from samefirm.plans import companies, matching, preparation
 from samefirm.sources import database, rules, schemas, tables, workspace
+from samefirm.sources.checks import SchemaError
 from samefirm.sources.outputs import AppendTable, KeyedTable, SnapshotTable
 from tests import made_up
 from tests.support import evaluate, physical_plan, rows, setting
@@ -25,7 +26,7 @@ def test_missing_and_mistyped_columns_are_named(spark, odd_dir, tmp_path):
     broken = clients.drop("city_name").withColumn("client_key", clients.client_key.cast("string"))
     broken.write.parquet(tables.CLIENTS.location(tmp_path))
     problems = "client_key is string, expected bigint; column city_name is missing"
-    with pytest.raises(tables.SchemaError, match=problems):
+    with pytest.raises(SchemaError, match=problems):
         preparation.prepare_clients(spark, str(tmp_path))
 
 
@@ -47,7 +48,7 @@ def test_filters_and_columns_reach_the_scan(spark, odd_dir):
 def test_a_wrong_column_mapping_is_reported(spark, odd_dir):
     prospects, clients = (t.read(spark, odd_dir) for t in (tables.PROSPECTS, tables.CLIENTS))
     columns = CompanyColumns("firm", "street", "city", "state_code", "phone_number", "zip")
-    with pytest.raises(tables.SchemaError, match="Missing column firm, zip"):
+    with pytest.raises(SchemaError, match="Missing column firm, zip"):
         matching.screen_list(prospects, "prospect_id", columns, clients)
 
 
@@ -148,5 +149,5 @@ def test_a_parallel_database_read_is_whole_and_compares_exactly(spark):
     assert rows(firms) == rows(stored)
     assert firms.where("code = 'US'").count() == 3
     assert read("SELECT * FROM firms WHERE NUMBER IS NULL").count() == 2
-    with pytest.raises(tables.SchemaError, match="column code is missing"):
+    with pytest.raises(SchemaError, match="column code is missing"):
         read("SELECT NUMBER FROM firms")
