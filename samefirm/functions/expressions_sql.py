@@ -65,7 +65,7 @@ def postal_code(text: str) -> str:
 
 
 def ratio(left: str, right: str) -> str:
-    """Entry k + 1 of ``ends`` is the shortest prefix of ``left`` that has k characters in common."""
+    """Entry k + 1 of ``ends`` is the shortest prefix of ``left`` with k characters in common."""
     ends = f"""list_reduce(
         list_transform(string_split({right}, ''), lambda letter: [unicode(letter)::BIGINT]),
         lambda ends, code: [0] || list_filter(

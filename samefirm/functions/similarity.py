@@ -4,6 +4,7 @@ The four fuzzy scorers give whole numbers from 0 to 100 and count in Unicode cod
 Tokens are prepared with built-in functions; only the subsequence search runs in Python.
 """
 
+import string
 from collections.abc import Callable
 from typing import Any
 
@@ -18,6 +19,8 @@ from samefirm.functions.text import NON_WORD, ColumnOrName
 
 Scorer = Callable[[Column, Column], Column]
 
+_NOT_PLAIN = f"[^{string.ascii_lowercase}{string.digits} ]"
+
 
 def _row_by_row(method: Callable, left: ColumnOrName, right: ColumnOrName) -> Column:
     @F.arrow_udf(T.IntegerType())
@@ -44,7 +47,9 @@ def partial_ratio(left: ColumnOrName, right: ColumnOrName) -> Column:
 def tokens(text: ColumnOrName) -> Column:
     """The lower-cased words, sorted. Latin-1 accents and symbols are deleted beforehand."""
     without_latin_1 = F.regexp_replace(text, r"[\x80-\xff]", "")
-    words = F.lower(F.regexp_replace(without_latin_1, NON_WORD, " "))
+    prepared = F.lower(F.regexp_replace(without_latin_1, NON_WORD, " "))
+    # Cleaned text is nearly always plain already, and one look is cheaper than three rewrites.
+    words = F.coalesce(F.when(F.rlike(text, F.lit(_NOT_PLAIN)), prepared), text)
     return F.sort_array(F.array_remove(F.split(words, " "), ""))
 
 

@@ -16,8 +16,9 @@ _WORD_BITS = 63
 _FULL_WORD = np.uint64(2**_WORD_BITS - 1)
 # Work is done in strips of this many words, which stay in the CPU cache.
 _STRIP_SIZE = 32_768
-# A left string is run against this many neighbouring right strings with one table lookup per step.
-_NEIGHBOURS = 16
+# A left string is run against 16 neighbouring right strings with one table lookup per step.
+_NEIGHBOUR_BITS = 4
+_NEIGHBOURS = 2**_NEIGHBOUR_BITS
 
 
 class TextPairs:
@@ -70,7 +71,7 @@ class TextPairs:
 
     def _common_short(self, i: np.ndarray, j: np.ndarray) -> np.ndarray:
         """The LCS of the pairs in which both strings fit one word."""
-        group, lane = j // _NEIGHBOURS, j & (_NEIGHBOURS - 1)
+        group, lane = j >> _NEIGHBOUR_BITS, j & (_NEIGHBOURS - 1)
         starts = np.flatnonzero(np.diff(i * self._n_right + group, prepend=-1))
         text, group = i[starts], group[starts]
         steps = self._length[text] * (self._length[text] <= _WORD_BITS)

@@ -7,76 +7,91 @@ and no cell holds more than a small share of the whole job.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from samefirm.operators.cells import IS_LEFT, Cells, whole_cells
 from samefirm.sources.checks import require_same_columns
 from samefirm.sources.workspace import Lookup, stage
 
-TILE_RECORDS = 128
+MIN_LANE_RECORDS = 128
+MAX_LANE_RECORDS = 10_000
 
 _CELLS_PER_TASK = 16
 _PAIRS_PER_TASK = 50_000_000
 _RECORDS_PER_TASK = 1_000_000
 _MAX_TASKS = 100_000
+_PLACEMENT = ("_block", "_left_lane", "_right_lane")
 
 
 class Blocks:
     """The blocks that two tables share. A record with a null key is in none.
 
+    ``n_pairs`` is the number of pairs in all blocks, and ``thickest`` the most records that any
+    block has on its smaller side.
+
     Rows should be distinct, as they are when they carry a record ID: exact repeats share a lane.
     Both tables are read more than once, so stage them if they are costly to compute.
     """
 
     def __init__(self, left: DataFrame, right: DataFrame, keys: Sequence[str]):
-        self.keys = list(keys)
-        if not self.keys:
+        if not keys:
             raise ValueError("At least one blocking column is needed")
-        require_same_columns(left, right, self.keys)
-        self._cell = [*self.keys, "_left_lane", "_right_lane"]
+        require_same_columns(left, right, keys)
+        self.keys = keys
+        self.schemas = left.schema, right.schema
+        self._cell = [*_PLACEMENT, *keys]
+        # Blocks are counted by hash. A collision only makes two blocks share one grid.
         self._left, self._right = (
-            side.dropna(subset=self.keys).withColumn("_block", F.xxhash64(*self.keys))
-            for side in (left, right)
-        )
-        self._sizes = Lookup(
-            self._left.selectExpr("_block", "1 AS on_left")
-            .union(self._right.selectExpr("_block", "0 AS on_left"))
-            .groupBy("_block")
-            .agg(F.expr("sum(on_left) AS _left_size"), F.expr("sum(1 - on_left) AS _right_size"))
-            .where("_left_size > 0 AND _right_size > 0")
+            side.dropna(subset=list(keys)).withColumns(
+                {"_block": F.xxhash64(*keys), IS_LEFT: F.lit(is_left)}
+            )
+            for side, is_left in ((left, True), (right, False))
         )
+        self._both = self._left.unionByName(self._right, allowMissingColumns=True)
+        counts = f"count_if({IS_LEFT}) AS _left_size", f"count_if(NOT {IS_LEFT}) AS _right_size"
+        sizes = self._both.groupBy("_block").agg(*map(F.expr, counts))
+        self._sizes = Lookup(sizes.where("_left_size > 0 AND _right_size > 0"))
         self.n_pairs, n_records, self.thickest = self._sizes.rows.selectExpr(
             "coalesce(sum(double(_left_size) * _right_size), 0)",
             "coalesce(sum(_left_size + _right_size), 0)",
             "coalesce(max(least(_left_size, _right_size)), 0)",
         ).first()
+
         needed = math.ceil(max(self.n_pairs / _PAIRS_PER_TASK, n_records / _RECORDS_PER_TASK))
         cores = left.sparkSession.sparkContext.defaultParallelism
         self._tasks = max(cores, min(needed, _MAX_TASKS))
         square_side = math.isqrt(int(self.n_pairs / self._tasks / _CELLS_PER_TASK))
-        self._lane_records = max(TILE_RECORDS, square_side)
+        self._lane_records = min(max(square_side, MIN_LANE_RECORDS), MAX_LANE_RECORDS)
 
     def pairs(self) -> DataFrame:
         """One row per left and right record with equal keys: a plain inner join, evenly spread."""
-        left, right = (side.drop("_chunk") for side in self._placed(cut_right=True))
-        return left.join(right.hint("merge"), self._cell).drop("_left_lane", "_right_lane")
-
-    def tiles(self, cut_right: bool = True) -> DataFrame:
-        """The same pairs in compact form: arrays ``left`` and ``right`` of about ``TILE_RECORDS``.
-
-        The records lose their key columns. Without ``cut_right``, each tile holds the whole right
-        side of its block, so a left record meets all its partners in a single tile.
+        left, right = (side.drop(IS_LEFT) for side in self._placed(self._left, self._right))
+        return left.join(right.hint("merge"), self._cell).drop(*_PLACEMENT)
+
+    def map_cells(
+        self,
+        function: Callable[[Cells], Iterator[pa.RecordBatch]],
+        schema: T.StructType,
+        cut_right: bool = True,
+    ) -> DataFrame:
+        """Apply a function to the records of many cells at a time, and leave the pairing to it.
+
+        Without ``cut_right`` each cell holds the whole right side of its block, so that a left
+        record meets all its partners at once.
         """
+        cell, columns = self._cell, [schema.names for schema in self.schemas]
 
-        def packed(side: DataFrame, name: str) -> DataFrame:
-            record = F.struct(*(c for c in side.columns if c not in (*self._cell, "_chunk")))
-            return side.groupBy(*self._cell, "_chunk").agg(F.collect_list(record).alias(name))
+        def map_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for cells in whole_cells(batches, cell, *columns):
+                yield from function(cells)
 
-        left, right = self._placed(cut_right)
-        joined = packed(left, "left").join(packed(right, "right").hint("merge"), self._cell)
-        return joined.select("left", "right")
+        (placed,) = self._placed(self._both, cut_right=cut_right)
+        return placed.sortWithinPartitions(*cell).mapInArrow(map_partition, schema)
 
     def split(self, limit: int) -> tuple[list[DataFrame], list[DataFrame]]:
         """Both sides of the blocks with at most ``limit`` records on one side, then of the rest."""
@@ -85,38 +100,36 @@ class Blocks:
 
         def sides(how: str) -> list[DataFrame]:
             joined = (crowded.join_to(side, "_block", how) for side in (self._left, self._right))
-            return [side.drop("_block") for side in joined]
+            return [side.drop("_block", IS_LEFT) for side in joined]
 
         return sides("left_anti"), sides("left_semi")
 
-    def _placed(self, cut_right: bool) -> list[DataFrame]:
+    def _placed(self, *tables: DataFrame, cut_right: bool = True) -> list[DataFrame]:
         # A broadcast of all sizes drops partnerless records before the shuffle. When there are too
         # many blocks for that, only those that need cutting are looked up.
         sizes, how = self._sizes, "inner"
         if not sizes.is_small:
-            large = sizes.rows.where(f"greatest(_left_size, _right_size) > {TILE_RECORDS}")
+            large = sizes.rows.where(f"greatest(_left_size, _right_size) > {self._lane_records}")
             sizes, how = Lookup(large), "left"
+        lanes = f"coalesce(ceil({{}} / {self._lane_records}), 1)"
+        left_lanes = lanes.format("_left_size")
+        right_lanes = lanes.format("_right_size") if cut_right else "1"
 
-        def parts(side: str, records: int | str) -> str:
-            is_cut = cut_right or side == "left"
-            return f"coalesce(ceil(_{side}_size / ({records})), 1)" if is_cut else "1L"
-
-        def place(records: DataFrame, own: str, other: str) -> DataFrame:
-            columns = [column for column in records.columns if column != "_block"]
-            lanes, other_lanes = parts(own, self._lane_records), parts(other, self._lane_records)
-            chunks = parts(own, f"{lanes} * {TILE_RECORDS}")
+        def place(records: DataFrame) -> DataFrame:
+            copies = f"sequence(0, IF({IS_LEFT}, {right_lanes}, {left_lanes}) - 1)"
             return (
-                sizes.join_to(records.withColumn("_hash", F.xxhash64(*columns)), "_block", how)
+                sizes.join_to(records, "_block", how)
+                .withColumn("_hash", F.xxhash64(*records.columns))
+                .withColumn("_copy", F.expr(f"explode({copies})"))
                 .select(
-                    *columns,
-                    F.expr(f"pmod(_hash, {lanes}) AS _{own}_lane"),
-                    F.expr(f"pmod(_hash >> 32, {chunks}) AS _chunk"),
-                    F.expr(f"explode(sequence(0L, {other_lanes} - 1)) AS _{other}_lane"),
+                    *records.columns,
+                    F.expr(f"IF({IS_LEFT}, pmod(_hash, {left_lanes}), _copy) AS _left_lane"),
+                    F.expr(f"IF({IS_LEFT}, _copy, pmod(_hash, {right_lanes})) AS _right_lane"),
                 )
                 .repartition(self._tasks, *self._cell)
             )
 
-        return [place(self._left, "left", "right"), place(self._right, "right", "left")]
+        return [place(table) for table in tables]
 
 
 def block_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -3,7 +3,6 @@
 from collections.abc import Collection, Sequence
 from dataclasses import astuple, dataclass
 from functools import lru_cache
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -63,55 +62,52 @@ class CompanyColumns:
     street_line_2: str | None = None
 
 
-class _Field(NamedTuple):
-    cleaned: Column
-    # Equals ``cleaned IS NULL``. Spark copies a filter's expression into the scan, so a filter on
-    # the cleaned value itself would run the whole vocabulary twice.
-    is_missing: Column
-
-
 def with_clean_fields(records: DataFrame, columns: CompanyColumns) -> DataFrame:
     """Append the six ``CLEAN_COLUMNS``, which are the same whatever the source calls its fields."""
-    fields = _fields(records, columns)
-    return records.withColumns({f"{name}_clean": field.cleaned for name, field in fields.items()})
-
-
-def missing_fields(records: DataFrame, columns: CompanyColumns) -> Column:
-    """The fields that clean to null, joined by commas; ``''`` for a complete record."""
-    fields = _fields(records, columns)
-    return F.concat_ws(",", *(F.when(field.is_missing, name) for name, field in fields.items()))
-
-
-def drop_incomplete(records: DataFrame, columns: CompanyColumns) -> DataFrame:
-    """Keep the records in which no field cleans to null. An empty string counts as present."""
-    return records.where(missing_fields(records, columns) == "")
-
-
-def _fields(records: DataFrame, columns: CompanyColumns) -> dict[str, _Field]:
     require_columns(records, [column for column in astuple(columns) if column])
-    schema = records.schema
-    return _build_fields(columns, schema[columns.phone].dataType, schema[columns.postal].dataType)
+    number_types = (records.schema[column].dataType for column in (columns.phone, columns.postal))
+    return records.withColumns(_cleaned_fields(columns, *number_types))
 
 
 @lru_cache
-def _build_fields(
+def _cleaned_fields(
     columns: CompanyColumns, phone_type: T.DataType, postal_type: T.DataType
-) -> dict[str, _Field]:
-    def text_field(raw: text.ColumnOrName, clean) -> _Field:
-        return _Field(clean(raw), ~text.has_content(raw).eqNullSafe(True))
-
-    def number_field(column: str, data_type: T.DataType, clean) -> _Field:
-        cleaned = clean(numbers.identifier_text(F.col(column), data_type))
-        return _Field(cleaned, cleaned.isNull())
-
+) -> dict[str, Column]:
     street = columns.street
     if columns.street_line_2:
         street = text.combine_address_lines(columns.street, columns.street_line_2)
+    phone = numbers.identifier_text(F.col(columns.phone), phone_type)
+    postal = numbers.identifier_text(F.col(columns.postal), postal_type)
     return {
-        "name": text_field(columns.name, text.clean_company_name),
-        "street": text_field(street, text.clean_street),
-        "city": text_field(columns.city, text.normalize_text),
-        "state": text_field(columns.state, text.normalize_text),
-        "phone": number_field(columns.phone, phone_type, numbers.clean_phone),
-        "postal": number_field(columns.postal, postal_type, numbers.clean_postal_code),
+        "name_clean": text.clean_company_name(columns.name),
+        "street_clean": text.clean_street(street),
+        "city_clean": text.normalize_text(columns.city),
+        "state_clean": text.normalize_text(columns.state),
+        "phone_clean": numbers.clean_phone(phone),
+        "postal_clean": numbers.clean_postal_code(postal),
     }
+
+
+def missing_fields() -> Column:
+    """The fields that are null after cleaning, joined by commas; ``''`` for a complete record."""
+    names = ", ".join(f"IF({field}_clean IS NULL, '{field}', NULL)" for field in FIELDS)
+    return F.expr(f"concat_ws(',', {names})")
+
+
+def is_complete(columns: Collection[str] = CLEAN_COLUMNS) -> Column:
+    """Whether none of the columns is null. An empty string counts as present."""
+    return F.expr(" AND ".join(f"`{column}` IS NOT NULL" for column in columns))
+
+
+def drop_incomplete(cleaned: DataFrame, columns: Collection[str] = CLEAN_COLUMNS) -> DataFrame:
+    """Keep the rows in which none of the columns is null."""
+    return filter_cleaned(cleaned, is_complete(columns))
+
+
+def filter_cleaned(cleaned: DataFrame, condition: Column) -> DataFrame:
+    """A ``where`` on columns that are costly to compute.
+
+    Catalyst pushes a plain filter towards the scan by copying the expressions behind it, which
+    would clean every value twice. Exploding to one row or none filters where the values are.
+    """
+    return cleaned.withColumn("_kept", F.explode(F.when(condition, F.lit([True])))).drop("_kept")

@@ -16,19 +16,21 @@ from pyspark.sql import functions as F
 
 from samefirm.sources.workspace import Lookup, stage
 
-# With Spark's default Arrow batch size, a task looks at a million edges at a time.
-BATCHES_AT_ONCE = 100
+EDGES_PER_TASK = 250_000
+# With Spark's default Arrow batch size, a task holds at most a million edges at a time.
+_BATCHES_AT_ONCE = 100
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame) -> Lookup:
     """``node`` and ``component`` for every end of the undirected edges ``source`` and ``target``.
 
     A component is named after an arbitrary one of its nodes.
     """
     edges = stage(edges.select("source", "target"))
     levels: list[Lookup] = []
-    while not levels or not edges.isEmpty():
-        labels = Lookup(_choose_labels(edges, seed=len(levels)))
+    while (n_edges := edges.count()) or not levels:
+        gathered = edges.coalesce(n_edges // EDGES_PER_TASK + 1)
+        labels = Lookup(_choose_labels(gathered, seed=len(levels)))
         contracted = _relabel(_relabel(edges, "source", labels), "target", labels)
         edges = stage(
             contracted.where("source != target")
@@ -39,33 +41,30 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     final = levels.pop()
     for level in reversed(levels):
-        final = Lookup(_follow(level, final))
-    return final.rows.toDF("node", "component")
-
-
-def _follow(first: Lookup, then: Lookup) -> DataFrame:
-    return _relabel(first.rows.toDF("start", "end"), "end", then).toDF("node", "label")
+        followed = _relabel(level.rows.toDF("start", "end"), "end", final)
+        final = Lookup(followed.toDF("node", "component"))
+    return final
 
 
 def _relabel(rows: DataFrame, column: str, labels: Lookup) -> DataFrame:
     joined = labels.join_to(rows, F.col(column) == F.col("node"), "left")
-    return joined.withColumn(column, F.coalesce("label", column)).select(*rows.columns)
+    return joined.withColumn(column, F.coalesce("component", column)).select(*rows.columns)
 
 
 def _choose_labels(edges: DataFrame, seed: int) -> DataFrame:
     """For each node, the node with the lowest hash among all that some task saw connected to it."""
     ranks = [F.xxhash64(F.lit(seed), end).alias(f"{end}_rank") for end in ("source", "target")]
-    schema = edges.toDF("node", "label").schema
+    schema = edges.toDF("node", "component").schema
     return (
         edges.select("source", "target", *ranks)
         .mapInArrow(_offer_labels, schema)
         .groupBy("node")
-        .agg(F.min_by("label", F.xxhash64(F.lit(seed), "label")).alias("label"))
+        .agg(F.min_by("component", F.xxhash64(F.lit(seed), "component")).alias("component"))
     )
 
 
 def _offer_labels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    while group := list(islice(batches, BATCHES_AT_ONCE)):
+    while group := list(islice(batches, _BATCHES_AT_ONCE)):
         source, target, source_rank, target_rank = pa.Table.from_batches(group).columns
         ends = pa.concat_arrays(source.chunks + target.chunks).dictionary_encode()
         node_of_end = ends.indices.to_numpy()
@@ -74,7 +73,7 @@ def _offer_labels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         by_rank = np.argsort(rank)
         nodes = ends.dictionary.take(by_rank)
         roots = _lowest_connected(len(nodes), *np.split(np.argsort(by_rank)[node_of_end], 2))
-        yield pa.RecordBatch.from_pydict({"node": nodes, "label": nodes.take(roots)})
+        yield pa.RecordBatch.from_pydict({"node": nodes, "component": nodes.take(roots)})
 
 
 def _lowest_connected(n_nodes: int, source: np.ndarray, target: np.ndarray) -> np.ndarray:

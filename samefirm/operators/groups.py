@@ -1,19 +1,21 @@
 """Run a user's own routine over all candidates of each record."""
 
 from collections.abc import Callable, Iterator, Mapping
+from itertools import pairwise
 from typing import Any
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from samefirm.operators.block_scores import carried_columns, comparable
 from samefirm.operators.blocking import Blocks
+from samefirm.operators.cell_scorer import CellScorer
+from samefirm.operators.cells import Cells
 from samefirm.operators.spec import MatchSpec
-from samefirm.operators.tiles import TileScorer, comparable
 
 GroupRoutine = Callable[[pd.DataFrame], pd.DataFrame | Mapping[str, Any]]
 
@@ -23,37 +25,47 @@ def apply_to_candidates(
     right: DataFrame,
     spec: MatchSpec,
     left_id: str,
+    right_id: str,
     routine: GroupRoutine,
     added_columns: str,
 ) -> DataFrame:
-    """The rows of ``score_blocks`` plus the columns that ``routine`` computes per left record.
+    """The two IDs of every pair, and the columns that ``routine`` computes per left record.
 
-    The routine gets one pandas frame with all candidates of a record. It returns a frame or a dict
-    that holds, for each of the ``added_columns`` (in DDL form), one value per row in the given
-    order or a single value for all rows.
+    The routine gets one pandas frame with a record's rows of ``score_blocks``. It returns a frame
+    or a dict that holds, for each of the ``added_columns`` (in DDL form), one value per row or a
+    single value for all rows. Frames and series may be reordered; they are aligned by their index.
 
     Groups are formed inside the task from the records, so the pairs are never shuffled, and a
     block's left side is spread over many tasks. Its right side has to fit one task, because that
     is what the routine asks to see.
     """
-    tiles = Blocks(*comparable(left, right, spec), spec.block).tiles(cut_right=False)
-    scorer = TileScorer(spec)
+    blocks, scorer = Blocks(*comparable(left, right, spec), spec.block), CellScorer(spec)
+    left_columns, right_columns = carried_columns(blocks, spec)
     added = T.StructType.fromDDL(added_columns)
-    arrow_fields = list(to_arrow_schema(added))
-
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for pairs in (pairs for batch in batches for pairs in scorer.score_batch(batch)):
-            frame = pairs.to_pandas()
-            ends = pc.run_end_encode(pairs[left_id]).run_ends.to_pylist()
-            spans = list(zip([0, *ends], ends))
-            results = [routine(frame.iloc[start:end].copy()) for start, end in spans]
-            for field in arrow_fields:
-                values = [
-                    np.broadcast_to(result[field.name], end - start)
-                    for result, (start, end) in zip(results, spans)
-                ]
-                column = pa.array(np.concatenate(values), from_pandas=True).cast(field.type)
-                pairs = pairs.append_column(field, column)
-            yield pairs
-
-    return tiles.mapInArrow(apply, T.StructType([*scorer.schema(tiles), *added]))
+    schema = T.StructType([left_columns[left_id], right_columns[right_id], *added])
+    arrow_schema = to_arrow_schema(schema)
+
+    def apply(cells: Cells) -> Iterator[pa.RecordBatch]:
+        left_frame = cells.left.select(left_columns.names).to_pandas()
+        right_frame = cells.right.select(right_columns.names).to_pandas()
+        for i, j, points in scorer.score(cells):
+            pairs = pd.DataFrame(_rows_at(left_frame, i) | _rows_at(right_frame, j) | points)
+            spans = list(pairwise(np.flatnonzero(np.diff(i, prepend=-1, append=-1)).tolist()))
+            results = [routine(pairs[start:end].copy(deep=False)) for start, end in spans]
+            columns = [cells.left[left_id].take(i), cells.right[right_id].take(j)]
+            for name in added.names:
+                values = [_per_row(result[name], *span) for result, span in zip(results, spans)]
+                columns.append(pa.array(np.concatenate(values), from_pandas=True))
+            yield pa.record_batch(columns, schema=arrow_schema)
+
+    return blocks.map_cells(apply, schema, cut_right=False)
+
+
+def _rows_at(frame: pd.DataFrame, positions: np.ndarray) -> dict[str, np.ndarray]:
+    return {name: column.to_numpy().take(positions) for name, column in frame.items()}
+
+
+def _per_row(values: Any, start: int, end: int) -> np.ndarray:
+    if isinstance(values, pd.Series):
+        return values.reindex(range(start, end)).to_numpy()
+    return np.full(end - start, values)

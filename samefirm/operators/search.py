@@ -1,6 +1,6 @@
 """Find the good pairs between two tables exactly, without listing the others.
 
-A block with few records on one side is scanned in tiles, which costs a bounded amount per record.
+A block with few records on one side is simply scanned, which costs a bounded amount per record.
 In a crowded block, identical records are first merged, and records meet only through the exact
 fields they agree on. A pair that agrees on few fields cannot score high, so most records are
 settled by the narrowest keys; the others move on to wider ones, and at last to the whole block.
@@ -14,10 +14,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from samefirm.functions.hashing import fingerprint
+from samefirm.operators.block_scores import comparable, score_cells
 from samefirm.operators.blocking import Blocks, expand_to_copies
+from samefirm.operators.cell_scorer import EXCLUDE, FLOOR, value_column
 from samefirm.operators.scoring import POINTS_PER_FIELD
 from samefirm.operators.spec import MatchSpec
-from samefirm.operators.tiles import EXCLUDE, FLOOR, TileScorer, comparable, value_column
 from samefirm.sources.workspace import Lookup, stage, stage_all
 
 # Up to about this many partners, scanning them costs a record less than shuffling it by keys.
@@ -77,10 +78,10 @@ class _Search:
         return self._scan(Blocks(*thin, self.spec.block)).unionByName(self._probe(*crowded))
 
     def _scan(self, blocks: Blocks) -> DataFrame:
-        return TileScorer(self.spec, self.depth).score(blocks.tiles())
+        return score_cells(blocks, self.spec, self.depth)
 
     def _probe(self, left: DataFrame, right: DataFrame) -> DataFrame:
-        """Search between the distinct profiles of both sides, then hand the finds to their copies."""
+        """Search between distinct profiles, then hand the finds to all their copies."""
         left_copies, left_profiles = self._merge_copies(left, "_left_profile")
         right_copies, right_profiles = self._merge_copies(right, "_right_profile")
         unsettled, right_profiles = stage_all(left_profiles, right_profiles)

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from samefirm.operators.block_scores import score_blocks
 from samefirm.operators.cleaning import CLEAN_COLUMNS
 from samefirm.operators.ranking import first_rows
 from samefirm.operators.search import best_pairs, pairs_reaching
 from samefirm.operators.spec import points_needed, scores_sum
-from samefirm.operators.tiles import score_blocks
 from samefirm.plans import companies
 from samefirm.plans.companies import COMPANY_MATCH, DEFAULT_CUTOFF, PAIR_KEY
 from samefirm.sources import tables

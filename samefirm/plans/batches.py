@@ -28,7 +28,7 @@ class BatchedLinkage:
         self.links = AppendTable(spark, f"{output_dir}/links", T.StructType.fromDDL(_LINKS))
 
     def run(self, data_dir: str, n_batches: int, stop_after: int | None = None) -> list[int]:
-        """Link the unfinished batches, or the next ``stop_after`` ones, and return their numbers."""
+        """Link the unfinished batches, or the next ``stop_after``, and return their numbers."""
         if n_batches < 1:
             raise ValueError(f"n_batches must be at least 1, got {n_batches}")
         with temporary_stages():

@@ -4,12 +4,11 @@ from collections.abc import Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
+from samefirm.operators.block_scores import score_blocks
 from samefirm.operators.blocking import block_join
 from samefirm.operators.groups import GroupRoutine, apply_to_candidates
 from samefirm.operators.scoring import POINTS_PER_FIELD
-from samefirm.operators.tiles import score_blocks
 from samefirm.plans import companies
 from samefirm.plans.companies import COMPANY_MATCH, PAIR_KEY
 from samefirm.sources.workspace import stage_all
@@ -56,15 +55,14 @@ def score_candidate_groups(
     fields, and the standard comparisons as ``<name>_points`` and ``points``.
     """
     accounts, clients = companies.stage_usable(spark, data_dir)
-    pairs = apply_to_candidates(
+    return apply_to_candidates(
         companies.with_prefixed_fields(accounts.drop("client_ref"), "account"),
         companies.with_prefixed_fields(clients.drop("client_id"), "client"),
         COMPANY_MATCH,
-        "account_id",
+        *PAIR_KEY,
         routine,
         added_columns,
     )
-    return pairs.select(*PAIR_KEY, *T.StructType.fromDDL(added_columns).names)
 
 
 def compare_with_mean(candidates: pd.DataFrame) -> dict:

@@ -5,7 +5,7 @@ from samefirm.functions import vocabularies
 
 
 def number_as_text(column: str) -> str:
-    """The digits of a number's plain decimal form; DuckDB prints large and tiny ones as ``1e+22``."""
+    """The digits of a number's plain decimal form; DuckDB prints extremes like ``1e+22``."""
     printed = f"regexp_replace({column}::VARCHAR, '^-|\\.0$', '', 'g')"
     digits = f"replace(split_part({printed}, 'e', 1), '.', '')"
     exponent = f"coalesce(try_cast(split_part({printed}, 'e', 2) AS INT), 0)"

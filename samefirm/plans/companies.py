@@ -7,6 +7,7 @@ from samefirm.operators.cleaning import (
     CLEAN_COLUMNS,
     CompanyColumns,
     drop_incomplete,
+    is_complete,
     with_clean_fields,
 )
 from samefirm.operators.search import best_pairs
@@ -58,6 +59,11 @@ def is_master_client() -> Column:
     return source.isNotNull() & source.contains("DimClient")
 
 
+def account_exclusion() -> Column:
+    """Why a cleaned account is not usable: ``out_of_scope`` or ``incomplete``; null if it is."""
+    return F.when(~is_us_account(), "out_of_scope").when(~is_complete(), "incomplete")
+
+
 def distinct_accounts(accounts: DataFrame, *extra: str) -> DataFrame:
     """One row per account. Overlapping CRM exports repeat rows exactly."""
     return accounts.select("account_id", *schemas.ACCOUNT_FIELDS, *extra).distinct()
@@ -75,16 +81,14 @@ def eligible_clients(clients: DataFrame) -> DataFrame:
 
 def usable_accounts(accounts: DataFrame, *extra: str) -> DataFrame:
     """The eligible and complete accounts, with their IDs and cleaned fields."""
-    complete = drop_incomplete(eligible_accounts(accounts, *extra), ACCOUNT_COLUMNS)
-    cleaned = with_clean_fields(complete, ACCOUNT_COLUMNS)
-    return cleaned.select("account_id", "client_ref", *CLEAN_COLUMNS, *extra)
+    cleaned = with_clean_fields(eligible_accounts(accounts, *extra), ACCOUNT_COLUMNS)
+    return drop_incomplete(cleaned).select("account_id", "client_ref", *CLEAN_COLUMNS, *extra)
 
 
 def usable_clients(clients: DataFrame) -> DataFrame:
     """The eligible and complete clients, with their IDs and cleaned fields."""
-    complete = drop_incomplete(eligible_clients(clients), CLIENT_COLUMNS)
-    cleaned = with_clean_fields(complete, CLIENT_COLUMNS)
-    return cleaned.select("client_key", "client_id", *CLEAN_COLUMNS)
+    cleaned = with_clean_fields(eligible_clients(clients), CLIENT_COLUMNS)
+    return drop_incomplete(cleaned).select("client_key", "client_id", *CLEAN_COLUMNS)
 
 
 def read_sources(spark: SparkSession, data_dir: str) -> list[DataFrame]:

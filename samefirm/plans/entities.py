@@ -37,7 +37,7 @@ def cluster_records(accounts: DataFrame, clients: DataFrame, cutoff: float) -> D
     ).withColumn("node", F.coalesce("id_node", "matched"))
 
     bridges = anchored.select("id_node", "matched").dropna()
-    components = Lookup(connected_components(matches.union(bridges)))
+    components = connected_components(matches.union(bridges))
     placed = stage(
         components.join_to(anchored, "node", "left")
         .withColumn("component", F.coalesce("component", "node"))

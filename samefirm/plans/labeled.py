@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from samefirm.functions.hashing import fingerprint
 from samefirm.functions.similarity import token_sort_ratio
 from samefirm.operators import evaluation, scoring
+from samefirm.operators.block_scores import score_blocks
 from samefirm.operators.blocking import block_join, block_sizes
 from samefirm.operators.cleaning import CLEAN_COLUMNS
 from samefirm.operators.decisions import with_group_max
 from samefirm.operators.sampling import sample_rows, stratified_split
 from samefirm.operators.search import best_pairs, keep_best, pairs_reaching
 from samefirm.operators.spec import points_needed
-from samefirm.operators.tiles import score_blocks
 from samefirm.plans import companies
 from samefirm.plans.companies import COMPANY_MATCH, DEFAULT_CUTOFF, PAIR_KEY
 from samefirm.sources.outputs import SnapshotTable

@@ -10,7 +10,6 @@ from samefirm.operators.cleaning import (
     CLEAN_COLUMNS,
     CompanyColumns,
     drop_incomplete,
-    missing_fields,
     with_clean_fields,
 )
 from samefirm.operators.ranking import first_rows
@@ -85,9 +84,7 @@ def one_to_one_links(
 def build_crosswalk(accounts: DataFrame, clients: DataFrame, cutoff: float) -> DataFrame:
     """One verdict for every distinct raw account; see ``publish_crosswalk``."""
     accounts = companies.distinct_accounts(accounts)
-    exclusion = F.when(~companies.is_us_account(), "out_of_scope").when(
-        missing_fields(accounts, companies.ACCOUNT_COLUMNS) != "", "incomplete"
-    )
+    exclusion = companies.account_exclusion()
     accounts, profiles = stage_all(
         with_clean_fields(accounts, companies.ACCOUNT_COLUMNS).select(
             "account_id", *CLEAN_COLUMNS, exclusion.alias("exclusion")
@@ -207,7 +204,7 @@ def screen_list(
     """
     require_columns(records, [record_id])
     spec = COMPANY_MATCH.blocked_on(*block_on)
-    clients = with_clean_fields(drop_incomplete(clients, client_columns), client_columns)
+    clients = drop_incomplete(with_clean_fields(clients, client_columns))
     records, profiles = stage_all(
         with_clean_fields(records, columns).select(record_id, *spec.columns),
         companies.client_profiles(clients, spec),

@@ -6,7 +6,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from samefirm.functions import numbers, similarity, text
-from samefirm.operators import scoring
+from samefirm.operators import cleaning, scoring
 from samefirm.sources import tables
 
 _CLEANERS = {
@@ -65,7 +65,7 @@ def read_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def drop_incomplete(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the queued pairs and keep those in which no field is missing on either side."""
     cleaned = with_clean_sides(read_pairs(spark, data_dir))
-    return cleaned.select("pair_id", *_cleaned_sides()).dropna()
+    return cleaning.drop_incomplete(cleaned, _cleaned_sides()).select("pair_id", *_cleaned_sides())
 
 
 def score_pairs(

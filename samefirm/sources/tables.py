@@ -8,8 +8,8 @@ from pyspark.sql import types as T
 from samefirm.sources import files, schemas
 from samefirm.sources.checks import check_schema
 
-# A Parquet row group is read by one task, and is usually no larger than this.
-_ROW_GROUP_BYTES = 128 * 1024 * 1024
+# A Parquet row group is read by one task, and a table below this size has only a few of them.
+_FEW_ROW_GROUPS_BYTES = 512 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -30,14 +30,13 @@ class SourceTable:
     def read_at(self, spark: SparkSession, location: str, spread: bool = False) -> DataFrame:
         """Read the declared columns from any location.
 
-        ``spread`` is for costly per-row work: it repartitions a table that is too small to give
-        every core a row group. Larger tables are never shuffled.
+        ``spread`` is for costly per-row work: it repartitions, by its key, a table that is too
+        small to keep several cores busy. Larger tables are never shuffled.
         """
         check_schema(spark.read.parquet(location).schema, self.schema, location)
         rows = spark.read.schema(self.schema).parquet(location)
-        cores = spark.sparkContext.defaultParallelism
-        if spread and files.size_in_bytes(spark, location) < cores * _ROW_GROUP_BYTES:
-            return rows.repartition(cores, self.schema.names[0])
+        if spread and files.size_in_bytes(spark, location) < _FEW_ROW_GROUPS_BYTES:
+            return rows.repartition(spark.sparkContext.defaultParallelism, self.schema.names[0])
         return rows
 
     def stream_at(

@@ -43,12 +43,8 @@ def _once_each(updates: DataFrame) -> DataFrame:
 
 def classify_updates(updates: DataFrame) -> DataFrame:
     """Append the cleaned fields and ``status``: deleted, out_of_scope, incomplete or ready."""
-    status = (
-        F.when(F.col("is_deleted"), "deleted")
-        .when(~companies.is_us_account(), "out_of_scope")
-        .when(missing_fields(updates, ACCOUNT_COLUMNS) != "", "incomplete")
-        .otherwise("ready")
-    )
+    deleted = F.when(F.col("is_deleted"), "deleted")
+    status = F.coalesce(deleted, companies.account_exclusion(), F.lit("ready"))
     return with_clean_fields(updates, ACCOUNT_COLUMNS).withColumn("status", status)
 
 
@@ -82,8 +78,7 @@ def stream_clean_accounts(
 
     def store(batch: DataFrame, number: int) -> None:
         rejected = batch.where("status = 'incomplete'").select(
-            *schemas.ACCOUNT_UPDATES.names,
-            missing_fields(batch, ACCOUNT_COLUMNS).alias("missing_fields"),
+            *schemas.ACCOUNT_UPDATES.names, missing_fields().alias("missing_fields")
         )
         concurrently(
             spark,

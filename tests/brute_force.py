@@ -46,9 +46,8 @@ def token_set(left: str | None, right: str | None) -> int:
     ours, theirs = set(tokens(left or "")), set(tokens(right or ""))
     if not ours or not theirs:
         return 0
-    shared, one, other = (
-        " ".join(sorted(ours & theirs) + sorted(rest)) for rest in ((), ours - theirs, theirs - ours)
-    )
+    rests = ((), ours - theirs, theirs - ours)
+    shared, one, other = (" ".join(sorted(ours & theirs) + sorted(rest)) for rest in rests)
     return max(ratio(shared, one), ratio(shared, other), ratio(one, other))
 
 

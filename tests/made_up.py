@@ -61,9 +61,9 @@ def firm(**fields: str | None) -> dict:
     return {field: ordinary[0] for field, (ordinary, _) in _VALUES.items()} | fields
 
 
-def account(account_id: str, client_ref=None, country="US", modified_at=NOON, **fields) -> dict:
+def account(account_id: str, client_ref=None, country="US", **fields) -> dict:
     name, street, city, state, phone, postal = firm(**fields).values()
-    values = (account_id, client_ref, name, street, city, state, postal, phone, country, modified_at)
+    values = (account_id, client_ref, name, street, city, state, postal, phone, country, NOON)
     return dict(zip(schemas.ACCOUNTS.names, values))
 
 

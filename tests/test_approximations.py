@@ -48,6 +48,17 @@ def test_pairs_right_on_the_limit_are_still_found(spark):
     assert len(found) >= 950
 
 
+def test_long_texts_are_found_at_every_length(spark):
+    rng = random.Random(4)
+    texts = ["".join(rng.choices(string.ascii_lowercase, k=size)) for size in range(100, 900, 4)]
+    # Made-up edits: one typo, and an eighth of the text cut off.
+    edited = ["0" + text[1 : -len(text) // 8] for text in texts]
+    left = spark.createDataFrame(enumerate(texts), "a int, text string")
+    right = spark.createDataFrame(enumerate(edited), "b int, text string")
+    found = rows(near_matches(left, right, "text", 90), "a", "b")
+    assert set(found) == {(number, number) for number in range(len(texts))}
+
+
 def test_bands_lengthen_as_the_tables_grow():
     lengths = [band_shape(n_texts, 90)[1] for n_texts in (10**3, 10**6, 10**9)]
     assert lengths == sorted(set(lengths))

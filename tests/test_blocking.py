@@ -1,13 +1,13 @@
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from samefirm.operators import blocking
 from samefirm.operators.blocking import Blocks, block_join
 from samefirm.operators.ranking import number_rows
 from samefirm.plans.candidates import block_candidates
 from samefirm.plans.companies_sql import WITH_USABLE
 from samefirm.sources.checks import SchemaError
-from tests.support import assert_equals_sql, physical_plan, rows
+from tests.support import assert_equals_sql, physical_plan, rows, setting
 
 
 def skewed(spark, name: str, size: int):
@@ -39,14 +39,19 @@ def test_pairs_are_the_same_when_nothing_can_be_broadcast(spark, without_broadca
     assert "Broadcast" not in physical_plan(pairs)
 
 
-def test_tiles_cover_all_pairs_with_one_shuffle_per_side_and_stay_small(spark):
+def test_cells_cover_all_pairs_with_one_shuffle_and_stay_small(spark):
+    def list_pairs(cells):
+        largest = int(max(*cells.n_left, *cells.n_right))
+        for i, j in cells.pair_positions():
+            sides = {"a": cells.left["a"].take(i), "b": cells.right["b"].take(j)}
+            yield pa.record_batch(sides | {"largest": pa.repeat(largest, len(i))})
+
     left, right = skewed(spark, "a", 6000), skewed(spark, "b", 4000)
-    tiles = Blocks(left, right, ["key"]).tiles()
-    assert physical_plan(tiles).count("Exchange hashpartitioning") == 2
-    pairs = tiles.selectExpr("inline(left)", "right").selectExpr("a", "inline(right)")
-    assert checksum(pairs) == checksum(left.join(right, "key"))
-    largest = tiles.selectExpr("max(greatest(size(left), size(right)))").first()[0]
-    assert largest < 1.5 * blocking.TILE_RECORDS
+    pairs = Blocks(left, right, ["key"]).map_cells(list_pairs, "a long, b long, largest long")
+    assert physical_plan(pairs).count("Exchange hashpartitioning") == 1
+    with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "100"):
+        assert checksum(pairs) == checksum(left.join(right, "key"))
+    assert pairs.selectExpr("max(largest)").first()[0] < 300
 
 
 def test_blocking_columns_are_a_parameter(spark, odd_dir):

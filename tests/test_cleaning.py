@@ -7,14 +7,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from samefirm.functions import numbers, text, vocabularies
-from samefirm.operators.cleaning import (
-    FIELDS,
-    clean_number_columns,
-    clean_text_columns,
-    missing_fields,
-    with_clean_fields,
-)
-from samefirm.plans.companies import CLIENT_COLUMNS
+from samefirm.operators.cleaning import clean_number_columns, clean_text_columns, with_clean_fields
+from samefirm.plans.companies import CLIENT_COLUMNS, usable_clients
 from samefirm.sources import tables
 from samefirm.sources.checks import SchemaError
 from tests.support import evaluate, physical_plan
@@ -85,7 +79,7 @@ def test_address_lines(spark):
 
 
 def test_own_rules_replace_in_order_and_then_remove(spark):
-    table = spark.createDataFrame([("Red  Pear-Tree Farm", "PLUM 12")], "first string, second string")
+    table = spark.createDataFrame([("Red  Pear-Tree Farm", "PLUM 12")], ["first", "second"])
     replacements = {"pear": "plum", "plumtree": "orchard", r"(\d)(\d)": "$2$1"}
     cleaned = clean_text_columns(table, ["first", "second"], replacements, remove=["farm"])
     assert cleaned.columns == ["first", "second", "first_clean", "second_clean"]
@@ -141,11 +135,8 @@ def test_bad_arguments_are_rejected(spark):
         clean_text_columns(spark.range(1), ["title"])
 
 
-def test_missing_fields_are_exactly_those_that_clean_to_null(spark, odd_dir):
-    clients = tables.CLIENTS.read(spark, odd_dir)
-    cleaned = with_clean_fields(clients, CLIENT_COLUMNS)
-    for row in cleaned.withColumn("missing", missing_fields(clients, CLIENT_COLUMNS)).collect():
-        assert row.missing == ",".join(f for f in FIELDS if row[f"{f}_clean"] is None)
+def test_dropping_incomplete_records_does_not_clean_twice(spark, odd_dir):
+    assert physical_plan(usable_clients(tables.CLIENTS.read(spark, odd_dir))).count("avenue") == 1
 
 
 def test_cleaning_needs_neither_python_nor_a_shuffle(spark, odd_dir):

@@ -9,14 +9,14 @@ from tests.support import rows
 
 
 def test_chains_stars_and_loops_when_each_task_sees_few_edges(spark, monkeypatch, many_partitions):
-    monkeypatch.setattr(components, "BATCHES_AT_ONCE", 1)
+    monkeypatch.setattr(components, "EDGES_PER_TASK", 10)
     chain = [(number, number + 1) for number in range(2000)]
     star = [(5000, number) for number in range(5001, 6000)]
     edges = chain + star + [(7000, 7000), (8000, 8001), (8001, 8000)]
     random.Random(0).shuffle(edges)
     found = defaultdict(set)
     labeled = connected_components(spark.createDataFrame(edges, "source int, target int"))
-    for node, component in labeled.collect():
+    for node, component in labeled.rows.collect():
         found[component].add(node)
     assert sorted(found.values(), key=min) == [
         set(range(2001)),
@@ -30,7 +30,8 @@ def test_a_firm_is_followed_through_alternating_links_and_matches(spark, tmp_pat
     accounts = [made_up.account(f"A{n}", f"C{n + 1}", state=f"S{n}") for n in range(300)]
     clients = [made_up.client(1000 - n, f"C{n}", state=f"S{n}") for n in range(300)]
     data_dir = made_up.write_tables(tmp_path, crm_accounts=accounts, client_master=clients)
-    assert rows(entity_clusters(spark, data_dir), "cluster_key", "cluster_size") == {(701, 600): 600}
+    clusters = entity_clusters(spark, data_dir)
+    assert rows(clusters, "cluster_key", "cluster_size") == {(701, 600): 600}
 
 
 def test_copies_on_both_sides_do_not_multiply(spark, tmp_path):

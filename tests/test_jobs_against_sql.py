@@ -55,7 +55,7 @@ def test_job_equals_its_sql(spark, sample_dir, odd_dir, empty_dir, job):
 def test_job_gives_the_same_rows_on_the_paths_for_large_data(
     spark, odd_dir, without_broadcasts, monkeypatch, job
 ):
-    monkeypatch.setattr(blocking, "TILE_RECORDS", 4)
+    monkeypatch.setattr(blocking, "MIN_LANE_RECORDS", 4)
     monkeypatch.setattr(search, "SCAN_LIMIT", 5)
     monkeypatch.setattr(search, "SCAN_PAIRS_PER_CORE", 0)
     assert_equals_sql(job(spark, odd_dir), SQL[job], odd_dir)

@@ -7,10 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from samefirm.operators import blocking, search
+from samefirm.operators.block_scores import score_blocks
 from samefirm.operators.groups import apply_to_candidates
 from samefirm.operators.search import best_pairs, pairs_reaching
 from samefirm.operators.spec import MatchSpec
-from samefirm.operators.tiles import score_blocks
 from tests import brute_force
 from tests.support import rows
 
@@ -60,7 +60,7 @@ def expected(pairs: list[tuple], depth: int | None = None) -> Counter:
 
 @pytest.fixture
 def sides(spark, monkeypatch):
-    monkeypatch.setattr(blocking, "TILE_RECORDS", 16)
+    monkeypatch.setattr(blocking, "MIN_LANE_RECORDS", 16)
     return table(spark, "a", LEFT), table(spark, "b", RIGHT)
 
 
@@ -128,10 +128,11 @@ def test_a_crowded_block_is_searched_without_forming_its_pairs(spark):
 def test_a_group_routine_sees_all_candidates_of_one_record(sides):
     def describe(group):
         group["place"] = group["points"].rank(method="min", ascending=False)
-        return group.assign(size=len(group), owners=str(sorted(set(group["a"]))), gap=None)
+        owners = str(sorted(set(group["a"])))
+        return group.assign(size=len(group), owners=owners, gap=None).sort_values("points")
 
-    added = "place int, size int, owners string, gap double"
-    result = apply_to_candidates(*sides, SPEC, "a", describe, added).collect()
+    added = "points int, place int, size int, owners string, gap double"
+    result = apply_to_candidates(*sides, SPEC, "a", "b", describe, added).collect()
     sizes = Counter(one["a"] for one, _, _ in ALL_PAIRS)
     assert Counter(row.a for row in result) == sizes
     assert all((r.size, r.owners, r.gap) == (sizes[r.a], f"[{r.a}]", None) for r in result)

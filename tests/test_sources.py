@@ -79,8 +79,8 @@ def test_a_failed_replacement_leaves_the_previous_version(spark, tmp_path):
 
 def test_a_part_counts_once_and_only_when_finished(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path))
-    unmarked = spark.range(9).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-    unmarked.parquet(f"{tmp_path}/0000000001-part-unfinished")
+    writer = spark.range(9).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    writer.parquet(f"{tmp_path}/0000000001-part-unfinished")
     for number in (0, 1, 1):
         table.append(spark.range(number, number + 1), number)
     assert rows(table.read()) == rows(spark.range(2))
