@@ -31,8 +31,8 @@ _PLACEMENT = ("_block", "_left_lane", "_right_lane")
 class Blocks:
     """The blocks that two tables share. A record with a null key is in none.
 
-    ``n_pairs`` is the number of pairs in all blocks, and ``thickest`` the most records that any
-    block has on its smaller side.
+    ``n_pairs`` is the number of pairs in all blocks, and ``most_partners`` the most right records
+    that any left record is paired with.
 
     Rows should be distinct, as they are when they carry a record ID: exact repeats share a lane.
     Both tables are read more than once, so stage them if they are costly to compute.
@@ -56,10 +56,10 @@ class Blocks:
         counts = f"count_if({IS_LEFT}) AS _left_size", f"count_if(NOT {IS_LEFT}) AS _right_size"
         sizes = self._both.groupBy("_block").agg(*map(F.expr, counts))
         self._sizes = Lookup(sizes.where("_left_size > 0 AND _right_size > 0"))
-        self.n_pairs, n_records, self.thickest = self._sizes.rows.selectExpr(
+        self.n_pairs, n_records, self.most_partners = self._sizes.rows.selectExpr(
             "coalesce(sum(double(_left_size) * _right_size), 0)",
             "coalesce(sum(_left_size + _right_size), 0)",
-            "coalesce(max(least(_left_size, _right_size)), 0)",
+            "coalesce(max(_right_size), 0)",
         ).first()
 
         needed = math.ceil(max(self.n_pairs / _PAIRS_PER_TASK, n_records / _RECORDS_PER_TASK))
@@ -94,9 +94,8 @@ class Blocks:
         return placed.sortWithinPartitions(*cell).mapInArrow(map_partition, schema)
 
     def split(self, limit: int) -> tuple[list[DataFrame], list[DataFrame]]:
-        """Both sides of the blocks with at most ``limit`` records on one side, then of the rest."""
-        thick = self._sizes.rows.where(f"least(_left_size, _right_size) > {limit}")
-        crowded = Lookup(thick.select("_block"))
+        """Both sides of the blocks with at most ``limit`` right records, then of the others."""
+        crowded = Lookup(self._sizes.rows.where(f"_right_size > {limit}").select("_block"))
 
         def sides(how: str) -> list[DataFrame]:
             joined = (crowded.join_to(side, "_block", how) for side in (self._left, self._right))

@@ -1,9 +1,9 @@
 """Find the good pairs between two tables exactly, without listing the others.
 
-A block with few records on one side is simply scanned, which costs a bounded amount per record.
-In a crowded block, identical records are first merged, and records meet only through the exact
-fields they agree on. A pair that agrees on few fields cannot score high, so most records are
-settled by the narrowest keys; the others move on to wider ones, and at last to the whole block.
+A record with few possible partners simply scans them, at a bounded cost. In a crowded block,
+identical records are first merged into profiles, and profiles meet only through the exact fields
+they agree on. A pair that agrees on few fields cannot score high, so most records are settled by
+the narrowest keys. The others move on to wider keys, and only the last few to the whole block.
 """
 
 from dataclasses import dataclass
@@ -19,16 +19,20 @@ from samefirm.operators.blocking import Blocks, expand_to_copies
 from samefirm.operators.cell_scorer import EXCLUDE, FLOOR, value_column
 from samefirm.operators.scoring import POINTS_PER_FIELD
 from samefirm.operators.spec import MatchSpec
-from samefirm.sources.workspace import Lookup, stage, stage_all
+from samefirm.sources.workspace import Lookup, concurrently, stage, stage_all
 
+# These limits choose between two exact methods. They never change a result.
 # Up to about this many partners, scanning them costs a record less than shuffling it by keys.
-SCAN_LIMIT = 1_000
-# Up to about this many pairs, a core is done scanning before the further passes could be set up.
-SCAN_PAIRS_PER_CORE = 20_000_000
+SCAN_PARTNERS = 1_000
+# Further passes take longer to set up than a job of this size takes to scan.
+SMALL_JOB_PAIRS_PER_CORE = 20_000_000
+_SMALL_JOB_PARTNERS = 100_000
 
 # Unequal strings can be rounded up to a full score only if both are at least this long.
 _LONG_TEXT = 100
 
+_LEFT, _RIGHT = "_left_profile", "_right_profile"
+
 
 def pairs_reaching(
     left: DataFrame, right: DataFrame, spec: MatchSpec, min_points: int | Column
@@ -50,8 +54,10 @@ def best_pairs(
 
     Pairs below ``min_points`` do not count, nor do those that ``unless_equal`` leaves out.
     """
+    if depth < 1:
+        raise ValueError(f"depth must be at least 1, got {depth}")
     sides = comparable(_with_floor(left, min_points), right, spec, unless_equal)
-    return keep_best(_Search(spec, depth).run(*sides), left_id, depth)
+    return _Search(spec, depth, left_id).run(*sides)
 
 
 def keep_best(pairs: DataFrame, key: str, depth: int = 1, score: str = "points") -> DataFrame:
@@ -68,23 +74,27 @@ def _with_floor(left: DataFrame, min_points: int | Column) -> DataFrame:
 class _Search:
     spec: MatchSpec
     depth: int | None = None
+    left_id: str | None = None
 
     def run(self, left: DataFrame, right: DataFrame) -> DataFrame:
-        blocks = Blocks(left, right, self.spec.block)
-        cores = left.sparkSession.sparkContext.defaultParallelism
-        if blocks.thickest <= SCAN_LIMIT or blocks.n_pairs <= cores * SCAN_PAIRS_PER_CORE:
+        blocks, spark = Blocks(left, right, self.spec.block), left.sparkSession
+        pairs_per_core = blocks.n_pairs / spark.sparkContext.defaultParallelism
+        limit = _SMALL_JOB_PARTNERS if pairs_per_core < SMALL_JOB_PAIRS_PER_CORE else SCAN_PARTNERS
+        if blocks.most_partners <= limit:
             return self._scan(blocks)
-        thin, crowded = blocks.split(SCAN_LIMIT)
-        return self._scan(Blocks(*thin, self.spec.block)).unionByName(self._probe(*crowded))
+        sparse, crowded = blocks.split(limit)
+        scanned, probed = concurrently(
+            spark, lambda: self._scan(Blocks(*sparse, blocks.keys)), lambda: self._probe(*crowded)
+        )
+        return scanned.unionByName(probed)
 
     def _scan(self, blocks: Blocks) -> DataFrame:
-        return score_cells(blocks, self.spec, self.depth)
+        pairs = score_cells(blocks, self.spec, self.depth)
+        return keep_best(pairs, self.left_id, self.depth) if self.depth else pairs
 
     def _probe(self, left: DataFrame, right: DataFrame) -> DataFrame:
         """Search between distinct profiles, then hand the finds to all their copies."""
-        left_copies, left_profiles = self._merge_copies(left, "_left_profile")
-        right_copies, right_profiles = self._merge_copies(right, "_right_profile")
-        unsettled, right_profiles = stage_all(left_profiles, right_profiles)
+        left_copies, right_copies, unsettled, right_profiles = self._merge_copies(left, right)
         finds = []
         for agreements in range(max(len(self.spec.exact) - 1, 1), -1, -1):
             found, unsettled = self._settle(unsettled, right_profiles, agreements)
@@ -92,30 +102,40 @@ class _Search:
             if unsettled.isEmpty():
                 break
         found = reduce(DataFrame.unionByName, finds)
-        return expand_to_copies(found, left_copies, "_left_profile", right_copies, "_right_profile")
+        pairs = expand_to_copies(found, left_copies, _LEFT, right_copies, _RIGHT)
+        # Below the first place, the copies of a better partner can push a find out of the list.
+        is_ranked = self.depth and self.depth > 1
+        return keep_best(pairs, self.left_id, self.depth) if is_ranked else pairs
 
-    def _merge_copies(self, records: DataFrame, profile: str) -> tuple[DataFrame, DataFrame]:
+    def _merge_copies(self, left: DataFrame, right: DataFrame) -> list[DataFrame]:
+        """Both sides' records with their profile, then both sides' distinct profiles."""
         deciding = (*self.spec.block, *map(value_column, self.spec.fields), FLOOR, EXCLUDE)
-        values = [column for column in deciding if column in records.columns]
-        profiles = records.select(*values).distinct().withColumn(profile, fingerprint(*values))
-        return records.withColumn(profile, fingerprint(*values)).drop(*values), profiles
+        copies, profiles = [], []
+        for records, profile in ((left, _LEFT), (right, _RIGHT)):
+            values = [column for column in deciding if column in records.columns]
+            digest = fingerprint(*values)
+            copies.append(records.withColumn(profile, digest).drop(*values))
+            profiles.append(records.select(*values).distinct().withColumn(profile, digest))
+        return copies + stage_all(*profiles)
 
     def _settle(
         self, left: DataFrame, right: DataFrame, agreements: int
     ) -> tuple[DataFrame, DataFrame]:
-        """The final pairs of the left records that these keys settle, and the other records."""
+        """The final pairs of the left profiles that these keys settle, and the other profiles."""
         is_settled = F.col(FLOOR) > self._most_points_missed(agreements)
         probing = left if self.depth else left.where(is_settled)
         keyed = (side.withColumn("_key", self._keys(agreements)) for side in (probing, right))
-        found = self._scan(Blocks(*keyed, [*self.spec.block, "_key"])).distinct()
+        blocks = Blocks(*keyed, [*self.spec.block, "_key"])
+        found = score_cells(blocks, self.spec, self.depth).distinct()
         if self.depth:
-            found = stage(keep_best(found, "_left_profile", self.depth))
-            bar = F.when(F.count("*") >= self.depth, F.min("points")).alias("_bar")
-            left = Lookup(found.groupBy("_left_profile").agg(bar)).join_to(
-                left, "_left_profile", "left"
-            )
-            left = stage(left.withColumn(FLOOR, F.greatest(FLOOR, "_bar")).drop("_bar"))
-            found = found.join(left.where(is_settled), "_left_profile", "left_semi")
+            found = keep_best(found, _LEFT, self.depth)
+        if self.depth and agreements:
+            # What a record has found so far is the floor for everything that it has not.
+            found = stage(found)
+            reached = F.when(F.count("*") >= self.depth, F.min("points")).alias("_reached")
+            left = Lookup(found.groupBy(_LEFT).agg(reached)).join_to(left, _LEFT, "left")
+            left = stage(left.withColumn(FLOOR, F.greatest(FLOOR, "_reached")).drop("_reached"))
+            found = found.join(left.where(is_settled), _LEFT, "left_semi")
         return found, left.where(~is_settled)
 
     def _keys(self, agreements: int) -> Column:

@@ -12,7 +12,7 @@ from samefirm.sources import rules, tables
 _ACCOUNT_TEXT = ("account_name", "billing_street", "billing_city", "billing_state_code")
 
 
-def account_columns(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+def _account_columns(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """Some raw columns, once per account."""
     return tables.ACCOUNTS.read(spark, data_dir).select("account_id", *columns).distinct()
 
@@ -41,7 +41,7 @@ def clean_text_custom_rules(spark: SparkSession, data_dir: str) -> DataFrame:
         text.clean_text(targets[field], own.replacements, own.remove).alias(f"{field}_clean")
         for field, own in loaded.items()
     ]
-    return account_columns(spark, data_dir, *targets.values()).select("account_id", *cleaned)
+    return _account_columns(spark, data_dir, *targets.values()).select("account_id", *cleaned)
 
 
 def remove_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +53,7 @@ def remove_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_company_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce account names to their telling words by dropping legal suffixes and stop words."""
     name = text.clean_company_name("account_name").alias("name_clean")
-    return account_columns(spark, data_dir, "account_name").select("account_id", name)
+    return _account_columns(spark, data_dir, "account_name").select("account_id", name)
 
 
 def clean_street_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +69,7 @@ def clean_street_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_streets_whole_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Abbreviate only whole street words, and flag where the default cleaning ``differs``."""
     return (
-        account_columns(spark, data_dir, "billing_street")
+        _account_columns(spark, data_dir, "billing_street")
         .withColumn("street_clean", text.clean_street("billing_street", whole_words=True))
         .withColumn("differs", ~F.equal_null("street_clean", text.clean_street("billing_street")))
         .drop("billing_street")
@@ -102,13 +102,13 @@ def _phone_and_postal(table: DataFrame, key: str, phone: str, postal: str) -> Da
 
 def clean_phones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each account's phone number beside its cleaned form."""
-    accounts = account_columns(spark, data_dir, "phone")
+    accounts = _account_columns(spark, data_dir, "phone")
     return accounts.withColumn("phone_clean", numbers.clean_phone("phone"))
 
 
 def clean_postal_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each account's postal code beside its cleaned form."""
-    accounts = account_columns(spark, data_dir, "billing_postal_code")
+    accounts = _account_columns(spark, data_dir, "billing_postal_code")
     return accounts.withColumn("postal_clean", numbers.clean_postal_code("billing_postal_code"))
 
 
@@ -118,7 +118,7 @@ def clean_numbers_deny_list(spark: SparkSession, data_dir: str) -> DataFrame:
     The list is joined rather than put into the plan, so it may be of any length.
     """
     cleaning_rules = tables.CLEANING_RULES.read(spark, data_dir)
-    accounts = account_columns(spark, data_dir, "phone", "billing_postal_code").select(
+    accounts = _account_columns(spark, data_dir, "phone", "billing_postal_code").select(
         "account_id",
         numbers.clean_number("phone", numbers.PHONE_LENGTH, "last").alias("phone"),
         numbers.clean_number("billing_postal_code", numbers.POSTAL_LENGTH, "first").alias("postal"),

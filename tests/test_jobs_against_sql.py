@@ -1,31 +1,24 @@
 """Every job with an exactly defined result gives the rows of the SQL that stands beside it."""
 
-import importlib
-import pkgutil
 from functools import partial
+from importlib import import_module
+from importlib.util import find_spec
 
 import pytest
 
-from samefirm import plans, streaming
+from samefirm.cli import find_jobs
 from samefirm.operators import blocking, search
 from samefirm.plans import audits, entities, labeled, matching, recovery, relinking
 from samefirm.sources.workspace import concurrently
 from tests.support import assert_equals_sql
 
 
-def _jobs_with_sql() -> dict:
-    found = {}
-    for package in (plans, streaming):
-        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            if module.name.endswith("_sql"):
-                jobs = vars(importlib.import_module(module.name.removesuffix("_sql")))
-                for name, sql in vars(importlib.import_module(module.name)).items():
-                    if name.isupper() and callable(jobs.get(name.lower())):
-                        found[jobs[name.lower()]] = sql
-    return found
+def _sql_beside(job) -> str | None:
+    module = f"{job.__module__}_sql"
+    return find_spec(module) and getattr(import_module(module), job.__name__.upper(), None)
 
 
-SQL = _jobs_with_sql()
+SQL = {job: sql for job in find_jobs().values() if (sql := _sql_beside(job))}
 
 
 def test_all_statements_are_found():
@@ -56,6 +49,6 @@ def test_job_gives_the_same_rows_on_the_paths_for_large_data(
     spark, odd_dir, without_broadcasts, monkeypatch, job
 ):
     monkeypatch.setattr(blocking, "MIN_LANE_RECORDS", 4)
-    monkeypatch.setattr(search, "SCAN_LIMIT", 5)
-    monkeypatch.setattr(search, "SCAN_PAIRS_PER_CORE", 0)
+    monkeypatch.setattr(search, "SCAN_PARTNERS", 5)
+    monkeypatch.setattr(search, "SMALL_JOB_PAIRS_PER_CORE", 0)
     assert_equals_sql(job(spark, odd_dir), SQL[job], odd_dir)

@@ -67,8 +67,8 @@ def sides(spark, monkeypatch):
 @pytest.fixture(params=["scanned", "crowded"])
 def strategy(request, monkeypatch):
     if request.param == "crowded":
-        monkeypatch.setattr(search, "SCAN_LIMIT", 15)
-        monkeypatch.setattr(search, "SCAN_PAIRS_PER_CORE", 0)
+        monkeypatch.setattr(search, "SCAN_PARTNERS", 15)
+        monkeypatch.setattr(search, "SMALL_JOB_PAIRS_PER_CORE", 0)
 
 
 def test_scoring_whole_blocks(sides):
