@@ -43,8 +43,10 @@ class SourceTable:
         self, spark: SparkSession, location: str, files_per_batch: int | None = None
     ) -> DataFrame:
         """Read the table as a stream that picks up the files added to ``location``."""
-        check_schema(spark.read.parquet(location).schema, self.schema, location)
-        reader = spark.readStream.schema(self.schema)
+        if files.size_in_bytes(spark, location):
+            check_schema(spark.read.parquet(location).schema, self.schema, location)
+        # By default Spark skips a file that is a week older than the newest one it has seen.
+        reader = spark.readStream.schema(self.schema).option("maxFileAge", "36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # The file source refuses a single file as its path, but takes a pattern that matches one.

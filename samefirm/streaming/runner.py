@@ -1,14 +1,25 @@
 """What the streaming jobs share: running micro-batches to completion, and calendar days."""
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from samefirm.sources.workspace import stage, temporary_stages
 
 _SECONDS_PER_DAY = 86_400
 
+# The IDs that a stream has seen outgrow any heap, so state lives on disk and is saved as changes.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_starting = threading.Lock()
+
 
 def process_available(
     stream: DataFrame,
@@ -27,14 +38,28 @@ def process_available(
         with temporary_stages():
             handle(stage(batch, read_with=stream.sparkSession), number)
 
-    (
-        stream.writeStream.foreachBatch(handle_staged)
-        .outputMode(output_mode)
-        .option("checkpointLocation", f"{table_location}/_checkpoint")
-        .trigger(availableNow=True)
-        .start()
-        .awaitTermination()
-    )
+    with _starting, _defaults(stream.sparkSession, _STATE_ON_DISK):
+        query = (
+            stream.writeStream.foreachBatch(handle_staged)
+            .outputMode(output_mode)
+            .option("checkpointLocation", f"{table_location}/_checkpoint")
+            .trigger(availableNow=True)
+            .start()
+        )
+    query.awaitTermination()
+
+
+@contextmanager
+def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply the settings that the user has not made. A query copies them when it starts."""
+    missing = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in missing:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in missing:
+            spark.conf.unset(name)
 
 
 def utc_date(timestamp: str) -> Column:

@@ -70,6 +70,15 @@ def test_incomplete_updates_are_quarantined_raw(spark, odd_dir, tmp_path):
     assert rows(quarantined, *schemas.ACCOUNT_UPDATES.names) == rows(raw)
 
 
+def test_a_stream_can_start_before_its_first_file_and_keeps_state_on_disk(spark, tmp_path):
+    Path(UPDATES.location(tmp_path)).mkdir()
+    assert accounts.stream_clean_accounts(spark, str(tmp_path), f"{tmp_path}/output").isEmpty()
+    deliver(tmp_path, UPDATES, [made_up.update(1, "A", hour=0)])
+    assert accounts.stream_clean_accounts(spark, str(tmp_path), f"{tmp_path}/output").count() == 1
+    assert list(tmp_path.glob("output/*/_checkpoint/state/**/*.changelog"))
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
 def test_days_are_utc_in_any_session_time_zone(spark, odd_dir):
     with setting(spark, "spark.sql.session.timeZone", "Pacific/Auckland"):
         figures = reviews.stream_review_quality(spark, odd_dir)
