@@ -22,7 +22,7 @@ MIN_LANE_RECORDS = 128
 MAX_LANE_RECORDS = 10_000
 
 _CELLS_PER_TASK = 16
-_PAIRS_PER_TASK = 50_000_000
+_PAIRS_PER_TASK = 20_000_000
 _RECORDS_PER_TASK = 1_000_000
 _MAX_TASKS = 100_000
 _PLACEMENT = ("_block", "_left_lane", "_right_lane")
@@ -62,9 +62,9 @@ class Blocks:
             "coalesce(max(_right_size), 0)",
         ).first()
 
-        needed = math.ceil(max(self.n_pairs / _PAIRS_PER_TASK, n_records / _RECORDS_PER_TASK))
+        needed = max(self.n_pairs / _PAIRS_PER_TASK, n_records / _RECORDS_PER_TASK, 1)
         cores = left.sparkSession.sparkContext.defaultParallelism
-        self._tasks = max(cores, min(needed, _MAX_TASKS))
+        self._tasks = cores * math.ceil(min(needed, _MAX_TASKS) / cores)
         square_side = math.isqrt(int(self.n_pairs / self._tasks / _CELLS_PER_TASK))
         self._lane_records = min(max(square_side, MIN_LANE_RECORDS), MAX_LANE_RECORDS)
 

@@ -116,7 +116,7 @@ class _Search:
             digest = fingerprint(*values)
             copies.append(records.withColumn(profile, digest).drop(*values))
             profiles.append(records.select(*values).distinct().withColumn(profile, digest))
-        return copies + stage_all(*profiles)
+        return stage_all(*copies, *profiles)
 
     def _settle(
         self, left: DataFrame, right: DataFrame, agreements: int

@@ -11,8 +11,13 @@ from tests.support import setting
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    settings = {"spark.sql.shuffle.partitions": "4", "spark.ui.showConsoleProgress": "false"}
-    session = get_session("local[4]", {**settings, "spark.driver.memory": "4g"})
+    settings = {
+        "spark.default.parallelism": "3",
+        "spark.driver.memory": "4g",
+        "spark.sql.shuffle.partitions": "3",
+        "spark.ui.showConsoleProgress": "false",
+    }
+    session = get_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))

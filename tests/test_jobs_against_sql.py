@@ -1,6 +1,6 @@
 """Every job with an exactly defined result gives the rows of the SQL that stands beside it."""
 
-from functools import partial
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
@@ -9,7 +9,6 @@ import pytest
 from samefirm.cli import find_jobs
 from samefirm.operators import blocking, search
 from samefirm.plans import audits, entities, labeled, matching, recovery, relinking
-from samefirm.sources.workspace import concurrently
 from tests.support import assert_equals_sql
 
 
@@ -25,12 +24,27 @@ def test_all_statements_are_found():
     assert len(SQL) >= 89
 
 
-@pytest.mark.parametrize("job", SQL, ids=lambda job: job.__name__)
-def test_job_equals_its_sql(spark, sample_dir, odd_dir, empty_dir, job):
-    def check(data_dir: str) -> None:
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_dir, odd_dir, empty_dir):
+    """The selected comparisons, run side by side because small jobs mostly wait for planning."""
+
+    def compare(job, data_dir: str) -> None:
         assert_equals_sql(job(spark, data_dir), SQL[job], data_dir)
 
-    concurrently(spark, *(partial(check, folder) for folder in (sample_dir, odd_dir, empty_dir)))
+    folders = {"sample": sample_dir, "odd": odd_dir, "empty": empty_dir}
+    selected = [
+        (test.callspec.params["job"], test.callspec.params["tables"])
+        for test in request.session.items
+        if "comparisons" in test.fixturenames
+    ]
+    with ThreadPoolExecutor(6) as pool:
+        return {(job, name): pool.submit(compare, job, folders[name]) for job, name in selected}
+
+
+@pytest.mark.parametrize("tables", ["sample", "odd", "empty"])
+@pytest.mark.parametrize("job", SQL, ids=lambda job: job.__name__)
+def test_job_equals_its_sql(comparisons, job, tables):
+    comparisons[job, tables].result()
 
 
 @pytest.mark.parametrize(
