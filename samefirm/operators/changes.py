@@ -13,6 +13,17 @@ def newest_per_key(changes: DataFrame, key: str, order: Sequence[str]) -> DataFr
     return changes.groupBy(key).agg(newest).select(key, "newest.*")
 
 
+def changed_rows(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
+    """The incoming rows that differ from the stored ones, with ``change`` inserted or updated."""
+    values = F.struct(*(column for column in incoming.columns if column != key))
+    change = F.when(F.isnull("_stored"), "inserted").otherwise("updated")
+    return (
+        incoming.join(stored.select(key, values.alias("_stored")), key, "left")
+        .where(~F.equal_null(values, "_stored"))
+        .select(*incoming.columns, change.alias("change"))
+    )
+
+
 def link_changes(old: DataFrame, new: DataFrame, key: Sequence[str], score: str) -> DataFrame:
     """The links that were ``added``, ``removed`` or ``rescored``, with old and new score."""
     before, after = f"old_{score}", f"new_{score}"

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from samefirm.operators.changes import newest_per_key
+from samefirm.operators.changes import changed_rows, newest_per_key
 from samefirm.sources import schemas, tables
 from samefirm.sources.extracts import parse_lines
 from samefirm.sources.outputs import KeyedTable, SnapshotTable
@@ -45,20 +45,11 @@ def ingest_client_extract(
     )
 
 
-def client_changes(clients: DataFrame, lines: DataFrame) -> DataFrame:
-    """The newest exported row of each client where it is ``inserted`` or ``updated``.
-
-    The export time decides, so a file that is delivered late does not undo a newer one.
-    """
+def newest_exports(lines: DataFrame) -> DataFrame:
+    """Each client's newest good line. The export time decides, so a late file undoes nothing."""
     exported = lines.where(_IS_GOOD).select("exported_at", "line_id", *schemas.CLIENTS.names)
-    values = F.struct(*schemas.CLIENT_FIELDS)
-    change = F.when(F.isnull("stored"), "inserted").otherwise("updated")
-    return (
-        newest_per_key(exported, "client_key", ["exported_at", "line_id"])
-        .join(clients.select("client_key", values.alias("stored")), "client_key", "left")
-        .where(~F.equal_null(values, "stored"))
-        .select(*schemas.CLIENTS.names, change.alias("change"))
-    )
+    newest = newest_per_key(exported, "client_key", ["exported_at", "line_id"])
+    return newest.select(*schemas.CLIENTS.names)
 
 
 def merge_client_extract(
@@ -76,7 +67,7 @@ def merge_client_extract(
         lambda: target.read_or_create(lambda: tables.CLIENTS.read(spark, data_dir)),
         lambda: _quarantine(lines, folder),
     )
-    changes = stage(client_changes(stored, lines))
+    changes = stage(changed_rows(stored, newest_exports(lines), "client_key"))
     return (
         target.merge(changes.drop("change"))
         .join(changes.select("client_key", "change"), "client_key", "left")

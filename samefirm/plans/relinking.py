@@ -1,9 +1,11 @@
 """Keep a stored table of best links current without matching everything again."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from samefirm.operators.changes import link_changes
+from samefirm.operators.changes import changed_rows, link_changes
 from samefirm.operators.scoring import POINTS_PER_FIELD
 from samefirm.operators.search import keep_best
 from samefirm.plans import companies, feeds
@@ -13,10 +15,6 @@ from samefirm.sources.outputs import KeyedTable
 from samefirm.sources.workspace import Lookup, concurrently, output_folder, stage, stage_all
 
 
-def _link_table(spark: SparkSession, output_dir: str | None, job: str) -> KeyedTable:
-    return KeyedTable(spark, f"{output_folder(spark, output_dir, job)}/links", "account_id")
-
-
 def _store_differences(links: KeyedTable, old: DataFrame, new: DataFrame) -> DataFrame:
     """Replace the stored links of the accounts whose links differ, and return the differences."""
     changes = stage(link_changes(old, new, PAIR_KEY, "scores_sum"))
@@ -42,7 +40,8 @@ def relink_changed_accounts(
     def match(raw_accounts: DataFrame) -> DataFrame:
         return companies.best_links(stage(companies.usable_accounts(raw_accounts)), clients)
 
-    links = _link_table(spark, output_dir, "relink_changed_accounts")
+    folder = output_folder(spark, output_dir, "relink_changed_accounts")
+    links = KeyedTable(spark, f"{folder}/links", "account_id")
     stored, new = concurrently(
         spark,
         lambda: links.read_or_create(lambda: match(accounts)),
@@ -56,32 +55,56 @@ def relink_changed_clients(
 ) -> DataFrame:
     """Follow the new and changed clients of the export files, and report the changed links.
 
-    An account that keeps one of its links is compared with the changed clients only, since no
-    other client can beat that link. Only an account that keeps none searches its whole state.
+    Beside the links, the folder keeps the cleaned clients that they were made from. Only a client
+    whose cleaned fields differ from those counts as changed, so each run handles just the news.
     """
-    accounts, clients = companies.read_sources(spark, data_dir)
-    accounts, usable, changed = stage_all(
-        companies.usable_accounts(accounts),
-        companies.usable_clients(clients),
-        feeds.client_changes(clients, feeds.read_extract(spark, data_dir)),
+    folder = output_folder(spark, output_dir, "relink_changed_clients")
+    links = KeyedTable(spark, f"{folder}/links", "account_id")
+    linked = KeyedTable(spark, f"{folder}/linked_clients", "client_key")
+    raw_accounts, raw_clients = companies.read_sources(spark, data_dir)
+    exported = feeds.newest_exports(feeds.read_extract(spark, data_dir))
+
+    def cleaned(clients: DataFrame) -> DataFrame:
+        return companies.usable_clients(clients).drop("client_id")
+
+    accounts, before, incoming, exported_keys = concurrently(
+        spark,
+        lambda: stage(companies.usable_accounts(raw_accounts)),
+        lambda: linked.read_or_create(lambda: cleaned(raw_clients)),
+        lambda: stage(cleaned(exported)),
+        lambda: Lookup(exported.select("client_key")),
     )
-    links = _link_table(spark, output_dir, "relink_changed_clients")
-    stored, arrived, changed_keys = concurrently(
+    outdated = exported_keys.join_to(before, "client_key").exceptAll(incoming)
+    arrived = changed_rows(before, incoming, "client_key").drop("change")
+    stored, changed_keys, arrived = concurrently(
         spark,
-        lambda: links.read_or_create(lambda: companies.best_links(accounts, usable)),
-        lambda: stage(companies.usable_clients(changed)),
-        lambda: Lookup(changed.select("client_key")),
+        lambda: links.read_or_create(lambda: companies.best_links(accounts, before)),
+        partial(Lookup, outdated.union(arrived).select("client_key").distinct()),
+        partial(stage, arrived),
     )
-    current = changed_keys.join_to(usable, "client_key", "left_anti").unionByName(arrived)
+    after = changed_keys.join_to(before, "client_key", "left_anti").unionByName(arrived)
     kept = changed_keys.join_to(stored, "client_key", "left_anti")
-    held = Lookup(kept.selectExpr("account_id", "scores_sum AS held_sum").distinct())
+    changes = _store_differences(links, stored, stage(_relinked(accounts, kept, arrived, after)))
+    # The links are stored first. If this step is lost, the next run only repeats the same work.
+    linked.merge(arrived, deleted_keys=changed_keys.rows)
+    return changes
 
-    to_beat = F.round(F.col("held_sum") * POINTS_PER_FIELD)
+
+def _relinked(
+    accounts: DataFrame, kept: DataFrame, arrived: DataFrame, all_clients: DataFrame
+) -> DataFrame:
+    """All links, given those that are ``kept`` because their client has not changed.
+
+    An account that keeps a link is compared with the ``arrived`` clients only, since no other
+    client can beat that link. Only an account that keeps none searches its whole state.
+    """
+    held = Lookup(kept.selectExpr("account_id", "scores_sum AS held_sum").distinct())
     holding, searching = (held.join_to(accounts, "account_id", how) for how in ("inner", "anti"))
+    to_beat = F.round(F.col("held_sum") * POINTS_PER_FIELD)
     challenges, replacements = concurrently(
-        spark,
+        accounts.sparkSession,
         lambda: companies.best_links(holding, arrived, min_points=to_beat),
-        lambda: companies.best_links(searching, current),
+        lambda: companies.best_links(searching, all_clients),
     )
     defended = keep_best(challenges.unionByName(kept), "account_id", score="scores_sum")
-    return _store_differences(links, stored, stage(defended.unionByName(replacements)))
+    return defended.unionByName(replacements)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from samefirm.sources import files
 
-MAX_BROADCAST_BYTES = 32 * 1024 * 1024
+MAX_BROADCAST_BYTES = 16 * 1024 * 1024
 
 _scoped_folders: ContextVar[list[files.OwnFolder] | None] = ContextVar("folders", default=None)
 

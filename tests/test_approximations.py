@@ -59,6 +59,14 @@ def test_long_texts_are_found_at_every_length(spark):
     assert set(found) == {(number, number) for number in range(len(texts))}
 
 
+def test_a_text_with_many_copies_is_never_missed(spark, monkeypatch):
+    monkeypatch.setattr("samefirm.operators.near_matches.band_shape", lambda *_: (1, 200))
+    copies = spark.range(50).selectExpr("id AS a", "'velm markets 12 oak st' AS text")
+    single = spark.range(1).selectExpr("id AS b", "'velm market 12 oak st' AS text")
+    assert near_matches(copies, single, "text", 90).count() == 50
+    assert near_matches(single, copies, "text", 90).count() == 50
+
+
 def test_bands_lengthen_as_the_tables_grow():
     lengths = [band_shape(n_texts, 90)[1] for n_texts in (10**3, 10**6, 10**9)]
     assert lengths == sorted(set(lengths))

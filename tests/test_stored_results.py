@@ -8,6 +8,7 @@ from samefirm.plans.companies_sql import best_of, scored, usable_accounts, usabl
 from samefirm.plans.preparation_sql import PREPARE_ACCOUNTS
 from samefirm.sources import schemas, tables
 from samefirm.sources.outputs import KeyedTable, SnapshotTable
+from tests import made_up
 from tests.support import assert_equals_sql, rows
 
 
@@ -67,6 +68,24 @@ def test_relinking_ends_equal_to_a_full_rebuild(spark, odd_dir, tmp_path, job, a
     assert_equals_sql(links.read(), rebuilt, odd_dir)
 
 
+def test_links_follow_a_client_that_moves_away_and_comes_back(spark, tmp_path):
+    sources = {
+        "crm_accounts": [made_up.account("A")],
+        "client_master": [made_up.client(1), made_up.client(2, city="Kell")],
+    }
+    exports = [
+        (made_up.client(1, state="BB"), {(1, "removed"), (2, "added")}),
+        (made_up.client(2, city="KELL!"), set()),
+        (made_up.client(1), {(1, "added"), (2, "removed")}),
+    ]
+    lines = []
+    for day, (exported, expected) in enumerate(exports):
+        lines.append(made_up.extract_line(day, exported, day))
+        data_dir = made_up.write_tables(tmp_path / str(day), **sources, client_extract_lines=lines)
+        changes = relinking.relink_changed_clients(spark, data_dir, f"{tmp_path}/output")
+        assert set(rows(changes, "client_key", "change")) == expected
+
+
 def test_a_crashed_run_resumes_with_the_unfinished_batches(spark, odd_dir, empty_dir, tmp_path):
     assert batches.BatchedLinkage(spark, str(tmp_path)).run(odd_dir, 3, stop_after=2) == [0, 1]
     # The second batch's files are there, but the run died before it was marked as finished.
