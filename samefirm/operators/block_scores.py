@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from samefirm.functions.similarity import sort_tokens
 from samefirm.operators.blocking import Blocks
-from samefirm.operators.cell_scorer import EXCLUDE, FLOOR, CellScorer, value_column
+from samefirm.operators.cell_scorer import EXCLUDE, FLOOR, CellScorer, equality, value_column
 from samefirm.operators.cells import Cells
 from samefirm.operators.spec import MatchSpec
 from samefirm.sources.checks import SchemaError, require_same_columns
@@ -31,6 +31,35 @@ def score_blocks(
     return score_cells(Blocks(*comparable(left, right, spec, unless_equal), spec.block), spec)
 
 
+def count_scores(
+    left: DataFrame,
+    right: DataFrame,
+    spec: MatchSpec,
+    labeled_by: tuple[str, str],
+    weighted_by: tuple[str, str],
+) -> DataFrame:
+    """``n_pairs`` per combination of points and ``label``, counted without a row for each pair.
+
+    ``label`` is 1 where the left and the right column named by ``labeled_by`` are equal, else 0.
+    ``weighted_by`` names the columns that say how many records each row stands for. The counts are
+    partial: a combination can come in several rows, which the caller's own aggregate adds up.
+    """
+    scorer, combination = CellScorer(spec), [*spec.point_columns, "points", "label"]
+
+    def count(cells: Cells) -> Iterator[pa.RecordBatch]:
+        is_match = equality(cells.left[labeled_by[0]], cells.right[labeled_by[1]])
+        left_weight, right_weight = cells.left[weighted_by[0]], cells.right[weighted_by[1]]
+        for i, j, points in scorer.score(cells):
+            weight = left_weight.to_numpy().take(i) * right_weight.to_numpy().take(j)
+            pairs = pa.table(points | {"label": is_match(i, j).astype("int32"), "n": weight})
+            counted = pairs.group_by(combination, use_threads=False).aggregate([("n", "sum")])
+            yield from counted.rename_columns({"n_sum": "n_pairs"}).to_batches()
+
+    schema = T.StructType([T.StructField(name, T.IntegerType()) for name in combination])
+    blocks = Blocks(*comparable(left, right, spec), spec.block)
+    return blocks.map_cells(count, schema.add("n_pairs", T.LongType()))
+
+
 def comparable(
     left: DataFrame, right: DataFrame, spec: MatchSpec, unless_equal: tuple[str, str] | None = None
 ) -> list[DataFrame]:

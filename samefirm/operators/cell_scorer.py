@@ -40,9 +40,9 @@ class CellScorer:
         def sides(column: str) -> tuple[pa.Array, pa.Array]:
             return cells.left[column], cells.right[column]
 
-        exact = {name: _equality(*sides(value_column(name))) for name in self.spec.exact}
+        exact = {name: equality(*sides(value_column(name))) for name in self.spec.exact}
         fuzzy = {name: TextPairs(*sides(value_column(name))) for name in self.spec.fuzzy}
-        is_excluded = _equality(*sides(EXCLUDE)) if EXCLUDE in cells.left.schema.names else None
+        is_excluded = equality(*sides(EXCLUDE)) if EXCLUDE in cells.left.schema.names else None
         floor = cells.left[FLOOR].to_numpy().copy() if FLOOR in cells.left.schema.names else None
         full = np.int32(POINTS_PER_FIELD)
 
@@ -77,7 +77,7 @@ class CellScorer:
         return i.take(keep), j.take(keep), {name: won.take(keep) for name, won in points.items()}
 
 
-def _equality(left: pa.Array, right: pa.Array) -> _Equality:
+def equality(left: pa.Array, right: pa.Array) -> _Equality:
     """A test of whether left value ``i`` equals right value ``j``. Null equals nothing."""
     numbers = pa.concat_arrays([left, right]).dictionary_encode().indices
     left_numbers = numbers[: len(left)].fill_null(-1).to_numpy()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from samefirm.functions.hashing import fingerprint
 from samefirm.functions.similarity import token_sort_ratio
 from samefirm.operators import evaluation, scoring
-from samefirm.operators.block_scores import score_blocks
+from samefirm.operators.block_scores import count_scores, score_blocks
 from samefirm.operators.blocking import block_join, block_sizes
 from samefirm.operators.cleaning import CLEAN_COLUMNS
 from samefirm.operators.decisions import with_group_max
@@ -22,8 +22,8 @@ from samefirm.plans.companies import COMPANY_MATCH, DEFAULT_CUTOFF, PAIR_KEY
 from samefirm.sources.outputs import SnapshotTable
 from samefirm.sources.workspace import Lookup, output_folder, stage, stage_all
 
-# How many labeled pairs a row of ``weighted_pairs`` stands for.
-PAIR_WEIGHT = "n_accounts * n_clients"
+# How many labeled pairs one pair of ``_counted_sides`` stands for.
+_PAIR_WEIGHT = "n_accounts * n_clients"
 
 _SCORES = [*COMPANY_MATCH.score_columns, "scores_sum"]
 
@@ -59,10 +59,15 @@ def _counted_sides(accounts: DataFrame, clients: DataFrame) -> list[DataFrame]:
     )
 
 
-def weighted_pairs(accounts: DataFrame, clients: DataFrame) -> DataFrame:
-    """The labeled pairs' scores, with pairs of copies scored once and given a ``PAIR_WEIGHT``."""
-    pairs = score_blocks(*_counted_sides(accounts, clients), COMPANY_MATCH)
-    return COMPANY_MATCH.with_scores(with_label(pairs))
+def score_counts(accounts: DataFrame, clients: DataFrame) -> DataFrame:
+    """The scores and labels of the labeled pairs, with each row standing for ``n_pairs`` pairs."""
+    counts = count_scores(
+        *_counted_sides(accounts, clients),
+        COMPANY_MATCH,
+        labeled_by=("client_ref", "client_id"),
+        weighted_by=("n_accounts", "n_clients"),
+    )
+    return COMPANY_MATCH.with_scores(counts)
 
 
 def project_sides(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,22 +130,22 @@ def split_pairs(
         clients.select("client_key", "client_id", *COMPANY_MATCH.block),
     )
     pairs = with_label(block_join(*linked_sides(*keys), COMPANY_MATCH.block))
-    pairs = stage(pairs.select(*PAIR_KEY, "label"))
-    return stratified_split(pairs, PAIR_KEY, "label", test_share, seed)
+    # Forming unscored pairs again for each scan costs less than storing them.
+    return stratified_split(pairs.select(*PAIR_KEY, "label"), PAIR_KEY, "label", test_share, seed)
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give confusion counts and F1 for each cut-off on the mean score, and mark the best one."""
-    pairs = weighted_pairs(*companies.stage_usable(spark, data_dir))
-    sweep = evaluation.threshold_sweep(pairs, "score_normalized", "label", PAIR_WEIGHT, steps=100)
+    pairs = score_counts(*companies.stage_usable(spark, data_dir))
+    sweep = evaluation.threshold_sweep(pairs, "score_normalized", "label", "n_pairs", steps=100)
     return sweep.withColumnRenamed("step", "cutoff_percent").drop("cutoff")
 
 
 def match_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tune the cut-off on the labeled pairs, then accept every candidate pair that reaches it."""
     accounts, clients = companies.stage_usable(spark, data_dir)
-    labeled = weighted_pairs(accounts, clients)
-    cutoff = evaluation.best_cutoff(labeled, "score_normalized", "label", PAIR_WEIGHT)
+    labeled = score_counts(accounts, clients)
+    cutoff = evaluation.best_cutoff(labeled, "score_normalized", "label", "n_pairs")
     min_points = points_needed(cutoff * len(COMPANY_MATCH.fields))
     sides = accounts.drop("client_ref"), clients.drop("client_id")
     accepted = COMPANY_MATCH.with_scores(pairs_reaching(*sides, COMPANY_MATCH, min_points))
@@ -149,8 +154,8 @@ def match_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nonmatch_score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how the mean score is distributed among non-matches, to see where a cut-off is safe."""
-    pairs = weighted_pairs(*companies.stage_usable(spark, data_dir))
-    return evaluation.score_histogram(pairs.where("label = 0"), "score_normalized", PAIR_WEIGHT)
+    pairs = score_counts(*companies.stage_usable(spark, data_dir))
+    return evaluation.score_histogram(pairs.where("label = 0"), "score_normalized", "n_pairs")
 
 
 def _links_per_state(accounts: DataFrame, clients: DataFrame) -> DataFrame:
@@ -175,7 +180,7 @@ def best_candidate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     per_total = (
         with_label(best_pairs(accounts, clients, COMPANY_MATCH, "profile"))
         .groupBy("client_ref", "points", "label")
-        .agg(F.expr(f"sum({PAIR_WEIGHT}) AS n_pairs"))
+        .agg(F.expr(f"sum({_PAIR_WEIGHT}) AS n_pairs"))
     )
     winners = keep_best(per_total, "client_ref").selectExpr(
         "label * n_pairs AS tp", "(1 - label) * n_pairs AS fp"
@@ -184,7 +189,7 @@ def best_candidate_report(spark: SparkSession, data_dir: str) -> DataFrame:
         _links_per_state(accounts, clients)
         .groupBy("state_clean")
         .agg(
-            F.expr(f"sum({PAIR_WEIGHT}) AS n_matches"),
+            F.expr(f"sum({_PAIR_WEIGHT}) AS n_matches"),
             F.expr("sum(n_accounts) * sum(n_clients) AS n_pairs"),
         )
     )
@@ -209,8 +214,8 @@ def match_quality_by_state(
         with_label(pairs_reaching(located, clients, COMPANY_MATCH, points_needed(cutoff)))
         .groupBy(F.col("state").alias("state_clean"))
         .agg(
-            F.expr(f"sum(label * {PAIR_WEIGHT}) AS tp"),
-            F.expr(f"sum((1 - label) * {PAIR_WEIGHT}) AS fp"),
+            F.expr(f"sum(label * {_PAIR_WEIGHT}) AS tp"),
+            F.expr(f"sum((1 - label) * {_PAIR_WEIGHT}) AS fp"),
         )
     )
     everywhere = Lookup(clients.groupBy("client_id").agg(F.sum("n_clients").alias("n_anywhere")))
@@ -219,7 +224,7 @@ def match_quality_by_state(
         .where("n_accounts > 0")
         .groupBy("state_clean")
         .agg(
-            F.expr(f"sum({PAIR_WEIGHT}) AS n_offered"),
+            F.expr(f"sum({_PAIR_WEIGHT}) AS n_offered"),
             F.expr("sum(n_accounts * (n_anywhere - n_clients)) AS blocked_out"),
         )
     )

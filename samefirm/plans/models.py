@@ -18,8 +18,7 @@ Matcher = LogisticMatcher | TreeMatcher
 
 
 def _learn(kind: type[Matcher], accounts: DataFrame, clients: DataFrame) -> DataFrame:
-    pairs = labeled.weighted_pairs(accounts, clients)
-    examples = count_examples(pairs, _FEATURES, labeled.PAIR_WEIGHT)
+    examples = count_examples(labeled.score_counts(accounts, clients), _FEATURES, "n_pairs")
     return kind.fit(examples, _FEATURES).to_table(accounts.sparkSession)
 
 

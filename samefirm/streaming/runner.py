@@ -33,12 +33,14 @@ def process_available(
     staged first, so that its stateful steps run exactly once however often it is read. It is read
     back in the caller's session, because a stream's own session turns adaptive execution off.
     """
+    spark = stream.sparkSession
 
     def handle_staged(batch: DataFrame, number: int) -> None:
         with temporary_stages():
-            handle(stage(batch, read_with=stream.sparkSession), number)
+            handle(stage(batch, read_with=spark), number)
 
-    with _starting, _defaults(stream.sparkSession, _STATE_ON_DISK):
+    store_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    with _starting, _defaults(spark, _STATE_ON_DISK | store_per_core):
         query = (
             stream.writeStream.foreachBatch(handle_staged)
             .outputMode(output_mode)
