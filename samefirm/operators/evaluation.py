@@ -81,6 +81,7 @@ def threshold_sweep(
     """
     last_step = F.floor(F.col(score).cast(_EXACT_SCORE) * steps).cast("int").alias("last_step")
     buckets = pairs.groupBy(last_step, label).agg(F.expr(f"sum({weight}) AS n"))
+    # One row that counts for nothing keeps all cut-offs in the sweep when there are no pairs.
     nothing = pairs.sparkSession.sql("SELECT NULL, NULL, 0")
     quality = Window.orderBy(F.desc("f1"), "step")
     return (

@@ -33,7 +33,7 @@ def linked_sides(accounts: DataFrame, clients: DataFrame) -> list[DataFrame]:
     ids = block_sizes(
         accounts.selectExpr("client_ref AS id"), clients.selectExpr("client_id AS id"), ["id"]
     )
-    shared = Lookup(ids.where("n_pairs > 0").select("id"))
+    shared = Lookup(ids.where("n_left > 0 AND n_right > 0").select("id"))
     return [
         shared.join_to(accounts, F.expr("client_ref = id"), "left_semi"),
         shared.join_to(clients, F.expr("client_id = id"), "left_semi"),

@@ -48,7 +48,10 @@ def process_available(
             .trigger(availableNow=True)
             .start()
         )
-    query.awaitTermination()
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
 
 
 @contextmanager
