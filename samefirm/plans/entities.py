@@ -1,5 +1,7 @@
 """Resolve accounts and clients into firms, and consolidate each firm into one record."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +15,10 @@ from samefirm.plans.companies import COMPANY_MATCH, DEFAULT_CUTOFF
 from samefirm.sources.workspace import Lookup, concurrently, stage
 
 
-def cluster_records(accounts: DataFrame, clients: DataFrame, cutoff: float) -> DataFrame:
-    """The usable records, stacked, with ``cluster_key`` and ``cluster_size``.
+def cluster_records(
+    accounts: DataFrame, clients: DataFrame, cutoff: float, fields: Sequence[str] = ()
+) -> DataFrame:
+    """The usable records with ``cluster_key``, ``cluster_size`` and the given cleaned fields.
 
     An account and a client are connected by a known link or by a score sum of at least ``cutoff``.
     The graph has no node per record: a record hangs on its business ID if the other source has that
@@ -41,7 +45,7 @@ def cluster_records(accounts: DataFrame, clients: DataFrame, cutoff: float) -> D
     placed = stage(
         components.join_to(anchored, "node", "left")
         .withColumn("component", F.coalesce("component", "node"))
-        .select("record_type", "record_id", "client_key", "component", *CLEAN_COLUMNS)
+        .select("record_type", "record_id", "client_key", "component", *fields)
     )
     clusters = Lookup(
         placed.dropna(subset="component")
@@ -89,7 +93,7 @@ def golden_records(spark: SparkSession, data_dir: str, cutoff: float = DEFAULT_C
 
     Ties go to the lowest value. Votes are counted before the shuffle, so a huge firm is no burden.
     """
-    clustered = cluster_records(*companies.read_usable(spark, data_dir), cutoff)
+    clustered = cluster_records(*companies.read_usable(spark, data_dir), cutoff, CLEAN_COLUMNS)
     votes = (
         clustered.dropna(subset="cluster_key")
         .unpivot(["cluster_key", "record_type"], list(CLEAN_COLUMNS), "field", "value")

@@ -20,6 +20,10 @@ from samefirm.sources import files
 
 MAX_BROADCAST_BYTES = 16 * 1024 * 1024
 
+# Most columns hold nearly unique text, so the writer should give up on its dictionary early.
+_QUICK = {"parquet.dictionary.page.size": "65536"}
+_UNENCODED = {"compression": "none", "parquet.enable.dictionary": "false"}
+
 _scoped_folders: ContextVar[list[files.OwnFolder] | None] = ContextVar("folders", default=None)
 
 
@@ -42,7 +46,7 @@ def output_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
 
 def stage(rows: DataFrame, read_with: SparkSession | None = None) -> DataFrame:
     """Write the rows to the shared folder and read them back, in their own session or another."""
-    return (read_with or rows.sparkSession).read.schema(rows.schema).parquet(_write(rows))
+    return (read_with or rows.sparkSession).read.schema(rows.schema).parquet(_write(rows, _QUICK))
 
 
 def stage_all(*tables: DataFrame) -> list[DataFrame]:
@@ -59,8 +63,7 @@ class Lookup:
     """
 
     def __init__(self, per_key: DataFrame):
-        unencoded = {"compression": "none", "parquet.enable.dictionary": "false"}
-        spark, location = per_key.sparkSession, _write(per_key, unencoded)
+        spark, location = per_key.sparkSession, _write(per_key, _UNENCODED)
         self.rows = spark.read.schema(per_key.schema).parquet(location)
         self.is_small = files.size_in_bytes(spark, location) <= MAX_BROADCAST_BYTES
 
@@ -69,9 +72,9 @@ class Lookup:
         return table.join(F.broadcast(self.rows) if self.is_small else self.rows, on, how)
 
 
-def _write(rows: DataFrame, options: dict[str, str] | None = None) -> str:
+def _write(rows: DataFrame, options: dict[str, str]) -> str:
     location = scratch_folder(rows.sparkSession)
-    rows.write.options(**(options or {})).mode("append").parquet(location)
+    rows.write.options(**options).mode("append").parquet(location)
     return location
 
 

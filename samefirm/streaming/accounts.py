@@ -13,7 +13,7 @@ from samefirm.plans import companies
 from samefirm.plans.companies import ACCOUNT_COLUMNS, DEFAULT_CUTOFF
 from samefirm.sources import schemas, tables
 from samefirm.sources.outputs import AppendTable, KeyedTable, SnapshotTable
-from samefirm.sources.workspace import concurrently, output_folder, stage
+from samefirm.sources.workspace import Lookup, concurrently, output_folder, stage
 from samefirm.streaming.runner import process_available, utc_date
 
 _IS_READY = "status = 'ready'"
@@ -129,10 +129,11 @@ def stream_current_links(
     version = ["changed_at", "update_id"]
 
     def store(batch: DataFrame, _number: int) -> None:
-        stored = links.read().select("account_id", F.struct(*version).alias("stored"))
+        touched = Lookup(batch.select("account_id").distinct()).join_to(links.read(), "account_id")
+        stored = touched.select("account_id", F.struct(*version).alias("stored"))
         newer = (
             newest_per_key(batch, "account_id", version)
-            .join(stored.join(batch, "account_id", "left_semi"), "account_id", "left")
+            .join(stored, "account_id", "left")
             .where(F.isnull("stored") | (F.struct(*version) > F.col("stored")))
         )
         links.merge(with_best_client(stage(classify_updates(newer))).select(schema.names))

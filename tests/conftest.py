@@ -15,6 +15,7 @@ def spark(tmp_path_factory):
         "spark.default.parallelism": "3",
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "3",
+        "spark.stage.maxConsecutiveAttempts": "50",
         "spark.ui.showConsoleProgress": "false",
     }
     session = get_session("local[*]", settings)

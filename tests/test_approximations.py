@@ -1,15 +1,19 @@
 import random
 import string
+from itertools import pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
 from samefirm.functions import expressions_sql as sql
+from samefirm.functions.sketches import letter_parity
 from samefirm.operators.cleaning import FIELDS
 from samefirm.operators.near_matches import band_shape, near_matches
 from samefirm.plans import companies_sql
 from samefirm.plans.profiling import approx_field_cardinality
 from samefirm.plans.recovery import approx_record_matches
-from tests.support import rows, run_sql
+from tests import brute_force
+from tests.support import evaluate, rows, run_sql
 
 TEXT = sql.sort_tokens("nullif(name_clean, '') || ' ' || nullif(street_clean, '')")
 ALL_NEAR_PAIRS = f"""
@@ -67,6 +71,15 @@ def test_a_text_with_many_copies_is_never_missed(spark, monkeypatch):
     assert near_matches(single, copies, "text", 90).count() == 50
 
 
+def test_letter_parity_never_overstates_the_edits(spark):
+    rng = random.Random(5)
+    texts = ["".join(rng.choices("ab 1Ж𠮷", k=rng.choice([0, 1, 5, 30, 300]))) for _ in range(120)]
+    pairs = [*pairwise(texts), *((text, text[1:] + "a") for text in texts)]
+    bits = F.bit_count(letter_parity("a").bitwiseXOR(letter_parity("b")))
+    for (a, b), differing in zip(pairs, evaluate(spark, bits, pairs, "a string, b string")):
+        assert differing <= len(a) + len(b) - 2 * brute_force.common_subsequence(a, b)
+
+
 def test_bands_lengthen_as_the_tables_grow():
     lengths = [band_shape(n_texts, 90)[1] for n_texts in (10**3, 10**6, 10**9)]
     assert lengths == sorted(set(lengths))

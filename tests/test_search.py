@@ -7,10 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from samefirm.operators import blocking, search
-from samefirm.operators.block_scores import score_blocks
+from samefirm.operators.block_scores import count_scores, score_blocks
 from samefirm.operators.groups import apply_to_candidates
 from samefirm.operators.search import best_pairs, pairs_reaching
 from samefirm.operators.spec import MatchSpec
+from samefirm.sources.checks import SchemaError
 from tests import brute_force
 from tests.support import rows
 
@@ -75,6 +76,22 @@ def test_scoring_whole_blocks(sides):
     assert rows(score_blocks(*sides, SPEC), *RESULT) == expected(ALL_PAIRS)
 
 
+def test_counting_scores_with_weights(sides):
+    left, right = sides[0].withColumn("m", F.lit(2**31)), sides[1].withColumn("n", F.col("b"))
+    counted, wanted = Counter(), Counter()
+    for row in count_scores(left, right, SPEC, ("a_owner", "b_owner"), ("m", "n")).collect():
+        counted[row.points, row.label] += row.n_pairs
+    for one, other, points in ALL_PAIRS:
+        label = one["a_owner"] is not None and one["a_owner"] == other["b_owner"]
+        wanted[points, label] += 2**31 * other["b"]
+    assert counted == wanted
+
+
+def test_a_column_carried_by_both_sides_is_rejected(sides):
+    with pytest.raises(SchemaError, match="Both sides carry a, a_owner"):
+        score_blocks(sides[0], sides[0], SPEC)
+
+
 @pytest.mark.parametrize("min_points", [0, 200, 300, 501])
 def test_pairs_reaching_a_total(sides, strategy, min_points):
     found = rows(pairs_reaching(*sides, SPEC, min_points), *RESULT)

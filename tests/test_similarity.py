@@ -1,3 +1,5 @@
+import operator
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -8,8 +10,9 @@ from pyspark.sql import functions as F
 from samefirm.functions import similarity
 from samefirm.functions.subsequence import TextPairs
 from samefirm.operators import scoring
+from samefirm.plans import pair_scores
 from tests import brute_force
-from tests.support import evaluate, physical_plan
+from tests.support import evaluate, physical_plan, rows
 
 # Scores by ratio, partial ratio, token sort and token set.
 KNOWN_SCORES = {
@@ -108,6 +111,14 @@ def test_no_comparisons_change_nothing_and_the_exact_one_wins_a_shared_name(pair
     assert scored.first().name_score == 0
 
 
+def test_the_scoring_jobs_take_the_callers_comparisons(spark, odd_dir):
+    fuzzy = {"title": ("name_1", "name_2", similarity.exact_match)}
+    own_spec = pair_scores.score_pairs(spark, odd_dir, fuzzy, exact={})
+    assert own_spec.columns == ["pair_id", "title_score", "scores_sum", "score_normalized"]
+    own_function = pair_scores.score_custom(spark, odd_dir, operator.eq)
+    assert rows(own_spec, "pair_id", "title_score") == rows(own_function, "pair_id", "name_score")
+
+
 def test_a_python_scorer_never_sees_null(pair):
     scorer = similarity.python_scorer(lambda left, right: len(left) / len(right))
     fuzzy = {"length": ("name_1", "phone_1", scorer), "absent": ("name_1", "nothing", scorer)}
