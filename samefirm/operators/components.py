@@ -46,6 +46,11 @@ def connected_components(edges: DataFrame) -> Lookup:
     return final
 
 
+def thin_edges(edges: DataFrame) -> DataFrame:
+    """Edges that connect the same nodes, with dense clumps reduced to stars. Needs no shuffle."""
+    return _offers(edges, seed=0).where("node != component").toDF("source", "target")
+
+
 def _relabel(rows: DataFrame, column: str, labels: Lookup) -> DataFrame:
     joined = labels.join_to(rows, F.col(column) == F.col("node"), "left")
     return joined.withColumn(column, F.coalesce("component", column)).select(*rows.columns)
@@ -53,14 +58,14 @@ def _relabel(rows: DataFrame, column: str, labels: Lookup) -> DataFrame:
 
 def _choose_labels(edges: DataFrame, seed: int) -> DataFrame:
     """For each node, the node with the lowest hash among all that some task saw connected to it."""
-    ranks = [F.xxhash64(F.lit(seed), end).alias(f"{end}_rank") for end in ("source", "target")]
-    schema = edges.toDF("node", "component").schema
-    return (
-        edges.select("source", "target", *ranks)
-        .mapInArrow(_offer_labels, schema)
-        .groupBy("node")
-        .agg(F.min_by("component", F.xxhash64(F.lit(seed), "component")).alias("component"))
-    )
+    lowest = F.min_by("component", F.xxhash64(F.lit(seed), "component"))
+    return _offers(edges, seed).groupBy("node").agg(lowest.alias("component"))
+
+
+def _offers(edges: DataFrame, seed: int) -> DataFrame:
+    ends = edges.select("source", "target")
+    ranks = [F.xxhash64(F.lit(seed), end).alias(f"{end}_rank") for end in ends.columns]
+    return ends.select("*", *ranks).mapInArrow(_offer_labels, ends.toDF("node", "component").schema)
 
 
 def _offer_labels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

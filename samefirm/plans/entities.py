@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from samefirm.functions.hashing import fingerprint
 from samefirm.operators.cleaning import CLEAN_COLUMNS
-from samefirm.operators.components import connected_components
+from samefirm.operators.components import connected_components, thin_edges
 from samefirm.operators.search import pairs_reaching
 from samefirm.operators.spec import points_needed
 from samefirm.plans import companies
@@ -65,7 +65,7 @@ def _matching_profiles(records: DataFrame, cutoff: float) -> DataFrame:
         profiles.where(f"record_type = '{kind}'").selectExpr(f"profile AS {end}", *CLEAN_COLUMNS)
         for kind, end in (("account", "source"), ("client", "target"))
     ]
-    return pairs_reaching(*sides, COMPANY_MATCH, points_needed(cutoff)).select("source", "target")
+    return thin_edges(pairs_reaching(*sides, COMPANY_MATCH, points_needed(cutoff)))
 
 
 def _shared_ids(records: DataFrame) -> Lookup:

@@ -2,7 +2,7 @@ import random
 from collections import defaultdict
 
 from samefirm.operators import components
-from samefirm.operators.components import connected_components
+from samefirm.operators.components import connected_components, thin_edges
 from samefirm.plans.entities import entity_clusters
 from tests import made_up
 from tests.support import rows
@@ -26,6 +26,13 @@ def test_chains_stars_and_loops_when_each_task_sees_few_edges(spark, monkeypatch
     ]
 
 
+def test_a_dense_clump_is_thinned_to_a_star(spark):
+    clump = spark.range(0, 90_000, 1, 1).selectExpr("id % 300 AS source", "300 + id div 300 target")
+    star = thin_edges(clump).collect()
+    assert len(star) == 599
+    assert {node for edge in star for node in edge} == set(range(600))
+
+
 def test_a_firm_is_followed_through_alternating_links_and_matches(spark, tmp_path):
     accounts = [made_up.account(f"A{n}", f"C{n + 1}", state=f"S{n}") for n in range(300)]
     clients = [made_up.client(1000 - n, f"C{n}", state=f"S{n}") for n in range(300)]
