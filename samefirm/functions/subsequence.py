@@ -5,6 +5,8 @@ comparison that runs in Python. It is bit-parallel (Crochemore et al., 2001): on
 of bits, and each character of the other takes one step, for thousands of pairs at once.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -64,7 +66,9 @@ class TextPairs:
         scores = self._in_strips(self._best_windows, i, j, 1)
         return self._with_blanks(scores, i, j, self._length[i] + self._length[j] == 0)
 
-    def _with_blanks(self, scores: np.ndarray, i, j, is_blank: np.ndarray) -> np.ndarray:
+    def _with_blanks(
+        self, scores: np.ndarray, i: np.ndarray, j: np.ndarray, is_blank: np.ndarray
+    ) -> np.ndarray:
         blank = np.flatnonzero(is_blank)
         scores[blank] = 100 * (self._is_present[i[blank]] & self._is_present[j[blank]])
         return scores
@@ -94,7 +98,9 @@ class TextPairs:
         row = np.repeat(np.arange(len(starts)) * _NEIGHBOURS, np.diff(starts, append=len(i)))
         return common.ravel().take(row + lane)
 
-    def _in_strips(self, compare, i, j, characters_per_slot: int) -> np.ndarray:
+    def _in_strips(
+        self, compare: Callable, i: np.ndarray, j: np.ndarray, characters_per_slot: int
+    ) -> np.ndarray:
         """Call ``compare(shorter, longer)`` on strips of the pairs that have no empty string."""
         is_shorter = self._length[i] <= self._length[j]
         shorter, longer = np.where(is_shorter, i, j), np.where(is_shorter, j, i)
@@ -138,7 +144,9 @@ class TextPairs:
             tables.append(table.view(np.uint64).reshape(-1, per_row))
         return tables
 
-    def _matches(self, tables, table_row, cursor, bits: np.ndarray) -> np.ndarray:
+    def _matches(
+        self, tables: list[np.ndarray], table_row: np.ndarray, cursor: np.ndarray, bits: np.ndarray
+    ) -> np.ndarray:
         """Those of ``bits`` at which the character under the cursor occurs."""
         for table, symbols in zip(tables, self._bytes):
             masks = table.take(table_row + symbols.take(cursor, mode="clip"), axis=0)

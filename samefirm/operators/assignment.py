@@ -13,7 +13,7 @@ from functools import partial, reduce
 from itertools import cycle
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from samefirm.functions.hashing import fingerprint
@@ -73,7 +73,16 @@ class _Market:
         small, large = (crowded.join_to(self.edges, "block", how) for how in ("anti", "semi"))
         return replace(self, edges=small), replace(self, edges=large)
 
+    def edges_with_first_ids(self) -> DataFrame:
+        """The edges with ``left_first`` and ``right_first``, their profiles' lowest free IDs."""
+        edges = self.edges
+        for side in _SIDES:
+            profile, lowest = f"{side}_profile", F.min(f"{side}_id").alias(f"{side}_first")
+            edges = Lookup(self.free[side].groupBy(profile).agg(lowest)).join_to(edges, profile)
+        return edges
+
     def record_pairs(self) -> DataFrame:
+        """The edges multiplied out into pairs of free records."""
         left, right = self.free["left"], self.free["right"]
         return self.edges.join(left, "left_profile").join(right, "right_profile")
 
@@ -114,33 +123,35 @@ def _sweep(pairs: DataFrame) -> DataFrame:
     return ordered.mapInArrow(choose, ordered.schema).drop("block")
 
 
+def _first_choices(edges: DataFrame, suitor: str, hub: str) -> DataFrame:
+    """Each suitor profile's best edge.
+
+    Where its next edge ties on points, it prefers only the copies with an ID below ``id_limit``.
+    """
+    profile, preference = [f"{suitor}_profile"], (F.desc("points"), f"{hub}_first")
+    in_order = Window.partitionBy(profile).orderBy(*preference)
+    next_points, next_id = (F.lead(column).over(in_order) for column in ("points", f"{hub}_first"))
+    return (
+        first_rows(edges, profile, preference, 2)
+        .withColumn("id_limit", F.when(next_points == F.col("points"), next_id))
+        .transform(first_rows, profile, preference, 1)
+        .select("left_profile", "right_profile", "points", "id_limit")
+    )
+
+
 def _queues(market: _Market, hub: str) -> DataFrame:
     """Deal each profile's copies on the ``hub`` side to the records that queue for them.
 
-    A queue is served from the front for as long as each suitor gets its own first choice.
+    The records of the other side, the suitors, queue in the order of the sweep. A queue is served
+    from the front and stops at the first suitor that would rather have another partner, since that
+    one may yet come back. The best pair of a block is always served.
     """
     suitor = "left" if hub == "right" else "right"
     hub_profile, suitor_profile = f"{hub}_profile", f"{suitor}_profile"
-    edges = market.edges
-    for side in _SIDES:
-        lowest = F.min(f"{side}_id").alias(f"{side}_first")
-        firsts = Lookup(market.free[side].groupBy(f"{side}_profile").agg(lowest))
-        edges = firsts.join_to(edges, f"{side}_profile")
-    edges = stage(edges)
-
-    # Where its next choice ties on points, a suitor wants only the copies with lower IDs than that.
-    preference = (F.desc("points"), f"{hub}_first")
-    by_suitor = Window.partitionBy(suitor_profile).orderBy(*preference)
-    next_points, next_id = (F.lead(c).over(by_suitor) for c in ("points", f"{hub}_first"))
-    top_two = first_rows(edges, [suitor_profile], preference, 2)
-    limited = top_two.withColumn("id_limit", F.when(next_points == F.col("points"), next_id))
-    wishes = Lookup(
-        first_rows(limited, [suitor_profile], preference, 1).select(
-            suitor_profile, hub_profile, "points", "id_limit"
-        )
-    )
+    edges = stage(market.edges_with_first_ids())
+    wishes = Lookup(_first_choices(edges, suitor, hub))
 
-    def place(record_id: str):
+    def place(record_id: str) -> Column:
         return F.struct((-F.col("points")).alias("rank"), F.col(record_id).alias("id"))
 
     looking_elsewhere = wishes.join_to(edges, [suitor_profile, hub_profile], "left_anti")

@@ -3,6 +3,8 @@
 All of them count records. None forms a pair.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,7 +30,7 @@ def _usable_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return companies.stack_records(*companies.read_usable(spark, data_dir))
 
 
-def _one_row_each(spark: SparkSession, column: str, values) -> DataFrame:
+def _one_row_each(spark: SparkSession, column: str, values: Iterable[str]) -> DataFrame:
     """Rows to union into an aggregate's input, so that each group appears even without data."""
     return spark.range(1, numPartitions=1).select(F.explode(F.lit(list(values))).alias(column))
 

@@ -67,7 +67,9 @@ class Lookup:
         self.rows = spark.read.schema(per_key.schema).parquet(location)
         self.is_small = files.size_in_bytes(spark, location) <= MAX_BROADCAST_BYTES
 
-    def join_to(self, table: DataFrame, on: str | list[str] | Column, how="inner") -> DataFrame:
+    def join_to(
+        self, table: DataFrame, on: str | list[str] | Column, how: str = "inner"
+    ) -> DataFrame:
         """Join with ``table`` on the left and these values on the right."""
         return table.join(F.broadcast(self.rows) if self.is_small else self.rows, on, how)
 
