@@ -67,18 +67,18 @@ def token_set_ratio(left: ColumnOrName, right: ColumnOrName) -> Column:
     """A ``ratio`` that also ignores repeated words, and extra words on one side.
 
     Each side is written as the shared words followed by its own; the score is the best among
-    the two sides and the shared words alone.
+    the two sides and the shared words alone. A side without words scores 0.
     """
     left_words, right_words = tokens(left), tokens(right)
     shared = F.array_intersect(left_words, right_words)
-    left_text = F.array_join(F.array_union(shared, left_words), " ")
-    right_text = F.array_join(F.array_union(shared, right_words), " ")
-    # The shared words are a prefix of both texts, so their ratio follows from the lengths.
-    prefix = F.length(F.array_join(shared, " "))
-    nearest = F.least(F.length(left_text), F.length(right_text))
-    prefix_ratio = F.rint(100 * (2 * prefix / (prefix + nearest))).cast("int")
-    best = F.greatest(prefix_ratio, ratio(left_text, right_text))
-    return F.when(nearest > 0, best).otherwise(0)
+    shared_text = F.array_join(shared, " ")
+    left_text, right_text = (
+        F.nullif(F.array_join(F.array_union(shared, words), " "), F.lit(""))
+        for words in (left_words, right_words)
+    )
+    return F.greatest(
+        ratio(shared_text, left_text), ratio(shared_text, right_text), ratio(left_text, right_text)
+    )
 
 
 def exact_match(left: Column, right: Column) -> Column:

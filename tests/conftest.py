@@ -1,6 +1,7 @@
 import os
 from pathlib import Path
 
+import hypothesis
 import pytest
 
 from samefirm.session import get_session
@@ -8,6 +9,15 @@ from samefirm.sources import workspace
 from tests import made_up
 from tests.support import setting
 
+# The same examples on every run, and no time limits, since an example may start a Spark job.
+hypothesis.settings.register_profile(
+    "spark",
+    derandomize=True,
+    deadline=None,
+    suppress_health_check=[hypothesis.HealthCheck.too_slow],
+)
+hypothesis.settings.load_profile("spark")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):

@@ -116,7 +116,7 @@ def test_identifiers_of_numeric_types(spark):
     assert cleaned_numbers(spark, [Decimal("4810.00")], "decimal(9, 2)") == ["4810"]
 
 
-@settings(max_examples=5, deadline=None, database=None)
+@settings(max_examples=5)
 @given(st.lists(st.floats(1e-300, sys.float_info.max), min_size=100, max_size=100))
 def test_doubles_are_written_as_short_as_reads_back(spark, values):
     for value, digits in zip(values, cleaned_numbers(spark, values, "double")):

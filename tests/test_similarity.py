@@ -50,7 +50,6 @@ def test_known_scores(spark):
     assert dict(zip(KNOWN_SCORES, actual)) == KNOWN_SCORES
 
 
-@settings(deadline=None, database=None)
 @given(texts("ab 𠮷", [0, 1, 7, 31, 32, 33, 62, 63, 64, 126, 127, 200]))
 def test_ratio_is_exact_across_word_boundaries(pairs):
     values, positions = value_pairs(pairs)
@@ -59,7 +58,6 @@ def test_ratio_is_exact_across_word_boundaries(pairs):
     assert (values.ratio_ceiling(positions, positions) >= scores).all()
 
 
-@settings(deadline=None, database=None)
 @given(texts("abc", [0, 1, 2, 3, 8, 25]))
 def test_partial_ratio_tries_every_window(pairs):
     values, positions = value_pairs(pairs)
@@ -75,7 +73,7 @@ def test_long_texts_over_a_large_alphabet_count_in_full():
     assert values.ratio(positions, positions).tolist() == [brute_force.ratio(*p) for p in pairs]
 
 
-@settings(max_examples=5, deadline=None, database=None)
+@settings(max_examples=5)
 @given(st.lists(st.tuples(*[st.text("aAb_1 -éЖ𠮷Ａ", max_size=14)] * 2), min_size=60, max_size=60))
 def test_token_scorers_follow_their_definitions(spark, pairs):
     scores = F.array(similarity.token_sort_ratio("a", "b"), similarity.token_set_ratio("a", "b"))
