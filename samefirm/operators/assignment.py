@@ -22,6 +22,7 @@ from samefirm.operators.search import pairs_reaching
 from samefirm.operators.spec import MatchSpec
 from samefirm.sources.workspace import Lookup, stage, stage_all
 
+# These limits bound the work of one task. Whatever exceeds them goes to further passes.
 MAX_SWEPT_PAIRS = 1_000_000
 LEADING_RECORDS = 1_000
 

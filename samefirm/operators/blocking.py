@@ -18,9 +18,11 @@ from samefirm.operators.cells import IS_LEFT, Cells, whole_cells
 from samefirm.sources.checks import require_same_columns
 from samefirm.sources.workspace import Lookup, stage
 
+# Narrower lanes would copy records for little work; wider ones would crowd a task's memory.
 MIN_LANE_RECORDS = 128
 MAX_LANE_RECORDS = 10_000
 
+# Cells are dealt to tasks by hash, so a task needs several of them for the load to even out.
 _CELLS_PER_TASK = 16
 _PAIRS_PER_TASK = 20_000_000
 _RECORDS_PER_TASK = 1_000_000

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from samefirm.sources.workspace import Lookup, stage
 
+# The more edges a task sees at once, the fewer passes are needed.
 EDGES_PER_TASK = 250_000
 # With Spark's default Arrow batch size, a task holds at most a million edges at a time.
 _BATCHES_AT_ONCE = 100

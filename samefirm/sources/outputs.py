@@ -97,6 +97,7 @@ class AppendTable(_CommittedFolders):
 class KeyedTable(SnapshotTable):
     """A table that is changed key by key. A merge writes only the keys that it changes."""
 
+    # After this many merges the table is written out in full, which keeps reading it cheap.
     MAX_PENDING_MERGES = 16
 
     def __init__(
