@@ -14,17 +14,15 @@ from samefirm.plans.companies import ACCOUNT_COLUMNS, DEFAULT_CUTOFF
 from samefirm.sources import schemas, tables
 from samefirm.sources.outputs import AppendTable, KeyedTable, SnapshotTable
 from samefirm.sources.workspace import Lookup, concurrently, output_folder, stage
-from samefirm.streaming.runner import process_available, utc_date
+from samefirm.streaming.runner import once_each, process_available, utc_date
 
 _IS_READY = "status = 'ready'"
 
 _MATCHES = (
     "update_id bigint, account_id string, client_key bigint, scores_sum double, n_best bigint"
 )
-_CURRENT_LINKS = (
-    "account_id string, update_id bigint, client_key bigint, scores_sum double,"
-    " changed_at timestamp, status string"
-)
+_CURRENT_LINKS = "account_id string, update_id bigint, client_key bigint, scores_sum double"
+_LAST_CHANGES = "account_id string, changed_at timestamp, update_id bigint"
 _DAILY_RATES = (
     "change_date date, n_updates bigint, n_late bigint, n_ready bigint, n_matched bigint,"
     " match_rate double"
@@ -36,11 +34,6 @@ def _feed(spark: SparkSession, data_dir: str, files_per_batch: int | None) -> Da
     return source.stream_at(spark, source.location(data_dir), files_per_batch)
 
 
-def _once_each(updates: DataFrame) -> DataFrame:
-    """Drop redeliveries. The feed sets no limit on lateness, so seen IDs are never forgotten."""
-    return updates.dropDuplicates(["update_id"])
-
-
 def classify_updates(updates: DataFrame) -> DataFrame:
     """Append the cleaned fields and ``status``: deleted, out_of_scope, incomplete or ready."""
     deleted = F.when(F.col("is_deleted"), "deleted")
@@ -71,7 +64,7 @@ def stream_clean_accounts(
 ) -> DataFrame:
     """Validate and clean each change once, and quarantine incomplete ones with their raw values."""
     folder = output_folder(spark, output_dir, "stream_clean_accounts")
-    updates = classify_updates(_once_each(_feed(spark, data_dir, files_per_batch)))
+    updates = classify_updates(once_each(_feed(spark, data_dir, files_per_batch), "update_id"))
     columns = ["update_id", "account_id", "status", *CLEAN_COLUMNS]
     cleaned = AppendTable(spark, f"{folder}/cleaned_updates", updates.select(columns).schema)
     quarantine = AppendTable(spark, f"{folder}/quarantine/updates")
@@ -105,7 +98,7 @@ def stream_match_accounts(
         matched = with_best_client(batch.where(_IS_READY)).fillna({"n_best": 0})
         matches.append(matched.select(matches.schema.names), number)
 
-    updates = classify_updates(_once_each(_feed(spark, data_dir, files_per_batch)))
+    updates = classify_updates(once_each(_feed(spark, data_dir, files_per_batch), "update_id"))
     process_available(updates, matches.location, store)
     return matches.read()
 
@@ -119,27 +112,33 @@ def stream_current_links(
 ) -> DataFrame:
     """Maintain a live account-to-client table in which a late change never undoes a newer one.
 
-    An account that is deleted or stops being ready leaves the result. Its stored row stays behind
-    as a marker with the time of that change, so that an older update cannot bring it back.
+    An account that is deleted or stops being ready leaves the table. A second table remembers each
+    account's last change, so that an older update cannot bring it back.
     """
     folder = output_folder(spark, output_dir, "stream_current_links")
-    schema = T.StructType.fromDDL(_CURRENT_LINKS)
-    links = KeyedTable(spark, f"{folder}/current_links", "account_id", schema)
+    links, last_changes = (
+        KeyedTable(spark, f"{folder}/{name}", "account_id", T.StructType.fromDDL(columns))
+        for name, columns in (("current_links", _CURRENT_LINKS), ("last_changes", _LAST_CHANGES))
+    )
     with_best_client = _client_matcher(spark, data_dir, cutoff)
     version = ["changed_at", "update_id"]
 
     def store(batch: DataFrame, _number: int) -> None:
-        touched = Lookup(batch.select("account_id").distinct()).join_to(links.read(), "account_id")
-        stored = touched.select("account_id", F.struct(*version).alias("stored"))
-        newer = (
+        touched = Lookup(batch.select("account_id").distinct())
+        seen = last_changes.read().select("account_id", F.struct(*version).alias("seen"))
+        newer = stage(
             newest_per_key(batch, "account_id", version)
-            .join(stored, "account_id", "left")
-            .where(F.isnull("stored") | (F.struct(*version) > F.col("stored")))
+            .join(touched.join_to(seen, "account_id"), "account_id", "left")
+            .where(F.isnull("seen") | (F.struct(*version) > F.col("seen")))
+            .transform(classify_updates)
         )
-        links.merge(with_best_client(stage(classify_updates(newer))).select(schema.names))
+        matched = with_best_client(newer.where(_IS_READY)).select(links.schema.names)
+        # Links come first: until the changes are noted as seen, a repeated batch writes them again.
+        links.merge(matched, deleted_keys=newer.where(f"NOT {_IS_READY}"))
+        last_changes.merge(newer.select(last_changes.schema.names))
 
     process_available(_feed(spark, data_dir, files_per_batch), links.location, store)
-    return links.read().where(_IS_READY).drop("changed_at", "status")
+    return links.read()
 
 
 def stream_daily_match_rate(
@@ -175,6 +174,6 @@ def stream_daily_match_rate(
         )
         daily.replace(totals.withColumn("match_rate", F.try_divide("n_matched", "n_ready")), number)
 
-    updates = classify_updates(_once_each(_feed(spark, data_dir, files_per_batch)))
+    updates = classify_updates(once_each(_feed(spark, data_dir, files_per_batch), "update_id"))
     process_available(updates, daily.location, store)
     return daily.read()

@@ -1,11 +1,13 @@
-"""What the streaming jobs share: running micro-batches to completion, and calendar days."""
+"""What the streaming jobs share: running micro-batches, dropping redeliveries, calendar days."""
 
 import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from samefirm.sources.workspace import stage, temporary_stages
 
@@ -67,6 +69,20 @@ def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None
             spark.conf.unset(name)
 
 
+def once_each(stream: DataFrame, key: str) -> DataFrame:
+    """Drop the exact copies of a row, however late they come; seen keys are never forgotten.
+
+    Spark sends every copy to its key's state store. Thinning the copies within each Arrow batch
+    first keeps a storm of redeliveries from landing on one task.
+    """
+
+    @F.pandas_udf(T.BooleanType())
+    def is_repeat(keys: pd.Series) -> pd.Series:
+        return keys.duplicated()
+
+    return stream.where(~is_repeat.asNondeterministic()(key)).dropDuplicates([key])
+
+
 def utc_date(timestamp: str) -> Column:
     """The UTC day of an instant, whatever the session's time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(timestamp) / _SECONDS_PER_DAY).cast("int"))

@@ -61,6 +61,13 @@ def test_a_late_update_does_not_bring_back_a_deleted_account(spark, tmp_path):
         assert list(rows(current)) == links
 
 
+def test_a_storm_of_redeliveries_counts_once(spark, tmp_path):
+    first, second = made_up.update(2**60, "A", hour=0), made_up.update(2**60 + 1, "A", hour=1)
+    deliver(tmp_path, UPDATES, [first] * 25_000 + [second, first])
+    cleaned = accounts.stream_clean_accounts(spark, str(tmp_path))
+    assert rows(cleaned, "update_id") == {(2**60,): 1, (2**60 + 1,): 1}
+
+
 def test_incomplete_updates_are_quarantined_raw(spark, odd_dir, tmp_path):
     cleaned = accounts.stream_clean_accounts(spark, odd_dir, str(tmp_path))
     incomplete = cleaned.where("status = 'incomplete'")
