@@ -11,6 +11,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from functools import partial
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,6 +26,7 @@ _QUICK = {"parquet.dictionary.page.size": "65536"}
 _UNENCODED = {"compression": "none", "parquet.enable.dictionary": "false"}
 
 _scoped_folders: ContextVar[list[files.OwnFolder] | None] = ContextVar("folders", default=None)
+_folder_of: WeakKeyDictionary[DataFrame, files.OwnFolder] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -46,7 +48,20 @@ def output_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
 
 def stage(rows: DataFrame, read_with: SparkSession | None = None) -> DataFrame:
     """Write the rows to the shared folder and read them back, in their own session or another."""
-    return (read_with or rows.sparkSession).read.schema(rows.schema).parquet(_write(rows, _QUICK))
+    return _store(rows, _own_folder(rows.sparkSession), _QUICK, read_with)
+
+
+def stage_alone(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Stage what ``build`` returns, and remove all tables that it staged on the way."""
+    folder = _own_folder(spark)
+    with temporary_stages():
+        return _store(build(), folder, _QUICK)
+
+
+def release(*staged: DataFrame) -> None:
+    """Remove tables that were staged here and will not be read again."""
+    for table in staged:
+        _folder_of.pop(table).remove()
 
 
 def stage_all(*tables: DataFrame) -> list[DataFrame]:
@@ -63,9 +78,9 @@ class Lookup:
     """
 
     def __init__(self, per_key: DataFrame):
-        spark, location = per_key.sparkSession, _write(per_key, _UNENCODED)
-        self.rows = spark.read.schema(per_key.schema).parquet(location)
-        self.is_small = files.size_in_bytes(spark, location) <= MAX_BROADCAST_BYTES
+        spark, folder = per_key.sparkSession, _own_folder(per_key.sparkSession)
+        self.rows = _store(per_key, folder, _UNENCODED)
+        self.is_small = files.size_in_bytes(spark, folder.location) <= MAX_BROADCAST_BYTES
 
     def join_to(
         self, table: DataFrame, on: str | list[str] | Column, how: str = "inner"
@@ -74,18 +89,28 @@ class Lookup:
         return table.join(F.broadcast(self.rows) if self.is_small else self.rows, on, how)
 
 
-def _write(rows: DataFrame, options: dict[str, str]) -> str:
-    location = scratch_folder(rows.sparkSession)
-    rows.write.options(**options).mode("append").parquet(location)
-    return location
+def _store(
+    rows: DataFrame,
+    folder: files.OwnFolder,
+    options: dict[str, str],
+    read_with: SparkSession | None = None,
+) -> DataFrame:
+    rows.write.options(**options).mode("append").parquet(folder.location)
+    stored = (read_with or rows.sparkSession).read.schema(rows.schema).parquet(folder.location)
+    _folder_of[stored] = folder
+    return stored
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """A new shared folder that lasts until Spark's JVM exits or ``temporary_stages`` ends."""
+def _own_folder(spark: SparkSession) -> files.OwnFolder:
     folder = files.OwnFolder(spark, f"{shared_folder(spark)}/samefirm-stage/{uuid.uuid4().hex}")
     if (scope := _scoped_folders.get()) is not None:
         scope.append(folder)
-    return folder.location
+    return folder
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """A new shared folder that lasts until Spark's JVM exits or ``temporary_stages`` ends."""
+    return _own_folder(spark).location
 
 
 @contextmanager
