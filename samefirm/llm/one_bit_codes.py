@@ -12,6 +12,8 @@ import numpy as np
 _CANDIDATES_PER_TILE = 4096
 _QUERIES_PER_TILE = 256
 _COMPONENTS_PER_RERANK = 1 << 20
+# Reranking this many of the best estimates first gives the bounds a high score to fall short of.
+_LEADS_PER_NEIGHBOUR = 8
 # Room for the rounding of estimates, which are single precision.
 _ROUNDING = 1e-5
 
@@ -99,7 +101,7 @@ class Block(NamedTuple):
             cosines, errors = estimate(queries, codes, self.centre, self.rotation)
             is_open = query_ids[:, None] != self.ids[tile]
             if first == 0:
-                n_leading = min(k + 1, cosines.shape[1])
+                n_leading = min(_LEADS_PER_NEIGHBOUR * k, cosines.shape[1])
                 leads = cosines >= np.partition(cosines, -n_leading)[:, [-n_leading]]
                 best = self._rerank(best, queries, is_open & leads, first, k)
                 is_open &= ~leads

@@ -11,6 +11,7 @@ the shuffle, so a group of any size comes down to a few hundred rows.
 
 import math
 from collections.abc import Sequence
+from functools import cache
 from itertools import combinations_with_replacement
 
 from pyspark.sql import DataFrame, Window
@@ -26,6 +27,7 @@ _MAX_STEPS = 50
 _LOG_DETERMINANT_TOLERANCE = 0.005
 
 
+@cache
 def chi_square_cdf(x: float, degrees: int) -> float:
     """The chance that so many squared standard normal values add up to at most ``x``."""
     shape, half = degrees / 2, x / 2
@@ -33,6 +35,7 @@ def chi_square_cdf(x: float, degrees: int) -> float:
     return sum(map(math.exp, logs))
 
 
+@cache
 def chi_square_quantile(probability: float, degrees: int) -> float:
     """The inverse of ``chi_square_cdf``."""
     low, high = 0.0, 1000.0
