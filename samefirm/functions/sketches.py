@@ -1,4 +1,4 @@
-"""Short sketches of a text, by which similar texts can be found without comparing them."""
+"""A short sketch of a text, by which most unlike texts can be told apart without comparing them."""
 
 import numpy as np
 import pyarrow as pa
@@ -7,57 +7,34 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from samefirm.functions.runs import code_points, offsets
+from samefirm.functions.runs import code_points
 from samefirm.functions.text import ColumnOrName
 
 
-def band_keys(text: ColumnOrName, piece_size: int, bands: int, hashes_per_band: int) -> Column:
-    """An array of one MinHash key per band; empty for null.
-
-    Two texts whose pieces of ``piece_size`` characters have Jaccard similarity J agree in a band
-    with probability ``J ** hashes_per_band``. Equal texts agree in all of them.
-    """
+def letter_parity(text: ColumnOrName) -> Column:
+    """The ``parity_bits`` of a text that is not null."""
 
-    @F.arrow_udf(T.ArrayType(T.LongType()))
-    def minhash_bands(values: pa.Array) -> pa.Array:
-        texts = values.drop_null()
-        # Each text starts with spaces, which also fill up the last pieces of the text before it.
-        characters = pieces = code_points(texts).astype(np.uint64)
-        for shift in range(1, piece_size):
-            pieces = _mix(pieces) + np.roll(characters, -shift)
-        pieces = _mix(pieces).astype(np.uint32)
-        starts = offsets(pc.utf8_length(texts).to_numpy())
-        seeds = _mix(np.arange(1, bands * hashes_per_band + 1, dtype=np.uint64))
-        keys = np.empty((len(texts), bands), np.uint64)
-        for band, multipliers in enumerate(np.split(seeds.astype(np.uint32) | 1, bands)):
-            key = np.full(len(texts), band << 32, np.uint64)
-            for multiplier in multipliers:
-                key = _mix(key + np.minimum.reduceat(pieces * multiplier, starts))
-            keys[:, band] = key
-        ends = np.append(0, np.cumsum(values.is_valid())).astype(np.int32) * bands
-        return pa.ListArray.from_arrays(ends, keys.ravel().view(np.int64))
+    @F.arrow_udf(T.LongType())
+    def sketch(texts: pa.Array) -> pa.Array:
+        lengths = pc.utf8_length(texts).to_numpy()
+        return pa.array(parity_bits(code_points(texts), lengths).view(np.int64))
 
-    return minhash_bands(F.concat(F.lit(" " * (piece_size - 1)), text))
+    return sketch(text)
 
 
-def letter_parity(text: ColumnOrName) -> Column:
-    """64 bits, of which each character of a text that is not null flips one.
+def parity_bits(characters: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """For texts that lie end to end, 64 bits each, of which every character flips one.
 
     The bit depends on the character and on how often it has occurred, but not on where. So two
     texts never differ in more bits than there are insertions and deletions between them.
     """
-
-    @F.arrow_udf(T.LongType())
-    def parity_bits(texts: pa.Array) -> pa.Array:
-        kinds, most = 96, 255
-        owner = np.repeat(np.arange(len(texts)), pc.utf8_length(texts).to_numpy())
-        counts = np.bincount(owner * kinds + code_points(texts) % kinds, None, len(texts) * kinds)
-        bits = _mix(np.arange(kinds * (most + 1), dtype=np.uint64)).reshape(kinds, -1) % 64
-        flipped = np.bitwise_xor.accumulate(1 << bits, axis=1)
-        per_kind = flipped[np.arange(kinds), np.minimum(counts.reshape(-1, kinds), most)]
-        return pa.array(np.bitwise_xor.reduce(per_kind, axis=1).view(np.int64))
-
-    return parity_bits(text)
+    kinds, most = 96, 255
+    owner = np.repeat(np.arange(len(lengths)), lengths)
+    counts = np.bincount(owner * kinds + characters % kinds, None, len(lengths) * kinds)
+    bits = _mix(np.arange(kinds * (most + 1), dtype=np.uint64)).reshape(kinds, -1) % 64
+    flipped = np.bitwise_xor.accumulate(1 << bits, axis=1)
+    per_kind = flipped[np.arange(kinds), np.minimum(counts.reshape(-1, kinds), most)]
+    return np.bitwise_xor.reduce(per_kind, axis=1)
 
 
 def _mix(values: np.ndarray) -> np.ndarray:

@@ -1,6 +1,6 @@
 import random
 import string
-from itertools import pairwise
+from itertools import pairwise, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from samefirm.functions import expressions_sql as sql
 from samefirm.functions.sketches import letter_parity
 from samefirm.operators.cleaning import FIELDS
-from samefirm.operators.near_matches import band_shape, near_matches
+from samefirm.operators.near_matches import near_matches
 from samefirm.plans import companies_sql
 from samefirm.plans.profiling import approx_field_cardinality
 from samefirm.plans.recovery import approx_record_matches
@@ -30,14 +30,13 @@ WHERE length(a.text) BETWEEN 0.8 * length(c.text) AND length(c.text) / 0.8
 
 
 @pytest.mark.parametrize("tables", ["odd_dir", "sample_dir", "empty_dir"])
-def test_near_pairs_are_exactly_scored_and_nearly_all_found(spark, request, tables):
+def test_near_pairs_are_exactly_scored_and_all_found(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     scored = run_sql(ALL_NEAR_PAIRS, data_dir).to_pylist()
     truth = {tuple(pair.values()) for pair in scored if pair["score"] >= 90}
     found = rows(approx_record_matches(spark, data_dir))
     assert set(found.values()) <= {1}
-    assert {pair for pair in truth if pair[2] == 100} <= set(found) <= truth
-    assert len(found) >= 0.95 * len(truth)
+    assert set(found) == truth
 
 
 def test_pairs_right_on_the_limit_are_still_found(spark):
@@ -48,8 +47,35 @@ def test_pairs_right_on_the_limit_are_still_found(spark):
     left = spark.createDataFrame(enumerate(texts), "a int, text string")
     right = spark.createDataFrame(enumerate(typos), "b int, text string")
     found = rows(near_matches(left, right, "text", 90), "a", "b", "text_score")
-    assert set(found) <= {(number, number, 90) for number in range(1000)}
-    assert len(found) >= 950
+    assert set(found) == {(number, number, 90) for number in range(1000)}
+
+
+def test_every_kind_of_edit_is_found_at_the_limit_at_every_length(spark):
+    # Made-up edits, spread evenly or at random: per kind, its share of letters and what one becomes.
+    kinds = [(0.1, "0"), (0.225, "{}0"), (0.18, "")]
+    rng, texts, edited = random.Random(6), [], []
+    for size, (share, edit), evenly in product((40, 250, 600, 2500), kinds * 3, (True, False)):
+        text, n_edits = rng.choices(string.ascii_lowercase, k=size), int(share * size)
+        spaced = [(2 * n + 1) * size // (2 * n_edits) for n in range(n_edits)]
+        places = set(spaced if evenly else rng.sample(range(size), n_edits))
+        texts.append("".join(text))
+        edited.append("".join(edit.format(c) if at in places else c for at, c in enumerate(text)))
+    left = spark.createDataFrame(enumerate(texts), "a int, text string")
+    right = spark.createDataFrame(enumerate(edited), "b int, text string")
+    for sides in ((left, right), (right, left)):
+        found = rows(near_matches(*sides, "text", 90), "a", "b", "text_score")
+        assert set(found) == {(number, number, 90) for number in range(len(texts))}
+
+
+@pytest.mark.parametrize("min_score", [70, 90, 100])
+def test_short_texts_pair_as_brute_force_says_whatever_else_is_there(spark, min_score):
+    rng = random.Random(7)
+    texts = ["".join(rng.choices("ab", k=rng.randrange(16))) for _ in range(120)]
+    left = spark.createDataFrame(enumerate(texts), "a long, text string")
+    unrelated = spark.range(-5000, 0).selectExpr("id", "IF(id % 9 = 0, string(id), NULL)")
+    found = rows(near_matches(left, left.union(unrelated).toDF("b", "text"), "text", min_score), "a", "b")
+    pairs = product(enumerate(texts), repeat=2)
+    assert set(found) == {(a, b) for (a, x), (b, y) in pairs if brute_force.ratio(x, y) >= min_score}
 
 
 def test_long_texts_are_found_at_every_length(spark):
@@ -63,8 +89,7 @@ def test_long_texts_are_found_at_every_length(spark):
     assert set(found) == {(number, number) for number in range(len(texts))}
 
 
-def test_a_text_with_many_copies_is_never_missed(spark, monkeypatch):
-    monkeypatch.setattr("samefirm.operators.near_matches.band_shape", lambda *_: (1, 200))
+def test_a_text_with_many_copies_is_never_missed(spark):
     copies = spark.range(50).selectExpr("id AS a", "'velm markets 12 oak st' AS text")
     single = spark.range(1).selectExpr("id AS b", "'velm market 12 oak st' AS text")
     assert near_matches(copies, single, "text", 90).count() == 50
@@ -80,11 +105,6 @@ def test_letter_parity_never_overstates_the_edits(spark):
         assert differing <= len(a) + len(b) - 2 * brute_force.common_subsequence(a, b)
 
 
-def test_bands_lengthen_as_the_tables_grow():
-    lengths = [band_shape(n_texts, 90)[1] for n_texts in (10**3, 10**6, 10**9)]
-    assert lengths == sorted(set(lengths))
-
-
 @pytest.mark.parametrize("tables", ["odd_dir", "sample_dir", "empty_dir"])
 def test_cardinality_estimates_are_close(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
