@@ -32,21 +32,24 @@ def _double_digits(value: Column) -> Column:
     """The digits of a double's shortest plain decimal form, without sign, point or exponent."""
     size = F.abs(value)
     return (
-        F.when((size == 0) | F.isnan(size) | (size == float("inf")), None)
+        F.when(size.isNull() | size.isin(0.0, float("nan"), float("inf")), None)
         .when((size < 2.0**53) & (size == F.rint(size)), size.cast("bigint").cast("string"))
-        .otherwise(_expand_exponent(_shortest_scientific(size)))
+        .otherwise(_expand_exponent(_shortest_form(size)))
     )
 
 
-def _shortest_scientific(size: Column) -> Column:
-    """Scientific notation with the fewest digits that read back as the same double."""
-    attempts = [F.format_string(f"%.{decimals}e", size) for decimals in (14, 15, 16)]
-    return F.coalesce(*(F.when(text.try_cast("double") == size, text) for text in attempts))
+def _shortest_form(size: Column) -> Column:
+    """The fewest digits that read back as the same double.
 
+    Java prints doubles that way only from version 19, so Spark's JSON library does it here.
+    """
+    printer = F.lit("com.fasterxml.jackson.core.io.NumberOutput")
+    return F.java_method(printer, F.lit("toString"), size, F.lit(True))
 
-def _expand_exponent(scientific: Column) -> Column:
-    digits = F.regexp_replace(scientific, r"\.|0*e.*", "")
-    exponent = F.substring_index(scientific, "e", -1).try_cast("int")
+
+def _expand_exponent(number: Column) -> Column:
+    digits = F.regexp_replace(number, r"\.|0*E.*", "")
+    exponent = F.coalesce(F.split_part(number, F.lit("E"), F.lit(2)).try_cast("int"), F.lit(0))
     zero = F.lit("0")
     trailing_zeros = exponent + 1 - F.length(digits)
     return F.concat(F.repeat(zero, -exponent), digits, F.repeat(zero, trailing_zeros))

@@ -1,4 +1,5 @@
 import re
+import random
 import sys
 from decimal import Decimal
 
@@ -119,11 +120,11 @@ def test_identifiers_of_numeric_types(spark):
 @settings(max_examples=5)
 @given(st.lists(st.floats(1e-300, sys.float_info.max), min_size=100, max_size=100))
 def test_doubles_are_written_as_short_as_reads_back(spark, values):
+    rng = random.Random(values[-1])
+    values = [*values, 6.131150544098195e18, 2e23, *(2.0**power for power in range(-99, 200))]
+    values += [10 ** rng.uniform(-5, 28) for _ in range(2000)]
     for value, digits in zip(values, cleaned_numbers(spark, values, "double")):
-        whole, _, fraction = format(Decimal(repr(value)).normalize(), "f").partition(".")
-        assert float(f"{digits[: len(whole)]}.{digits[len(whole) :]}") == value
-        if len((whole + fraction).strip("0")) <= 15:
-            assert digits == whole + fraction
+        assert digits == format(Decimal(repr(value)).normalize(), "f").replace(".", "")
 
 
 def test_bad_arguments_are_rejected(spark):
