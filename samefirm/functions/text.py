@@ -111,8 +111,17 @@ def clean_text(
 
 def clean_company_name(name: ColumnOrName) -> Column:
     """The telling words of a company name: no legal suffixes and no stop words."""
-    noise = vocabularies.COMPANY_SUFFIXES + vocabularies.STOP_WORDS
-    return clean_text(name, vocabularies.LEGAL_FORM_ABBREVIATIONS, noise)
+    return remove_name_noise(abbreviate_company_name(name))
+
+
+def abbreviate_company_name(name: ColumnOrName) -> Column:
+    """The normalized name with its legal forms shortened."""
+    return clean_text(name, vocabularies.LEGAL_FORM_ABBREVIATIONS)
+
+
+def remove_name_noise(name: ColumnOrName) -> Column:
+    """An abbreviated name without legal suffixes and stop words."""
+    return remove_tokens(name, vocabularies.COMPANY_SUFFIXES + vocabularies.STOP_WORDS)
 
 
 def clean_street(street: ColumnOrName, whole_words: bool = False) -> Column:

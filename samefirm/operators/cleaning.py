@@ -1,4 +1,4 @@
-"""Clean columns of a table. Each step is one projection, and works on streams too."""
+"""Clean columns of a table. Without a rule table, each step is one projection and suits streams."""
 
 from collections.abc import Collection, Sequence
 from dataclasses import astuple, dataclass
@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from samefirm.functions import numbers, text
 from samefirm.sources.checks import require_columns
+from samefirm.sources.rules import apply_text_rules, flag_denied
 
 FIELDS = ("name", "street", "city", "state", "phone", "postal")
 CLEAN_COLUMNS = tuple(f"{field}_clean" for field in FIELDS)
@@ -62,11 +63,26 @@ class CompanyColumns:
     street_line_2: str | None = None
 
 
-def with_clean_fields(records: DataFrame, columns: CompanyColumns) -> DataFrame:
-    """Append the six ``CLEAN_COLUMNS``, which are the same whatever the source calls its fields."""
+def with_clean_fields(
+    records: DataFrame, columns: CompanyColumns, rules: DataFrame | None = None
+) -> DataFrame:
+    """Append the six ``CLEAN_COLUMNS``, which are the same whatever the source calls its fields.
+
+    The replacements in ``rules`` follow the built-in ones, and come before any token is removed.
+    """
     require_columns(records, [column for column in astuple(columns) if column])
     number_types = (records.schema[column].dataType for column in (columns.phone, columns.postal))
-    return records.withColumns(_cleaned_fields(columns, *number_types))
+    cleaned = records.withColumns(_cleaned_fields(columns, *number_types))
+    if rules is None:
+        return cleaned
+    cleaned = cleaned.withColumn("name_clean", text.abbreviate_company_name(columns.name))
+    for field in ("name", "street"):
+        cleaned = apply_text_rules(cleaned, f"{field}_clean", rules, field)
+    for field in ("phone", "postal"):
+        flagged = flag_denied(cleaned, f"{field}_clean", rules, field, "_is_denied")
+        allowed = F.when(~F.col("_is_denied"), F.col(f"{field}_clean"))
+        cleaned = flagged.withColumn(f"{field}_clean", allowed).drop("_is_denied")
+    return cleaned.withColumn("name_clean", text.remove_name_noise("name_clean"))
 
 
 @lru_cache

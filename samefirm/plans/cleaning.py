@@ -35,13 +35,15 @@ def clean_city_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_text_custom_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean account names and streets with the user's own replacement and removal rules."""
-    targets = {"name": "account_name", "street": "billing_street"}
-    loaded = rules.load_text_rules(tables.CLEANING_RULES.read(spark, data_dir), list(targets))
-    cleaned = [
-        text.clean_text(targets[field], own.replacements, own.remove).alias(f"{field}_clean")
-        for field, own in loaded.items()
-    ]
-    return _account_columns(spark, data_dir, *targets.values()).select("account_id", *cleaned)
+    cleaning_rules = tables.CLEANING_RULES.read(spark, data_dir)
+    accounts = _account_columns(spark, data_dir, "account_name", "billing_street").select(
+        "account_id",
+        text.normalize_text("account_name").alias("name_clean"),
+        text.normalize_text("billing_street").alias("street_clean"),
+    )
+    for field in ("name", "street"):
+        accounts = rules.apply_text_rules(accounts, f"{field}_clean", cleaning_rules, field)
+    return accounts
 
 
 def remove_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -76,6 +76,22 @@ class SnapshotTable(_CommittedFolders):
         """The newest finished version."""
         return self._read(self._commits()[-1:])
 
+    def current_location(self) -> str:
+        """A folder of plain Parquet with the table's rows, for readers without this library."""
+        commits = self._commits()
+        if not commits:
+            raise FileNotFoundError(f"No finished write in {self.location}")
+        if commits[-1].kind == _FULL:
+            return commits[-1].location
+        self.replace(self.read())
+        return self.current_location()
+
+    def superseded_locations(self) -> list[str]:
+        """The folders of older versions. The table needs none of them, so you may delete them."""
+        commits = self._commits()
+        newest = max((commit.number for commit in commits if commit.kind == _FULL), default=-1)
+        return [commit.location for commit in commits if commit.number < newest]
+
     def read_or_create(self, first_rows: Callable[[], DataFrame]) -> DataFrame:
         """The table's rows. If it has never been written, ``first_rows`` is stored beforehand."""
         return self.read() if self.committed() else self.replace(first_rows())

@@ -1,62 +1,76 @@
-"""A user's own cleaning vocabulary, kept in a table of rules."""
+"""A user's own cleaning vocabulary, kept in a table of rules of any length."""
 
-from collections import defaultdict
-from dataclasses import dataclass, field
+from collections.abc import Iterator
+from itertools import islice
 
 from pyspark.errors import IllegalArgumentException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from samefirm.sources.workspace import Lookup
+from samefirm.functions.text import remove_tokens, replace_terms
+from samefirm.sources.workspace import Lookup, release, stage
 
-# Text rules become part of the query plan, which has to stay small.
-MAX_TEXT_RULES = 10_000
+# So many rules fit into one query plan. More are applied in passes or by a join, to the same effect.
+RULES_PER_PLAN = 500
 
 
 class RuleError(ValueError):
     """The rule table cannot be applied."""
 
 
-@dataclass
-class TextRules:
-    """One field's replacements, in order of application, and the tokens to remove afterwards."""
-
-    replacements: list[tuple[str, str]] = field(default_factory=list)
-    remove: list[str] = field(default_factory=list)
-
-
-def load_text_rules(rules: DataFrame, target_fields: list[str]) -> dict[str, TextRules]:
-    """The ``replace`` and ``remove`` rules of each target field, with every pattern validated."""
-    applies = F.col("target_field").isin(target_fields)
-    is_text_rule = F.col("rule_kind").isin("replace", "remove")
-    rows = rules.where(applies & is_text_rule).take(MAX_TEXT_RULES + 1)
-    if len(rows) > MAX_TEXT_RULES:
-        raise RuleError(f"More than {MAX_TEXT_RULES} replace and remove rules")
-
-    loaded = defaultdict(TextRules)
-    for rule in sorted(rows, key=lambda row: row.rule_id):
-        if rule.rule_kind == "remove":
-            loaded[rule.target_field].remove.append(rule.term)
-        else:
-            _check_pattern(rules.sparkSession, rule)
-            literal = (rule.replacement or "").replace("\\", "\\\\").replace("$", "\\$")
-            loaded[rule.target_field].replacements.append((rule.term, literal))
-    return {target: loaded[target] for target in target_fields}
+def apply_text_rules(
+    table: DataFrame, column: str, rules: DataFrame, target_field: str
+) -> DataFrame:
+    """Apply the field's ``replace`` rules to the column in order, then drop its ``remove`` tokens."""
+    replacements, passes = _replacements(_of_kind(rules, target_field, "replace")), []
+    while chunk := list(islice(replacements, RULES_PER_PLAN)):
+        table = table.withColumn(column, replace_terms(F.col(column), chunk))
+        if len(chunk) == RULES_PER_PLAN:
+            table = stage(table)
+            release(*passes)
+            passes = [table]
+
+    terms = _of_kind(rules, target_field, "remove").select("term")
+    few = [row.term for row in terms.take(RULES_PER_PLAN + 1)]
+    if len(few) > RULES_PER_PLAN:
+        return _remove_by_join(stage(table), column, Lookup(terms))
+    return table.withColumn(column, remove_tokens(column, few)) if few else table
 
 
 def flag_denied(
     table: DataFrame, column: str, rules: DataFrame, target_field: str, flag: str
 ) -> DataFrame:
     """Append ``flag``: whether the column equals the term of a ``deny`` rule for the field."""
-    applies = (F.col("target_field") == target_field) & (F.col("rule_kind") == "deny")
-    denied = Lookup(rules.where(applies).select(F.col("term").alias("_denied")).distinct())
+    denied = Lookup(_of_kind(rules, target_field, "deny").selectExpr("term AS _denied").distinct())
     joined = denied.join_to(table, F.col(column) == F.col("_denied"), "left")
     return joined.select(*table.columns, F.isnotnull("_denied").alias(flag))
 
 
+def _of_kind(rules: DataFrame, target_field: str, kind: str) -> DataFrame:
+    return rules.where((F.col("target_field") == target_field) & (F.col("rule_kind") == kind))
+
+
+def _replacements(rules: DataFrame) -> Iterator[tuple[str, str]]:
+    """Checked patterns with their literal replacements, fetched a partition at a time."""
+    for rule in rules.orderBy("rule_id").toLocalIterator():
+        _check_pattern(rules.sparkSession, rule)
+        yield rule.term, (rule.replacement or "").replace("\\", "\\\\").replace("$", "\\$")
+
+
 def _check_pattern(spark: SparkSession, rule: Row) -> None:
     """Compile the pattern with the regex engine that will run it."""
     try:
         spark._jvm.java.util.regex.Pattern.compile(rule.term)
     except IllegalArgumentException as error:
         raise RuleError(f"Rule {rule.rule_id} has an invalid pattern: {rule.term!r}") from error
+
+
+def _remove_by_join(table: DataFrame, column: str, terms: Lookup) -> DataFrame:
+    """Find the listed tokens of each distinct text, and hand them to the rows with that text."""
+    tokens = F.split(column, " ")
+    held = table.select(column).distinct().withColumn("term", F.explode(F.array_distinct(tokens)))
+    listed = terms.join_to(held, "term", "left_semi")
+    per_text = Lookup(listed.groupBy(column).agg(F.collect_list("term").alias("_listed")))
+    kept = F.filter(tokens, lambda token: ~F.array_contains("_listed", token).eqNullSafe(True))
+    joined = per_text.left_join_to(table, column)
+    return joined.withColumn(column, F.array_join(kept, " ")).select(*table.columns)

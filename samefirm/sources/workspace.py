@@ -88,6 +88,13 @@ class Lookup:
         """Join with ``table`` on the left and these values on the right."""
         return table.join(F.broadcast(self.rows) if self.is_small else self.rows, on, how)
 
+    def left_join_to(self, table: DataFrame, key: str) -> DataFrame:
+        """A left join on a key that is often null. Such rows go around any shuffle."""
+        if self.is_small:
+            return self.join_to(table, key, "left")
+        joined = self.join_to(table.where(F.isnotnull(key)), key, "left")
+        return joined.unionByName(table.where(F.isnull(key)), allowMissingColumns=True)
+
 
 def _store(
     rows: DataFrame,

@@ -4,10 +4,9 @@ from pathlib import Path
 import hypothesis
 import pytest
 
-from samefirm.session import get_session
+from samefirm.session import get_session, setting
 from samefirm.sources import workspace
 from tests import made_up
-from tests.support import setting
 
 # The same examples on every run, and no time limits, since an example may start a Spark job.
 hypothesis.settings.register_profile(
@@ -37,6 +36,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds the sample tables in sf0.001.")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
 
 

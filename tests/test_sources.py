@@ -6,14 +6,14 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import types as T
 
-from samefirm.functions.text import clean_text
 from samefirm.operators.cleaning import CompanyColumns
 from samefirm.plans import companies, matching, preparation
+from samefirm.session import setting
 from samefirm.sources import database, rules, schemas, tables, workspace
 from samefirm.sources.checks import SchemaError
 from samefirm.sources.outputs import AppendTable, KeyedTable, SnapshotTable
 from tests import made_up
-from tests.support import evaluate, physical_plan, rows, setting
+from tests.support import physical_plan, rows
 
 
 def failing(table):
@@ -52,18 +52,47 @@ def test_a_wrong_column_mapping_is_reported(spark, odd_dir):
         matching.screen_list(prospects, "prospect_id", columns, clients)
 
 
+def with_rules(spark, values: list, content: list[dict]) -> list:
+    table = spark.createDataFrame(enumerate(values), "place int, value string")
+    rule_table = spark.createDataFrame(content, schemas.CLEANING_RULES)
+    applied = rules.apply_text_rules(table, "value", rule_table, "name")
+    return [value for _, value in sorted(applied.collect())]
+
+
 def test_an_invalid_pattern_is_reported_with_its_rule(spark):
     content = [made_up.rule(1, "name", "replace", "ok"), made_up.rule(2, "name", "replace", "(a")]
     with pytest.raises(rules.RuleError, match=r"Rule 2 has an invalid pattern: '\(a'"):
-        rules.load_text_rules(spark.createDataFrame(content, schemas.CLEANING_RULES), ["name"])
+        with_rules(spark, ["a"], content)
 
 
 def test_a_long_list_of_rules_is_applied_in_order(spark):
     content = [made_up.rule(n, "name", "replace", f"^w{n}$", f"w{n + 1}") for n in range(1500)]
-    table = spark.createDataFrame(content[::-1], schemas.CLEANING_RULES)
-    cleaned = clean_text("value", rules.load_text_rules(table, ["name"])["name"].replacements)
-    values = [("W0",), ("x",), (None,)]
-    assert evaluate(spark, cleaned, values, "value string") == ["w1500", "x", None]
+    content += [made_up.rule(-n, "name", "remove", f"r{n}") for n in range(1, 12_000)]
+    values = ["w0", "x", None, "r7 x  r11999 x r0 r7", "r1", "r1"]
+    assert with_rules(spark, values, content[::-1]) == ["w1500", "x", None, "x  x r0", "", ""]
+
+
+def test_the_current_version_is_plain_parquet_and_needs_no_older_one(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id")
+    table.merge(spark.range(3))
+    table.merge(spark.range(3, 4), deleted_keys=spark.range(1))
+    current, superseded = table.current_location(), table.superseded_locations()
+    assert set(rows(spark.read.parquet(current))) == {(1,), (2,), (3,)}
+    assert len(superseded) == 2 and current not in superseded
+
+
+def test_staging_alone_leaves_one_table_until_that_is_released(spark):
+    helpers = []
+
+    def build():
+        helpers.append(workspace.stage(spark.range(3)))
+        return helpers[0]
+
+    result = workspace.stage_alone(spark, build)
+    helper_file, own_file = (Path(urlparse(t.inputFiles()[0]).path) for t in (helpers[0], result))
+    assert result.count() == 3 and not helper_file.exists()
+    workspace.release(result)
+    assert not own_file.exists()
 
 
 def test_a_failed_replacement_leaves_the_previous_version(spark, tmp_path):
