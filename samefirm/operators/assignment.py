@@ -20,7 +20,7 @@ from samefirm.functions.hashing import fingerprint
 from samefirm.operators.ranking import first_rows, number_rows
 from samefirm.operators.search import pairs_reaching
 from samefirm.operators.spec import MatchSpec
-from samefirm.sources.workspace import Lookup, stage, stage_all
+from samefirm.sources.workspace import Lookup, release, stage, stage_all, stage_alone
 
 # These limits bound the work of one task. Whatever exceeds them goes to further passes.
 MAX_SWEPT_PAIRS = 1_000_000
@@ -46,12 +46,15 @@ def assign_one_to_one(
     market, chosen = _Market(stage(edges), free), []
     passes = (partial(_queues, hub="right"), partial(_queues, hub="left"), _leading_pairs)
     for choose in cycle(passes):
-        small, market = market.split()
-        chosen.append(_sweep(small.record_pairs()))
-        if market is None:
+        small, large = market.split()
+        swept = _sweep(small.record_pairs())
+        if large is None:
+            chosen.append(swept)
             break
-        chosen.append(stage(choose(market).select("left_id", "right_id", "points")))
-        market = market.without(chosen[-1])
+        picked = stage_alone(left.sparkSession, partial(choose, large))
+        chosen.append(stage(swept.unionByName(picked.select(swept.columns))))
+        finished, market = market, large.without(picked)
+        release(finished.edges, picked)
     return reduce(DataFrame.unionByName, chosen).toDF(left_id, right_id, "points")
 
 

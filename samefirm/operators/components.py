@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from samefirm.sources.workspace import Lookup, stage
+from samefirm.sources.workspace import Lookup, release, stage
 
 # The more edges a task sees at once, the fewer passes are needed.
 EDGES_PER_TASK = 250_000
@@ -33,17 +33,21 @@ def connected_components(edges: DataFrame) -> Lookup:
         gathered = edges.coalesce(n_edges // EDGES_PER_TASK + 1)
         labels = Lookup(_choose_labels(gathered, seed=len(levels)))
         contracted = _relabel(_relabel(edges, "source", labels), "target", labels)
-        edges = stage(
+        remaining = stage(
             contracted.where("source != target")
             .selectExpr("least(source, target) AS source", "greatest(source, target) AS target")
             .distinct()
         )
+        release(edges)
+        edges = remaining
         levels.append(labels)
+    release(edges)
 
     final = levels.pop()
     for level in reversed(levels):
         followed = _relabel(level.rows.toDF("start", "end"), "end", final)
-        final = Lookup(followed.toDF("node", "component"))
+        coarser, final = final, Lookup(followed.toDF("node", "component"))
+        release(coarser.rows, level.rows)
     return final
 
 

@@ -149,8 +149,9 @@ def backfill_client_refs(
     Stores a repaired copy of the accounts and an audit table of the changes, and returns the audit.
     """
     accounts, clients = companies.read_sources(spark, data_dir)
-    known_ids = Lookup(clients.selectExpr("client_id AS client_ref").distinct())
-    dangling = companies.usable_accounts(known_ids.join_to(accounts, "client_ref", "left_anti"))
+    known_ids = Lookup(clients.selectExpr("client_id AS client_ref", "true AS is_known").distinct())
+    checked = known_ids.left_join_to(accounts, "client_ref")
+    dangling = companies.usable_accounts(checked.where("is_known IS NULL"))
     profiles = (
         companies.usable_clients(clients)
         .groupBy(*CLEAN_COLUMNS)
