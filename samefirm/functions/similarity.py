@@ -58,6 +58,11 @@ def sort_tokens(text: ColumnOrName) -> Column:
     return F.array_join(tokens(text), " ")
 
 
+def distinct_tokens(text: ColumnOrName) -> Column:
+    """The text with each of its words once, in sorted order; null if it has none."""
+    return F.nullif(F.array_join(F.array_distinct(tokens(text)), " "), F.lit(""))
+
+
 def token_sort_ratio(left: ColumnOrName, right: ColumnOrName) -> Column:
     """A ``ratio`` that ignores word order, case and punctuation."""
     return ratio(sort_tokens(left), sort_tokens(right))

@@ -12,6 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from samefirm.functions.runs import code_points, offsets, ranges, split_by_weight
+from samefirm.functions.sketches import parity_bits
 
 # One bit of each 64-bit word stays free for the carry into the next word.
 _WORD_BITS = 63
@@ -44,6 +45,7 @@ class TextPairs:
         self._table_width = min(alphabet, 256)
         shifts = range(0, alphabet.bit_length(), 8)
         self._bytes = [(self._symbols >> shift).astype(np.uint8) for shift in shifts]
+        self._parity: np.ndarray | None = None
 
     def ratio(self, i: np.ndarray, j: np.ndarray) -> np.ndarray:
         """Twice the LCS over the total length. Fastest if ``j`` ascends for each ``i``."""
@@ -55,10 +57,13 @@ class TextPairs:
         return self._with_blanks(_percent(common, left + right), i, j, left + right == 0)
 
     def ratio_ceiling(self, i: np.ndarray, j: np.ndarray) -> np.ndarray:
-        """A number that ``ratio`` cannot exceed, judging by the two lengths alone."""
+        """A number that ``ratio`` cannot exceed, judging by lengths and letter counts alone."""
+        if self._parity is None:
+            self._parity = parity_bits(self._symbols, self._length)
         length = self._length.astype(np.float32) + np.float32(0.001)
         left, right = length[self._n_right :].take(i), length.take(j)
-        return 200 * np.minimum(left, right) / (left + right) + 1
+        odd_letters = np.bitwise_count(self._parity[self._n_right :].take(i) ^ self._parity.take(j))
+        return 101 - 100 * np.maximum(np.abs(left - right), odd_letters) / (left + right)
 
     def partial_ratio(self, i: np.ndarray, j: np.ndarray) -> np.ndarray:
         """The best ``ratio`` of the shorter string with any window of the longer one."""

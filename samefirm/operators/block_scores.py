@@ -11,13 +11,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from samefirm.functions.similarity import sort_tokens
+from samefirm.functions.similarity import distinct_tokens, sort_tokens
 from samefirm.operators.blocking import Blocks
-from samefirm.operators.cell_scorer import EXCLUDE, FLOOR, CellScorer, equality, value_column
+from samefirm.operators.cell_scorer import EXCLUDE, SELECTORS, CellScorer, equality, value_column
 from samefirm.operators.cells import Cells
+from samefirm.operators.small_blocks import BroadcastBlocks
 from samefirm.operators.spec import MatchSpec
 from samefirm.sources.checks import SchemaError, require_same_columns
 
+_PREPARATIONS = {"token_sort": sort_tokens, "token_set": distinct_tokens}
+
 
 def score_blocks(
     left: DataFrame, right: DataFrame, spec: MatchSpec, unless_equal: tuple[str, str] | None = None
@@ -63,20 +66,26 @@ def count_scores(
 def comparable(
     left: DataFrame, right: DataFrame, spec: MatchSpec, unless_equal: tuple[str, str] | None = None
 ) -> list[DataFrame]:
-    """Both sides in the form that ``CellScorer`` takes. Tokens are sorted here, once per record."""
+    """Both sides in the form that ``CellScorer`` takes."""
     require_same_columns(left, right, spec.columns)
-    values = [sort_tokens(column).alias(value_column(name)) for name, column in spec.fuzzy.items()]
-    values += [F.col(column).alias(value_column(name)) for name, column in spec.exact.items()]
-    sides = []
-    for records, excluding in zip((left, right), unless_equal or (None, None)):
-        if excluding:
-            records = records.withColumn(EXCLUDE, F.col(excluding))
-        carried = [column for column in records.columns if column not in spec.columns]
-        sides.append(records.select(*carried, *spec.block, *values))
-    return sides
-
-
-def score_cells(blocks: Blocks, spec: MatchSpec, depth: int | None = None) -> DataFrame:
+    if unless_equal:
+        left, right = (s.withColumn(EXCLUDE, F.col(c)) for s, c in zip((left, right), unless_equal))
+    return [comparable_side(left, spec), comparable_side(right, spec)]
+
+
+def comparable_side(records: DataFrame, spec: MatchSpec) -> DataFrame:
+    """One side in the form that ``CellScorer`` takes. Tokens are sorted here, once per record."""
+    values = {name: F.col(column) for name, column in spec.fields.items()}
+    for name in spec.fuzzy:
+        values[name] = _PREPARATIONS.get(spec.scorer(name), F.make_valid_utf8)(values[name])
+    carried = [column for column in records.columns if column not in spec.columns]
+    named = (value.alias(value_column(name)) for name, value in values.items())
+    return records.select(*carried, *spec.block, *named)
+
+
+def score_cells(
+    blocks: Blocks | BroadcastBlocks, spec: MatchSpec, depth: int | None = None
+) -> DataFrame:
     """The wanted pairs among ``comparable`` records, with both sides' carried columns."""
     scorer = CellScorer(spec, depth)
     left, right = carried_columns(blocks, spec)
@@ -91,9 +100,9 @@ def score_cells(blocks: Blocks, spec: MatchSpec, depth: int | None = None) -> Da
     return blocks.map_cells(score, T.StructType([*left, *right, *earned]))
 
 
-def carried_columns(blocks: Blocks, spec: MatchSpec) -> list[T.StructType]:
+def carried_columns(blocks: Blocks | BroadcastBlocks, spec: MatchSpec) -> list[T.StructType]:
     """The columns of each side that play no part in pairing or scoring."""
-    used = (*blocks.keys, *map(value_column, spec.fields), FLOOR, EXCLUDE)
+    used = (*blocks.keys, *map(value_column, spec.fields), *SELECTORS)
     left, right = (
         T.StructType([T.StructField(f.name, f.dataType) for f in side if f.name not in used])
         for side in blocks.schemas

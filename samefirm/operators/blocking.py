@@ -84,7 +84,7 @@ class Blocks:
         """Apply a function to the records of many cells at a time, and leave the pairing to it.
 
         Without ``cut_right`` each cell holds the whole right side of its block, so that a left
-        record meets all its partners at once.
+        record meets all its partners at once, and only as many left records as make one task's work.
         """
         cell, columns = self._cell, [schema.names for schema in self.schemas]
 
@@ -113,8 +113,10 @@ class Blocks:
             large = sizes.rows.where(f"greatest(_left_size, _right_size) > {self._lane_records}")
             sizes, how = Lookup(large), "left"
         lanes = f"coalesce(ceil({{}} / {self._lane_records}), 1)"
-        left_lanes = lanes.format("_left_size")
-        right_lanes = lanes.format("_right_size") if cut_right else "1"
+        left_lanes, right_lanes = lanes.format("_left_size"), lanes.format("_right_size")
+        if not cut_right:
+            by_pairs = f"ceil(_left_size * least(_right_size / {_PAIRS_PER_TASK}, 1))"
+            left_lanes, right_lanes = f"greatest({left_lanes}, {by_pairs})", "1"
 
         def place(records: DataFrame) -> DataFrame:
             copies = f"sequence(0, IF({IS_LEFT}, {right_lanes}, {left_lanes}) - 1)"

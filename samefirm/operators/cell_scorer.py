@@ -2,24 +2,28 @@
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
 from samefirm.functions.subsequence import TextPairs
+from samefirm.functions.token_sets import TokenSetPairs
 from samefirm.operators.cells import Cells
 from samefirm.operators.scoring import POINTS_PER_FIELD
 from samefirm.operators.spec import MatchSpec
 
-# Optional columns that select pairs: the fewest points that a left record accepts, and a value on
-# both sides that rules a pair out where it is equal.
+# Optional columns that select pairs: the fewest points that a left record accepts, a value on both
+# sides that rules a pair out where it is equal, and a number that does so where the left is higher.
 FLOOR = "_floor"
 EXCLUDE = "_exclude"
+ORDER = "_order"
+SELECTORS = (FLOOR, EXCLUDE, ORDER)
 
 # Pairs as row numbers: entry k pairs left record i[k] with right record j[k].
 Positions = np.ndarray
 ScoredPositions = tuple[Positions, Positions, dict[str, np.ndarray]]
-_Equality = Callable[[Positions, Positions], np.ndarray]
+_PerPair = Callable[[Positions, Positions], np.ndarray]
 
 
 def value_column(name: str) -> str:
@@ -27,6 +31,22 @@ def value_column(name: str) -> str:
     return f"_value_{name}"
 
 
+class _FuzzyField(NamedTuple):
+    """A field's points for given pairs, and a cheap number that they cannot exceed."""
+
+    points: _PerPair
+    ceiling: _PerPair = lambda i, _: np.full(len(i), POINTS_PER_FIELD)
+
+
+def _fuzzy_field(scorer: str, left: pa.Array, right: pa.Array) -> _FuzzyField:
+    if scorer == "token_set":
+        return _FuzzyField(TokenSetPairs(left, right).ratio)
+    texts = TextPairs(left, right)
+    if scorer == "partial_ratio":
+        return _FuzzyField(texts.partial_ratio)
+    return _FuzzyField(texts.ratio, texts.ratio_ceiling)
+
+
 @dataclass(frozen=True)
 class CellScorer:
     """With a ``depth``, only a left record's ``depth`` best totals in a cell are wanted."""
@@ -41,12 +61,19 @@ class CellScorer:
             return cells.left[column], cells.right[column]
 
         exact = {name: equality(*sides(value_column(name))) for name in self.spec.exact}
-        fuzzy = {name: TextPairs(*sides(value_column(name))) for name in self.spec.fuzzy}
+        fuzzy = {
+            name: _fuzzy_field(self.spec.scorer(name), *sides(value_column(name)))
+            for name in self.spec.fuzzy
+        }
         is_excluded = equality(*sides(EXCLUDE)) if EXCLUDE in cells.left.schema.names else None
         floor = cells.left[FLOOR].to_numpy().copy() if FLOOR in cells.left.schema.names else None
         full = np.int32(POINTS_PER_FIELD)
 
         for i, j in cells.pair_positions():
+            if ORDER in cells.left.schema.names:
+                left_order, right_order = (side.to_numpy() for side in sides(ORDER))
+                in_order = left_order.take(i) <= right_order.take(j)
+                i, j = i[in_order], j[in_order]
             if is_excluded:
                 allowed = ~is_excluded(i, j)
                 i, j = i[allowed], j[allowed]
@@ -55,13 +82,13 @@ class CellScorer:
             pending = list(fuzzy.values())
             for name in fuzzy:
                 i, j, points = self._prune((i, j, points), pending, floor)
-                points[name] = pending.pop(0).ratio(i, j)
+                points[name] = pending.pop(0).points(i, j)
             i, j, points = self._prune((i, j, points), pending, floor)
             columns = {f"{name}_points": points[name] for name in self.spec.fields}
             yield i, j, columns | {"points": sum(points.values())}
 
     def _prune(
-        self, pairs: ScoredPositions, pending: list[TextPairs], floor: np.ndarray | None
+        self, pairs: ScoredPositions, pending: list[_FuzzyField], floor: np.ndarray | None
     ) -> ScoredPositions:
         """Keep the pairs that the ``pending`` fields could still lift to their record's floor."""
         i, j, points = pairs
@@ -72,12 +99,12 @@ class CellScorer:
             _raise_floor(floor, i, earned, self.depth)
         shortfall = floor.take(i) - earned
         keep = np.flatnonzero(shortfall <= POINTS_PER_FIELD * len(pending))
-        within_reach = sum(field.ratio_ceiling(i.take(keep), j.take(keep)) for field in pending)
+        within_reach = sum(field.ceiling(i.take(keep), j.take(keep)) for field in pending)
         keep = keep[shortfall.take(keep) <= within_reach]
         return i.take(keep), j.take(keep), {name: won.take(keep) for name, won in points.items()}
 
 
-def equality(left: pa.Array, right: pa.Array) -> _Equality:
+def equality(left: pa.Array, right: pa.Array) -> _PerPair:
     """A test of whether left value ``i`` equals right value ``j``. Null equals nothing."""
     numbers = pa.concat_arrays([left, right]).dictionary_encode().indices
     left_numbers = numbers[: len(left)].fill_null(-1).to_numpy()

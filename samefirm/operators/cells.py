@@ -42,7 +42,7 @@ def whole_cells(
 
     def separate(parts: list[pa.RecordBatch]) -> Cells:
         rows = pa.concat_batches(parts)
-        starts, is_left = _cell_starts(rows, cell), rows[IS_LEFT].to_numpy(zero_copy_only=False)
+        starts, is_left = cell_starts(rows, cell), rows[IS_LEFT].to_numpy(zero_copy_only=False)
         return Cells(
             rows.select(left_columns).filter(is_left),
             rows.select(right_columns).filter(~is_left),
@@ -51,7 +51,7 @@ def whole_cells(
 
     unfinished: list[pa.RecordBatch] = []
     for batch in batches:
-        if last_start := _cell_starts(batch, cell)[-1]:
+        if last_start := cell_starts(batch, cell)[-1]:
             yield separate([*unfinished, batch[:last_start]])
             unfinished = []
         unfinished.append(batch[last_start:])
@@ -59,6 +59,7 @@ def whole_cells(
         yield separate(unfinished)
 
 
-def _cell_starts(rows: pa.RecordBatch, cell: Sequence[str]) -> np.ndarray:
+def cell_starts(rows: pa.RecordBatch, cell: Sequence[str]) -> np.ndarray:
+    """The positions of the rows that differ from the row before in one of the ``cell`` columns."""
     changes = [pc.not_equal(rows[c][1:], rows[c][:-1]).to_numpy(zero_copy_only=False) for c in cell]
     return np.flatnonzero(np.append(True, np.any(changes, axis=0)))

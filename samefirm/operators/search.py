@@ -14,12 +14,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from samefirm.functions.hashing import fingerprint
-from samefirm.operators.block_scores import comparable, score_cells
+from samefirm.operators.block_scores import comparable, comparable_side, score_cells
 from samefirm.operators.blocking import Blocks, expand_to_copies
-from samefirm.operators.cell_scorer import EXCLUDE, FLOOR, value_column
+from samefirm.operators.cell_scorer import FLOOR, ORDER, SELECTORS, value_column
 from samefirm.operators.scoring import POINTS_PER_FIELD
+from samefirm.operators.small_blocks import BroadcastBlocks
 from samefirm.operators.spec import MatchSpec
-from samefirm.sources.workspace import Lookup, concurrently, stage, stage_all
+from samefirm.sources.workspace import Lookup, concurrently, release, stage, stage_all
 
 # These limits choose between two exact methods. They never change a result.
 # Up to about this many partners, scanning them costs a record less than shuffling it by keys.
@@ -30,6 +31,8 @@ _SMALL_JOB_PARTNERS = 100_000
 
 # Unequal strings can be rounded up to a full score only if both are at least this long.
 _LONG_TEXT = 100
+# The other scorers also give a full score to a text that is only part of its partner.
+_WHOLE_TEXT_SCORERS = ("ratio", "token_sort")
 
 _LEFT, _RIGHT = "_left_profile", "_right_profile"
 
@@ -41,6 +44,28 @@ def pairs_reaching(
     return _Search(spec).run(*comparable(_with_floor(left, min_points), right, spec))
 
 
+def pairs_within(records: DataFrame, spec: MatchSpec, record_id: str, min_points: int) -> DataFrame:
+    """Each two different records of one table that reach ``min_points``, once, in either order.
+
+    Carried columns get the endings ``_1`` and ``_2``. A pair is scored in one order only. That order
+    goes by a hash of the compared values, so that copies can still be merged.
+    """
+    records = records.withColumns(dict.fromkeys([ORDER, "_hash"], F.xxhash64(*spec.columns)))
+    carried = records.drop(ORDER, *spec.columns).columns
+    sides = (records.withColumnsRenamed({c: f"{c}_{n}" for c in carried}) for n in (1, 2))
+    pairs = pairs_reaching(*sides, spec, min_points)
+    is_first_sighting = f"_hash_1 < _hash_2 OR `{record_id}_1` < `{record_id}_2`"
+    return pairs.where(is_first_sighting).drop("_hash_1", "_hash_2")
+
+
+def best_totals(left: DataFrame, right: DataFrame, spec: MatchSpec, group: str) -> DataFrame:
+    """Per value of the left column ``group``, the ``best_points`` of any of its pairs."""
+    sides = _with_floor(left.select(group, *spec.columns), 0), right.select(*spec.columns)
+    blocks = Blocks(*comparable(*(side.distinct() for side in sides), spec), spec.block)
+    best_in_cells = score_cells(blocks, spec, depth=1)
+    return best_in_cells.groupBy(group).agg(F.max("points").alias("best_points"))
+
+
 def best_pairs(
     left: DataFrame,
     right: DataFrame,
@@ -60,6 +85,39 @@ def best_pairs(
     return _Search(spec, depth, left_id).run(*sides)
 
 
+class StandingRecords:
+    """A right side that many batches search. It is tokenized and stored once, sorted by block.
+
+    A batch that is small enough to broadcast only reads it, and only in the blocks that it touches.
+    Records should differ in their compared values, and must differ in a carried column.
+    """
+
+    def __init__(self, records: DataFrame, spec: MatchSpec):
+        n_cores = records.sparkSession.sparkContext.defaultParallelism
+        unsorted = stage(comparable_side(records, spec))
+        n_files = max(len(unsorted.inputFiles()), n_cores)
+        ranged = unsorted.repartitionByRange(n_files, *spec.block, F.xxhash64(*unsorted.columns))
+        largest = unsorted.groupBy(*spec.block).count().selectExpr("coalesce(max(count), 0)")
+        self._spec, self._n_cores = spec, n_cores
+        self._rows, (self._most_partners,) = concurrently(
+            records.sparkSession,
+            lambda: stage(ranged.sortWithinPartitions(*spec.block)),
+            largest.first,
+        )
+        release(unsorted)
+
+    def best_pairs(self, left: DataFrame, left_id: str, min_points: int = 0) -> DataFrame:
+        """The rows of ``best_pairs`` with these records on the right."""
+        batch = Lookup(comparable_side(_with_floor(left, min_points), self._spec))
+        if not batch.is_small:
+            return _Search(self._spec, 1, left_id).run(batch.rows, self._rows)
+        search = _Search(self._spec, 1, left_id, pairing=BroadcastBlocks)
+        most_pairs = batch.rows.count() * self._most_partners
+        if self._most_partners <= _scan_limit(most_pairs / self._n_cores):
+            return search.scan(BroadcastBlocks(batch.rows, self._rows, self._spec.block))
+        return search.widen(batch.rows.withColumn(_LEFT, F.col(left_id)), self._rows).drop(_LEFT)
+
+
 def keep_best(pairs: DataFrame, key: str, depth: int = 1, score: str = "points") -> DataFrame:
     """The rows that fewer than ``depth`` others of their key beat, trimmed before the shuffle."""
     rank = F.rank().over(Window.partitionBy(key).orderBy(F.desc(score)))
@@ -70,38 +128,47 @@ def _with_floor(left: DataFrame, min_points: int | Column) -> DataFrame:
     return left.withColumn(FLOOR, F.greatest(F.lit(min_points), F.lit(0)).cast("int"))
 
 
+def _scan_limit(pairs_per_core: float) -> int:
+    return _SMALL_JOB_PARTNERS if pairs_per_core < SMALL_JOB_PAIRS_PER_CORE else SCAN_PARTNERS
+
+
 @dataclass(frozen=True)
 class _Search:
     spec: MatchSpec
     depth: int | None = None
     left_id: str | None = None
+    pairing: type[Blocks | BroadcastBlocks] = Blocks
 
     def run(self, left: DataFrame, right: DataFrame) -> DataFrame:
         blocks, spark = Blocks(left, right, self.spec.block), left.sparkSession
-        pairs_per_core = blocks.n_pairs / spark.sparkContext.defaultParallelism
-        limit = _SMALL_JOB_PARTNERS if pairs_per_core < SMALL_JOB_PAIRS_PER_CORE else SCAN_PARTNERS
+        limit = _scan_limit(blocks.n_pairs / spark.sparkContext.defaultParallelism)
         if blocks.most_partners <= limit:
-            return self._scan(blocks)
+            return self.scan(blocks)
         sparse, crowded = blocks.split(limit)
         scanned, probed = concurrently(
-            spark, lambda: self._scan(Blocks(*sparse, blocks.keys)), lambda: self._probe(*crowded)
+            spark, lambda: self.scan(Blocks(*sparse, blocks.keys)), lambda: self._probe(*crowded)
         )
         return scanned.unionByName(probed)
 
-    def _scan(self, blocks: Blocks) -> DataFrame:
+    def scan(self, blocks: Blocks | BroadcastBlocks) -> DataFrame:
+        """Compare each record with its whole block."""
         pairs = score_cells(blocks, self.spec, self.depth)
         return keep_best(pairs, self.left_id, self.depth) if self.depth else pairs
 
-    def _probe(self, left: DataFrame, right: DataFrame) -> DataFrame:
-        """Search between distinct profiles, then hand the finds to all their copies."""
-        left_copies, right_copies, unsettled, right_profiles = self._merge_copies(left, right)
+    def widen(self, unsettled: DataFrame, right: DataFrame) -> DataFrame:
+        """Let profiles meet through ever wider keys, until each left one is settled."""
         finds = []
         for agreements in range(max(len(self.spec.exact) - 1, 1), -1, -1):
-            found, unsettled = self._settle(unsettled, right_profiles, agreements)
+            found, unsettled = self._settle(unsettled, right, agreements)
             finds.append(found)
             if unsettled.isEmpty():
                 break
-        found = reduce(DataFrame.unionByName, finds)
+        return reduce(DataFrame.unionByName, finds)
+
+    def _probe(self, left: DataFrame, right: DataFrame) -> DataFrame:
+        """Search between distinct profiles, then hand the finds to all their copies."""
+        left_copies, right_copies, *profiles = self._merge_copies(left, right)
+        found = self.widen(*profiles)
         pairs = expand_to_copies(found, left_copies, _LEFT, right_copies, _RIGHT)
         # Below the first place, the copies of a better partner can push a find out of the list.
         is_ranked = self.depth and self.depth > 1
@@ -109,7 +176,7 @@ class _Search:
 
     def _merge_copies(self, left: DataFrame, right: DataFrame) -> list[DataFrame]:
         """Both sides' records with their profile, then both sides' distinct profiles."""
-        deciding = (*self.spec.block, *map(value_column, self.spec.fields), FLOOR, EXCLUDE)
+        deciding = (*self.spec.block, *map(value_column, self.spec.fields), *SELECTORS)
         copies, profiles = [], []
         for records, profile in ((left, _LEFT), (right, _RIGHT)):
             values = [column for column in deciding if column in records.columns]
@@ -125,7 +192,7 @@ class _Search:
         is_settled = F.col(FLOOR) > self._most_points_missed(agreements)
         probing = left if self.depth else left.where(is_settled)
         keyed = (side.withColumn("_key", self._keys(agreements)) for side in (probing, right))
-        blocks = Blocks(*keyed, [*self.spec.block, "_key"])
+        blocks = self.pairing(*keyed, [*self.spec.block, "_key"])
         found = score_cells(blocks, self.spec, self.depth).distinct()
         if self.depth:
             found = keep_best(found, _LEFT, self.depth)
@@ -160,5 +227,6 @@ class _Search:
         if not self.spec.fuzzy:
             return exact_points
         n_present = F.size(F.array_compact(F.array(*map(value_column, self.spec.fuzzy))))
-        nearly_full = F.lit(POINTS_PER_FIELD * len(self.spec.fuzzy) - 1)
+        full_means_equal = all(self.spec.scorer(f) in _WHOLE_TEXT_SCORERS for f in self.spec.fuzzy)
+        nearly_full = F.lit(POINTS_PER_FIELD * len(self.spec.fuzzy) - full_means_equal)
         return exact_points + F.least(POINTS_PER_FIELD * n_present, nearly_full)

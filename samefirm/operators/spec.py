@@ -2,11 +2,12 @@
 
 import math
 from collections.abc import Mapping
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from samefirm.functions.similarity import FUZZY_SCORERS
 from samefirm.operators.scoring import POINTS_PER_FIELD
 
 
@@ -14,14 +15,28 @@ from samefirm.operators.scoring import POINTS_PER_FIELD
 class MatchSpec:
     """The blocking columns and the compared fields. Both tables use the same column names.
 
-    ``fuzzy`` and ``exact`` map a score's name to its column. A fuzzy field earns its token-sort
-    ratio, 0 to 100 points, and an exact field earns 100 points if the values are equal. A null
-    earns nothing.
+    ``fuzzy`` and ``exact`` map a score's name to its column. A fuzzy field earns 0 to 100 points by
+    the scorer that ``scorers`` names for it, or else by ``token_sort``. An exact field earns 100
+    points if the values are equal. A null earns nothing.
     """
 
     block: tuple[str, ...]
     fuzzy: Mapping[str, str]
     exact: Mapping[str, str]
+    scorers: Mapping[str, str] = field(default_factory=dict)
+
+    def __post_init__(self) -> None:
+        for name, scorer in self.scorers.items():
+            if name not in self.fuzzy or scorer not in FUZZY_SCORERS:
+                raise ValueError(f"Cannot score {name!r} by {scorer!r}")
+
+    def scorer(self, name: str) -> str:
+        """The name of a fuzzy field's scorer."""
+        return self.scorers.get(name, "token_sort")
+
+    def scored_by(self, **scorers: str) -> "MatchSpec":
+        """The same comparisons with other scorers for some fuzzy fields."""
+        return replace(self, scorers={**self.scorers, **scorers})
 
     @property
     def fields(self) -> dict[str, str]:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from samefirm.operators.block_scores import score_blocks
 from samefirm.operators.cleaning import CLEAN_COLUMNS
 from samefirm.operators.ranking import first_rows
-from samefirm.operators.search import best_pairs, pairs_reaching
+from samefirm.operators.search import best_pairs, pairs_within
 from samefirm.operators.spec import points_needed, scores_sum
 from samefirm.plans import companies
 from samefirm.plans.companies import COMPANY_MATCH, DEFAULT_CUTOFF, PAIR_KEY
@@ -62,15 +62,12 @@ def duplicate_clients(
 ) -> DataFrame:
     """Link the clients to themselves, to find firms that are entered more than once."""
     clients = stage(companies.usable_clients(tables.CLIENTS.read(spark, data_dir, spread=True)))
-    sides = [
-        clients.withColumnsRenamed({"client_key": f"client_key_{n}", "client_id": f"client_id_{n}"})
-        for n in (1, 2)
-    ]
-    same_id = F.expr("(client_id_1 = client_id_2) IS TRUE AS same_client_id")
-    return (
-        pairs_reaching(*sides, COMPANY_MATCH, points_needed(cutoff))
-        .where("client_key_1 < client_key_2")
-        .select("client_key_1", "client_key_2", scores_sum(), same_id)
+    keys = "client_key_1", "client_key_2"
+    return pairs_within(clients, COMPANY_MATCH, "client_key", points_needed(cutoff)).select(
+        F.least(*keys).alias("client_key_1"),
+        F.greatest(*keys).alias("client_key_2"),
+        scores_sum(),
+        F.expr("(client_id_1 = client_id_2) IS TRUE AS same_client_id"),
     )
 
 

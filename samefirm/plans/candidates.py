@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from samefirm.operators.block_scores import score_blocks
 from samefirm.operators.blocking import block_join
+from samefirm.operators.cleaning import FIELDS
 from samefirm.operators.groups import GroupRoutine, apply_to_candidates
 from samefirm.operators.scoring import POINTS_PER_FIELD
 from samefirm.plans import companies
@@ -48,16 +49,21 @@ def score_candidate_groups(
     data_dir: str,
     routine: GroupRoutine = compare_with_best,
     added_columns: str = "scores_sum double, max_scores_sum double, n_candidates bigint",
+    fields: Sequence[str] | None = None,
 ) -> DataFrame:
     """Hand all candidates of each account to a routine at once, and keep the columns it adds.
 
-    The routine sees both keys, ``account_<field>_clean`` and ``client_<field>_clean`` for the six
-    fields, and the standard comparisons as ``<name>_points`` and ``points``.
+    The routine sees both keys and the standard comparisons, as ``<name>_points`` and ``points``.
+    It also sees ``account_<field>_clean`` and ``client_<field>_clean`` for all six fields, or for
+    just the ``fields`` that it needs, which makes the groups smaller.
     """
+    if fields is None:
+        fields = () if routine in (compare_with_best, compare_with_mean) else FIELDS
     accounts, clients = companies.stage_usable(spark, data_dir)
+    shown = [f"{field}_clean" for field in fields]
     return apply_to_candidates(
-        companies.with_prefixed_fields(accounts.drop("client_ref"), "account"),
-        companies.with_prefixed_fields(clients.drop("client_id"), "client"),
+        companies.with_prefixed_fields(accounts.drop("client_ref"), "account", shown),
+        companies.with_prefixed_fields(clients.drop("client_id"), "client", shown),
         COMPANY_MATCH,
         *PAIR_KEY,
         routine,

@@ -1,5 +1,7 @@
 """What all jobs share: which records take part, how they are cleaned and how they are compared."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from samefirm.operators.cleaning import (
     with_clean_fields,
 )
 from samefirm.operators.search import best_pairs
-from samefirm.operators.spec import MatchSpec
+from samefirm.operators.spec import MatchSpec, scores_sum
 from samefirm.sources import schemas, tables
 from samefirm.sources.workspace import concurrently, stage
 
@@ -79,15 +81,15 @@ def eligible_clients(clients: DataFrame) -> DataFrame:
     return clients.where(is_us_client() & is_master_client())
 
 
-def usable_accounts(accounts: DataFrame, *extra: str) -> DataFrame:
+def usable_accounts(accounts: DataFrame, *extra: str, rules: DataFrame | None = None) -> DataFrame:
     """The eligible and complete accounts, with their IDs and cleaned fields."""
-    cleaned = with_clean_fields(eligible_accounts(accounts, *extra), ACCOUNT_COLUMNS)
+    cleaned = with_clean_fields(eligible_accounts(accounts, *extra), ACCOUNT_COLUMNS, rules)
     return drop_incomplete(cleaned).select("account_id", "client_ref", *CLEAN_COLUMNS, *extra)
 
 
-def usable_clients(clients: DataFrame) -> DataFrame:
+def usable_clients(clients: DataFrame, rules: DataFrame | None = None) -> DataFrame:
     """The eligible and complete clients, with their IDs and cleaned fields."""
-    cleaned = with_clean_fields(eligible_clients(clients), CLIENT_COLUMNS)
+    cleaned = with_clean_fields(eligible_clients(clients), CLIENT_COLUMNS, rules)
     return drop_incomplete(cleaned).select("client_key", "client_id", *CLEAN_COLUMNS)
 
 
@@ -115,6 +117,17 @@ def stage_usable(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     )
 
 
+def stage_cleaned(
+    accounts: DataFrame, clients: DataFrame, rules: DataFrame | None = None
+) -> list[DataFrame]:
+    """The usable records of any raw accounts and clients, cleaned once, also by your ``rules``."""
+    return concurrently(
+        accounts.sparkSession,
+        lambda: stage(usable_accounts(accounts, rules=rules)),
+        lambda: stage(usable_clients(clients, rules)),
+    )
+
+
 def stack_records(accounts: DataFrame, clients: DataFrame) -> DataFrame:
     """Both kinds of record in one table, told apart by ``record_type`` and ``record_id``."""
     return accounts.selectExpr(
@@ -130,9 +143,11 @@ def count_by_type() -> list[Column]:
     return [F.expr(f"count_if(record_type = '{t}') AS n_{t}s") for t in ("account", "client")]
 
 
-def with_prefixed_fields(records: DataFrame, prefix: str) -> DataFrame:
+def with_prefixed_fields(
+    records: DataFrame, prefix: str, columns: Sequence[str] = CLEAN_COLUMNS
+) -> DataFrame:
     """Append ``<prefix>_<field>_clean``, so that both sides' fields fit into one row."""
-    return records.selectExpr("*", *(f"{column} AS {prefix}_{column}" for column in CLEAN_COLUMNS))
+    return records.selectExpr("*", *(f"{column} AS {prefix}_{column}" for column in columns))
 
 
 def client_profiles(clients: DataFrame, spec: MatchSpec = COMPANY_MATCH) -> DataFrame:
@@ -151,14 +166,16 @@ def best_client(
 ) -> DataFrame:
     """Per record with a candidate: the top ``scores_sum``, ``n_best`` and their lowest key."""
     records = records.select(record_id, *spec.columns)
-    return (
-        spec.with_scores(best_pairs(records, profiles, spec, record_id, min_points=min_points))
-        .groupBy(record_id)
-        .agg(
-            F.min("client_key").alias("client_key"),
-            F.max("scores_sum").alias("scores_sum"),
-            F.sum("n_clients").alias("n_best"),
-        )
+    best = best_pairs(records, profiles, spec, record_id, min_points=min_points)
+    return summarize_best(best, record_id)
+
+
+def summarize_best(best_profiles: DataFrame, record_id: str) -> DataFrame:
+    """The rows of ``best_client``, from each record's pairs with its best ``client_profiles``."""
+    return best_profiles.groupBy(record_id).agg(
+        F.min("client_key").alias("client_key"),
+        scores_sum("max(points)"),
+        F.sum("n_clients").alias("n_best"),
     )
 
 

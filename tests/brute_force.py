@@ -57,11 +57,15 @@ def scored_pairs(left: list[dict], right: list[dict], spec: MatchSpec) -> list[t
     def agree(one: dict, other: dict, column: str) -> bool:
         return one[column] is not None and one[column] == other[column]
 
+    def fuzzy(one: dict, other: dict, name: str) -> int:
+        scorers = {f.__name__: f for f in (ratio, partial_ratio, token_sort, token_set)}
+        return scorers[spec.scorer(name)](one[spec.fuzzy[name]], other[spec.fuzzy[name]])
+
     return [
         (
             one,
             other,
-            sum(token_sort(one[column], other[column]) for column in spec.fuzzy.values())
+            sum(fuzzy(one, other, name) for name in spec.fuzzy)
             + sum(100 * agree(one, other, column) for column in spec.exact.values()),
         )
         for one in left

@@ -1,6 +1,7 @@
 """Pruned searches must return exactly what scoring every pair would."""
 
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -9,11 +10,12 @@ from pyspark.sql import functions as F
 from samefirm.operators import blocking, search
 from samefirm.operators.block_scores import count_scores, score_blocks
 from samefirm.operators.groups import apply_to_candidates
-from samefirm.operators.search import best_pairs, pairs_reaching
+from samefirm.operators.search import StandingRecords, best_pairs, pairs_reaching, pairs_within
 from samefirm.operators.spec import MatchSpec
+from samefirm.sources import workspace
 from samefirm.sources.checks import SchemaError
 from tests import brute_force
-from tests.support import rows
+from tests.support import physical_plan, rows
 
 SPEC = MatchSpec(
     block=("state",),
@@ -121,8 +123,10 @@ def test_best_pairs_with_own_floors_and_excluded_partners(sides, strategy):
     [
         MatchSpec(("state",), {"name": "name"}, {}),
         MatchSpec(("state",), {}, {"city": "city", "phone": "phone", "same_state": "state"}),
+        SPEC.scored_by(name="token_set", street="partial_ratio"),
+        SPEC.scored_by(name="ratio"),
     ],
-    ids=["fuzzy only", "exact only"],
+    ids=["fuzzy only", "exact only", "scorers of parts", "plain ratio"],
 )
 def test_other_specs(sides, strategy, spec):
     left, right = (side.select(key, *spec.columns) for side, key in zip(sides, "ab"))
@@ -130,6 +134,36 @@ def test_other_specs(sides, strategy, spec):
     assert rows(best_pairs(left, right, spec, "a"), *RESULT) == wanted
 
 
+def test_pairs_within_one_table_come_once(sides, strategy):
+    found = pairs_within(sides[0], SPEC, "a", 200).select("a_1", "a_2", "points").collect()
+    pairs = brute_force.scored_pairs(LEFT, LEFT, SPEC)
+    wanted = [(one["a"], other["a"], n) for one, other, n in pairs if one["a"] < other["a"]]
+    assert Counter((*sorted(ids), n) for *ids, n in found) == Counter(p for p in wanted if p[2] >= 200)
+
+
+def test_small_batches_neither_shuffle_nor_rewrite_standing_records(sides, strategy, monkeypatch):
+    standing, plans, store = StandingRecords(sides[1], SPEC), [], workspace._store
+
+    def store_and_note(table, *arguments):
+        plans.append(physical_plan(table))
+        return store(table, *arguments)
+
+    monkeypatch.setattr(workspace, "_store", store_and_note)
+    batches = [standing.best_pairs(sides[0].where(f"a % 2 = {n}"), "a") for n in range(3)]
+    assert sum((rows(batch, *RESULT) for batch in batches), Counter()) == expected(ALL_PAIRS, 1)
+    # In every plan that reads the standing values, only a broadcast lies between scan and scoring.
+    scans = r"FileScan parquet \[b#\d+,b_owner#\d+,state"
+    plans = [plan for plan in plans + list(map(physical_plan, batches)) if re.search(scans, plan)]
+    above_scans = [above for plan in plans for above in re.split(scans, plan)[:-1]]
+    assert above_scans and all("MapInArrow" in above for above in above_scans)
+    assert not any("Exchange" in above.rpartition("MapInArrow")[2] for above in above_scans)
+
+
+def test_a_batch_too_large_to_broadcast_finds_the_same(sides, without_broadcasts):
+    found = StandingRecords(sides[1], SPEC).best_pairs(sides[0], "a")
+    assert rows(found, *RESULT) == expected(ALL_PAIRS, depth=1)
+
+
 def test_a_crowded_block_is_searched_without_forming_its_pairs(spark):
     def firms(key: str):
         return spark.range(60_000).selectExpr(
