@@ -13,14 +13,13 @@ from samefirm.operators import evaluation, scoring
 from samefirm.operators.block_scores import count_scores, score_blocks
 from samefirm.operators.blocking import block_join, block_sizes
 from samefirm.operators.cleaning import CLEAN_COLUMNS
-from samefirm.operators.decisions import with_group_max
 from samefirm.operators.sampling import sample_rows, stratified_split
-from samefirm.operators.search import best_pairs, keep_best, pairs_reaching
-from samefirm.operators.spec import points_needed
+from samefirm.operators.search import best_pairs, best_totals, keep_best, pairs_reaching
+from samefirm.operators.spec import MatchSpec, points_needed, scores_sum
 from samefirm.plans import companies
 from samefirm.plans.companies import COMPANY_MATCH, DEFAULT_CUTOFF, PAIR_KEY
 from samefirm.sources.outputs import SnapshotTable
-from samefirm.sources.workspace import Lookup, output_folder, stage, stage_all
+from samefirm.sources.workspace import Lookup, output_folder, stage_all
 
 # How many labeled pairs one pair of ``_counted_sides`` stands for.
 _PAIR_WEIGHT = "n_accounts * n_clients"
@@ -50,6 +49,24 @@ def labeled_points(accounts: DataFrame, clients: DataFrame) -> DataFrame:
     return with_label(score_blocks(*linked_sides(accounts, clients), COMPANY_MATCH))
 
 
+def pair_keys(accounts: DataFrame, clients: DataFrame, spec: MatchSpec = COMPANY_MATCH) -> DataFrame:
+    """The keys and the label of every pair of the ``linked_sides``, unscored."""
+    accounts = accounts.select("account_id", "client_ref", *spec.block)
+    clients = clients.select("client_key", "client_id", *spec.block)
+    return with_label(block_join(accounts, clients, spec.block)).select(*PAIR_KEY, "label")
+
+
+def points_beside_best(
+    accounts: DataFrame, clients: DataFrame, spec: MatchSpec = COMPANY_MATCH
+) -> DataFrame:
+    """Every scored pair of the ``linked_sides``, with the ``best_points`` of its business ID.
+
+    Those are searched for first and put on the account records, so no pair is ever shuffled.
+    """
+    best = Lookup(best_totals(accounts, clients, spec, "client_ref"))
+    return with_label(score_blocks(best.join_to(accounts, "client_ref"), clients, spec))
+
+
 def _counted_sides(accounts: DataFrame, clients: DataFrame) -> list[DataFrame]:
     """The linked records with copies merged, for jobs that only count pairs."""
     accounts, clients = linked_sides(accounts, clients)
@@ -59,15 +76,31 @@ def _counted_sides(accounts: DataFrame, clients: DataFrame) -> list[DataFrame]:
     )
 
 
-def score_counts(accounts: DataFrame, clients: DataFrame) -> DataFrame:
+def score_counts(
+    accounts: DataFrame, clients: DataFrame, spec: MatchSpec = COMPANY_MATCH
+) -> DataFrame:
     """The scores and labels of the labeled pairs, with each row standing for ``n_pairs`` pairs."""
     counts = count_scores(
         *_counted_sides(accounts, clients),
-        COMPANY_MATCH,
+        spec,
         labeled_by=("client_ref", "client_id"),
         weighted_by=("n_accounts", "n_clients"),
     )
-    return COMPANY_MATCH.with_scores(counts)
+    return spec.with_scores(counts)
+
+
+def tuned_cutoff(accounts: DataFrame, clients: DataFrame, spec: MatchSpec = COMPANY_MATCH) -> float:
+    """The cut-off on the mean score with the best F1 on the labeled pairs."""
+    pairs = score_counts(accounts, clients, spec)
+    return evaluation.best_cutoff(pairs, "score_normalized", "label", "n_pairs")
+
+
+def accepted_pairs(
+    accounts: DataFrame, clients: DataFrame, cutoff: float, spec: MatchSpec = COMPANY_MATCH
+) -> DataFrame:
+    """The scored candidate pairs whose mean score reaches the cut-off, linked or not."""
+    sides = accounts.drop("client_ref"), clients.drop("client_id")
+    return spec.with_scores(pairs_reaching(*sides, spec, points_needed(cutoff * len(spec.fields))))
 
 
 def project_sides(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,9 +124,9 @@ def build_labeled_pairs(
 
 def group_max_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put the highest sum of each business ID beside the sums of all its labeled pairs."""
-    pairs = COMPANY_MATCH.with_scores(labeled_points(*companies.stage_usable(spark, data_dir)))
-    pairs = stage(pairs.select(*PAIR_KEY, "client_ref", "scores_sum"))
-    return with_group_max(pairs, "client_ref", "scores_sum")
+    pairs = points_beside_best(*linked_sides(*companies.stage_usable(spark, data_dir)))
+    highest = scores_sum("best_points", "max_scores_sum")
+    return pairs.select(*PAIR_KEY, "client_ref", scores_sum(), highest)
 
 
 def sample_pairs(
@@ -129,9 +162,8 @@ def split_pairs(
         accounts.select("account_id", "client_ref", *COMPANY_MATCH.block),
         clients.select("client_key", "client_id", *COMPANY_MATCH.block),
     )
-    pairs = with_label(block_join(*linked_sides(*keys), COMPANY_MATCH.block))
     # Forming unscored pairs again for each scan costs less than storing them.
-    return stratified_split(pairs.select(*PAIR_KEY, "label"), PAIR_KEY, "label", test_share, seed)
+    return stratified_split(pair_keys(*linked_sides(*keys)), PAIR_KEY, "label", test_share, seed)
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,11 +176,8 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tune the cut-off on the labeled pairs, then accept every candidate pair that reaches it."""
     accounts, clients = companies.stage_usable(spark, data_dir)
-    labeled = score_counts(accounts, clients)
-    cutoff = evaluation.best_cutoff(labeled, "score_normalized", "label", "n_pairs")
-    min_points = points_needed(cutoff * len(COMPANY_MATCH.fields))
-    sides = accounts.drop("client_ref"), clients.drop("client_id")
-    accepted = COMPANY_MATCH.with_scores(pairs_reaching(*sides, COMPANY_MATCH, min_points))
+    cutoff = tuned_cutoff(accounts, clients)
+    accepted = accepted_pairs(accounts, clients, cutoff)
     return accepted.select(*PAIR_KEY, "score_normalized", F.lit(cutoff).alias("cutoff"))
 
 
