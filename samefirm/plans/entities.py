@@ -12,62 +12,71 @@ from samefirm.operators.search import pairs_reaching
 from samefirm.operators.spec import points_needed
 from samefirm.plans import companies
 from samefirm.plans.companies import COMPANY_MATCH, DEFAULT_CUTOFF
-from samefirm.sources.workspace import Lookup, concurrently, stage
+from samefirm.sources.workspace import Lookup, concurrently, stage, stage_all
 
 
 def cluster_records(
     accounts: DataFrame, clients: DataFrame, cutoff: float, fields: Sequence[str] = ()
 ) -> DataFrame:
-    """The usable records with ``cluster_key``, ``cluster_size`` and the given cleaned fields.
+    """The usable records with ``cluster_key``, ``cluster_size`` and the given further columns.
 
     An account and a client are connected by a known link or by a score sum of at least ``cutoff``.
-    The graph has no node per record: a record hangs on its business ID if the other source has that
-    ID too, and on its profile if that profile has a match. So a chain's thousands of outlets, or a
-    record's copies, add edges in proportion to their number and never to its square.
     """
-    spark = accounts.sparkSession
-    records = stage(
+    records = stage(profiled_records(accounts, clients))
+    matches = matching_profiles(records, records, cutoff)
+    return connect(records, matches, ["record_type", "record_id", "client_key", *fields])
+
+
+def profiled_records(accounts: DataFrame, clients: DataFrame) -> DataFrame:
+    """Both kinds of usable record, with ``business_id`` and a ``profile`` of the cleaned values."""
+    return (
         companies.stack_records(accounts, clients)
         .withColumn("business_id", F.coalesce("client_ref", "client_id"))
         .withColumn("profile", fingerprint("record_type", *CLEAN_COLUMNS))
         .drop("account_id", "client_ref", "client_id")
     )
-    matches, shared_ids = concurrently(
-        spark, lambda: stage(_matching_profiles(records, cutoff)), lambda: _shared_ids(records)
+
+
+def matching_profiles(left: DataFrame, right: DataFrame, cutoff: float) -> DataFrame:
+    """``source`` and ``target``: the left accounts' and the right clients' profiles that match."""
+    accounts = left.where("record_type = 'account'").selectExpr("profile source", *CLEAN_COLUMNS)
+    clients = right.where("record_type = 'client'").selectExpr("profile target", *CLEAN_COLUMNS)
+    profiles = stage_all(accounts.distinct(), clients.distinct())
+    pairs = pairs_reaching(*profiles, COMPANY_MATCH, points_needed(cutoff))
+    return pairs.select("source", "target")
+
+
+def connect(records: DataFrame, matches: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Some ``columns`` of ``profiled_records``, with ``cluster_key`` and ``cluster_size``.
+
+    The graph has no node per record: a record hangs on its business ID if the other source has that
+    ID too, and on its profile if that profile has a match. So a chain's thousands of outlets, or a
+    record's copies, add edges in proportion to their number and never to its square.
+    """
+    edges, shared_ids = concurrently(
+        records.sparkSession, lambda: stage(thin_edges(matches)), lambda: _shared_ids(records)
     )
-    matched = Lookup(matches.selectExpr("explode(array(source, target)) AS matched").distinct())
+    matched = Lookup(edges.selectExpr("explode(array(source, target)) AS matched").distinct())
     anchored = matched.join_to(
-        shared_ids.join_to(records, "business_id", "left"), F.expr("profile = matched"), "left"
+        shared_ids.left_join_to(records, "business_id"), F.expr("profile = matched"), "left"
     ).withColumn("node", F.coalesce("id_node", "matched"))
 
     bridges = anchored.select("id_node", "matched").dropna()
-    components = connected_components(matches.union(bridges))
-    placed = stage(
-        components.join_to(anchored, "node", "left")
-        .withColumn("component", F.coalesce("component", "node"))
-        .select("record_type", "record_id", "client_key", "component", *fields)
-    )
+    components = connected_components(edges.union(bridges))
+    component = F.coalesce("component", "node").alias("component")
+    placed = stage(components.left_join_to(anchored, "node").select(*columns, component))
     clusters = Lookup(
         placed.dropna(subset="component")
         .groupBy("component")
         .agg(F.min("client_key").alias("cluster_key"), F.count("*").alias("cluster_size"))
     )
-    return (
-        clusters.join_to(placed, "component", "left")
-        .withColumn("cluster_key", F.coalesce("cluster_key", "client_key"))
-        .fillna({"cluster_size": 1})
+    return clusters.left_join_to(placed, "component").select(
+        *columns,
+        F.coalesce("cluster_key", "client_key").alias("cluster_key"),
+        F.coalesce("cluster_size", F.lit(1)).alias("cluster_size"),
     )
 
 
-def _matching_profiles(records: DataFrame, cutoff: float) -> DataFrame:
-    profiles = stage(records.select("record_type", "profile", *CLEAN_COLUMNS).distinct())
-    sides = [
-        profiles.where(f"record_type = '{kind}'").selectExpr(f"profile AS {end}", *CLEAN_COLUMNS)
-        for kind, end in (("account", "source"), ("client", "target"))
-    ]
-    return thin_edges(pairs_reaching(*sides, COMPANY_MATCH, points_needed(cutoff)))
-
-
 def _shared_ids(records: DataFrame) -> Lookup:
     return Lookup(
         records.groupBy("business_id")
@@ -108,3 +117,37 @@ def golden_records(spark: SparkSession, data_dir: str, cutoff: float = DEFAULT_C
         for column in CLEAN_COLUMNS
     ]
     return votes.groupBy("cluster_key").agg(*map(F.expr, sizes + winners))
+
+
+def cluster_quality(
+    spark: SparkSession, data_dir: str, cutoff: float = DEFAULT_CUTOFF
+) -> DataFrame:
+    """Judge, per business ID, the firms that scores alone would form.
+
+    Only records with a known link are judged, though any record can carry a chain. ``precision``
+    falls where they share a firm with other IDs, and ``recall`` where they lie in several firms.
+    """
+    accounts, clients = companies.read_usable(spark, data_dir)
+    records = stage(profiled_records(accounts, clients).withColumnRenamed("business_id", "true_id"))
+    without_ids = records.withColumn("business_id", F.lit(None).cast("string"))
+    matches = matching_profiles(records, records, cutoff)
+    clustered = connect(without_ids, matches, ["record_id", "client_key", "true_id"])
+
+    alone = F.when(F.isnull("cluster_key"), F.col("record_id")).alias("alone")
+    linked_ids = _shared_ids(records.withColumnRenamed("true_id", "business_id"))
+    parts = stage(
+        linked_ids.join_to(clustered, F.expr("true_id = business_id"))
+        .groupBy("business_id", F.struct("cluster_key", alone).alias("cluster"))
+        .agg(F.count("*").alias("n"))
+    )
+    sizes = Lookup(parts.groupBy("cluster").agg(F.sum("n").alias("n_in_cluster")))
+    return (
+        sizes.join_to(parts, "cluster")
+        .groupBy("business_id")
+        .agg(
+            F.sum("n").alias("n_records"),
+            F.count("*").alias("n_clusters"),
+            F.expr("sum(n / n_in_cluster * n) / sum(n) AS precision"),
+            F.expr("sum(pow(n, 2)) / pow(sum(n), 2) AS recall"),
+        )
+    )

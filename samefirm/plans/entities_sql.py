@@ -3,29 +3,34 @@
 from samefirm.operators.cleaning import CLEAN_COLUMNS
 from samefirm.plans.companies_sql import CLEAN_FIELDS, WITH_USABLE, scored
 
-_WITH_CLUSTERED = f"""
-{WITH_USABLE},
-records AS (
-    SELECT 'account' AS record_type, account_id AS record_id, {CLEAN_FIELDS} FROM accounts
-    UNION ALL SELECT 'client', client_key::VARCHAR, {CLEAN_FIELDS} FROM clients
-),
-connections AS MATERIALIZED (
-    SELECT 'account' || account_id AS account, 'client' || client_key AS client
-    FROM (
-        SELECT account_id, client_key FROM {scored()} WHERE points >= 300
-        UNION SELECT account_id, client_key FROM accounts JOIN clients ON client_ref = client_id
-    )
-),
-edges(here, there) AS (FROM connections UNION ALL SELECT client, account FROM connections),
-lowest AS (
-    WITH RECURSIVE reached(node, client_key) AS (
-        SELECT 'client' || client_key, client_key FROM clients
-        UNION SELECT there, client_key FROM reached JOIN edges ON here = node
-    )
-    SELECT node, min(client_key) AS cluster_key FROM reached GROUP BY node
-),
-clustered AS (FROM records LEFT JOIN lowest ON node = record_type || record_id)
-"""
+_BY_SCORE = f"SELECT account_id, client_key FROM {scored()} WHERE points >= 300"
+_BY_ID = "SELECT account_id, client_key FROM accounts JOIN clients ON client_ref = client_id"
+
+
+def _with_clustered(connected: str) -> str:
+    return f"""
+    {WITH_USABLE},
+    records AS (
+        SELECT 'account' AS record_type, account_id AS record_id, {CLEAN_FIELDS} FROM accounts
+        UNION ALL SELECT 'client', client_key::VARCHAR, {CLEAN_FIELDS} FROM clients
+    ),
+    connections AS MATERIALIZED (
+        SELECT 'account' || account_id AS account, 'client' || client_key AS client
+        FROM ({connected})
+    ),
+    edges(here, there) AS (FROM connections UNION ALL SELECT client, account FROM connections),
+    lowest AS (
+        WITH RECURSIVE reached(node, client_key) AS (
+            SELECT 'client' || client_key, client_key FROM clients
+            UNION SELECT there, client_key FROM reached JOIN edges ON here = node
+        )
+        SELECT node, min(client_key) AS cluster_key FROM reached GROUP BY node
+    ),
+    clustered AS (FROM records LEFT JOIN lowest ON node = record_type || record_id)
+    """
+
+
+_WITH_CLUSTERED = _with_clustered(f"{_BY_SCORE} UNION {_BY_ID}")
 
 _VOTES = ", ".join(
     f"count(*) OVER (PARTITION BY cluster_key, {c}) AS {c}_votes" for c in CLEAN_COLUMNS
@@ -48,3 +53,22 @@ SELECT cluster_key, count(*) FILTER (record_type = 'account') AS n_accounts,
 FROM (SELECT *, {_VOTES} FROM clustered WHERE cluster_key IS NOT NULL)
 GROUP BY cluster_key
 """
+
+CLUSTER_QUALITY = f"""
+{_with_clustered(_BY_SCORE)},
+linked(record_type, record_id, business_id) AS (
+    SELECT 'account', account_id, client_ref FROM accounts SEMI JOIN clients ON client_ref = client_id
+    UNION ALL
+    SELECT 'client', client_key::VARCHAR, client_id
+    FROM clients SEMI JOIN accounts ON client_ref = client_id
+),
+judged AS (
+    SELECT business_id, coalesce(cluster_key::VARCHAR, record_type || record_id) AS cluster,
+        count(*) OVER (PARTITION BY cluster, business_id) AS alike,
+        count(*) OVER (PARTITION BY cluster) AS in_cluster
+    FROM linked JOIN clustered USING (record_type, record_id)
+)
+SELECT business_id, count(*) AS n_records, count(DISTINCT cluster) AS n_clusters,
+    avg(alike / in_cluster) AS "precision", avg(alike) / count(*) AS recall
+FROM judged GROUP BY business_id
+"""

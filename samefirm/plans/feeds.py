@@ -1,13 +1,17 @@
-"""Bring the stored sources up to date from the CRM change feed and the warehouse export files."""
+"""Bring the stored sources up to date from the CRM change feed and the warehouse export files.
+
+A run needs only the new part of a feed. Parts may come in any order, and more than once.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from samefirm.operators.changes import changed_rows, newest_per_key
+from samefirm.operators.changes import changed_rows
 from samefirm.sources import schemas, tables
 from samefirm.sources.extracts import parse_lines
-from samefirm.sources.outputs import KeyedTable, SnapshotTable
-from samefirm.sources.workspace import concurrently, output_folder, stage
+from samefirm.sources.outputs import KeyedTable
+from samefirm.sources.versions import SeenVersions
+from samefirm.sources.workspace import Lookup, concurrently, output_folder, stage
 
 _IS_GOOD = "status = 'ok'"
 
@@ -19,8 +23,8 @@ def read_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _quarantine(lines: DataFrame, folder: str) -> DataFrame:
     bad = lines.where(f"NOT {_IS_GOOD}").withColumnRenamed("status", "reason")
-    quarantine = SnapshotTable(lines.sparkSession, f"{folder}/quarantine/extract_lines")
-    return quarantine.replace(bad.select(*schemas.EXTRACT_LINES.names, "reason"))
+    quarantine = KeyedTable(lines.sparkSession, f"{folder}/quarantine/extract_lines", "line_id")
+    return quarantine.merge(bad.select(*schemas.EXTRACT_LINES.names, "reason"))
 
 
 def ingest_client_extract(
@@ -28,14 +32,14 @@ def ingest_client_extract(
 ) -> DataFrame:
     """Store the export lines as typed client rows, and quarantine headers and malformed lines.
 
-    Returns every line from those two tables, with its status.
+    Both tables keep the lines of earlier runs. Returns every line in them, with its status.
     """
     lines = read_extract(spark, data_dir)
     folder = output_folder(spark, output_dir, "ingest_client_extract")
-    typed = SnapshotTable(spark, f"{folder}/extracted_clients")
+    typed = KeyedTable(spark, f"{folder}/extracted_clients", "line_id")
     good, bad = concurrently(
         spark,
-        lambda: typed.replace(lines.where(_IS_GOOD).drop("raw_line", "status")),
+        lambda: typed.merge(lines.where(_IS_GOOD).drop("raw_line", "status")),
         lambda: _quarantine(lines, folder),
     )
     return (
@@ -45,11 +49,19 @@ def ingest_client_extract(
     )
 
 
-def newest_exports(lines: DataFrame) -> DataFrame:
-    """Each client's newest good line. The export time decides, so a late file undoes nothing."""
-    exported = lines.where(_IS_GOOD).select("exported_at", "line_id", *schemas.CLIENTS.names)
-    newest = newest_per_key(exported, "client_key", ["exported_at", "line_id"])
-    return newest.select(*schemas.CLIENTS.names)
+def seen_exports(spark: SparkSession, folder: str) -> SeenVersions:
+    """Each client's newest line so far. The export time decides, so a late file undoes nothing."""
+    return SeenVersions(spark, f"{folder}/last_exports", "client_key", ["exported_at", "line_id"])
+
+
+def seen_updates(spark: SparkSession, folder: str) -> SeenVersions:
+    """Each account's newest update so far, so that an older one cannot undo even a delete."""
+    return SeenVersions(spark, f"{folder}/last_changes", "account_id", ["changed_at", "update_id"])
+
+
+def exported_clients(lines: DataFrame) -> DataFrame:
+    """The good lines, as client rows with their version."""
+    return lines.where(_IS_GOOD).select("exported_at", "line_id", *schemas.CLIENTS.names)
 
 
 def merge_client_extract(
@@ -62,28 +74,30 @@ def merge_client_extract(
     lines = read_extract(spark, data_dir)
     folder = output_folder(spark, output_dir, "merge_client_extract")
     target = KeyedTable(spark, f"{folder}/clients", "client_key", schemas.CLIENTS)
-    stored, _ = concurrently(
+    seen = seen_exports(spark, folder)
+    stored, news, _ = concurrently(
         spark,
         lambda: target.read_or_create(lambda: tables.CLIENTS.read(spark, data_dir)),
+        lambda: seen.news(exported_clients(lines)),
         lambda: _quarantine(lines, folder),
     )
-    changes = stage(changed_rows(stored, newest_exports(lines), "client_key"))
-    return (
-        target.merge(changes.drop("change"))
-        .join(changes.select("client_key", "change"), "client_key", "left")
-        .fillna({"change": "unchanged"})
-    )
+    touched = Lookup(news.select("client_key")).join_to(stored, "client_key", "left_semi")
+    changes = stage(changed_rows(touched, news.select(*schemas.CLIENTS.names), "client_key"))
+    merged = target.merge(changes.drop("change"))
+    seen.record(news)
+    marks = Lookup(changes.select("client_key", "change"))
+    return marks.join_to(merged, "client_key", "left").fillna({"change": "unchanged"})
 
 
-def winning_updates(accounts: DataFrame, updates: DataFrame) -> DataFrame:
-    """Each account's newest update, unless the stored account was edited after it.
+def winning_updates(accounts: DataFrame, news: DataFrame) -> DataFrame:
+    """Of one update per account, those that are not older than the account's last edit.
 
     The rows are in the form of the account table, plus ``is_deleted``.
     """
-    newest = newest_per_key(updates.drop("published_at"), "account_id", ["changed_at", "update_id"])
-    edits = accounts.groupBy("account_id").agg(F.max("modified_at").alias("edited_at"))
-    return (
-        newest.join(edits, "account_id", "left")
+    touched = Lookup(news.select("account_id")).join_to(accounts, "account_id", "left_semi")
+    edits = touched.groupBy("account_id").agg(F.max("modified_at").alias("edited_at"))
+    return stage(
+        news.join(edits, "account_id", "left")
         .where("edited_at IS NULL OR changed_at >= edited_at")
         .withColumnRenamed("changed_at", "modified_at")
         .select(*schemas.ACCOUNTS.names, "is_deleted")
@@ -100,7 +114,11 @@ def merge_account_updates(
     folder = output_folder(spark, output_dir, "merge_account_updates")
     target = KeyedTable(spark, f"{folder}/accounts", "account_id", schemas.ACCOUNTS)
     stored = target.read_or_create(lambda: tables.ACCOUNTS.read(spark, data_dir).distinct())
-    winners = stage(winning_updates(stored, tables.ACCOUNT_UPDATES.read(spark, data_dir)))
-    return target.merge(
+    seen = seen_updates(spark, folder)
+    news = seen.news(tables.ACCOUNT_UPDATES.read(spark, data_dir))
+    winners = winning_updates(stored, news)
+    merged = target.merge(
         winners.where("NOT is_deleted").drop("is_deleted"), deleted_keys=winners.where("is_deleted")
     )
+    seen.record(news)
+    return merged

@@ -1,11 +1,9 @@
 """Keep a stored table of best links current without matching everything again."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from samefirm.operators.changes import changed_rows, link_changes
+from samefirm.operators.changes import link_changes
 from samefirm.operators.scoring import POINTS_PER_FIELD
 from samefirm.operators.search import keep_best
 from samefirm.plans import companies, feeds
@@ -28,26 +26,32 @@ def relink_changed_accounts(
 ) -> DataFrame:
     """Match again only the accounts that the change feed alters, and report the changed links.
 
-    The first run stores the links of the unchanged sources. Afterwards the stored links equal a
-    full rebuild, and replaying the feed reports and changes nothing.
+    The first run stores the links of the unchanged sources. The feed may then come in any slices
+    and any order: the stored links equal a full rebuild, and a replay reports and changes nothing.
     """
-    accounts, clients = companies.read_sources(spark, data_dir)
-    updates = tables.ACCOUNT_UPDATES.read(spark, data_dir)
-    clients, winners = stage_all(
-        companies.usable_clients(clients), feeds.winning_updates(accounts, updates)
+    folder = output_folder(spark, output_dir, "relink_changed_accounts")
+    links = KeyedTable(spark, f"{folder}/links", "account_id")
+    seen = feeds.seen_updates(spark, folder)
+    accounts, raw_clients = companies.read_sources(spark, data_dir)
+    clients, news = concurrently(
+        spark,
+        lambda: stage(companies.usable_clients(raw_clients)),
+        lambda: seen.news(tables.ACCOUNT_UPDATES.read(spark, data_dir)),
     )
+    winners = feeds.winning_updates(accounts, news)
 
     def match(raw_accounts: DataFrame) -> DataFrame:
         return companies.best_links(stage(companies.usable_accounts(raw_accounts)), clients)
 
-    folder = output_folder(spark, output_dir, "relink_changed_accounts")
-    links = KeyedTable(spark, f"{folder}/links", "account_id")
-    stored, new = concurrently(
+    stored, new, touched = concurrently(
         spark,
         lambda: links.read_or_create(lambda: match(accounts)),
         lambda: stage(match(winners.where("NOT is_deleted"))),
+        lambda: Lookup(winners.select("account_id")),
     )
-    return _store_differences(links, stored.join(winners, "account_id", "left_semi"), new)
+    changes = _store_differences(links, touched.join_to(stored, "account_id", "left_semi"), new)
+    seen.record(news)
+    return changes
 
 
 def relink_changed_clients(
@@ -55,56 +59,67 @@ def relink_changed_clients(
 ) -> DataFrame:
     """Follow the new and changed clients of the export files, and report the changed links.
 
-    Beside the links, the folder keeps the cleaned clients that they were made from. Only a client
-    whose cleaned fields differ from those counts as changed, so each run handles just the news.
+    Beside the links, the folder keeps the cleaned clients that they were made from. Only a newer
+    export whose cleaned fields differ from those is a change, so files may come in any order.
     """
     folder = output_folder(spark, output_dir, "relink_changed_clients")
     links = KeyedTable(spark, f"{folder}/links", "account_id")
     linked = KeyedTable(spark, f"{folder}/linked_clients", "client_key")
+    seen = feeds.seen_exports(spark, folder)
     raw_accounts, raw_clients = companies.read_sources(spark, data_dir)
-    exported = feeds.newest_exports(feeds.read_extract(spark, data_dir))
 
     def cleaned(clients: DataFrame) -> DataFrame:
         return companies.usable_clients(clients).drop("client_id")
 
-    accounts, before, incoming, exported_keys = concurrently(
+    accounts, before, news = concurrently(
         spark,
         lambda: stage(companies.usable_accounts(raw_accounts)),
         lambda: linked.read_or_create(lambda: cleaned(raw_clients)),
-        lambda: stage(cleaned(exported)),
-        lambda: Lookup(exported.select("client_key")),
+        lambda: seen.news(feeds.exported_clients(feeds.read_extract(spark, data_dir))),
     )
-    outdated = exported_keys.join_to(before, "client_key").exceptAll(incoming)
-    arrived = changed_rows(before, incoming, "client_key").drop("change")
-    stored, changed_keys, arrived = concurrently(
+    replaced = Lookup(news.select("client_key")).join_to(before, "client_key", "left_semi")
+    replaced, incoming = stage_all(replaced, cleaned(news))
+    stored, (outdated, arrived) = concurrently(
         spark,
         lambda: links.read_or_create(lambda: companies.best_links(accounts, before)),
-        partial(Lookup, outdated.union(arrived).select("client_key").distinct()),
-        partial(stage, arrived),
+        lambda: stage_all(replaced.exceptAll(incoming), incoming.exceptAll(replaced)),
+    )
+    changed_keys, states = (
+        Lookup(outdated.union(arrived).select(column).distinct())
+        for column in ("client_key", "state_clean")
     )
     after = changed_keys.join_to(before, "client_key", "left_anti").unionByName(arrived)
-    kept = changed_keys.join_to(stored, "client_key", "left_anti")
-    changes = _store_differences(links, stored, stage(_relinked(accounts, kept, arrived, after)))
-    # The links are stored first. If this step is lost, the next run only repeats the same work.
+    nearby = states.join_to(accounts, "state_clean", "left_semi")
+    changes = _store_differences(links, *_relinked(nearby, stored, changed_keys, arrived, after))
+    # The links are stored first. If these steps are lost, the next run only repeats the same work.
     linked.merge(arrived, deleted_keys=changed_keys.rows)
+    seen.record(news)
     return changes
 
 
 def _relinked(
-    accounts: DataFrame, kept: DataFrame, arrived: DataFrame, all_clients: DataFrame
-) -> DataFrame:
-    """All links, given those that are ``kept`` because their client has not changed.
+    accounts: DataFrame,
+    stored: DataFrame,
+    changed_keys: Lookup,
+    arrived: DataFrame,
+    all_clients: DataFrame,
+) -> list[DataFrame]:
+    """The old and the new links of those accounts that lose a link or find one as good.
 
     An account that keeps a link is compared with the ``arrived`` clients only, since no other
     client can beat that link. Only an account that keeps none searches its whole state.
     """
+    stored = stage(Lookup(accounts.select("account_id")).join_to(stored, "account_id", "left_semi"))
+    kept, lost = (changed_keys.join_to(stored, "client_key", how) for how in ("anti", "semi"))
     held = Lookup(kept.selectExpr("account_id", "scores_sum AS held_sum").distinct())
     holding, searching = (held.join_to(accounts, "account_id", how) for how in ("inner", "anti"))
     to_beat = F.round(F.col("held_sum") * POINTS_PER_FIELD)
     challenges, replacements = concurrently(
         accounts.sparkSession,
-        lambda: companies.best_links(holding, arrived, min_points=to_beat),
-        lambda: companies.best_links(searching, all_clients),
+        lambda: stage(companies.best_links(holding, arrived, min_points=to_beat)),
+        lambda: stage(companies.best_links(searching, all_clients)),
     )
-    defended = keep_best(challenges.unionByName(kept), "account_id", score="scores_sum")
-    return defended.unionByName(replacements)
+    found = challenges.unionByName(replacements)
+    touched = Lookup(found.unionByName(lost).select("account_id").distinct())
+    old, defended = (touched.join_to(side, "account_id", "left_semi") for side in (stored, kept))
+    return [old, stage(keep_best(found.unionByName(defended), "account_id", score="scores_sum"))]

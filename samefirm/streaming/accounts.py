@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from samefirm.operators.changes import newest_per_key
 from samefirm.operators.cleaning import CLEAN_COLUMNS, missing_fields, with_clean_fields
+from samefirm.operators.search import StandingRecords
 from samefirm.operators.spec import points_needed
-from samefirm.plans import companies
-from samefirm.plans.companies import ACCOUNT_COLUMNS, DEFAULT_CUTOFF
+from samefirm.plans import companies, feeds
+from samefirm.plans.companies import ACCOUNT_COLUMNS, COMPANY_MATCH, DEFAULT_CUTOFF
 from samefirm.sources import schemas, tables
 from samefirm.sources.outputs import AppendTable, KeyedTable, SnapshotTable
-from samefirm.sources.workspace import Lookup, concurrently, output_folder, stage
+from samefirm.sources.workspace import concurrently, output_folder, stage
 from samefirm.streaming.runner import once_each, process_available, utc_date
 
 _IS_READY = "status = 'ready'"
@@ -22,7 +22,6 @@ _MATCHES = (
     "update_id bigint, account_id string, client_key bigint, scores_sum double, n_best bigint"
 )
 _CURRENT_LINKS = "account_id string, update_id bigint, client_key bigint, scores_sum double"
-_LAST_CHANGES = "account_id string, changed_at timestamp, update_id bigint"
 _DAILY_RATES = (
     "change_date date, n_updates bigint, n_late bigint, n_ready bigint, n_matched bigint,"
     " match_rate double"
@@ -46,12 +45,12 @@ def _client_matcher(
 ) -> Callable[[DataFrame], DataFrame]:
     """Prepare the clients once, and return a step that appends each ready update's best client."""
     clients = companies.usable_clients(tables.CLIENTS.read(spark, data_dir, spread=True))
-    profiles = stage(companies.client_profiles(clients))
+    profiles = StandingRecords(companies.client_profiles(clients), COMPANY_MATCH)
 
     def with_best_client(updates: DataFrame) -> DataFrame:
-        ready = updates.where(_IS_READY)
-        best = companies.best_client(ready, "update_id", profiles, min_points=points_needed(cutoff))
-        return updates.join(best, "update_id", "left")
+        ready = updates.where(_IS_READY).select("update_id", *COMPANY_MATCH.columns)
+        best = profiles.best_pairs(ready, "update_id", points_needed(cutoff))
+        return updates.join(companies.summarize_best(best, "update_id"), "update_id", "left")
 
     return with_best_client
 
@@ -116,26 +115,17 @@ def stream_current_links(
     account's last change, so that an older update cannot bring it back.
     """
     folder = output_folder(spark, output_dir, "stream_current_links")
-    links, last_changes = (
-        KeyedTable(spark, f"{folder}/{name}", "account_id", T.StructType.fromDDL(columns))
-        for name, columns in (("current_links", _CURRENT_LINKS), ("last_changes", _LAST_CHANGES))
-    )
+    schema = T.StructType.fromDDL(_CURRENT_LINKS)
+    links = KeyedTable(spark, f"{folder}/current_links", "account_id", schema)
+    seen = feeds.seen_updates(spark, folder)
     with_best_client = _client_matcher(spark, data_dir, cutoff)
-    version = ["changed_at", "update_id"]
 
     def store(batch: DataFrame, _number: int) -> None:
-        touched = Lookup(batch.select("account_id").distinct())
-        seen = last_changes.read().select("account_id", F.struct(*version).alias("seen"))
-        newer = stage(
-            newest_per_key(batch, "account_id", version)
-            .join(touched.join_to(seen, "account_id"), "account_id", "left")
-            .where(F.isnull("seen") | (F.struct(*version) > F.col("seen")))
-            .transform(classify_updates)
-        )
+        newer = stage(classify_updates(seen.news(batch)))
         matched = with_best_client(newer.where(_IS_READY)).select(links.schema.names)
         # Links come first: until the changes are noted as seen, a repeated batch writes them again.
         links.merge(matched, deleted_keys=newer.where(f"NOT {_IS_READY}"))
-        last_changes.merge(newer.select(last_changes.schema.names))
+        seen.record(newer)
 
     process_available(_feed(spark, data_dir, files_per_batch), links.location, store)
     return links.read()

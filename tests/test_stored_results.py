@@ -1,15 +1,19 @@
 """What jobs leave in their output folders, also after reruns and failures."""
 
+import random
+
 import pytest
 
-from samefirm.plans import batches, feeds, feeds_sql, matching, preparation, relinking
+from samefirm.plans import batches, feeds, feeds_sql, matching, preparation, reclustering, relinking
 from samefirm.plans.batches_sql import RESUME_LINKAGE
 from samefirm.plans.companies_sql import best_of, scored, usable_accounts, usable_clients
+from samefirm.plans.entities_sql import ENTITY_CLUSTERS
 from samefirm.plans.preparation_sql import PREPARE_ACCOUNTS
 from samefirm.sources import schemas, tables
 from samefirm.sources.outputs import KeyedTable, SnapshotTable
+from samefirm.sources.workspace import concurrently
 from tests import made_up
-from tests.support import assert_equals_sql, rows
+from tests.support import assert_equals_sql, rows, run_sql
 
 
 def stored(spark, location):
@@ -50,7 +54,12 @@ def test_replaying_the_feeds_changes_nothing(spark, odd_dir, tmp_path):
     assert set(rows(replayed, "change")) == {("unchanged",)}
 
 
-@pytest.mark.parametrize(
+def rebuilt_links(accounts: str, clients: str) -> str:
+    pairs = scored(usable_accounts(f"({accounts})"), usable_clients(f"({clients})"))
+    return f"SELECT account_id, client_key, scores_sum FROM {best_of(pairs)}"
+
+
+RELINKING = pytest.mark.parametrize(
     ("job", "accounts", "clients"),
     [
         (relinking.relink_changed_accounts, feeds_sql.MERGE_ACCOUNT_UPDATES, "FROM client_master"),
@@ -58,9 +67,11 @@ def test_replaying_the_feeds_changes_nothing(spark, odd_dir, tmp_path):
     ],
     ids=["accounts", "clients"],
 )
+
+
+@RELINKING
 def test_relinking_ends_equal_to_a_full_rebuild(spark, odd_dir, tmp_path, job, accounts, clients):
-    pairs = scored(usable_accounts(f"({accounts})"), usable_clients(f"({clients})"))
-    rebuilt = f"SELECT account_id, client_key, scores_sum FROM {best_of(pairs)}"
+    rebuilt = rebuilt_links(accounts, clients)
     links = KeyedTable(spark, f"{tmp_path}/links", "account_id")
     assert not job(spark, odd_dir, str(tmp_path)).isEmpty()
     assert_equals_sql(links.read(), rebuilt, odd_dir)
@@ -68,6 +79,90 @@ def test_relinking_ends_equal_to_a_full_rebuild(spark, odd_dir, tmp_path, job, a
     assert_equals_sql(links.read(), rebuilt, odd_dir)
 
 
+@pytest.fixture(scope="module")
+def sliced_runs(spark, tmp_path_factory):
+    """Per job, its last result and its folder, after shuffled halves of the feeds and a replay."""
+    folder, content = tmp_path_factory.mktemp("sliced"), made_up.odd_tables()
+    feed_names = ("account_updates", "client_extract_lines")
+    for name in feed_names:
+        random.Random(3).shuffle(content[name])
+    slices = [
+        made_up.write_tables(folder / str(n), **content | {f: content[f][n::2] for f in feed_names})
+        for n in (0, 1)
+    ]
+
+    def run(job):
+        output_dir = f"{folder}/{job.__name__}"
+        return [job(spark, data_dir, output_dir) for data_dir in [*slices, slices[0]]][-1], output_dir
+
+    jobs = [feeds.merge_account_updates, feeds.merge_client_extract]
+    jobs += [relinking.relink_changed_accounts, relinking.relink_changed_clients]
+    jobs += [reclustering.maintain_entity_clusters]
+    return dict(zip(jobs, concurrently(spark, *(lambda job=job: run(job) for job in jobs))))
+
+
+@pytest.fixture(scope="module")
+def merged_dir(odd_dir, tmp_path_factory):
+    return made_up.write_tables(
+        tmp_path_factory.mktemp("merged"),
+        crm_accounts=run_sql(feeds_sql.MERGE_ACCOUNT_UPDATES, odd_dir).to_pylist(),
+        client_master=run_sql(feeds_sql.MERGE_CLIENT_EXTRACT, odd_dir).to_pylist(),
+    )
+
+
+def test_merging_in_slices_ends_equal_to_one_run(spark, odd_dir, sliced_runs):
+    accounts, _ = sliced_runs[feeds.merge_account_updates]
+    assert_equals_sql(accounts, feeds_sql.MERGE_ACCOUNT_UPDATES, odd_dir)
+    clients, folder = sliced_runs[feeds.merge_client_extract]
+    replayed = f"SELECT * REPLACE ('unchanged' AS change) FROM ({feeds_sql.MERGE_CLIENT_EXTRACT})"
+    assert_equals_sql(clients, replayed, odd_dir)
+    quarantined = KeyedTable(spark, f"{folder}/quarantine/extract_lines", "line_id").read()
+    bad_lines = feeds.read_extract(spark, odd_dir).where("status != 'ok'")
+    assert rows(quarantined, "line_id") == rows(bad_lines, "line_id")
+
+
+@RELINKING
+def test_relinking_in_slices_ends_equal_to_a_rebuild(
+    spark, odd_dir, sliced_runs, job, accounts, clients
+):
+    changes_on_replay, folder = sliced_runs[job]
+    assert changes_on_replay.isEmpty()
+    links = KeyedTable(spark, f"{folder}/links", "account_id").read()
+    assert_equals_sql(links, rebuilt_links(accounts, clients), odd_dir)
+
+
+def test_firms_maintained_in_slices_end_equal_to_a_rebuild(spark, merged_dir, sliced_runs):
+    on_replay, folder = sliced_runs[reclustering.maintain_entity_clusters]
+    assert set(rows(on_replay, "change", "is_split", "is_merged")) == {("unchanged", False, False)}
+    clusters = KeyedTable(spark, f"{folder}/clusters", "record").read()
+    firms = clusters.select("record_type", "record_id", "cluster_key", "cluster_size")
+    assert_equals_sql(firms, ENTITY_CLUSTERS, merged_dir)
+
+
+def test_a_deleted_bridge_splits_a_firm_and_a_new_one_merges_two(spark, tmp_path):
+    data_dir = made_up.write_tables(
+        tmp_path,
+        crm_accounts=[made_up.account("old", "C2", state="S1"), made_up.account("lone", state="S9")],
+        client_master=[made_up.client(n, f"C{n}", state=f"S{n}") for n in range(1, 6)],
+        account_updates=[
+            made_up.update(1, "old", hour=1, is_deleted=True),
+            made_up.update(2, "new", hour=1, client_ref="C4", state="S3"),
+        ],
+        client_extract_lines=[made_up.extract_line(1, made_up.client(9, state="S9"))],
+    )
+    assert set(rows(reclustering.maintain_entity_clusters(spark, data_dir))) == {
+        ("account", "old", 1, None, "removed", True, False),
+        ("client", "1", 1, 1, "unchanged", True, False),
+        ("client", "2", 1, 2, "moved", True, False),
+        ("account", "new", None, 3, "added", False, True),
+        ("client", "3", 3, 3, "unchanged", False, True),
+        ("client", "4", 4, 3, "moved", False, True),
+        ("client", "5", 5, 5, "unchanged", False, False),
+        ("account", "lone", None, 9, "moved", False, False),
+        ("client", "9", None, 9, "added", False, False),
+    }
+
+
 def test_links_follow_a_client_that_moves_away_and_comes_back(spark, tmp_path):
     sources = {
         "crm_accounts": [made_up.account("A")],
