@@ -1,7 +1,6 @@
 """Helpers for comparing results."""
 
 from collections import Counter
-from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -50,14 +49,3 @@ def assert_equals_sql(result: DataFrame, sql: str, data_dir: str) -> None:
 
 def physical_plan(table: DataFrame) -> str:
     return table._jdf.queryExecution().executedPlan().toString()
-
-
-@contextmanager
-def setting(spark, name: str, value: str):
-    """Change a session setting for the length of a block."""
-    before = spark.conf.get(name)
-    spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(name, before)
