@@ -6,6 +6,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -13,22 +14,30 @@ from samefirm import plans, streaming
 from samefirm.session import get_session
 from samefirm.sources.outputs import SnapshotTable
 
+Jobs = dict[str, Callable[..., DataFrame]]
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
+
+def jobs_in(module: ModuleType) -> Jobs:
     """By name, the public functions that turn a session and a folder of tables into a result."""
     jobs = {}
+    for name, function in inspect.getmembers(module, inspect.isfunction):
+        signature = inspect.signature(function)
+        reads_tables = list(signature.parameters)[:2] == ["spark", "data_dir"]
+        if reads_tables and signature.return_annotation is DataFrame and name[0] != "_":
+            jobs[name] = function
+    return jobs
+
+
+def find_jobs() -> Jobs:
+    """All linkage jobs."""
+    jobs = {}
     for package in (plans, streaming):
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            module = importlib.import_module(found.name)
-            for name, function in inspect.getmembers(module, inspect.isfunction):
-                signature = inspect.signature(function)
-                reads_tables = list(signature.parameters)[:2] == ["spark", "data_dir"]
-                if reads_tables and signature.return_annotation is DataFrame and name[0] != "_":
-                    jobs[name] = function
+            jobs |= jobs_in(importlib.import_module(found.name))
     return jobs
 
 
-def _parser(jobs: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentParser:
+def _parser(jobs: Jobs) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="samefirm", description=__doc__)
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in sorted(jobs.items()):
@@ -45,12 +54,12 @@ def _parser(jobs: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentParse
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Jobs | None = None) -> None:
     """Run a job and show its first rows.
 
     A job that stores no tables of its own leaves its result in ``<output-dir>/<job>``.
     """
-    jobs = find_jobs()
+    jobs = jobs or find_jobs()
     options = {k: v for k, v in vars(_parser(jobs).parse_args(argv)).items() if v is not None}
     job = jobs[options.pop("job")]
     stores_tables = "output_dir" in inspect.signature(job).parameters
