@@ -48,7 +48,8 @@ def cross_entropy_difference(
     1995). A token is left out of the counts that predict it, so that being counted earns it nothing.
 
     The end of a text is a token too, and the only one of a null or empty text. Repeated rows count
-    again. Without a target, all words are unknown and the scores tell only of length.
+    again. Without a target, all words are unknown and the scores tell only of length. Texts of
+    any length count in full, a null ID is kept, other columns are ignored, and no rows give none.
     """
     if not 2 <= order <= _MAX_ORDER or not 0 <= vocabulary_size <= MAX_VOCABULARY:
         raise ValueError(f"order must be 2 or 3, and vocabulary_size at most {MAX_VOCABULARY}")

@@ -51,9 +51,11 @@ def find_licenses(
 ) -> DataFrame:
     """One row per input row: ``doc_id``, its best ``license`` and ``dice``, and all ``findings``.
 
-    ``templates`` gives each licence's texts. Findings reach ``min_dice`` and never overlap. The higher
-    coefficient goes first, then the longer passage, the earlier one, and the licence's name. A null
-    or empty text, like any without a notice, has no findings and a null licence. Needs no shuffle.
+    ``templates`` gives each licence's texts. Findings reach ``min_dice`` and never overlap. The
+    higher coefficient goes first, then the longer passage, the earlier one, and the licence's name.
+
+    A null or empty text, like any without a notice, has no findings and a null licence. Each row is
+    scanned for itself and in full, with no shuffle. Other columns are ignored; no rows give none.
     """
     if not 0 < min_dice <= 1:
         raise ValueError("min_dice must be above 0 and at most 1")

@@ -42,7 +42,8 @@ def plan_mixture(
     exceeds ``max_epochs`` times its source; the excess goes to the others. A source misses its
     target by at most half of one document. A source without words gets nothing.
 
-    Each row is a unit, repeated or not. The same rows and seed give the same result in any layout.
+    Each row is a unit, however long, and also with a null or repeated ID. The same rows and seed
+    give the same result in any layout. Other columns are ignored, and no rows give no rows.
     """
     if units_per_flight < 8 or share < 0 or max_epochs <= 0:
         raise ValueError("Need units_per_flight >= 8, share >= 0 and max_epochs > 0")
@@ -67,7 +68,7 @@ def plan_mixture(
 
 
 def apply_mixture(documents: DataFrame, plan: DataFrame) -> DataFrame:
-    """Each whole row of the documents, as often as their ``plan_mixture`` says."""
+    """Each row of the documents, with all its columns, as often as their ``plan_mixture`` says."""
     key = [*IDENTITY, "origin"]
     rows = whole_rows(documents).withColumn("origin", F.struct("row.source"))
     # Rows that share a key are numbered on both sides, so that each meets one row of the plan.

@@ -27,7 +27,8 @@ class OneBitIndex:
     A row takes no part if its ID is null, or its vector is null, zero or has a null or non-finite
     component. A repeated ID counts once, with its greatest vector. Vectors are compared only with
     those of the same number of components. A code has a bit per component, but at least
-    ``min_bits``; more bits leave fewer vectors to rerank.
+    ``min_bits``; more bits leave fewer vectors to rerank. Other columns are ignored, and an empty
+    index finds nothing.
     """
 
     def __init__(self, vectors: DataFrame, min_bits: int = 256, seed: int = 0):

@@ -16,7 +16,8 @@ def pack_pieces(pieces: DataFrame, max_tokens: int, pieces_per_task: int = 65_53
     Each row needs a ``length`` from 1 to ``max_tokens``, and is placed for itself, repeated or not.
     A full piece is a sequence. The others are dealt at random into pools of ``pieces_per_task``,
     whatever their source or length, and each pool is packed by best fit and swaps. Only lengths go
-    to the pools. Sequence IDs are distinct but not consecutive.
+    to the pools. Sequence IDs are distinct but not consecutive, and equal lengths are placed in
+    the order of the table. All other columns pass unchanged, and no rows give no rows.
     """
     # The numbers are read back from storage, so a repeated task cannot change them.
     numbered = stage(

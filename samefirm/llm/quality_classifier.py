@@ -19,8 +19,8 @@ def fit_quality(
 ) -> Weights:
     """Learn from a bounded sample of the documents that ``labels`` marks as good (1) or bad (0).
 
-    Both classes weigh the same. Without any usable label the network gives every text one half.
-    See ``fit_on_sample`` for odd labels.
+    Both classes weigh the same. From an empty table, or without any usable label, the network
+    gives every text one half. See ``fit_on_sample`` for odd labels and repeated rows.
     """
     learn = partial(byte_network.train, steps=steps, seed=seed)
     return fit_on_sample(documents, labels, bound, learn)
@@ -29,7 +29,8 @@ def fit_quality(
 def quality_score(spark: SparkSession, model: Weights) -> Column:
     """The probability that the whole ``text`` is good. It depends on no other column or row.
 
-    A null text scores as the empty one. The broadcast network has under 5,000 weights.
+    Texts of any length count in full, and equal texts score the same. A null text scores as the
+    empty one. The broadcast network has under 5,000 weights.
     """
     shared = spark.sparkContext.broadcast(model)
     return per_text(lambda texts: pa.array(byte_network.predict(shared.value, texts)), "double")

@@ -22,7 +22,8 @@ def judge_quality(
     text passed and lies no further out than ``inlier_probability`` of a normal distribution would.
 
     Every row counts, repeated or not, and equal texts in one group get equal verdicts. A group of
-    one or two documents cannot tell which is the odd one, and keeps them.
+    one or two documents cannot tell which is the odd one, and keeps them. Texts of any length
+    count in full, other columns are ignored, and no rows give no rows.
     """
     group = F.struct("lang", "source").alias("origin")
     counted = documents.select("doc_id", group, F.inline(F.array(text_statistics())))

@@ -77,6 +77,9 @@ def cut_repeats(
 
     One row per input row: ``doc_id``, ``n_bytes``, the maximal removed ``spans`` as start and end,
     and the bytes that are ``kept``. Occurrences may overlap, and are judged on the input.
+
+    A null text is empty, a null ID comes last, and repeated rows get equal results. Texts may have
+    any length, other columns are ignored, and no rows give no rows.
     """
     marked = _with_cuts(documents.select("doc_id", "text"), min_bytes, max_home_bytes)
     text = F.coalesce("row.text", F.lit("")).cast("binary")
@@ -94,6 +97,7 @@ def remove_repeats(
     """The documents with the spans of ``cut_repeats`` taken out of ``text``.
 
     A character that a span cuts through goes as a whole, so texts stay valid. Null stays null.
+    Every row stays, and all other columns pass unchanged.
     """
     text = _remainder(F.col("row.text").cast("binary"), whole_characters=True).cast("string")
     marked = _with_cuts(documents, min_bytes, max_home_bytes)

@@ -94,10 +94,11 @@ class RobustCovariance:
     def _concentrate(self, points: DataFrame) -> Lookup:
         """Step until no determinant falls any more, then keep each group's best start."""
         keys = [self._group, "start"]
-        estimates = Lookup(self._starts(points).withColumn("log_determinant", F.lit(math.inf)))
+        unrated = dict.fromkeys(["log_determinant", "lowest_before"], F.lit(math.inf))
+        estimates = Lookup(self._starts(points).withColumns(unrated))
         for _ in range(_MAX_STEPS):
             estimates = Lookup(self._step(self._measure(points, estimates), keys))
-            gain = F.col("log_determinant_before") - F.col("log_determinant")
+            gain = F.col("lowest_before") - F.col("log_determinant")
             if estimates.rows.where(gain > _LOG_DETERMINANT_TOLERANCE).isEmpty():
                 break
         by_determinant = Window.partitionBy(self._group).orderBy("log_determinant", "start")
@@ -105,7 +106,7 @@ class RobustCovariance:
         return Lookup(ranked.where("place = 1"))
 
     def _step(self, measured: DataFrame, keys: list[str]) -> DataFrame:
-        before = F.col("log_determinant").alias("log_determinant_before")
+        before = F.least("log_determinant", "lowest_before").alias("lowest_before")
         ring = F.floor(F.log1p("distance") * _RINGS_PER_LOG_UNIT).alias("ring")
         sums = self._sums()
         rings = measured.groupBy(*keys, before, ring).agg(
@@ -118,7 +119,7 @@ class RobustCovariance:
         subsets = (
             rings.withColumn("part", part)
             .where("part > 0")
-            .groupBy(*keys, "log_determinant_before")
+            .groupBy(*keys, "lowest_before")
             .agg(*(F.expr(f"sum(part * {name}) AS {name}") for name in sums))
         )
         return self._estimate(subsets, self._support)

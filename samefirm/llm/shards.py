@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 from samefirm.llm.words import pack, run_starts, scramble, unpack
 
+# A task handles its groups one after the other, so fewer tasks need no more memory.
+_MAX_TASKS = 100_000
+
 
 class Report(NamedTuple):
     """A shard's distinct 64-bit keys, a value for each, and what to make of their totals."""
@@ -35,7 +38,7 @@ class Merge(NamedTuple):
 def grouped(rows: DataFrame, n_groups: int, *keys: str, per_task: int = 4) -> GroupedData:
     """Group for costly Python work, with a number of tasks that follows the number of groups."""
     n_cores = rows.sparkSession.sparkContext.defaultParallelism
-    n_tasks = max(min(n_groups, n_cores), n_groups // per_task, 1)
+    n_tasks = max(min(n_groups, n_cores), min(n_groups // per_task, _MAX_TASKS), 1)
     return rows.repartition(n_tasks, *keys).groupBy(*keys)
 
 

@@ -29,7 +29,8 @@ def near_duplicate_groups(
 
     Documents are linked if their fingerprints differ in at most ``max_bits``. A group is all that
     links reach, and is named by its smallest ID, or null if it has only null IDs. Texts without
-    words, null ones included, have the fingerprint 0 and so form one group.
+    words, null ones included, have the fingerprint 0 and so form one group. Repeated rows get
+    equal results, long texts count in full, other columns are ignored, and no rows give no rows.
     """
     members = _members(documents, shingle_words, max_bits)
     return members.select("doc_id", "fingerprint", F.col("first.doc_id").alias("component_id"))
@@ -40,7 +41,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One whole row of each of the ``near_duplicate_groups``: that with the smallest ID.
 
-    Of rows that are equal in ID and text, any one stays.
+    Of rows that are equal in ID and text, any one stays. All columns pass unchanged.
     """
     members = _members(documents, shingle_words, max_bits)
     firsts = members.where("id_order = first.id_order AND text_hash = first.text_hash")

@@ -29,7 +29,8 @@ def cut_into_pieces(
 
     A document is its whole text's IDs followed by ``end_id``, so a null or empty text is one token.
     Only documents over ``max_tokens`` are cut; their first piece takes the remainder. Every row is
-    cut for itself, whatever its ID. The ``tokenizers`` file is read here and sent to the executors.
+    cut for itself, also with a null or repeated ID. Other columns are ignored; no rows give none.
+    The ``tokenizers`` file is read here and sent to the executors.
     """
     if max_tokens < 1:
         raise ValueError("max_tokens must be at least 1")

@@ -58,8 +58,9 @@ def fit_toxicity(
 ) -> Weights:
     """Learn from a bounded sample of the documents that ``labels`` marks as toxic (1) or not (0).
 
-    The model holds the intercept and the features whose weight is not zero. Without any usable
-    label it gives every text one half. See ``fit_on_sample`` for odd labels.
+    The model holds the intercept and the features whose weight is not zero. From an empty table,
+    or without any usable label, it gives every text one half. See ``fit_on_sample`` for odd
+    labels and repeated rows.
     """
     return fit_on_sample(documents, labels, bound, partial(train, learner))
 
@@ -67,8 +68,9 @@ def fit_toxicity(
 def toxicity_score(spark: SparkSession, model: Weights) -> Column:
     """The probability that the whole ``text`` is toxic. It depends on no other column or row.
 
-    A null text, or one without words, scores as the intercept alone. The broadcast model has at
-    most ``N_FEATURES`` weights, and usually a few hundred.
+    Texts of any length count in full, and equal texts score the same. A null text, or one without
+    words, scores as the intercept alone. The broadcast model has at most ``N_FEATURES`` weights,
+    and usually a few hundred.
     """
     shared = spark.sparkContext.broadcast(model)
     return per_text(lambda texts: pa.array(predict(shared.value, texts)), "double")
