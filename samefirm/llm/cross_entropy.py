@@ -1,7 +1,8 @@
 """Score documents by cross-entropy difference (Moore and Lewis, 2010).
 
 Two word n-gram models of the same order, smoothing and vocabulary are counted: one from the target
-documents, one from all documents. A document that the target model finds easier resembles the target.
+documents, one from all documents. A document that the target model finds easier resembles the
+target.
 """
 
 from collections.abc import Iterator
@@ -27,7 +28,9 @@ MAX_VOCABULARY = (1 << _TOKEN_BITS) - _FIRST_WORD
 
 _NGRAMS_PER_SHARD = 1_000_000
 _BYTES_PER_COUNT = 8 * 1024 * 1024
-_SCORES = "doc_id long, in_target boolean, n_tokens long, target_loss double, background_loss double"
+_SCORES = (
+    "doc_id long, in_target boolean, n_tokens long, target_loss double, background_loss double"
+)
 
 
 def cross_entropy_difference(
@@ -40,12 +43,14 @@ def cross_entropy_difference(
 ) -> DataFrame:
     """One row per input row: both models' losses in bits per token, and their difference ``score``.
 
-    The lower the score, the more like the target. ``in_target`` marks the target's rows; null is no.
+    The lower the score, the more like the target. ``in_target`` marks the target's rows; null is
+    no.
 
     The vocabulary is the words seen ``min_count`` times in the target, the most frequent
     ``vocabulary_size`` if there are more. Every other word counts as one unknown word. Each order
     is smoothed towards the one below as if by ``prior_strength`` observations (MacKay and Peto,
-    1995). A token is left out of the counts that predict it, so that being counted earns it nothing.
+    1995). A token is left out of the counts that predict it, so that being counted earns it
+    nothing.
 
     The end of a text is a token too, and the only one of a null or empty text. Repeated rows count
     again. Without a target, all words are unknown and the scores tell only of length. Texts of
@@ -149,13 +154,14 @@ def _report_ngrams(shard: pa.Table, unigrams: Broadcast, order: int, prior: floa
         return np.bincount(text[ends[0]], -np.log2(chance[ends[0]])) / (lengths - 1)
 
     def score(totals: np.ndarray) -> pa.Table:
+        in_corpus = np.ones_like(in_target)
         return pa.table(
             {
                 "doc_id": shard["doc_id"],
                 "in_target": shard["in_target"],
                 "n_tokens": lengths - 1,
                 "target_loss": loss(unigrams.value[:, 0], totals[:, 0], in_target),
-                "background_loss": loss(unigrams.value[:, 1], totals[:, 1], np.ones_like(in_target)),
+                "background_loss": loss(unigrams.value[:, 1], totals[:, 1], in_corpus),
             }
         )
 

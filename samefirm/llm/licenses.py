@@ -1,9 +1,9 @@
 """Find licence notices by their Dice coefficient with templates, over word bigrams.
 
-Text is reduced to lower-case words. A passage is any run of whole sentences or lines, from one up to
-the entire document. Its coefficient with a template is twice the bigrams they share, over the
-bigrams of both, repeats counted. To reach t, the smaller of the two needs at least t / (2 - t) times
-the bigrams of the larger, and that size bound rules out most templates before any comparison.
+Text is reduced to lower-case words. A passage is any run of whole sentences or lines, from one up
+to the entire document. Its coefficient with a template is twice the bigrams they share, over the
+bigrams of both, repeats counted. To reach t, the smaller of the two needs at least t / (2 - t)
+times the bigrams of the larger, and that size bound rules out most templates before any comparison.
 """
 
 from collections.abc import Iterator, Mapping, Sequence

@@ -37,9 +37,9 @@ def plan_mixture(
     and ``target`` are its source's, where null is a source like any other. ``IDENTITY`` and
     ``origin`` follow, for ``apply_mixture``.
 
-    ``weights`` maps sources to weights, 0 if left out, or lists weights that are given in turn to the
-    sources in code point order, null last. The targets divide ``share`` of all words by weight. None
-    exceeds ``max_epochs`` times its source; the excess goes to the others. A source misses its
+    ``weights`` maps sources to weights, 0 if left out, or lists weights that are given in turn to
+    the sources in code point order, null last. The targets divide ``share`` of all words by weight.
+    None exceeds ``max_epochs`` times its source; the excess goes to the others. A source misses its
     target by at most half of one document. A source without words gets nothing.
 
     Each row is a unit, however long, and also with a null or repeated ID. The same rows and seed
@@ -60,10 +60,9 @@ def plan_mixture(
     )
     n_units, largest = targets.rows.agg(F.sum("n_units"), F.max("n_units")).first()
     decided = _balanced_sample(units, n_units or 0, largest or 0, units_per_flight)
-    copies = F.col("copies") + F.col("chance").cast("long")
-    taken = (copies * F.col("size")).alias("taken")
-    return decided.select(
-        "doc_id", "size", "source_size", "target", taken, copies.alias("copies"), *IDENTITY, "origin"
+    taken = (F.col("copies") * F.col("size")).alias("taken")
+    return decided.withColumn("copies", F.col("copies") + F.col("chance").cast("long")).select(
+        "doc_id", "size", "source_size", "target", taken, "copies", *IDENTITY, "origin"
     )
 
 
@@ -111,8 +110,8 @@ def _with_targets(sources: DataFrame, share: float, max_epochs: float) -> DataFr
 def _balanced_sample(units: DataFrame, n_units: int, largest: int, per_flight: int) -> DataFrame:
     """Turn every ``chance`` into 0 or 1.
 
-    A source is split into flights of bounded size. Each leaves at most two units open, and those are
-    pooled into ever fewer flights, until a source has a single one, which lands.
+    A source is split into flights of bounded size. Each leaves at most two units open, and those
+    are pooled into ever fewer flights, until a source has a single one, which lands.
     """
     decided, reach = [], per_flight
     while True:

@@ -42,8 +42,8 @@ class OneBitIndex:
                 codes = codes._replace(bits=pack(codes.bits, np.ones(len(rows), int)))
                 yield pa.record_batch([*rows.columns, *codes], [*rows.column_names, *Codes._fields])
 
-        schema = usable.schema.toDDL() + ", bits binary, scale float, error float, along_centre float"
-        self.rows = stage(usable.mapInArrow(add_codes, schema))
+        added = "bits binary, scale float, error float, along_centre float"
+        self.rows = stage(usable.mapInArrow(add_codes, f"{usable.schema.toDDL()}, {added}"))
 
     def search(
         self, queries: DataFrame, k: int, error_margin: float = 3.0, block_components: int = 1 << 21
@@ -78,9 +78,9 @@ class OneBitIndex:
         asked, indexed = (grouped(side, n_cells, *_CELL, per_task=1) for side in (asked, indexed))
         schema = "query_id long, vec_id long, score double"
         found = asked.cogroup(indexed).applyInArrow(search_cell, schema)
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-        ranked = found.select("query_id", rank.alias("rank"), "vec_id", "score")
-        return ranked.where(F.col("rank") <= k)
+        nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        rank = F.row_number().over(nearest_first).alias("rank")
+        return found.select("query_id", rank, "vec_id", "score").where(F.col("rank") <= k)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:

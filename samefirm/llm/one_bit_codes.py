@@ -1,8 +1,8 @@
 """Randomly rotated one-bit codes with an error bound (Gao and Long, 2024).
 
 A unit vector's offset from a centre is rotated at random, and only the signs are kept. Two numbers
-per vector turn the product of a query with those signs into an unbiased estimate of its product with
-the vector, and say how far off that estimate is likely to be.
+per vector turn the product of a query with those signs into an unbiased estimate of its product
+with the vector, and say how far off that estimate is likely to be.
 """
 
 from typing import NamedTuple
@@ -116,8 +116,8 @@ class Block(NamedTuple):
         self, best: Neighbours, queries: np.ndarray, chosen: np.ndarray, first: int, k: int
     ) -> Neighbours:
         pairs = np.argwhere(chosen) + (0, first)
-        found = [best]
-        for part in np.array_split(pairs, pairs.size * queries.shape[1] // _COMPONENTS_PER_RERANK + 1):
+        found, n_parts = [best], pairs.size * queries.shape[1] // _COMPONENTS_PER_RERANK + 1
+        for part in np.array_split(pairs, n_parts):
             a, b = queries[part[:, 0]], self.vectors[part[:, 1]]
             lengths = np.sqrt((a * a).sum(axis=1)) * np.sqrt((b * b).sum(axis=1))
             found.append(Neighbours(*part.T, (a * b).sum(axis=1) / lengths))

@@ -2,8 +2,8 @@
 
 A window is a string of the minimum repeat length. Its anchor is its substring with the lowest hash
 (Schleimer et al., 2003), so equal windows have equal anchors. An anchor that occurs only once rules
-out its windows, which spares most of the corpus. Any other gets a home, named after a stretch of one
-text that holds it. Neighbouring windows mostly get the same home, and go there as one passage.
+out its windows, which spares most of the corpus. Any other gets a home, named after a stretch of
+one text that holds it. Neighbouring windows mostly get the same home, and go there as one passage.
 
 Hashes only choose where bytes go. A collision sends a passage in vain, and changes no result.
 """
@@ -39,8 +39,9 @@ def deal_passages(texts: DataFrame, window: int, max_home_bytes: int) -> DataFra
     All occurrences of a window have the same home. ``texts`` has ``PLACE`` and ``bytes``.
 
     A home can grow crowded with the variants of a much-copied text, or the surroundings of a common
-    line. If its distinct passages exceed ``max_home_bytes``, they are dealt again with whole windows
-    as anchors. A home then has only the windows of one short stretch, however often they occur.
+    line. If its distinct passages exceed ``max_home_bytes``, they are dealt again with whole
+    windows as anchors. A home then has only the windows of one short stretch, however often they
+    occur.
     """
     passages = stage(_deal(texts, window, max(2 * window // 5, 1), _STRETCH))
     size = F.length("bytes").alias("size")

@@ -18,8 +18,9 @@ def judge_quality(
 
     ``base_failed`` marks texts that are too short or too repetitive, null and empty ones included.
     All the others shape a robust estimate for their ``lang`` and ``source``, where null is a value
-    like any other. ``distance`` is the squared Mahalanobis distance from it. ``kept`` is true if the
-    text passed and lies no further out than ``inlier_probability`` of a normal distribution would.
+    like any other. ``distance`` is the squared Mahalanobis distance from it. ``kept`` is true if
+    the text passed and lies no further out than ``inlier_probability`` of a normal distribution
+    would.
 
     Every row counts, repeated or not, and equal texts in one group get equal verdicts. A group of
     one or two documents cannot tell which is the odd one, and keeps them. Texts of any length

@@ -51,8 +51,9 @@ class RobustCovariance:
 
     Scale the ``features`` so that a difference of 1 is of no consequence. The identity matrix is
     added to every covariance (Boudt et al., 2020), which keeps it invertible when most points share
-    a value and when a group is tiny. A subset holds just over ``support`` of its group; points at the
-    same distance on its edge count in equal parts. ``points`` is scanned often, so stage it first.
+    a value and when a group is tiny. A subset holds just over ``support`` of its group; points at
+    the same distance on its edge count in equal parts. ``points`` is scanned often, so stage it
+    first.
     """
 
     def __init__(

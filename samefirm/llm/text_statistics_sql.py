@@ -10,7 +10,8 @@ WITH split AS (
 ), numbered AS (
     SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS start FROM split
 ), windows AS (
-    SELECT doc_id, start, word || ' ' || lead(word, 1) OVER w || ' ' || lead(word, 2) OVER w AS phrase
+    SELECT doc_id, start,
+           word || ' ' || lead(word, 1) OVER w || ' ' || lead(word, 2) OVER w AS phrase
     FROM numbered WINDOW w AS (PARTITION BY doc_id ORDER BY start)
 ), repeated AS (
     SELECT doc_id, start FROM windows WHERE phrase IS NOT NULL

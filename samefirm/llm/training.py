@@ -35,9 +35,10 @@ def fit_on_sample(
 ) -> Weights:
     """Run ``learn`` in one task, on whole texts and their labels, and return its weights.
 
-    ``labels`` has ``doc_id`` and ``label``. Labels other than 0 and 1, and those of a null or unknown
-    ID, are ignored. A repeated ID counts once, with its greatest label and text. Documents are
-    taken in the order of their IDs' hashes, so the sample does not depend on the tables' layout.
+    ``labels`` has ``doc_id`` and ``label``. Labels other than 0 and 1, and those of a null or
+    unknown ID, are ignored. A repeated ID counts once, with its greatest label and text. Documents
+    are taken in the order of their IDs' hashes, so the sample does not depend on the tables'
+    layout.
     """
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

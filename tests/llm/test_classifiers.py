@@ -1,3 +1,4 @@
+import shutil
 import zlib
 from collections import Counter
 
@@ -73,13 +74,15 @@ def test_the_network_judges_the_whole_text_whatever_its_neighbours():
     texts = pa.array([opening + shouted(body), "", shouted(opening) + body])
     scores = byte_network.predict(model, texts)
     assert scores[0] < 0.1 and scores[2] > 0.9
-    assert [byte_network.predict(model, texts[i : i + 1])[0] for i in range(3)] == pytest.approx(scores)
+    alone = [byte_network.predict(model, texts[i : i + 1])[0] for i in range(3)]
+    assert alone == pytest.approx(scores)
 
 
 @pytest.mark.parametrize("name", CLASSIFIERS)
 def test_odd_rows_and_labels_get_probabilities(spark, odd_documents, name):
     fit, score = CLASSIFIERS[name]
-    labels = [(0, 0), (1, 1), (5, 0), (5, 1), (7, 0), (-8, 1), (3, None), (4, 7), (None, 1), (99, 0)]
+    labels = [(0, 0), (1, 1), (5, 0), (5, 1), (7, 0), (-8, 1)]
+    labels += [(3, None), (4, 7), (None, 1), (99, 0)]
     model = fit(odd_documents, spark.createDataFrame(labels, LABEL_SCHEMA))
     scored = odd_documents.select("text", score(spark, model).alias("p")).collect()
     assert len(scored) == len(odd_rows()) and all(0 <= row.p <= 1 for row in scored)
@@ -122,6 +125,6 @@ def test_held_out_labels_are_predicted_and_never_learned_from(
     labels = pq.read_table(f"{labelled_dir}/labels.parquet")
     in_training = [zlib.crc32(b"%d" % i) % n_folds != fold for i in labels["doc_id"].to_pylist()]
     pq.write_table(labels.filter(in_training), tmp_path / "labels.parquet")
-    pq.write_table(pq.read_table(f"{labelled_dir}/documents.parquet"), tmp_path / "documents.parquet")
+    shutil.copy(f"{labelled_dir}/documents.parquet", tmp_path)
     assert len(judged) == in_training.count(False)
     assert rows(job(spark, str(tmp_path))) == rows(scored)

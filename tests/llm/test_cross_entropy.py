@@ -15,7 +15,7 @@ def plain_losses(texts: list[str], in_target: list[bool], order: int, prior: flo
     split = [re.findall(r"\w+", text.lower()) for text in texts]
     times = Counter(word for words, chosen in zip(split, in_target) if chosen for word in words)
     vocabulary = {word for word, count in times.items() if count >= 2}
-    streams = [("|", *(word if word in vocabulary else "?" for word in words), "|") for words in split]
+    streams = [("|", *(w if w in vocabulary else "?" for w in words), "|") for words in split]
 
     def ending_at(tokens: tuple, end: int) -> list[tuple]:
         return [tokens[end - n : end] for n in range(1, min(order, end) + 1)]
@@ -23,7 +23,8 @@ def plain_losses(texts: list[str], in_target: list[bool], order: int, prior: flo
     def losses(counted: list[bool]) -> list[float]:
         counts = Counter()
         for tokens in (tokens for tokens, chosen in zip(streams, counted) if chosen):
-            counts.update(gram for end in range(2, len(tokens) + 1) for gram in ending_at(tokens, end))
+            for end in range(2, len(tokens) + 1):
+                counts.update(ending_at(tokens, end))
         total = sum(count for gram, count in counts.items() if len(gram) == 1)
 
         def bits(tokens: tuple, end: int, own: bool) -> float:

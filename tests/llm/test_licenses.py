@@ -75,6 +75,7 @@ def test_a_template_without_a_bigram_is_refused(no_documents):
 
 
 def test_the_job_finds_the_sample_s_notices_and_no_others(spark, sample_dir):
-    with_notice = read_documents(spark, sample_dir).where("text RLIKE '(?i)license|rights reserved'")
+    has_notice = "text RLIKE '(?i)license|rights reserved'"
+    with_notice = read_documents(spark, sample_dir).where(has_notice)
     found = jobs.scan_licenses(spark, sample_dir).where("license IS NOT NULL")
     assert rows(found, "doc_id") == rows(with_notice, "doc_id")

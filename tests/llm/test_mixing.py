@@ -48,7 +48,7 @@ def test_a_giant_is_decided_in_flight_and_offset_by_the_others():
 
 def test_the_excess_of_full_sources_is_shared_again_and_again(spark):
     words = {"Z": 10, "a": 100, "é": 800, None: 90}
-    corpus = [(None, "w " * 10, "en", source) for source, n in words.items() for _ in range(n // 10)]
+    corpus = [(None, "w " * 10, "en", name) for name, n in words.items() for _ in range(n // 10)]
     found = per_source(plan_mixture(documents(spark, corpus), [5, 2, 1]))
     targets = {"Z": 30, "a": 300, "é": 400, None: 270}
     assert {source: row.target for source, row in found.items()} == pytest.approx(targets)
@@ -75,7 +75,8 @@ def test_odd_rows_come_out_whole_and_as_often_as_planned(odd_documents):
     mixed, planned = rows(apply_mixture(odd_documents, plan)), plan.collect()
     assert len(planned) == len(odd_rows()) and set(mixed) <= set(rows(odd_documents))
     found = Counter((r[0], len((r[1] or "").encode().split()), r[3]) for r in mixed.elements())
-    assert found == Counter((r.doc_id, r.size, r.origin.source) for r in planned for _ in range(r.copies))
+    copies = [row for row in planned for _ in range(row.copies)]
+    assert found == Counter((row.doc_id, row.size, row.origin.source) for row in copies)
 
 
 def test_no_documents_give_no_mixture(no_documents):

@@ -49,7 +49,8 @@ def test_bounds_spare_most_vectors_their_reranking():
     block = CountingBlock(ids, vectors, encode(vectors, centre, rotation), centre, rotation)
     found = block.search(ids[::25], vectors[::25], k=5, error_margin=3.0)
     expected = plain_neighbours(ids, vectors, 25, 5)
-    assert len(set(zip(25 * found.query, found.candidate)) & expected.keys()) >= 0.99 * len(expected)
+    hits = set(zip(25 * found.query, found.candidate)) & expected.keys()
+    assert len(hits) >= 0.99 * len(expected)
     assert sum(reranked) < 0.05 * 400 * 10_000
 
 

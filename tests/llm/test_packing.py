@@ -30,8 +30,8 @@ def plain_pieces(corpus: list[tuple], tokenizer_file, size: int) -> Counter:
 
 
 def gapless_fills(packed) -> list[int]:
-    fills = defaultdict(int)
-    for sequence, offset, length in sorted(packed.select("sequence_id", "offset", "length").collect()):
+    fills, places = defaultdict(int), packed.select("sequence_id", "offset", "length").collect()
+    for sequence, offset, length in sorted(places):
         assert offset == fills[sequence]
         fills[sequence] += length
     return list(fills.values())
@@ -44,7 +44,8 @@ def test_encoding_word_by_word_changes_no_id(tokenizer_dir, name):
     parts = [*"    \n\n\t\r.,'s1é×漢😀  　\x85\x1c\x00", "the", "'ll", "<|endoftext|>"]
     for _ in range(5):
         texts = ["".join(draw.choices(parts, k=draw.randrange(12))) for _ in range(2000)]
-        found = [np.frombuffer(ids, TOKEN).tolist() for ids in encoder.encode(pa.array(texts)).tolist()]
+        encoded = encoder.encode(pa.array(texts)).to_pylist()
+        found = [np.frombuffer(ids, TOKEN).tolist() for ids in encoded]
         assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
     assert encoder.encode(pa.array([""])).to_pylist() == [b""]
 

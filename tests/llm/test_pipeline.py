@@ -15,11 +15,13 @@ from tests.llm.test_simhash import plain_groups
 from tests.support import rows
 from tests.test_lost_executors import losing_shuffle_output
 
+STAGES = dict(corpus_pipeline.STAGES)
+
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, labelled_dir, tokenizer_dir, tmp_path):
     packed = corpus_pipeline.run(spark, labelled_dir, str(tmp_path)).collect()
-    tables = [SnapshotTable(spark, f"{tmp_path}/{name}").read() for name, _ in corpus_pipeline.STAGES]
-    assert all(table.schema.simpleString() == DOCUMENTS.schema.simpleString() for table in tables[:4])
+    tables = [SnapshotTable(spark, f"{tmp_path}/{name}").read() for name in STAGES]
+    assert all(table.schema == DOCUMENTS.schema for table in tables[:4])
     good, distinct, cut, mixed = (table.collect() for table in tables[:4])
 
     accepted = {row.doc_id for row in good}
@@ -45,9 +47,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, labelled_dir, tokeni
     assert found == expected
 
 
-@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
+@pytest.mark.parametrize("name", STAGES)
 def test_a_stage_takes_odd_rows_and_no_rows(spark, sample_dir, odd_documents, no_documents, name):
-    apply_stage = dict(corpus_pipeline.STAGES)[name]
+    apply_stage = STAGES[name]
     result = apply_stage(spark, odd_documents, sample_dir)
     if name == corpus_pipeline.STAGES[-1][0]:
         assert rows(result.where("piece = 0"), "doc_id") == rows(odd_documents, "doc_id")

@@ -81,7 +81,8 @@ def test_distances_equal_those_from_the_best_of_all_subsets(spark):
         points = np.round(np.vstack([slanted, draw.normal(size=(4, 2)) + (30, -30)]) * 32) / 32
         subsets = (np.array(subset) for subset in combinations(points, 7))
         _, raw = min((distances(points, subset, 0.5) for subset in subsets), key=lambda d: d[0])
-        expected += distances(points, points[raw <= chi_square_quantile(0.975, 2)], 0.975)[1].tolist()
+        inliers = points[raw <= chi_square_quantile(0.975, 2)]
+        expected += distances(points, inliers, 0.975)[1].tolist()
         table += [(group, *point) for point in points.tolist()]
 
     numbered = [(i, *row) for i, row in enumerate(table)]

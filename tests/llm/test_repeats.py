@@ -33,7 +33,7 @@ def plain_cuts(corpus: list[tuple], size: int) -> Counter:
 
 
 def found_cuts(cuts) -> Counter:
-    return Counter((*row[:2], tuple(map(tuple, row.spans)), bytes(row.kept)) for row in cuts.collect())
+    return Counter((*r[:2], tuple(map(tuple, r.spans)), bytes(r.kept)) for r in cuts.collect())
 
 
 @given(st.lists(st.text("ab", min_size=1, max_size=14), min_size=1, max_size=4), st.integers(1, 4))
@@ -59,9 +59,10 @@ def test_the_scan_gives_exactly_the_maximal_repeats_with_all_occurrences(texts,
 
 
 def test_the_job_cuts_the_sample_as_brute_force_does(spark, sample_dir):
+    corpus = read_documents(spark, sample_dir).collect()
     expected = Counter(
         (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for doc_id, size, spans, kept in plain_cuts(read_documents(spark, sample_dir).collect(), 100)
+        for doc_id, size, spans, kept in plain_cuts(corpus, 100)
     )
     assert rows(jobs.cut_repeated_passages(spark, sample_dir).drop("spans")) == expected
 
@@ -100,7 +101,7 @@ def test_texts_lose_a_character_that_is_cut_through(spark):
     corpus = documents(spark, [(1, "one shared phrase é"), (2, "a shared phrase è!"), (3, None)])
     cleaned = remove_repeats(corpus, min_bytes=10)
     assert cleaned.columns == corpus.columns
-    assert rows(cleaned, "doc_id", "text") == Counter([(1, "one shared phrase é"), (2, "a!"), (3, None)])
+    assert [row.text for row in sorted(cleaned.collect())] == ["one shared phrase é", "a!", None]
 
 
 def test_no_documents_give_no_repeats(no_documents):

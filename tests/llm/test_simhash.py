@@ -33,7 +33,7 @@ def plain_groups(corpus: list[tuple], max_bits: int) -> Counter:
             group |= dict.fromkeys(merged, merged)
 
     def first(bits: int) -> int | None:
-        return min((i for i, other in members if other in group[bits] and i is not None), default=None)
+        return min({i for i, other in members if other in group[bits]} - {None}, default=None)
 
     return Counter((doc_id, bits, first(bits)) for doc_id, bits in members)
 
@@ -80,7 +80,8 @@ def test_odd_rows_are_grouped(odd_documents):
 def test_one_whole_row_of_each_group_stays(odd_documents):
     kept = rows(drop_near_duplicates(odd_documents))
     assert kept <= rows(odd_documents)
-    assert Counter(row[0] for row in kept.elements()) == Counter([0, 3, 4, 5, 7, 7, None, -8, 2**62])
+    kept_ids = Counter(row[0] for row in kept.elements())
+    assert kept_ids == Counter([0, 3, 4, 5, 7, 7, None, -8, 2**62])
 
 
 def test_no_documents_give_no_groups(no_documents):
