@@ -69,6 +69,7 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     folder = output_folder(spark, output_dir, "corpus_pipeline")
     rows = read_documents(spark, sf_dir)
     for name, apply_stage in STAGES:
+        result = SnapshotTable(spark, f"{folder}/{name}")
         with temporary_stages():
-            rows = SnapshotTable(spark, f"{folder}/{name}").replace(apply_stage(spark, rows, sf_dir))
+            rows = result.replace(apply_stage(spark, rows, sf_dir))
     return rows
