@@ -28,7 +28,8 @@ class TokenSetPairs:
         if len(may_share):
             written = map(self._shared_first, i[may_share].tolist(), j[may_share].tolist())
             shared, left, right = (pa.array(texts, pa.string()) for texts in zip(*written))
-            rows, trials = np.arange(len(may_share)), ((shared, left), (shared, right), (left, right))
+            rows = np.arange(len(may_share))
+            trials = (shared, left), (shared, right), (left, right)
             scores[may_share] = np.max([TextPairs(*t).ratio(rows, rows) for t in trials], axis=0)
         return scores
 

@@ -84,7 +84,8 @@ class Blocks:
         """Apply a function to the records of many cells at a time, and leave the pairing to it.
 
         Without ``cut_right`` each cell holds the whole right side of its block, so that a left
-        record meets all its partners at once, and only as many left records as make one task's work.
+        record meets all its partners at once, and only as many left records as make one task's
+        work.
         """
         cell, columns = self._cell, [schema.names for schema in self.schemas]
 

@@ -47,8 +47,8 @@ def pairs_reaching(
 def pairs_within(records: DataFrame, spec: MatchSpec, record_id: str, min_points: int) -> DataFrame:
     """Each two different records of one table that reach ``min_points``, once, in either order.
 
-    Carried columns get the endings ``_1`` and ``_2``. A pair is scored in one order only. That order
-    goes by a hash of the compared values, so that copies can still be merged.
+    Carried columns get the endings ``_1`` and ``_2``. A pair is scored in one order only. That
+    order goes by a hash of the compared values, so that copies can still be merged.
     """
     records = records.withColumns(dict.fromkeys([ORDER, "_hash"], F.xxhash64(*spec.columns)))
     carried = records.drop(ORDER, *spec.columns).columns

@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from samefirm.functions.runs import ranges
 from samefirm.operators.cells import Cells, cell_starts
 
-# Up to so many values of the first key go into the scan, which skips the stored pages of all others.
+# Up to so many values of the first key go into the scan, which skips the pages of all others.
 _MAX_PUSHED_KEYS = 200
 
 
@@ -41,7 +41,8 @@ class BroadcastBlocks:
                 batch = batch.sort_by("_first")
                 starts = cell_starts(batch, ["_first"])
                 first, n_left = (batch[name].to_numpy()[starts] for name in ("_first", "_n_left"))
-                partners, n_right = left.take(ranges(first, n_left)), np.diff(starts, append=len(batch))
+                partners = left.take(ranges(first, n_left))
+                n_right = np.diff(starts, append=len(batch))
                 yield from function(Cells(partners, batch.select(right_columns), n_left, n_right))
 
         firsts = cell_starts(left, self.keys)

@@ -57,7 +57,8 @@ GROUP BY cluster_key
 CLUSTER_QUALITY = f"""
 {_with_clustered(_BY_SCORE)},
 linked(record_type, record_id, business_id) AS (
-    SELECT 'account', account_id, client_ref FROM accounts SEMI JOIN clients ON client_ref = client_id
+    SELECT 'account', account_id, client_ref
+    FROM accounts SEMI JOIN clients ON client_ref = client_id
     UNION ALL
     SELECT 'client', client_key::VARCHAR, client_id
     FROM clients SEMI JOIN accounts ON client_ref = client_id

@@ -49,7 +49,9 @@ def labeled_points(accounts: DataFrame, clients: DataFrame) -> DataFrame:
     return with_label(score_blocks(*linked_sides(accounts, clients), COMPANY_MATCH))
 
 
-def pair_keys(accounts: DataFrame, clients: DataFrame, spec: MatchSpec = COMPANY_MATCH) -> DataFrame:
+def pair_keys(
+    accounts: DataFrame, clients: DataFrame, spec: MatchSpec = COMPANY_MATCH
+) -> DataFrame:
     """The keys and the label of every pair of the ``linked_sides``, unscored."""
     accounts = accounts.select("account_id", "client_ref", *spec.block)
     clients = clients.select("client_key", "client_id", *spec.block)

@@ -1,8 +1,8 @@
 """Keep the stored firms current as accounts and clients change, without resolving them all again.
 
-The output folder holds ``clusters``, the cleaned records with their firms, and ``matches``, the pairs
-of profiles that reach the cut-off. A profile is a digest of cleaned values, so a match never turns
-wrong. It only stops counting while no record has one of its profiles.
+The output folder holds ``clusters``, the cleaned records with their firms, and ``matches``, the
+pairs of profiles that reach the cut-off. A profile is a digest of cleaned values, so a match never
+turns wrong. It only stops counting while no record has one of its profiles.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,14 +20,15 @@ def maintain_entity_clusters(
 ) -> DataFrame:
     """Apply both feeds to the stored firms, and tell for every record what this run changed.
 
-    ``change`` is added, removed, moved or unchanged. ``is_split`` and ``is_merged`` tell whether the
-    record's old firm fell apart, and whether its new one joins several. The first run stores the
-    firms of the unchanged sources. The feeds may then come in any slices and any order.
+    ``change`` is added, removed, moved or unchanged. ``is_split`` and ``is_merged`` tell whether
+    the record's old firm fell apart, and whether its new one joins several. The first run stores
+    the firms of the unchanged sources. The feeds may then come in any slices and any order.
     """
     folder = output_folder(spark, output_dir, "maintain_entity_clusters")
     clusters = KeyedTable(spark, f"{folder}/clusters", "record")
     matches = AppendTable(spark, f"{folder}/matches")
-    seen_updates, seen_exports = feeds.seen_updates(spark, folder), feeds.seen_exports(spark, folder)
+    seen_updates = feeds.seen_updates(spark, folder)
+    seen_exports = feeds.seen_exports(spark, folder)
     accounts, clients = companies.read_sources(spark, data_dir)
 
     def first_clusters() -> DataFrame:
@@ -88,7 +89,8 @@ def _affected(
         "business_id": Lookup(arrived.select("business_id").distinct()),
     }
     by_key, by_match, by_id = (
-        values.join_to(before, column, "left_semi").select(_firm()) for column, values in clues.items()
+        values.join_to(before, column, "left_semi").select(_firm())
+        for column, values in clues.items()
     )
     firms = Lookup(by_key.union(by_match).union(by_id).distinct())
     return firms.join_to(before.select("*", _firm()), "firm", "left_semi").drop("firm")

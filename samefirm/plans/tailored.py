@@ -98,7 +98,8 @@ def suggest_replacement_rules(spark: SparkSession, data_dir: str, min_firms: int
     """List words that known links write in two ways, as candidates for replacement rules.
 
     A link shows such a pair if its names, or its streets, share a word and differ in exactly one on
-    each side. ``term`` is the longer of the two. Pairs seen at under ``min_firms`` firms are left out.
+    each side. ``term`` is the longer of the two. Pairs seen at under ``min_firms`` firms are left
+    out.
     """
 
     def word_sets(records: DataFrame, business_id: str, side: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from samefirm.functions.text import remove_tokens, replace_terms
 from samefirm.sources.workspace import Lookup, release, stage
 
-# So many rules fit into one query plan. More are applied in passes or by a join, to the same effect.
+# So many rules fit one query plan. More are applied in passes or by a join, to the same effect.
 RULES_PER_PLAN = 500
 
 
@@ -21,7 +21,7 @@ class RuleError(ValueError):
 def apply_text_rules(
     table: DataFrame, column: str, rules: DataFrame, target_field: str
 ) -> DataFrame:
-    """Apply the field's ``replace`` rules to the column in order, then drop its ``remove`` tokens."""
+    """Apply the field's ``replace`` rules in order, then drop its ``remove`` tokens."""
     replacements, passes = _replacements(_of_kind(rules, target_field, "replace")), []
     while chunk := list(islice(replacements, RULES_PER_PLAN)):
         table = table.withColumn(column, replace_terms(F.col(column), chunk))

@@ -51,7 +51,7 @@ def test_pairs_right_on_the_limit_are_still_found(spark):
 
 
 def test_every_kind_of_edit_is_found_at_the_limit_at_every_length(spark):
-    # Made-up edits, spread evenly or at random: per kind, its share of letters and what one becomes.
+    # Made-up edits, spread evenly or at random: a share of the letters, and what each becomes.
     kinds = [(0.1, "0"), (0.225, "{}0"), (0.18, "")]
     rng, texts, edited = random.Random(6), [], []
     for size, (share, edit), evenly in product((40, 250, 600, 2500), kinds * 3, (True, False)):
@@ -73,9 +73,10 @@ def test_short_texts_pair_as_brute_force_says_whatever_else_is_there(spark, min_
     texts = ["".join(rng.choices("ab", k=rng.randrange(16))) for _ in range(120)]
     left = spark.createDataFrame(enumerate(texts), "a long, text string")
     unrelated = spark.range(-5000, 0).selectExpr("id", "IF(id % 9 = 0, string(id), NULL)")
-    found = rows(near_matches(left, left.union(unrelated).toDF("b", "text"), "text", min_score), "a", "b")
+    right = left.union(unrelated).toDF("b", "text")
     pairs = product(enumerate(texts), repeat=2)
-    assert set(found) == {(a, b) for (a, x), (b, y) in pairs if brute_force.ratio(x, y) >= min_score}
+    close = {(a, b) for (a, x), (b, y) in pairs if brute_force.ratio(x, y) >= min_score}
+    assert set(rows(near_matches(left, right, "text", min_score), "a", "b")) == close
 
 
 def test_long_texts_are_found_at_every_length(spark):

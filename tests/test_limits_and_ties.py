@@ -128,7 +128,8 @@ def test_a_tie_between_a_match_and_a_non_match_counts_half(run):
         {"pair_id": n, "name_1": "bc", "name_2": name, "is_match": is_match, "queued_at": NOON}
         for n, (name, is_match) in enumerate(verdict)
     ]
-    found = {(field, *figures) for field, _, *figures in run(verdicts.compare_scorers, review_pairs=pairs)}
+    compared = run(verdicts.compare_scorers, review_pairs=pairs)
+    found = {(field, *figures) for field, _, *figures in compared}
     assert found == {("name", 50.0, 0.0, 0.75), ("street", 0.0, 0.0, 0.5)}
 
 

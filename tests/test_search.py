@@ -138,7 +138,8 @@ def test_pairs_within_one_table_come_once(sides, strategy):
     found = pairs_within(sides[0], SPEC, "a", 200).select("a_1", "a_2", "points").collect()
     pairs = brute_force.scored_pairs(LEFT, LEFT, SPEC)
     wanted = [(one["a"], other["a"], n) for one, other, n in pairs if one["a"] < other["a"]]
-    assert Counter((*sorted(ids), n) for *ids, n in found) == Counter(p for p in wanted if p[2] >= 200)
+    in_order = Counter((*sorted(ids), points) for *ids, points in found)
+    assert in_order == Counter(pair for pair in wanted if pair[2] >= 200)
 
 
 def test_small_batches_neither_shuffle_nor_rewrite_standing_records(sides, strategy, monkeypatch):

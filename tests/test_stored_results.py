@@ -93,7 +93,9 @@ def sliced_runs(spark, tmp_path_factory):
 
     def run(job):
         output_dir = f"{folder}/{job.__name__}"
-        return [job(spark, data_dir, output_dir) for data_dir in [*slices, slices[0]]][-1], output_dir
+        for data_dir in slices:
+            job(spark, data_dir, output_dir)
+        return job(spark, slices[0], output_dir), output_dir
 
     jobs = [feeds.merge_account_updates, feeds.merge_client_extract]
     jobs += [relinking.relink_changed_accounts, relinking.relink_changed_clients]
@@ -142,7 +144,10 @@ def test_firms_maintained_in_slices_end_equal_to_a_rebuild(spark, merged_dir, sl
 def test_a_deleted_bridge_splits_a_firm_and_a_new_one_merges_two(spark, tmp_path):
     data_dir = made_up.write_tables(
         tmp_path,
-        crm_accounts=[made_up.account("old", "C2", state="S1"), made_up.account("lone", state="S9")],
+        crm_accounts=[
+            made_up.account("old", "C2", state="S1"),
+            made_up.account("lone", state="S9"),
+        ],
         client_master=[made_up.client(n, f"C{n}", state=f"S{n}") for n in range(1, 6)],
         account_updates=[
             made_up.update(1, "old", hour=1, is_deleted=True),

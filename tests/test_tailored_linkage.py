@@ -38,7 +38,8 @@ def test_own_rules_come_between_built_in_replacements_and_removals(spark, tmp_pa
 
 def test_without_rules_the_links_and_the_cutoff_are_the_usual_ones(spark, odd_dir, tmp_path):
     no_rules = spark.createDataFrame([], schemas.CLEANING_RULES)
-    links = tailored.link_with_rules(*companies.read_sources(spark, odd_dir), no_rules, str(tmp_path))
+    sources = companies.read_sources(spark, odd_dir)
+    links = tailored.link_with_rules(*sources, no_rules, str(tmp_path))
     best = rows(matching.match_best_candidate(spark, odd_dir), *PAIR_KEY, "scores_sum")
     assert rows(links, *PAIR_KEY, "scores_sum") == best
     accepted = rows(labeled.match_threshold(spark, odd_dir), *PAIR_KEY, "cutoff")
@@ -56,7 +57,7 @@ def test_the_highest_auc_wins_and_ties_go_by_preference(spark):
 def test_chosen_scorers_accept_the_pairs_that_brute_force_accepts(spark, sample_dir):
     links = tailored.link_with_chosen_scorers(spark, sample_dir)
     ((name, street, cutoff),) = rows(links, "name_scorer", "street_scorer", "cutoff")
-    sides = ([r.asDict() for r in side.collect()] for side in companies.read_usable(spark, sample_dir))
+    sides = (side.collect() for side in companies.read_usable(spark, sample_dir))
     # Brute force is too slow for pasted notes.
     short = [[r for r in side if len(r["name_clean"] + r["street_clean"]) < 80] for side in sides]
     pairs = brute_force.scored_pairs(*short, COMPANY_MATCH.scored_by(name=name, street=street))
@@ -93,7 +94,9 @@ def test_pairs_are_not_shuffled_to_find_each_business_id_s_best(spark, odd_dir,
     request.getfixturevalue("without_broadcasts")
     pairs = labeled.group_max_score(spark, odd_dir)
     decided = linkage.decide_pairs(*companies.stage_usable(spark, odd_dir)).pairs
-    above_pairs, above_decided = (physical_plan(t).partition("MapInArrow")[0] for t in (pairs, decided))
+    above_pairs, above_decided = (
+        physical_plan(table).partition("MapInArrow")[0] for table in (pairs, decided)
+    )
     assert "Exchange" not in above_pairs
     assert not re.search(r"Exchange \w+\(client_ref", above_decided)
     assert rows(pairs) == usual
@@ -115,6 +118,8 @@ def test_a_spelling_is_suggested_once_two_firms_show_it(spark, tmp_path):
     assert suggested == Counter([("name", "manufacturing", "mfg", 4, 2)])
 
 
-@pytest.mark.parametrize("job", [tailored.link_with_custom_rules, tailored.link_with_chosen_scorers])
+@pytest.mark.parametrize(
+    "job", [tailored.link_with_custom_rules, tailored.link_with_chosen_scorers]
+)
 def test_empty_sources_give_no_links(spark, empty_dir, job):
     assert job(spark, empty_dir).isEmpty()
