@@ -48,7 +48,7 @@ class OneBitIndex:
     def search(
         self, queries: DataFrame, k: int, error_margin: float = 3.0, block_components: int = 1 << 21
     ) -> DataFrame:
-        """``query_id``, ``rank``, ``vec_id`` and exact ``score`` of each query's ``k`` nearest rows.
+        """``query_id``, ``rank``, ``vec_id`` and exact ``score`` of each query's ``k`` nearest.
 
         Queries are usable as indexed rows are, and never find their own ID. Ties go to the smaller
         ID. A vector is reranked if its estimate plus ``error_margin`` standard errors reaches the

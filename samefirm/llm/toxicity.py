@@ -31,7 +31,7 @@ _LEAST_WORDS = 50
 class Ftrl:
     """The learner. A coordinate's rate is ``alpha / (beta + sqrt(its squared gradients))``."""
 
-    alpha: float = 15.0
+    alpha: float = 30.0
     beta: float = 0.06
     l1: float = 0.2
     l2: float = 0.0
@@ -113,7 +113,10 @@ def predict(model: Weights, texts: pa.Array) -> np.ndarray:
 
 
 def train(learner: Ftrl, texts: pa.Array, labels: np.ndarray) -> Weights:
-    """Run the online updates over the examples, in their order, once per epoch."""
+    """Run the online updates over all examples, once per epoch.
+
+    Each epoch has a random order, since the learner would drift after a long run of one label.
+    """
     examples = []
     for step in in_steps(texts):
         bags = hashed_bags(step)
@@ -122,8 +125,9 @@ def train(learner: Ftrl, texts: pa.Array, labels: np.ndarray) -> Weights:
 
     state = np.zeros((N_FEATURES, 2), np.float32)
     intercept = squared_errors = 0.0
-    for _ in range(learner.epochs):
-        for (features, values), label in zip(examples, labels):
+    for epoch in range(learner.epochs):
+        for number in np.random.default_rng(epoch).permutation(len(labels)):
+            (features, values), label = examples[number], labels[number]
             z, n = state.take(features, axis=0).T
             weights, values = learner.weights(z, n), values.astype(np.float32)
             error = float(sigmoid(intercept + weights @ values) - label)

@@ -36,6 +36,12 @@ def test_ftrl_learns_a_skip_gram_of_harmless_words_and_little_else():
     assert len(model["features"]) < len(set(toxicity.hashed_bags(texts).feature)) / 100
 
 
+def test_examples_sorted_by_label_do_not_bias_the_scores():
+    texts = pa.array(prose(i, 30) for i in range(1200))
+    model = toxicity.train(toxicity.Ftrl(), texts[:800], np.arange(800) // 400)
+    assert toxicity.predict(model, texts[800:]).mean() == pytest.approx(0.5, abs=0.15)
+
+
 def test_the_proximal_step_zeroes_weak_coordinates_and_slows_busy_ones():
     learner = toxicity.Ftrl(alpha=2, beta=1, l1=1, l2=0.5)
     weights = learner.weights(z=np.array([-0.9, -3.0, -3.0, 3.0]), n=np.array([4, 4, 36, 4]))
