@@ -32,24 +32,24 @@ def sort_suffixes(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The suffix array, and the length of the prefix that each suffix shares with the one before.
 
     The last symbol must be unique. Suffixes are ranked by prefixes of doubling length, and the
-    common lengths are then read off those ranks, one binary digit per round.
+    common lengths are then read off those ranks, one binary digit per level.
     """
     n = len(symbols)
-    rounds = [symbols.astype(np.int32)]
+    levels = [symbols.astype(np.int32)]
     while True:
-        width = 1 << len(rounds) - 1
-        pairs = rounds[-1].astype(np.int64) << 32
-        pairs[:-width] |= rounds[-1][width:]
+        width = 1 << len(levels) - 1
+        pairs = levels[-1].astype(np.int64) << 32
+        pairs[:-width] |= levels[-1][width:]
         order = np.argsort(pairs)
         pairs = pairs[order]
         sorted_ranks = np.cumsum(pairs[1:] != pairs[:-1], dtype=np.int32)
         if n < 2 or sorted_ranks[-1] == n - 1:
             break
-        rounds.append(np.zeros(n, np.int32))
-        rounds[-1][order[1:]] = sorted_ranks
+        levels.append(np.zeros(n, np.int32))
+        levels[-1][order[1:]] = sorted_ranks
 
     earlier, later = order[:-1].copy(), order[1:].copy()
-    for digit, ranks in reversed(list(enumerate(rounds))):
+    for digit, ranks in reversed(list(enumerate(levels))):
         step = (ranks[earlier] == ranks[later]) * (1 << digit)
         earlier += step
         later += step
