@@ -6,10 +6,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from samefirm.llm.tables import text_or_empty
+from samefirm.sources.workspace import stage, temporary_stages
 
 Weights = dict[str, np.ndarray]
 
@@ -47,13 +48,16 @@ def fit_on_sample(
         weights = learn(rows["text"].combine_chunks(), rows["label"].to_numpy())
         yield pa.record_batch({"weights": [pickle.dumps(weights)]})
 
-    fitted = _sample(documents, labels, bound).repartition(1).mapInArrow(fit, "weights binary")
-    for row in fitted.collect():
-        return pickle.loads(row.weights)
+    with temporary_stages():
+        drawn = stage(_draw(documents, labels, bound.documents // 2))
+        sample = _within_bytes(drawn, bound.text_bytes // 2)
+        fitted = sample.repartition(1).mapInArrow(fit, "weights binary").collect()
+    if fitted:
+        return pickle.loads(fitted[0].weights)
     return learn(pa.array([], pa.large_string()), np.zeros(0, np.int32))
 
 
-def _sample(documents: DataFrame, labels: DataFrame, bound: SampleBound) -> DataFrame:
+def _draw(documents: DataFrame, labels: DataFrame, per_class: int) -> DataFrame:
     known = (
         labels.select("doc_id", F.col("label").cast("int"))
         .where("label IN (0, 1)")
@@ -63,17 +67,24 @@ def _sample(documents: DataFrame, labels: DataFrame, bound: SampleBound) -> Data
         .withColumn("draw", F.xxhash64("doc_id"))
     )
     negative, positive = (
-        known.where(F.col("label") == label).orderBy("draw").limit(bound.documents // 2)
-        for label in (0, 1)
+        known.where(F.col("label") == label).orderBy("draw").limit(per_class) for label in (0, 1)
     )
-    size, class_bytes = F.octet_length("text"), bound.text_bytes // 2
     return (
         documents.select("doc_id", text_or_empty().alias("text"))
         .join(F.broadcast(negative.union(positive)), "doc_id")
-        .where(size <= class_bytes)
         .groupBy("label", "draw")
         .agg(F.max("text").alias("text"))
-        .withColumn("so_far", F.sum(size).over(Window.partitionBy("label").orderBy("draw")))
-        .where(F.col("so_far") <= class_bytes)
         .select("text", "label", "draw")
     )
+
+
+def _within_bytes(drawn: DataFrame, per_class: int) -> DataFrame:
+    """In the order of the draw, each text that still fits into its class's bytes."""
+    sizes = drawn.select("draw", "label", F.octet_length("text")).collect()
+    room, fitting = [per_class, per_class], []
+    for draw, label, size in sorted(sizes):
+        if size <= room[label]:
+            room[label] -= size
+            fitting.append(draw)
+    chosen = drawn.sparkSession.createDataFrame(pa.table({"draw": pa.array(fitting, pa.int64())}))
+    return drawn.join(F.broadcast(chosen), "draw").select(drawn.columns)
