@@ -1,6 +1,7 @@
 """Turn documents into token IDs, cut into pieces that fit a training sequence."""
 
 import json
+import os
 from collections.abc import Iterator
 from itertools import chain
 from pathlib import Path
@@ -41,6 +42,8 @@ def cut_into_pieces(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         state = per_worker.value
         if "encoder" not in state:
+            # A task has one core, and the tokenizer would start a thread for each on the machine.
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             state["encoder"] = Encoder(state["definition"])
         for batch in batches:
             doc_ids = batch["doc_id"]

@@ -1,4 +1,5 @@
 import random
+import runpy
 from collections import Counter
 from itertools import accumulate, combinations, pairwise
 
@@ -8,6 +9,7 @@ from samefirm.llm import jobs
 from samefirm.llm.license_templates import TEMPLATES
 from samefirm.llm.licenses import find_licenses
 from samefirm.llm.tables import read_documents
+from samefirm.sources.outputs import SnapshotTable
 from tests.llm.corpus import documents, odd_rows, prose
 from tests.support import physical_plan, rows
 
@@ -79,3 +81,10 @@ def test_the_job_finds_the_sample_s_notices_and_no_others(spark, sample_dir):
     with_notice = read_documents(spark, sample_dir).where(has_notice)
     found = jobs.scan_licenses(spark, sample_dir).where("license IS NOT NULL")
     assert rows(found, "doc_id") == rows(with_notice, "doc_id")
+
+
+def test_the_job_runs_from_the_command_line(spark, sample_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("sys.argv", ["", "scan_licenses", sample_dir, f"--output-dir={tmp_path}"])
+    runpy.run_module("samefirm.llm", run_name="__main__")
+    stored = SnapshotTable(spark, f"{tmp_path}/scan_licenses").read()
+    assert rows(stored, "doc_id") == rows(read_documents(spark, sample_dir), "doc_id")
