@@ -23,7 +23,8 @@ def jobs_in(module: ModuleType) -> Jobs:
     for name, function in inspect.getmembers(module, inspect.isfunction):
         signature = inspect.signature(function)
         reads_tables = list(signature.parameters)[:2] == ["spark", "data_dir"]
-        if reads_tables and signature.return_annotation is DataFrame and name[0] != "_":
+        is_public = function.__module__ == module.__name__ and name[0] != "_"
+        if is_public and reads_tables and signature.return_annotation is DataFrame:
             jobs[name] = function
     return jobs
 
