@@ -29,7 +29,7 @@ def plan_mixture(
     share: float = 1.0,
     max_epochs: float = 3,
     seed: int = 0,
-    units_per_flight: int = 16_384,
+    units_per_flight: int = 2048,
 ) -> DataFrame:
     """One row per input row, with the number of ``copies`` of it that the mixture takes.
 
