@@ -9,25 +9,27 @@ from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from samefirm.functions.runs import offsets, ranges
-from samefirm.llm.shards import Merge, Report, map_with_totals
+from samefirm.functions.runs import ranges
+from samefirm.llm.shards import Report, map_with_totals
 from samefirm.llm.tables import text_or_empty
-from samefirm.llm.words import in_steps, normalized_words, pack, unpack
-from samefirm.sources.workspace import stage
-
-# An n-gram is its tokens side by side in 64 bits. No token is 0, so orders cannot be confused.
-_TOKEN_BITS, _MAX_ORDER = 21, 3
-_BOUNDARY, _UNKNOWN, _FIRST_WORD = 1, 2, 3
-MAX_VOCABULARY = (1 << _TOKEN_BITS) - _FIRST_WORD
+from samefirm.llm.vocabulary import (
+    ADD_COUNTS,
+    MAX_COMMON_WORDS,
+    RARE,
+    RARE_WORD,
+    TOKEN_BITS,
+    TOKENS_PER_SHARD,
+    Vocabulary,
+    count_keys,
+)
+from samefirm.llm.words import scramble, unpack
 
-_NGRAMS_PER_SHARD = 1_000_000
-_BYTES_PER_COUNT = 8 * 1024 * 1024
+_HASHED = np.uint64(1 << 63)
 _SCORES = (
     "doc_id long, in_target boolean, n_tokens long, target_loss double, background_loss double"
 )
@@ -39,130 +41,99 @@ def cross_entropy_difference(
     order: int = 2,
     prior_strength: float = 1000.0,
     min_count: int = 2,
-    vocabulary_size: int = MAX_VOCABULARY,
+    broadcast_words: int = MAX_COMMON_WORDS,
 ) -> DataFrame:
     """One row per input row: both models' losses in bits per token, and their difference ``score``.
 
     The lower the score, the more like the target. ``in_target`` marks the target's rows; null is
     no.
 
-    The vocabulary is the words seen ``min_count`` times in the target, the most frequent
-    ``vocabulary_size`` if there are more. Every other word counts as one unknown word. Each order
-    is smoothed towards the one below as if by ``prior_strength`` observations (MacKay and Peto,
-    1995). A token is left out of the counts that predict it, so that being counted earns it
-    nothing.
+    The vocabulary is all words seen ``min_count`` times in the target, and every other word counts
+    as one unknown word. Up to ``broadcast_words`` of them are broadcast and the rest are looked up,
+    which changes the plan but no score. Each order is smoothed towards the one below as if by
+    ``prior_strength`` observations (MacKay and Peto, 1995). A token is left out of the counts that
+    predict it, so that being counted earns it nothing.
 
     The end of a text is a token too, and the only one of a null or empty text. Repeated rows count
     again. Without a target, all words are unknown and the scores tell only of length. Texts of
     any length count in full, a null ID is kept, other columns are ignored, and no rows give none.
     """
-    if not 2 <= order <= _MAX_ORDER or not 0 <= vocabulary_size <= MAX_VOCABULARY:
-        raise ValueError(f"order must be 2 or 3, and vocabulary_size at most {MAX_VOCABULARY}")
+    if order not in (2, 3):
+        raise ValueError("order must be 2 or 3")
     texts = documents.select(
         F.col("doc_id").cast("long"),
         F.coalesce(in_target, F.lit(False)).alias("in_target"),
         text_or_empty().alias("text"),
     )
-    words, unigrams = _vocabulary(texts, min_count, vocabulary_size)
-    # At 24 bytes per word, the two come to 48 MiB at most.
-    words, shared_unigrams = map(documents.sparkSession.sparkContext.broadcast, (words, unigrams))
-
-    schema = "doc_id long, in_target boolean, tokens binary"
-    encoded = texts.mapInArrow(partial(_encode, words=words), schema)
-    n_shards = int(unigrams[:, 1].sum()) * (order - 1) // _NGRAMS_PER_SHARD
-    report = partial(_report_ngrams, unigrams=shared_unigrams, order=order, prior=prior_strength)
-    merge = Merge(partial(np.add.reduceat, dtype=np.int64), np.dtype("2u4"), np.dtype("2i8"))
-    row_hash = F.xxhash64("doc_id", "tokens")
-    losses = map_with_totals(encoded, row_hash, n_shards, report, merge, _SCORES)
+    vocabulary = Vocabulary(texts, min_count, broadcast_words)
+    report = partial(
+        _report_ngrams,
+        token_counts=vocabulary.token_counts,
+        vocabulary_size=vocabulary.size,
+        order=order,
+        prior=prior_strength,
+    )
+    encoded, row_hash = vocabulary.encoded_texts(), F.xxhash64("doc_id", "tokens")
+    n_shards = vocabulary.n_tokens * (order - 1) // TOKENS_PER_SHARD
+    losses = map_with_totals(encoded, row_hash, n_shards, report, ADD_COUNTS, _SCORES)
     return losses.withColumn("score", F.col("target_loss") - F.col("background_loss"))
 
 
-def _vocabulary(texts: DataFrame, min_count: int, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The words' hashes, and every token's counts in the target and in the whole corpus."""
-    sums = [F.sum(name).alias(name) for name in ("target", "background")]
-    partial_counts = texts.mapInArrow(_count_words, "word long, target long, background long")
-    counts = stage(partial_counts.groupBy("word").agg(*sums))
-    frequent = counts.where(F.col("word").isNotNull() & (F.col("target") >= min_count))
-    if frequent.count() > size:
-        frequent = frequent.orderBy(F.desc("target"), "word").limit(size)
-    chosen = frequent.toArrow().sort_by([("target", "descending"), ("word", "ascending")])
-
-    unigrams = np.zeros((_FIRST_WORD + len(chosen), 2), np.int64)
-    unigrams[_FIRST_WORD:] = np.column_stack([chosen["target"], chosen["background"]])
-    for is_boundary, *totals in counts.groupBy(F.isnull("word")).agg(*sums).collect():
-        unigrams[_BOUNDARY if is_boundary else _UNKNOWN] = totals
-    unigrams[_UNKNOWN] -= unigrams[_FIRST_WORD:].sum(axis=0)
-    return chosen["word"].to_numpy(), unigrams
-
-
-def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    steps = [(words.hashes(), words.counts) for words in map(normalized_words, in_steps(texts))]
-    hashes, counts = map(np.concatenate, zip(*steps))
-    return hashes.view(np.int64), counts
-
+def _ngram_keys(
+    tokens: np.ndarray, rare_hashes: np.ndarray, ends: list[np.ndarray]
+) -> Iterator[np.ndarray]:
+    """For two words and more, the keys of the n-grams that have the given ``ends``.
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Partial counts per word. The null word stands for the ends of texts."""
-    for batch in batches:
-        for is_target in (True, False):
-            texts = batch["text"].filter(batch["in_target"].to_numpy(False) == is_target)
-            for step in in_steps(texts, _BYTES_PER_COUNT):
-                words, counts = np.unique(_word_hashes(step)[0], return_counts=True)
-                words = pa.concat_arrays([pa.array(words), pa.nulls(1, pa.int64())])
-                counts = np.append(counts, len(step))
-                names = ["word", "target", "background"]
-                yield pa.record_batch([words, counts * is_target, counts], names)
-
-
-def _encode(batches: Iterator[pa.RecordBatch], words: Broadcast) -> Iterator[pa.RecordBatch]:
-    """Each text as its tokens, between two boundaries."""
-    vocabulary = pd.Index(words.value)
-
-    def encode(texts: pa.Array) -> pa.Array:
-        hashes, counts = _word_hashes(texts)
-        tokens = (vocabulary.get_indexer(hashes) + _FIRST_WORD).astype(np.uint32)
-        edges = np.concatenate([offsets(counts), np.cumsum(counts)])
-        return pack(np.insert(tokens, edges, _BOUNDARY), counts + 2)
-
-    for batch in batches:
-        tokens = pa.concat_arrays([encode(step) for step in in_steps(batch["text"])])
-        yield batch.drop_columns("text").append_column("tokens", tokens)
-
-
-def _report_ngrams(shard: pa.Table, unigrams: Broadcast, order: int, prior: float) -> Report:
+    A key is its tokens side by side. No token is 0, so orders cannot be confused. A rare word has
+    no token of its own, so an n-gram with one is hashed, and marked by the top bit.
+    """
+    is_rare = tokens == RARE
+    symbols = tokens.astype(np.uint64)
+    symbols[is_rare] = rare_hashes
+    for n, end in enumerate(ends, start=2):
+        keys = sum(symbols[end - back] << TOKEN_BITS * back for back in range(n))
+        with_rare = np.flatnonzero(np.any([is_rare[end - back] for back in range(n)], axis=0))
+        hashes = np.full(len(with_rare), n, np.uint64)
+        for back in range(n):
+            hashes = scramble(scramble(hashes) + symbols[end[with_rare] - back])
+        keys[with_rare] = hashes | _HASHED
+        yield keys
+
+
+def _report_ngrams(
+    shard: pa.Table, token_counts: Broadcast, vocabulary_size: int, order: int, prior: float
+) -> Report:
     """The shard's n-grams of two words and more, with their counts in the target and in all."""
     tokens, lengths = unpack(shard["tokens"], np.uint32)
-    text, place = np.repeat(np.arange(len(shard)), lengths), ranges(0, lengths)
-    in_target = shard["in_target"].to_numpy()[text]
-    ngrams, keys, ends = tokens.astype(np.uint64), [], []
-    for back in range(1, order):
-        ngrams = ngrams | np.roll(tokens, back).astype(np.uint64) << _TOKEN_BITS * back
-        ends.append(np.flatnonzero(place >= back))
-        keys.append(ngrams[ends[-1]])
-    distinct, numbers = np.unique(np.concatenate(keys), return_inverse=True)
-    counted = (numbers[in_target[np.concatenate(ends)]], numbers)
-    counts = [np.bincount(part, minlength=len(distinct)).astype(np.uint32) for part in counted]
+    rare_words, _ = unpack(shard["rare_words"], RARE_WORD)
+    in_target = np.repeat(shard["in_target"].to_numpy(), lengths)
+    ends = [np.flatnonzero(ranges(0, lengths) >= back) for back in range(1, order)]
+    keys = np.concatenate(list(_ngram_keys(tokens, rare_words["hash"], ends)))
+    distinct, counts, numbers = count_keys(keys, in_target[np.concatenate(ends)])
     numbers = np.split(numbers, np.cumsum([len(part) for part in ends]))
 
-    def loss(word_counts: np.ndarray, ngram_counts: np.ndarray, own: np.ndarray) -> np.ndarray:
-        seen = word_counts[tokens] - own
-        chance = (seen + 1) / (word_counts.sum() - own + len(word_counts) - _BOUNDARY)
+    def loss(model: int, ngram_counts: np.ndarray, own: np.ndarray) -> np.ndarray:
+        word_counts = token_counts.value[:, model]
+        seen = word_counts[tokens]
+        seen[tokens == RARE] = rare_words["counts"][:, model]
+        seen -= own
+        chance = (seen + 1) / (word_counts.sum() - own + vocabulary_size)
         for end, number in zip(ends, numbers):
             context = seen[end - 1]
-            seen[end] = ngram_counts[number] - own[end]
+            seen[end] = ngram_counts[number, model] - own[end]
             chance[end] = (seen[end] + prior * chance[end]) / (context + prior)
-        return np.bincount(text[ends[0]], -np.log2(chance[ends[0]])) / (lengths - 1)
+        text = np.repeat(np.arange(len(shard)), lengths - 1)
+        return np.bincount(text, -np.log2(chance[ends[0]])) / (lengths - 1)
 
     def score(totals: np.ndarray) -> pa.Table:
-        in_corpus = np.ones_like(in_target)
         return pa.table(
             {
                 "doc_id": shard["doc_id"],
                 "in_target": shard["in_target"],
                 "n_tokens": lengths - 1,
-                "target_loss": loss(unigrams.value[:, 0], totals[:, 0], in_target),
-                "background_loss": loss(unigrams.value[:, 1], totals[:, 1], in_corpus),
+                "target_loss": loss(0, totals, in_target),
+                "background_loss": loss(1, totals, np.ones_like(in_target)),
             }
         )
 
-    return Report(distinct, np.column_stack(counts), score)
+    return Report(distinct, counts, score)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from samefirm.llm import jobs
 from samefirm.llm.cross_entropy import cross_entropy_difference
 from samefirm.llm.tables import LABELS
+from samefirm.llm.vocabulary import MAX_COMMON_WORDS, UNKNOWN, Vocabulary
 from tests.llm.corpus import documents, odd_rows, prose
 
 
@@ -42,16 +43,28 @@ def plain_losses(texts: list[str], in_target: list[bool], order: int, prior: flo
     return list(zip(losses(in_target), losses([True] * len(texts))))
 
 
-@pytest.mark.parametrize("order", [2, 3])
-def test_losses_equal_those_of_plainly_counted_models(spark, order):
+@pytest.mark.parametrize(
+    ("order", "broadcast_words"), [(2, MAX_COMMON_WORDS), (3, MAX_COMMON_WORDS), (2, 0), (3, 100)]
+)
+def test_losses_equal_those_of_plainly_counted_models(spark, order, broadcast_words):
     texts = ["", "an", *(prose(i % 45, 5 * (i % 45)) for i in range(60)), ""]
     corpus, in_target = documents(spark, list(enumerate(texts))), F.col("doc_id") % 3 == 0
-    scored = cross_entropy_difference(corpus, in_target, order, prior_strength=5).orderBy("doc_id")
+    scored = cross_entropy_difference(
+        corpus, in_target, order, prior_strength=5, broadcast_words=broadcast_words
+    ).orderBy("doc_id")
     expected = plain_losses(texts, [i % 3 == 0 for i in range(len(texts))], order, prior=5)
     for row, (target, background) in zip(scored.collect(), expected, strict=True):
         assert row[-3:] == pytest.approx((target, background, target - background))
 
 
+def test_the_vocabulary_outgrows_its_broadcast(spark):
+    text = "often " * 600 + " ".join(f"w{i} w{i} once{i}" for i in range(300))
+    texts = documents(spark, [(1, text)]).withColumn("in_target", F.lit(True))
+    vocabulary = Vocabulary(texts, min_count=2, max_common=10)
+    assert (vocabulary.size, vocabulary.n_tokens) == (301 + 2, 1500 + 1)
+    assert vocabulary.token_counts.value[UNKNOWN + 1 :].tolist() == [[600, 600]]
+
+
 def test_word_order_alone_marks_unseen_documents_as_like_the_target(spark):
     def text(i: int) -> str:
         cycle = [f"w{(i + step) % 12}" for step in range(30)]
@@ -64,7 +77,7 @@ def test_word_order_alone_marks_unseen_documents_as_like_the_target(spark):
 
 @pytest.mark.parametrize(("target", "size"), [("source = 'web'", 3), ("false", 1000)])
 def test_odd_rows_get_finite_scores(odd_documents, target, size):
-    scored = cross_entropy_difference(odd_documents, F.expr(target), vocabulary_size=size).collect()
+    scored = cross_entropy_difference(odd_documents, F.expr(target), broadcast_words=size).collect()
     assert Counter(row.doc_id for row in scored) == Counter(row[0] for row in odd_rows())
     assert all(math.isfinite(row.score) for row in scored)
     n_tokens = {row.doc_id: row.n_tokens for row in scored}
