@@ -21,13 +21,13 @@ from samefirm.llm.vocabulary import (
     ADD_COUNTS,
     MAX_COMMON_WORDS,
     RARE,
-    RARE_WORD,
     TOKEN_BITS,
     TOKENS_PER_SHARD,
     Vocabulary,
     count_keys,
+    unpack_texts,
 )
-from samefirm.llm.words import scramble, unpack
+from samefirm.llm.words import scramble
 
 _HASHED = np.uint64(1 << 63)
 _SCORES = (
@@ -73,7 +73,7 @@ def cross_entropy_difference(
         order=order,
         prior=prior_strength,
     )
-    encoded, row_hash = vocabulary.encoded_texts(), F.xxhash64("doc_id", "tokens")
+    encoded, row_hash = vocabulary.encoded_texts(), F.col("row_hash")
     n_shards = vocabulary.n_tokens * (order - 1) // TOKENS_PER_SHARD
     losses = map_with_totals(encoded, row_hash, n_shards, report, ADD_COUNTS, _SCORES)
     return losses.withColumn("score", F.col("target_loss") - F.col("background_loss"))
@@ -104,8 +104,7 @@ def _report_ngrams(
     shard: pa.Table, token_counts: Broadcast, vocabulary_size: int, order: int, prior: float
 ) -> Report:
     """The shard's n-grams of two words and more, with their counts in the target and in all."""
-    tokens, lengths = unpack(shard["tokens"], np.uint32)
-    rare_words, _ = unpack(shard["rare_words"], RARE_WORD)
+    tokens, lengths, rare_words = unpack_texts(shard)
     in_target = np.repeat(shard["in_target"].to_numpy(), lengths)
     ends = [np.flatnonzero(ranges(0, lengths) >= back) for back in range(1, order)]
     keys = np.concatenate(list(_ngram_keys(tokens, rare_words["hash"], ends)))

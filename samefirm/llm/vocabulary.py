@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from samefirm.functions.runs import offsets
 from samefirm.llm.shards import Merge, Report, map_with_totals
-from samefirm.llm.words import in_steps, normalized_words, pack
-from samefirm.sources.workspace import stage
+from samefirm.llm.words import in_steps, normalized_words, pack, unpack
+from samefirm.sources.workspace import release, stage
 
 TOKEN_BITS = 21
 BOUNDARY, RARE, UNKNOWN, _FIRST_COMMON = 1, 2, 3, 4
@@ -70,12 +70,29 @@ class Vocabulary:
         self.size, self.n_tokens = n_words + 2, int(totals[:, 1].sum())
 
     def encoded_texts(self) -> DataFrame:
-        """Each text as ``tokens`` between two boundaries, with a ``RARE_WORD`` per rare token."""
+        """Each text as ``tokens`` between two boundaries, with a ``RARE_WORD`` per rare token.
+
+        ``row_hash`` differs even between repeated rows. It is read back from storage, so a repeated
+        task cannot change it.
+        """
+        others = RARE if self._has_rare_words else UNKNOWN
+        encode = partial(_encode, common=self._common, others=others)
+        row_hash = F.xxhash64(F.monotonically_increasing_id())
+        encoded = stage(self._texts.mapInArrow(encode, _ENCODED).withColumn("row_hash", row_hash))
         if not self._has_rare_words:
-            return self._texts.mapInArrow(partial(_encode_alone, common=self._common), _ENCODED)
-        report = partial(_report_uncommon, common=self._common, min_count=self._min_count)
-        row_hash, n_shards = F.xxhash64("doc_id", "text"), self.n_tokens // TOKENS_PER_SHARD
-        return stage(map_with_totals(self._texts, row_hash, n_shards, report, ADD_COUNTS, _ENCODED))
+            return encoded
+        report = partial(_report_rare_words, min_count=self._min_count)
+        n_shards, schema = self.n_tokens // TOKENS_PER_SHARD, encoded.schema.toDDL()
+        counted = stage(
+            map_with_totals(encoded, F.col("row_hash"), n_shards, report, ADD_COUNTS, schema)
+        )
+        release(encoded)
+        return counted
+
+
+def unpack_texts(encoded: pa.Table) -> tuple[np.ndarray, ...]:
+    """The tokens of encoded texts end to end, how many each text has, and their rare words."""
+    return *unpack(encoded["tokens"], np.uint32), unpack(encoded["rare_words"], RARE_WORD)[0]
 
 
 def count_keys(keys: np.ndarray, in_target: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -106,46 +123,42 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.record_batch([words, counts * is_target, counts], names)
 
 
-def _encode_alone(batches: Iterator[pa.RecordBatch], common: Broadcast) -> Iterator[pa.RecordBatch]:
-    """Where the common words are the whole vocabulary, a task needs nothing else."""
-    numbering, none = pd.Index(common.value), np.empty(0, RARE_WORD)
+def _encode(
+    batches: Iterator[pa.RecordBatch], common: Broadcast, others: int
+) -> Iterator[pa.RecordBatch]:
+    """Words that are not common get the token ``others``. If that is rare, they await counts."""
+    numbering = pd.Index(common.value)
     for rows in batches:
-        for texts in in_steps(rows["text"], _BYTES_PER_COUNT // 8):
+        for texts in in_steps(rows["text"]):
             hashes, n_words = _word_hashes(texts)
-            tokens = numbering.get_indexer(hashes) + _FIRST_COMMON
-            yield from _encoded(rows[: len(texts)], n_words, tokens, none).to_batches()
+            numbers = numbering.get_indexer(hashes)
+            tokens = np.where(numbers < 0, others, numbers + _FIRST_COMMON)
+            rare_words = np.zeros(np.count_nonzero(tokens == RARE), RARE_WORD)
+            rare_words["hash"] = hashes[tokens == RARE]
+            tokens = np.insert(tokens, np.append(offsets(n_words), np.cumsum(n_words)), BOUNDARY)
+            own = {name: rows[name][: len(texts)] for name in ("doc_id", "in_target")}
+            yield pa.record_batch(own | _packed(tokens, n_words + 2, rare_words))
             rows = rows[len(texts) :]
 
 
-def _report_uncommon(shard: pa.Table, common: Broadcast, min_count: int) -> Report:
+def _report_rare_words(shard: pa.Table, min_count: int) -> Report:
     """The shard's words that are not common. Their totals tell the rare from the unknown."""
-    hashes, n_words = _word_hashes(shard["text"].combine_chunks())
-    tokens = pd.Index(common.value).get_indexer(hashes) + _FIRST_COMMON
-    places = np.flatnonzero(tokens == UNKNOWN)
-    in_target = np.repeat(shard["in_target"].to_numpy(), n_words)[places]
-    distinct, counts, numbers = count_keys(hashes[places].view(np.uint64), in_target)
-
-    def encode(totals: np.ndarray) -> pa.Table:
-        is_rare = totals[numbers, 0] >= min_count
-        tokens[places[is_rare]] = RARE
-        rare = np.empty(is_rare.sum(), RARE_WORD)
-        rare["hash"], rare["counts"] = distinct[numbers[is_rare]], totals[numbers[is_rare]]
-        return _encoded(shard, n_words, tokens, rare)
-
-    return Report(distinct, counts, encode)
-
-
-def _encoded(
-    rows: pa.Table | pa.RecordBatch, n_words: np.ndarray, tokens: np.ndarray, rare: np.ndarray
-) -> pa.Table:
-    ends = np.cumsum(n_words)
-    bounded = np.insert(tokens.astype(np.uint32), np.append(offsets(n_words), ends), BOUNDARY)
-    n_rare = np.diff(np.searchsorted(np.flatnonzero(tokens == RARE), ends), prepend=0)
-    return pa.table(
-        {
-            "doc_id": rows["doc_id"],
-            "in_target": rows["in_target"],
-            "tokens": pack(bounded, n_words + 2),
-            "rare_words": pack(rare, n_rare),
-        }
-    )
+    tokens, lengths, rare_words = unpack_texts(shard)
+    places = np.flatnonzero(tokens == RARE)
+    in_target = np.repeat(shard["in_target"].to_numpy(), lengths)[places]
+    distinct, counts, numbers = count_keys(rare_words["hash"], in_target)
+
+    def with_counts(totals: np.ndarray) -> pa.Table:
+        settled, counted = tokens.copy(), rare_words.copy()
+        counted["counts"] = totals[numbers]
+        is_known = counted["counts"][:, 0] >= min_count
+        settled[places[~is_known]] = UNKNOWN
+        columns = dict(zip(shard.column_names, shard.columns))
+        return pa.table(columns | _packed(settled, lengths, counted[is_known])).drop("shard")
+
+    return Report(distinct, counts, with_counts)
+
+
+def _packed(tokens: np.ndarray, lengths: np.ndarray, rare_words: np.ndarray) -> dict[str, pa.Array]:
+    n_rare = np.diff(np.searchsorted(np.flatnonzero(tokens == RARE), np.cumsum(lengths)), prepend=0)
+    return {"tokens": pack(np.uint32(tokens), lengths), "rare_words": pack(rare_words, n_rare)}

@@ -65,6 +65,12 @@ def test_the_vocabulary_outgrows_its_broadcast(spark):
     assert vocabulary.token_counts.value[UNKNOWN + 1 :].tolist() == [[600, 600]]
 
 
+def test_repeated_rows_do_not_share_a_shard(spark):
+    texts = documents(spark, [(None, "the same again")] * 50).withColumn("in_target", F.lit(True))
+    encoded = Vocabulary(texts, min_count=2).encoded_texts()
+    assert len({row.row_hash for row in encoded.collect()}) == 50
+
+
 def test_word_order_alone_marks_unseen_documents_as_like_the_target(spark):
     def text(i: int) -> str:
         cycle = [f"w{(i + step) % 12}" for step in range(30)]
