@@ -60,9 +60,8 @@ def _deal(texts: DataFrame, window: int, anchor: int, stretch: int) -> DataFrame
     n_bytes = texts.agg(F.sum(F.length("bytes"))).first()[0] or 0
     n_shards = 2 * n_bytes // (window - anchor + 2) // _ANCHORS_PER_SHARD
     report = partial(_report_anchors, window=window, anchor=anchor, stretch=stretch)
-    merge = Merge(_choose_homes, np.dtype(np.uint64), np.dtype(np.uint64))
     schema = "home long, id_order long, text_hash long, start long, bytes binary"
-    return map_with_totals(texts, F.col("name"), n_shards, report, merge, schema)
+    return map_with_totals(texts, F.col("name"), n_shards, report, Merge(_choose_homes), schema)
 
 
 def _report_anchors(shard: pa.Table, window: int, anchor: int, stretch: int) -> Report:

@@ -13,7 +13,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from samefirm.llm.words import pack, run_starts, scramble, unpack
+from samefirm.llm.number_codes import HASHES, Code
+from samefirm.llm.words import run_starts, scramble
 
 # A task handles its groups one after the other, so fewer tasks need no more memory.
 _MAX_TASKS = 100_000
@@ -28,11 +29,15 @@ class Report(NamedTuple):
 
 
 class Merge(NamedTuple):
-    """``function`` maps values sorted by key, and each key's first position, to a total per key."""
+    """``function`` maps values sorted by key, and each key's first position, to a total per key.
+
+    The codes say in which form keys, values and totals are shuffled.
+    """
 
     function: Callable[[np.ndarray, np.ndarray], np.ndarray]
-    value_type: np.dtype
-    total_type: np.dtype
+    keys: Code = HASHES
+    values: Code = HASHES
+    totals: Code = HASHES
 
 
 def grouped(rows: DataFrame, n_groups: int, *keys: str, per_task: int = 4) -> GroupedData:
@@ -71,25 +76,25 @@ def map_with_totals(
             {
                 "shard": pa.repeat(shard["shard"][0], len(starts)),
                 "bucket": buckets[starts].astype(np.int64),
-                "keys": pack(keys[order], counts),
-                "values": pack(values.take(order, axis=0), counts),
+                "keys": merge.keys.pack(keys[order], counts),
+                "values": merge.values.pack(values.take(order, axis=0), counts),
             }
         )
 
     def answer(bucket: pa.Table) -> pa.Table:
-        keys, counts = unpack(bucket["keys"], np.uint64)
+        keys, counts = merge.keys.unpack(bucket["keys"])
         order = np.argsort(keys)
         starts = run_starts(keys[order])
-        values, _ = unpack(bucket["values"], merge.value_type)
+        values, _ = merge.values.unpack(bucket["values"])
         totals = merge.function(values.take(order, axis=0), starts)
         key_number = np.empty_like(order)
         key_number[order] = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(keys)))
-        answers = pack(totals.take(key_number, axis=0), counts)
+        answers = merge.totals.pack(totals.take(key_number, axis=0), counts)
         return bucket.select(["shard", "bucket"]).append_column("totals", answers)
 
     def finish(shard: pa.Table, answers: pa.Table) -> pa.Table:
         keys, _, make_rows = report(shard)
-        received, _ = unpack(answers.sort_by("bucket")["totals"], merge.total_type)
+        received, _ = merge.totals.unpack(answers.sort_by("bucket")["totals"])
         position = np.empty(len(keys), np.int64)
         position[by_bucket(keys)[0]] = np.arange(len(keys))
         return make_rows(received.take(position, axis=0))

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from samefirm.functions.runs import offsets
+from samefirm.llm.number_codes import RISING, SMALL, SMALL_PAIRS
 from samefirm.llm.shards import Merge, Report, map_with_totals
 from samefirm.llm.words import in_steps, normalized_words, pack, unpack
 from samefirm.sources.workspace import release, stage
@@ -26,7 +27,7 @@ MAX_COMMON_WORDS = (1 << TOKEN_BITS) - _FIRST_COMMON
 TOKENS_PER_SHARD = 1_000_000
 
 # Counts come in twos: in the target, and in the whole corpus.
-ADD_COUNTS = Merge(partial(np.add.reduceat, dtype=np.int64), np.dtype("2u4"), np.dtype("2i8"))
+ADD_COUNTS = Merge(np.add.reduceat, keys=RISING, values=SMALL_PAIRS, totals=SMALL_PAIRS)
 RARE_WORD = np.dtype([("hash", "u8"), ("counts", "2i8")])
 
 _BYTES_PER_COUNT = 8 * 1024 * 1024
@@ -58,7 +59,8 @@ class Vocabulary:
         # No more than max_common words can each make up more than this share of the tokens.
         most_if_rare = n_known_tokens // (max_common + 1) if self._has_rare_words else 0
         common = counts.where((F.col("kind") == RARE) & (F.col("background") > most_if_rare))
-        common = common.toArrow().sort_by([("background", "descending"), ("word", "ascending")])
+        commonest_first = [("background", "descending"), ("word", "ascending")]
+        common = common.drop("kind").toArrow().sort_by(commonest_first)
         common_counts = np.column_stack([common["target"], common["background"]])
         token_counts = np.vstack([totals[:, :2], common_counts])
         token_counts[RARE] -= common_counts.sum(axis=0)
@@ -92,7 +94,7 @@ class Vocabulary:
 
 def unpack_texts(encoded: pa.Table) -> tuple[np.ndarray, ...]:
     """The tokens of encoded texts end to end, how many each text has, and their rare words."""
-    return *unpack(encoded["tokens"], np.uint32), unpack(encoded["rare_words"], RARE_WORD)[0]
+    return *SMALL.unpack(encoded["tokens"]), unpack(encoded["rare_words"], RARE_WORD)[0]
 
 
 def count_keys(keys: np.ndarray, in_target: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -161,4 +163,4 @@ def _report_rare_words(shard: pa.Table, min_count: int) -> Report:
 
 def _packed(tokens: np.ndarray, lengths: np.ndarray, rare_words: np.ndarray) -> dict[str, pa.Array]:
     n_rare = np.diff(np.searchsorted(np.flatnonzero(tokens == RARE), np.cumsum(lengths)), prepend=0)
-    return {"tokens": pack(np.uint32(tokens), lengths), "rare_words": pack(rare_words, n_rare)}
+    return {"tokens": SMALL.pack(tokens, lengths), "rare_words": pack(rare_words, n_rare)}
