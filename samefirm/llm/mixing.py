@@ -10,18 +10,21 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from samefirm.llm.cube_method import fly, land
 from samefirm.llm.shards import grouped
 from samefirm.llm.tables import IDENTITY, identity, whole_rows
 from samefirm.llm.text_statistics import word_count
+from samefirm.llm.twins import Twins
 from samefirm.operators.ranking import number_rows
 from samefirm.sources.workspace import Lookup, stage
 
 SourceWeights = Mapping[str | None, float] | Sequence[float]
 
+_UNIT_KEY = [*IDENTITY, "origin"]
+
 
 def plan_mixture(
     documents: DataFrame,
@@ -54,8 +57,8 @@ def plan_mixture(
     targets = Lookup(_with_targets(sources, share, max_epochs))
 
     rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
-    draw = F.xxhash64(*IDENTITY, F.lit(seed))
-    units = targets.join_to(units, "origin").withColumns(
+    draw = F.xxhash64(*IDENTITY, "twin", F.lit(seed))
+    units = targets.join_to(Twins(units, _UNIT_KEY).numbered(units), "origin").withColumns(
         {"copies": F.floor(rate), "chance": rate - F.floor(rate), "draw": draw}
     )
     n_units, largest = targets.rows.agg(F.sum("n_units"), F.max("n_units")).first()
@@ -68,15 +71,12 @@ def plan_mixture(
 
 def apply_mixture(documents: DataFrame, plan: DataFrame) -> DataFrame:
     """Each row of the documents, with all its columns, as often as their ``plan_mixture`` says."""
-    key = [*IDENTITY, "origin"]
     rows = whole_rows(documents).withColumn("origin", F.struct("row.source"))
     # Rows that share a key are numbered on both sides, so that each meets one row of the plan.
-    rows, plan = (
-        side.withColumn("twin", F.row_number().over(Window.partitionBy(key).orderBy(key)))
-        for side in (rows, plan.select(*key, "copies").where("copies > 0"))
-    )
+    taken = plan.select(*_UNIT_KEY, "copies").where("copies > 0")
+    rows, taken = map(Twins(plan, _UNIT_KEY).numbered, (rows, taken))
     repeated = F.explode(F.sequence(F.lit(1), "copies"))
-    return rows.join(plan, [*key, "twin"]).select("row", repeated).select("row.*")
+    return rows.join(taken, [*_UNIT_KEY, "twin"]).select("row", repeated).select("row.*")
 
 
 def _with_weights(sources: DataFrame, weights: SourceWeights) -> DataFrame:

@@ -16,6 +16,7 @@ from samefirm.llm.passages import PLACE, deal_passages
 from samefirm.llm.shards import grouped
 from samefirm.llm.suffix_array import EnhancedSuffixArray
 from samefirm.llm.tables import IDENTITY, identity, text_or_empty, whole_rows
+from samefirm.llm.twins import Twins
 from samefirm.llm.words import unpack
 from samefirm.session import setting
 from samefirm.sources.workspace import stage, stage_alone
@@ -109,7 +110,7 @@ def _passages(documents: DataFrame, min_bytes: int, max_home_bytes: int) -> Data
         raise ValueError("min_bytes must be at least 2")
     text = text_or_empty().cast("binary").alias("bytes")
     texts = documents.select(*identity(), F.expr("0L AS start"), text)
-    return deal_passages(texts, min_bytes, max_home_bytes)
+    return deal_passages(Twins(texts, IDENTITY).thinned(texts), min_bytes, max_home_bytes)
 
 
 def _scan(passages: DataFrame, read: _Reader, schema: str) -> DataFrame:

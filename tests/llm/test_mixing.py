@@ -6,7 +6,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from samefirm.llm import jobs
+from samefirm.llm import jobs, mixing
 from samefirm.llm.cube_method import fly, land
 from samefirm.llm.mixing import apply_mixture, plan_mixture
 from samefirm.llm.tables import read_documents
@@ -70,6 +70,22 @@ def test_a_source_split_over_many_flights_is_balanced_in_any_layout(spark, witho
     assert rows(plan(corpus.repartition(7))) == rows(first)
 
 
+def test_a_much_repeated_row_is_split_over_flights_like_any_others(spark, monkeypatch):
+    def fly_few(sizes, chances, random):
+        if len(sizes) > 100:
+            raise MemoryError(f"{len(sizes)} units in one flight")
+        return fly(sizes, chances, random)
+
+    monkeypatch.setattr(mixing, "fly", fly_few)
+    repeated = [(None, "page not found", "en", "web")] * 400
+    corpus = documents(spark, repeated + [(i, "w w w", "en", "books") for i in range(200)])
+    plan, replanned = (
+        plan_mixture(table, [1], units_per_flight=32) for table in (corpus, corpus.repartition(5))
+    )
+    assert rows(plan) == rows(replanned)
+    assert rows(apply_mixture(corpus, plan), "source") == {("web",): 300, ("books",): 300}
+
+
 def test_odd_rows_come_out_whole_and_as_often_as_planned(odd_documents):
     plan = plan_mixture(odd_documents, [5, 2, 1], share=0.05)
     mixed, planned = rows(apply_mixture(odd_documents, plan)), plan.collect()

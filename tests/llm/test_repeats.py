@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from samefirm.llm import jobs
+from samefirm.llm import jobs, passages
 from samefirm.llm.repeats import MAX_HOME_BYTES, cut_repeats, remove_repeats, repeat_groups
 from samefirm.llm.suffix_array import EnhancedSuffixArray
 from samefirm.llm.tables import read_documents
@@ -84,6 +84,19 @@ def test_odd_rows_are_cut(odd_documents, without_broadcasts):
     assert found_cuts(cut_repeats(odd_documents)) == plain_cuts(odd_rows(), 100)
 
 
+def test_a_much_repeated_row_is_searched_once_and_cut_everywhere(spark, monkeypatch):
+    report_anchors = passages._report_anchors
+
+    def report_few(shard, **sizes):
+        if len(shard) > 20:
+            raise MemoryError(f"{len(shard)} texts in one shard")
+        return report_anchors(shard, **sizes)
+
+    monkeypatch.setattr(passages, "_report_anchors", report_few)
+    corpus = [(1, prose(1, 60)), *[(None, prose(2, 40) + prose(1, 60))] * 200]
+    assert found_cuts(cut_repeats(documents(spark, corpus))) == plain_cuts(corpus, 100)
+
+
 def test_a_group_lists_every_occurrence_of_its_whole_repeat(spark):
     passage, copied = prose(1, 60), prose(2, 50)
     texts = [f"A{passage}B", f"CC{passage}D{passage}", passage, copied, copied, prose(3, 50), None]
