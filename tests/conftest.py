@@ -4,6 +4,7 @@ from pathlib import Path
 import hypothesis
 import pytest
 
+from samefirm.operators import skew
 from samefirm.session import get_session, setting
 from samefirm.sources import workspace
 from tests import made_up
@@ -53,7 +54,8 @@ def empty_dir(tmp_path_factory):
 
 @pytest.fixture
 def without_broadcasts(spark, monkeypatch):
-    """Make every table count as too large to broadcast."""
+    """Make every table count as too large to broadcast, and a key of three rows as hot."""
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", 2)
     monkeypatch.setattr(workspace, "MAX_BROADCAST_BYTES", 0)
     with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
         yield
