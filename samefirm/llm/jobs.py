@@ -17,6 +17,7 @@ from samefirm.llm.simhash import near_duplicate_groups
 from samefirm.llm.tables import EMBEDDINGS, IDENTITY, LABELS, read_documents
 from samefirm.llm.tokenizing import cut_into_pieces
 from samefirm.llm.toxicity import fit_toxicity, toxicity_score
+from samefirm.operators.skew import skewed_join
 from samefirm.sources.workspace import Lookup
 
 MIN_TOXICITY = 0.5
@@ -79,7 +80,7 @@ def cut_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_cross_entropy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score how much each document reads like those labelled as good, against the whole corpus."""
     good = _labels(spark, data_dir, "quality").where("label = 1").distinct()
-    documents = Lookup(good).join_to(read_documents(spark, data_dir), "doc_id", "left")
+    documents = skewed_join(read_documents(spark, data_dir), Lookup(good), ["doc_id"], "left")
     return cross_entropy_difference(documents, in_target=F.col("label") == 1)
 
 

@@ -19,6 +19,7 @@ from samefirm.llm.tables import IDENTITY, identity, whole_rows
 from samefirm.llm.text_statistics import word_count
 from samefirm.llm.twins import Twins
 from samefirm.operators.ranking import number_rows
+from samefirm.operators.skew import HotKeys
 from samefirm.sources.workspace import Lookup, stage
 
 SourceWeights = Mapping[str | None, float] | Sequence[float]
@@ -58,7 +59,8 @@ def plan_mixture(
 
     rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
     draw = F.xxhash64(*IDENTITY, "twin", F.lit(seed))
-    units = targets.join_to(Twins(units, _UNIT_KEY).numbered(units), "origin").withColumns(
+    numbered = Twins(units, _UNIT_KEY).numbered(units)
+    units = HotKeys(units, ["origin"]).join(numbered, targets).withColumns(
         {"copies": F.floor(rate), "chance": rate - F.floor(rate), "draw": draw}
     )
     n_units, largest = targets.rows.agg(F.sum("n_units"), F.max("n_units")).first()

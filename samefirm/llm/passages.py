@@ -19,6 +19,7 @@ from samefirm.functions.runs import offsets, ranges
 from samefirm.llm.shards import Merge, Report, map_with_totals
 from samefirm.llm.tables import IDENTITY
 from samefirm.llm.words import run_starts, scramble, unpack
+from samefirm.operators.skew import HotKeys
 from samefirm.sources.workspace import Lookup, stage
 
 PLACE = [*IDENTITY, "start"]
@@ -50,8 +51,9 @@ def deal_passages(texts: DataFrame, window: int, max_home_bytes: int) -> DataFra
     crowded = Lookup(loads.where(F.col("load") > max_home_bytes))
     if crowded.rows.isEmpty():
         return passages
-    again = _deal(crowded.join_to(passages, "home", "left_semi"), window, window, _FINE_STRETCH)
-    return crowded.join_to(passages, "home", "left_anti").unionByName(stage(again))
+    hot = HotKeys(passages, ["home"])
+    settled, moving = (hot.join(passages, crowded, how) for how in ("left_anti", "left_semi"))
+    return settled.unionByName(stage(_deal(moving, window, window, _FINE_STRETCH)))
 
 
 def _deal(texts: DataFrame, window: int, anchor: int, stretch: int) -> DataFrame:

@@ -18,8 +18,9 @@ from samefirm.llm.suffix_array import EnhancedSuffixArray
 from samefirm.llm.tables import IDENTITY, identity, text_or_empty, whole_rows
 from samefirm.llm.twins import Twins
 from samefirm.llm.words import unpack
+from samefirm.operators.skew import skewed_join
 from samefirm.session import setting
-from samefirm.sources.workspace import stage, stage_alone
+from samefirm.sources.workspace import Lookup, stage, stage_alone
 
 MAX_HOME_BYTES = 512 * 1024
 
@@ -65,7 +66,7 @@ def repeat_groups(
     passages = passages.withColumn("digest", F.unhex(F.sha2("bytes", 256)))
     schema = "repeat_id string, length long, digest binary, offset long"
     return (
-        passages.join(stage(_scan(passages, occurrences, schema)), "digest")
+        skewed_join(passages, Lookup(_scan(passages, occurrences, schema)), ["digest"])
         .join(documents.select("doc_id", *identity()).distinct(), IDENTITY)
         .selectExpr("repeat_id", "length", "doc_id", "start + offset AS start")
     )
@@ -140,7 +141,7 @@ def _with_cuts(documents: DataFrame, min_bytes: int, max_home_bytes: int) -> Dat
     # The search shuffles the corpus, and so does the join. Only one of them need take up disk.
     with setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
         spans = stage_alone(spark, lambda: _later_spans(documents, min_bytes, max_home_bytes))
-    marked = whole_rows(documents).join(spans, IDENTITY, "left")
+    marked = skewed_join(whole_rows(documents), Lookup(spans), IDENTITY, "left")
     return marked.select("row", F.coalesce("spans", F.array().cast(_SPANS)).alias("spans"))
 
 

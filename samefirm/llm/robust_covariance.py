@@ -17,6 +17,7 @@ from itertools import combinations_with_replacement
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from samefirm.operators.skew import HotKeys
 from samefirm.sources.workspace import Lookup
 
 # Coordinates are rounded to this many steps per unit. Their sums are then whole numbers, which come
@@ -64,6 +65,7 @@ class RobustCovariance:
         self._group, self._features, self._support = group, features, support
         self._axes = range(len(features))
         self._entries = list(combinations_with_replacement(self._axes, 2))
+        self._large_groups = HotKeys(points, [group])
         points = self._on_grid(points.select(group, *features))
         self.estimates = self._reweight(points, self._concentrate(points))
 
@@ -173,5 +175,5 @@ class RobustCovariance:
             f"{-1 if i == j else -2} * a{i}_{j} * (x{i} - centre{i}) * (x{j} - centre{j})"
             for i, j in self._entries
         )
-        joined = estimates.join_to(points, self._group, how)
+        joined = self._large_groups.join(points, estimates, how)
         return joined.withColumn("distance", F.expr(" + ".join(terms)))

@@ -15,6 +15,7 @@ from samefirm.llm.trie_join import hamming_links
 from samefirm.llm.words import is_not_space, per_text, spaced_words
 from samefirm.operators.components import connected_components
 from samefirm.operators.ranking import first_rows
+from samefirm.operators.skew import skewed_join
 from samefirm.sources.workspace import Lookup, stage
 
 HASH_SEED = 42
@@ -98,6 +99,6 @@ def _members(documents: DataFrame, shingle_words: int, max_bits: int) -> DataFra
         .select("fingerprint", "first", F.coalesce("component", "fingerprint").alias("component"))
     )
     firsts = Lookup(in_company.groupBy("component").agg(F.min("first").alias("first")))
-    by_fingerprint = Lookup(firsts.join_to(in_company.drop("first"), "component").drop("component"))
-    joined = by_fingerprint.join_to(members, "fingerprint", "left")
+    by_fingerprint = skewed_join(in_company.drop("first"), firsts, ["component"]).drop("component")
+    joined = skewed_join(members, Lookup(by_fingerprint), ["fingerprint"], "left")
     return joined.withColumn("first", F.coalesce("first", itself))

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from samefirm.llm.shards import grouped
+from samefirm.operators.skew import HotKeys
 from samefirm.sources.workspace import Lookup, stage
 
 _LEAVES_PER_SUBTREE = 1024
@@ -48,13 +49,13 @@ def hamming_links(fingerprints: DataFrame, max_bits: int, max_leaves: int = 65_5
         placed = leaves.withColumn("node", F.least(_above(own, depth), _above(other, depth)))
         sizes = placed.groupBy(_NODE_PAIR).count()
         crowded = Lookup(sizes.where(F.col("count") > max_leaves))
-        small = crowded.join_to(placed, _NODE_PAIR, "left_anti")
+        hot = HotKeys(placed, _NODE_PAIR)
+        small, large = (hot.join(placed, crowded, how) for how in ("left_anti", "left_semi"))
         found.append(_walk_in_tasks(small, n_subtrees * len(turns), depth, max_bits))
         if crowded.rows.isEmpty():
             break
         levels = min(_LEVELS_PER_SHUFFLE, 64 - depth)
         depth += levels
-        large = crowded.join_to(placed, _NODE_PAIR, "left_semi")
         leaves = stage(_descend(large, depth, levels, max_bits))
 
     turned_back = (_rotated(end, "-turn").alias(end) for end in ("source", "target"))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from samefirm.operators.ranking import number_rows
+from samefirm.operators.skew import HotKeys
 from samefirm.sources.workspace import Lookup, stage
 
 # So many rows of one key may meet in a task.
@@ -20,7 +21,7 @@ class Twins:
     def __init__(self, rows: DataFrame, key: list[str]):
         counts = rows.groupBy(key).count()
         self._key, self._crowded = key, Lookup(counts.where(F.col("count") > FEW_TWINS).select(key))
-        self._are_few = self._crowded.rows.isEmpty()
+        self._are_few, self._hot = self._crowded.rows.isEmpty(), HotKeys(rows, key)
 
     def thinned(self, rows: DataFrame) -> DataFrame:
         """The rows, without the exact repeats among those of crowded keys."""
@@ -41,4 +42,4 @@ class Twins:
         return few.withColumn("twin", twin).unionByName(many.drop("_place"))
 
     def _split(self, rows: DataFrame) -> list[DataFrame]:
-        return [self._crowded.join_to(rows, self._key, how) for how in ("left_anti", "left_semi")]
+        return [self._hot.join(rows, self._crowded, how) for how in ("left_anti", "left_semi")]
