@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from samefirm.operators.cells import IS_LEFT, Cells, whole_cells
+from samefirm.operators.skew import skewed_join
 from samefirm.sources.checks import require_same_columns
 from samefirm.sources.workspace import Lookup, stage
 
@@ -145,7 +146,7 @@ def expand_to_copies(
     pairs: DataFrame, left: DataFrame, left_key: str, right: DataFrame, right_key: str
 ) -> DataFrame:
     """Turn pairs of keys into pairs of all the records that have those keys, and drop the keys."""
-    with_left = stage(Lookup(pairs).join_to(left, left_key).drop(left_key))
+    with_left = stage(skewed_join(left, Lookup(pairs), [left_key]).drop(left_key))
     return block_join(with_left, right, [right_key]).drop(right_key)
 
 

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from samefirm.operators.skew import skewed_join
 from samefirm.sources.workspace import Lookup, release, stage
 
 # The more edges a task sees at once, the fewer passes are needed.
@@ -57,7 +58,7 @@ def thin_edges(edges: DataFrame) -> DataFrame:
 
 
 def _relabel(rows: DataFrame, column: str, labels: Lookup) -> DataFrame:
-    joined = labels.join_to(rows, F.col(column) == F.col("node"), "left")
+    joined = skewed_join(rows, labels.renamed("node", column), [column], "left")
     return joined.withColumn(column, F.coalesce("component", column)).select(*rows.columns)
 
 

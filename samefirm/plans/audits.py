@@ -7,6 +7,7 @@ from samefirm.operators.block_scores import score_blocks
 from samefirm.operators.cleaning import CLEAN_COLUMNS
 from samefirm.operators.ranking import first_rows
 from samefirm.operators.search import best_pairs, pairs_within
+from samefirm.operators.skew import skewed_join
 from samefirm.operators.spec import points_needed, scores_sum
 from samefirm.plans import companies
 from samefirm.plans.companies import COMPANY_MATCH, DEFAULT_CUTOFF, PAIR_KEY
@@ -88,7 +89,7 @@ def duplicate_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .where("group_size > 1")
     )
-    return groups.join_to(accounts, identity).select("account_id", "survivor_id", "group_size")
+    return skewed_join(accounts, groups, identity).select("account_id", "survivor_id", "group_size")
 
 
 def unmatched_clients(
@@ -98,7 +99,7 @@ def unmatched_clients(
     accounts, clients = companies.read_sources(spark, data_dir)
     referred = Lookup(accounts.selectExpr("client_ref AS client_id").distinct())
     orphans, profiles = stage_all(
-        companies.usable_clients(referred.join_to(clients, "client_id", "left_anti")),
+        companies.usable_clients(skewed_join(clients, referred, ["client_id"], "left_anti")),
         companies.usable_accounts(accounts).groupBy(*CLEAN_COLUMNS).count(),
     )
     per_state = Lookup(profiles.groupBy("state_clean").agg(F.sum("count").alias("n_candidates")))

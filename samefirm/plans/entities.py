@@ -9,6 +9,7 @@ from samefirm.functions.hashing import fingerprint
 from samefirm.operators.cleaning import CLEAN_COLUMNS
 from samefirm.operators.components import connected_components, thin_edges
 from samefirm.operators.search import pairs_reaching
+from samefirm.operators.skew import HotKeys, skewed_join
 from samefirm.operators.spec import points_needed
 from samefirm.plans import companies
 from samefirm.plans.companies import COMPANY_MATCH, DEFAULT_CUTOFF
@@ -56,21 +57,25 @@ def connect(records: DataFrame, matches: DataFrame, columns: Sequence[str]) -> D
     edges, shared_ids = concurrently(
         records.sparkSession, lambda: stage(thin_edges(matches)), lambda: _shared_ids(records)
     )
-    matched = Lookup(edges.selectExpr("explode(array(source, target)) AS matched").distinct())
-    anchored = matched.join_to(
-        shared_ids.left_join_to(records, "business_id"), F.expr("profile = matched"), "left"
-    ).withColumn("node", F.coalesce("id_node", "matched"))
+    ends = edges.selectExpr("explode(array(source, target)) AS profile", "true AS has_match")
+    with_ids = skewed_join(records, shared_ids, ["business_id"], "left")
+    anchored = (
+        HotKeys(records, ["profile"])
+        .join(with_ids, Lookup(ends.distinct()), "left")
+        .withColumn("matched", F.when(F.col("has_match"), F.col("profile")))
+        .withColumn("node", F.coalesce("id_node", "matched"))
+    )
 
     bridges = anchored.select("id_node", "matched").dropna()
     components = connected_components(edges.union(bridges))
     component = F.coalesce("component", "node").alias("component")
-    placed = stage(components.left_join_to(anchored, "node").select(*columns, component))
+    placed = stage(skewed_join(anchored, components, ["node"], "left").select(*columns, component))
     clusters = Lookup(
         placed.dropna(subset="component")
         .groupBy("component")
         .agg(F.min("client_key").alias("cluster_key"), F.count("*").alias("cluster_size"))
     )
-    return clusters.left_join_to(placed, "component").select(
+    return skewed_join(placed, clusters, ["component"], "left").select(
         *columns,
         F.coalesce("cluster_key", "client_key").alias("cluster_key"),
         F.coalesce("cluster_size", F.lit(1)).alias("cluster_size"),
@@ -136,13 +141,14 @@ def cluster_quality(
     alone = F.when(F.isnull("cluster_key"), F.col("record_id")).alias("alone")
     linked_ids = _shared_ids(records.withColumnRenamed("true_id", "business_id"))
     parts = stage(
-        linked_ids.join_to(clustered, F.expr("true_id = business_id"))
+        skewed_join(clustered, linked_ids.renamed("business_id", "true_id"), ["true_id"])
+        .withColumnRenamed("true_id", "business_id")
         .groupBy("business_id", F.struct("cluster_key", alone).alias("cluster"))
         .agg(F.count("*").alias("n"))
     )
     sizes = Lookup(parts.groupBy("cluster").agg(F.sum("n").alias("n_in_cluster")))
     return (
-        sizes.join_to(parts, "cluster")
+        skewed_join(parts, sizes, ["cluster"])
         .groupBy("business_id")
         .agg(
             F.sum("n").alias("n_records"),

@@ -15,6 +15,7 @@ from samefirm.operators.blocking import block_join, block_sizes
 from samefirm.operators.cleaning import CLEAN_COLUMNS
 from samefirm.operators.sampling import sample_rows, stratified_split
 from samefirm.operators.search import best_pairs, best_totals, keep_best, pairs_reaching
+from samefirm.operators.skew import skewed_join
 from samefirm.operators.spec import MatchSpec, points_needed, scores_sum
 from samefirm.plans import companies
 from samefirm.plans.companies import COMPANY_MATCH, DEFAULT_CUTOFF, PAIR_KEY
@@ -34,8 +35,8 @@ def linked_sides(accounts: DataFrame, clients: DataFrame) -> list[DataFrame]:
     )
     shared = Lookup(ids.where("n_left > 0 AND n_right > 0").select("id"))
     return [
-        shared.join_to(accounts, F.expr("client_ref = id"), "left_semi"),
-        shared.join_to(clients, F.expr("client_id = id"), "left_semi"),
+        skewed_join(accounts, shared.renamed("id", "client_ref"), ["client_ref"], "left_semi"),
+        skewed_join(clients, shared.renamed("id", "client_id"), ["client_id"], "left_semi"),
     ]
 
 
@@ -66,7 +67,7 @@ def points_beside_best(
     Those are searched for first and put on the account records, so no pair is ever shuffled.
     """
     best = Lookup(best_totals(accounts, clients, spec, "client_ref"))
-    return with_label(score_blocks(best.join_to(accounts, "client_ref"), clients, spec))
+    return with_label(score_blocks(skewed_join(accounts, best, ["client_ref"]), clients, spec))
 
 
 def _counted_sides(accounts: DataFrame, clients: DataFrame) -> list[DataFrame]:

@@ -15,6 +15,7 @@ from samefirm.operators.cleaning import (
 from samefirm.operators.ranking import first_rows
 from samefirm.operators.scoring import POINTS_PER_FIELD
 from samefirm.operators.search import best_pairs
+from samefirm.operators.skew import skewed_join
 from samefirm.operators.spec import points_needed, scores_sum
 from samefirm.plans import companies, labeled
 from samefirm.plans.companies import COMPANY_MATCH, DEFAULT_CUTOFF, PAIR_KEY
@@ -150,7 +151,7 @@ def backfill_client_refs(
     """
     accounts, clients = companies.read_sources(spark, data_dir)
     known_ids = Lookup(clients.selectExpr("client_id AS client_ref", "true AS is_known").distinct())
-    checked = known_ids.left_join_to(accounts, "client_ref")
+    checked = skewed_join(accounts, known_ids, ["client_ref"], "left")
     dangling = companies.usable_accounts(checked.where("is_known IS NULL"))
     profiles = (
         companies.usable_clients(clients)

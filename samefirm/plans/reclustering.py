@@ -8,6 +8,7 @@ turns wrong. It only stops counting while no record has one of its profiles.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from samefirm.operators.skew import HotKeys, skewed_join
 from samefirm.plans import companies, entities, feeds
 from samefirm.plans.companies import DEFAULT_CUTOFF
 from samefirm.sources import tables
@@ -89,11 +90,11 @@ def _affected(
         "business_id": Lookup(arrived.select("business_id").distinct()),
     }
     by_key, by_match, by_id = (
-        values.join_to(before, column, "left_semi").select(_firm())
+        skewed_join(before, values, [column], "left_semi").select(_firm())
         for column, values in clues.items()
     )
     firms = Lookup(by_key.union(by_match).union(by_id).distinct())
-    return firms.join_to(before.select("*", _firm()), "firm", "left_semi").drop("firm")
+    return skewed_join(before.select("*", _firm()), firms, ["firm"], "left_semi").drop("firm")
 
 
 def _firm() -> Column:
@@ -118,7 +119,7 @@ def _report(before: DataFrame, old: DataFrame, new: DataFrame) -> DataFrame:
     flagged = compared
     for flag, (shared, other) in {"is_split": keys, "is_merged": keys[::-1]}.items():
         varies = compared.groupBy(shared).agg((F.min(other) < F.max(other)).alias(flag))
-        flagged = Lookup(varies.where(flag)).left_join_to(flagged, shared)
+        flagged = HotKeys(compared, [shared]).join(flagged, Lookup(varies.where(flag)), "left")
     change = (
         F.when(F.isnull("is_old"), "added")
         .when(F.isnull("is_new"), "removed")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from samefirm.functions.text import remove_tokens, replace_terms
+from samefirm.operators.skew import skewed_join
 from samefirm.sources.workspace import Lookup, release, stage
 
 # So many rules fit one query plan. More are applied in passes or by a join, to the same effect.
@@ -69,8 +70,8 @@ def _remove_by_join(table: DataFrame, column: str, terms: Lookup) -> DataFrame:
     """Find the listed tokens of each distinct text, and hand them to the rows with that text."""
     tokens = F.split(column, " ")
     held = table.select(column).distinct().withColumn("term", F.explode(F.array_distinct(tokens)))
-    listed = terms.join_to(held, "term", "left_semi")
+    listed = skewed_join(held, terms, ["term"], "left_semi")
     per_text = Lookup(listed.groupBy(column).agg(F.collect_list("term").alias("_listed")))
     kept = F.filter(tokens, lambda token: ~F.array_contains("_listed", token).eqNullSafe(True))
-    joined = per_text.left_join_to(table, column)
+    joined = skewed_join(table, per_text, [column], "left")
     return joined.withColumn(column, F.array_join(kept, " ")).select(*table.columns)

@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
+from copy import copy
 from functools import partial
 from typing import Any
 from weakref import WeakKeyDictionary
@@ -70,11 +71,11 @@ def stage_all(*tables: DataFrame) -> list[DataFrame]:
 
 
 class Lookup:
-    """Staged per-key values, ready to be joined to large and possibly skewed tables.
+    """Staged per-key values, ready to be joined to large tables.
 
     They are stored unencoded, so the size on disk is their real size, and broadcast only if that
-    is small. Otherwise the join shuffles two plain inputs, the shape in which Spark's adaptive
-    execution splits hot partitions; it cannot do so when one input is a fresh aggregate.
+    is small. Otherwise the join shuffles both sides. Where a key can be hot, use
+    ``operators.skew``.
     """
 
     def __init__(self, per_key: DataFrame):
@@ -88,12 +89,11 @@ class Lookup:
         """Join with ``table`` on the left and these values on the right."""
         return table.join(F.broadcast(self.rows) if self.is_small else self.rows, on, how)
 
-    def left_join_to(self, table: DataFrame, key: str) -> DataFrame:
-        """A left join on a key that is often null. Such rows go around any shuffle."""
-        if self.is_small:
-            return self.join_to(table, key, "left")
-        joined = self.join_to(table.where(F.isnotnull(key)), key, "left")
-        return joined.unionByName(table.where(F.isnull(key)), allowMissingColumns=True)
+    def renamed(self, column: str, name: str) -> "Lookup":
+        """The same stored values, with another name for one column."""
+        other = copy(self)
+        other.rows = self.rows.withColumnRenamed(column, name)
+        return other
 
 
 def _store(

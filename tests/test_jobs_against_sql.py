@@ -51,9 +51,13 @@ def test_job_equals_its_sql(comparisons, job, tables):
     "job",
     [
         audits.audit_known_links,
+        audits.duplicate_accounts,
+        entities.cluster_quality,
         entities.entity_clusters,
         labeled.best_candidate_report,
+        matching.backfill_client_refs,
         matching.top_candidates,
+        recovery.match_across_states,
         recovery.match_incomplete_accounts,
         relinking.relink_changed_clients,
     ],
