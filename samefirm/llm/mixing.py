@@ -17,7 +17,7 @@ from samefirm.llm.cube_method import fly, land
 from samefirm.llm.shards import grouped
 from samefirm.llm.tables import IDENTITY, identity, whole_rows
 from samefirm.llm.text_statistics import word_count
-from samefirm.llm.twins import Twins
+from samefirm.llm.twins import Twins, take_as_planned
 from samefirm.operators.ranking import number_rows
 from samefirm.operators.skew import HotKeys
 from samefirm.sources.workspace import Lookup, stage
@@ -74,11 +74,7 @@ def plan_mixture(
 def apply_mixture(documents: DataFrame, plan: DataFrame) -> DataFrame:
     """Each row of the documents, with all its columns, as often as their ``plan_mixture`` says."""
     rows = whole_rows(documents).withColumn("origin", F.struct("row.source"))
-    # Rows that share a key are numbered on both sides, so that each meets one row of the plan.
-    taken = plan.select(*_UNIT_KEY, "copies").where("copies > 0")
-    rows, taken = map(Twins(plan, _UNIT_KEY).numbered, (rows, taken))
-    repeated = F.explode(F.sequence(F.lit(1), "copies"))
-    return rows.join(taken, [*_UNIT_KEY, "twin"]).select("row", repeated).select("row.*")
+    return take_as_planned(rows, plan, _UNIT_KEY, F.sum("copies"))
 
 
 def _with_weights(sources: DataFrame, weights: SourceWeights) -> DataFrame:

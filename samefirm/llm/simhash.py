@@ -12,9 +12,9 @@ from xxhash import xxh64_intdigest
 from samefirm.functions.runs import offsets, ranges
 from samefirm.llm.tables import IDENTITY, identity, whole_rows
 from samefirm.llm.trie_join import hamming_links
+from samefirm.llm.twins import take_as_planned
 from samefirm.llm.words import is_not_space, per_text, spaced_words
 from samefirm.operators.components import connected_components
-from samefirm.operators.ranking import first_rows
 from samefirm.operators.skew import skewed_join
 from samefirm.sources.workspace import Lookup, stage
 
@@ -45,9 +45,8 @@ def drop_near_duplicates(
     Of rows that are equal in ID and text, any one stays. All columns pass unchanged.
     """
     members = _members(documents, shingle_words, max_bits)
-    firsts = members.where("id_order = first.id_order AND text_hash = first.text_hash")
-    kept = whole_rows(documents).join(firsts.select(IDENTITY), IDENTITY, "left_semi")
-    return first_rows(kept, IDENTITY, IDENTITY, 1).select("row.*")
+    one_if_first = F.expr("max(int(id_order = first.id_order AND text_hash = first.text_hash))")
+    return take_as_planned(whole_rows(documents), members, IDENTITY, one_if_first)
 
 
 def fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:

@@ -4,7 +4,7 @@ A failed export can leave a third of a corpus with a null ID and one error page
 keys are found by a count that shuffles no text, and their rows alone take a costlier way.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from samefirm.operators.ranking import number_rows
@@ -15,6 +15,25 @@ from samefirm.sources.workspace import Lookup, stage
 FEW_TWINS = 16
 
 
+def take_as_planned(rows: DataFrame, plan: DataFrame, key: list[str], wanted: Column) -> DataFrame:
+    """The fields of each ``row``, dropped or repeated until its key has as many as are ``wanted``.
+
+    ``plan`` has a row for each of the rows, and ``wanted`` aggregates those of one key. The rows of
+    a key share that number evenly. Only keys that change are looked up, so the rows are shuffled
+    once at most, and not at all while those keys can be broadcast.
+    """
+    counts = stage(plan.groupBy(key).agg(F.count("*").alias("n"), wanted.alias("wanted")))
+    shares = Lookup(counts.selectExpr(*key, "int(wanted div n) AS share").where("share != 1"))
+    leftovers = Lookup(counts.selectExpr(*key, "wanted % n AS leftover").where("leftover > 0"))
+    hot = HotKeys(plan, key)
+    repeated = F.explode(F.array_repeat(F.lit(0), F.coalesce("share", F.lit(1))))
+    taken = hot.join(rows, shares, "left").select("row", repeated).select("row.*")
+    if leftovers.rows.isEmpty():
+        return taken
+    rivals = stage(hot.join(rows, leftovers))
+    return taken.union(Twins(rivals, key).numbered(rivals).where("twin < leftover").select("row.*"))
+
+
 class Twins:
     """The values of the non-null columns ``key`` that more than ``FEW_TWINS`` of the rows have."""
 
