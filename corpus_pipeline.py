@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences: filter, deduplicate, mix and pack.
 
 Every stage takes a session, the documents that the stage before kept, and the folder of source
-tables. All but the last return the columns that they were given. No rows in means no rows out.
+tables. All but the last return the columns that they were given, extra ones included, whatever
+their names. Texts of any length count in full. No rows in means no rows out.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,19 +22,26 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     """Drop the rows that the quality classifier rejects. A null text is judged as an empty one.
 
     The classifier learns from the folder's labelled documents. With no labels it accepts nothing.
+    Only the text decides, so nulls elsewhere do not matter and repeated rows stay or go together.
+    A score that equals the limit is accepted.
     """
     return docs.where(jobs.learned_quality(spark, sf_dir) >= jobs.MIN_QUALITY)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the row with the smallest ID among near-duplicates, and one of any repeated rows."""
+    """Keep the row with the smallest ID among near-duplicates, and one of any repeated rows.
+
+    A null ID comes last, and texts that tie on their ID go by their hashes. Null, empty and blank
+    texts are all one group.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_bits=2)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of 100 bytes that occurred before, and count ``n_chars`` anew.
 
-    Every row stays, also one whose text is null or is cut to nothing.
+    Every row stays, also one whose text is null, empty or cut to nothing. A passage stays at its
+    first place under the smallest ID, null last. Rows that are equal in ID and text are cut alike.
     """
     cut = remove_repeats(docs, min_bytes=100)
     if "n_chars" not in docs.columns:
@@ -42,14 +50,19 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop and repeat whole rows until each source has its weight. Repeats keep their ID."""
+    """Drop and repeat whole rows until each source has its weight. Repeats keep their ID.
+
+    Null is a source like any other, and a null or empty text has no words. Every row is drawn for
+    itself, also with a null or repeated ID.
+    """
     return apply_mixture(docs, plan_mixture(docs, jobs.SOURCE_WEIGHTS))
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of every row, with its place in a sequence and its token ``ids``.
 
-    A null or empty text is one end-of-document token.
+    A null or empty text is one end-of-document token. A null ID is kept, a repeated row is packed
+    as often as it occurs, and columns other than ``doc_id`` and ``text`` are ignored.
     """
     packed = pack_pieces(jobs.token_pieces(docs), jobs.SEQUENCE_TOKENS)
     return packed.select(*packed.drop("ids").columns, "ids")
