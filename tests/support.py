@@ -1,6 +1,8 @@
 """Helpers for comparing results."""
 
+import uuid
 from collections import Counter
+from collections.abc import Callable
 from pathlib import Path
 
 import duckdb
@@ -47,5 +49,20 @@ def assert_equals_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     pd.testing.assert_frame_equal(actual, expected, rtol=0, atol=1e-12, obj=data_dir)
 
 
+def bytes_moved(spark, job: Callable[[], DataFrame]) -> int:
+    """The bytes that Spark shuffles, spills and writes to build and run a job."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        job().write.format("noop").mode("overwrite").save()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = map(store.lastStageAttempt, {number for run in jobs for number in run.stageIds})
+    return sum(s.shuffleWriteBytes() + s.diskBytesSpilled() + s.outputBytes() for s in stages)
+
+
 def physical_plan(table: DataFrame) -> str:
     return table._jdf.queryExecution().executedPlan().toString()

@@ -13,7 +13,7 @@ from samefirm.plans import companies_sql
 from samefirm.plans.profiling import approx_field_cardinality
 from samefirm.plans.recovery import approx_record_matches
 from tests import brute_force
-from tests.support import evaluate, rows, run_sql
+from tests.support import bytes_moved, evaluate, rows, run_sql
 
 TEXT = sql.sort_tokens("nullif(name_clean, '') || ' ' || nullif(street_clean, '')")
 ALL_NEAR_PAIRS = f"""
@@ -90,6 +90,26 @@ def test_long_texts_are_found_at_every_length(spark):
     assert set(found) == {(number, number) for number in range(len(texts))}
 
 
+@pytest.mark.parametrize("min_score", [70, 80, 90, 100])
+def test_many_texts_of_one_length_pair_as_brute_force_says(spark, min_score):
+    rng = random.Random(8)
+    texts = ["".join(rng.choices("abЖ", k=rng.randrange(7, 13))) for _ in range(400)]
+    left = spark.createDataFrame(enumerate(texts), "a long, text string")
+    right = spark.createDataFrame(enumerate(texts[:80]), "b long, text string")
+    pairs = product(enumerate(texts), enumerate(texts[:80]))
+    scored = [(a, b, brute_force.ratio(x, y)) for (a, x), (b, y) in pairs]
+    found = rows(near_matches(left, right, "text", min_score), "a", "b", "text_score")
+    assert sorted(found.elements()) == [pair for pair in scored if pair[2] >= min_score]
+
+
+def test_a_text_is_moved_a_few_times_and_not_once_per_substring(spark):
+    def texts(key: str):
+        return spark.range(5000).selectExpr(f"id AS {key}", "sha1(string(id)) AS text")
+
+    moved = bytes_moved(spark, lambda: near_matches(texts("a"), texts("b"), "text", 90))
+    assert moved < 20 * (2 * 5000 * 40)
+
+
 def test_a_text_with_many_copies_is_never_missed(spark):
     copies = spark.range(50).selectExpr("id AS a", "'velm markets 12 oak st' AS text")
     single = spark.range(1).selectExpr("id AS b", "'velm market 12 oak st' AS text")
