@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from samefirm.functions.similarity import distinct_tokens, sort_tokens
 from samefirm.operators.blocking import Blocks
 from samefirm.operators.cell_scorer import EXCLUDE, SELECTORS, CellScorer, equality, value_column
-from samefirm.operators.cells import Cells
+from samefirm.operators.cells import SPREAD, Cells
 from samefirm.operators.small_blocks import BroadcastBlocks
 from samefirm.operators.spec import MatchSpec
 from samefirm.sources.checks import SchemaError, require_same_columns
@@ -92,6 +92,8 @@ def score_cells(
     earned = [T.StructField(name, T.IntegerType()) for name in (*spec.point_columns, "points")]
 
     def score(cells: Cells) -> Iterator[pa.RecordBatch]:
+        if SPREAD in cells.left.schema.names:
+            cells = cells.without_repeats()
         for i, j, points in scorer.score(cells):
             columns = {name: cells.left[name].take(i) for name in left.names}
             columns |= {name: cells.right[name].take(j) for name in right.names}
@@ -102,7 +104,7 @@ def score_cells(
 
 def carried_columns(blocks: Blocks | BroadcastBlocks, spec: MatchSpec) -> list[T.StructType]:
     """The columns of each side that play no part in pairing or scoring."""
-    used = (*blocks.keys, *map(value_column, spec.fields), *SELECTORS)
+    used = (*blocks.keys, *map(value_column, spec.fields), *SELECTORS, SPREAD)
     left, right = (
         T.StructType([T.StructField(f.name, f.dataType) for f in side if f.name not in used])
         for side in blocks.schemas

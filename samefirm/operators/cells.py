@@ -10,6 +10,8 @@ import pyarrow.compute as pc
 from samefirm.functions.runs import offsets, ranges, split_by_weight
 
 IS_LEFT = "_is_left"
+# An optional column on both sides that only deals rows over cells. Repeats may differ in it.
+SPREAD = "_spread"
 
 _PAIRS_PER_STEP = 262_144
 
@@ -38,6 +40,21 @@ class Cells:
             if left[1] and right[1]:
                 yield self.left.slice(*left), self.right.slice(*right)
 
+    def without_repeats(self) -> "Cells":
+        """In each cell, one of the records that differ in nothing but ``SPREAD``."""
+        left, n_left = _distinct(self.left.drop_columns(SPREAD), self.n_left)
+        right, n_right = _distinct(self.right.drop_columns(SPREAD), self.n_right)
+        return Cells(left, right, n_left, n_right)
+
+
+def _distinct(rows: pa.RecordBatch, sizes: np.ndarray) -> tuple[pa.RecordBatch, np.ndarray]:
+    cell = np.repeat(np.arange(len(sizes)), sizes)
+    placed = pa.table(rows).append_column("_cell", [cell])
+    numbered = placed.append_column("_at", [np.arange(len(rows))])
+    firsts = numbered.group_by(placed.column_names, use_threads=False).aggregate([("_at", "min")])
+    kept = np.sort(firsts["_at_min"].to_numpy())
+    return rows.take(kept), np.bincount(cell[kept], minlength=len(sizes))
+
 
 def whole_cells(
     batches: Iterator[pa.RecordBatch],

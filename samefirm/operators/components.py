@@ -57,6 +57,32 @@ def thin_edges(edges: DataFrame) -> DataFrame:
     return _offers(edges, seed=0).where("node != component").toDF("source", "target")
 
 
+def thin_two_sided_edges(edges: DataFrame) -> DataFrame:
+    """``thin_edges`` where sources and targets are two kinds of node, and have to stay so."""
+    ends = edges.select("source", "target")
+    return ends.mapInArrow(_double_stars, ends.schema)
+
+
+def _double_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Keep one edge of each component, and hang all other nodes on its opposite end."""
+    while group := list(islice(batches, _BATCHES_AT_ONCE)):
+        sides = [c.combine_chunks().dictionary_encode() for c in pa.Table.from_batches(group)]
+        source, target = (side.indices.to_numpy() for side in sides)
+        sources, targets = (side.dictionary for side in sides)
+        roots = _lowest_connected(len(sources) + len(targets), source, target + len(sources))
+        # Sources are numbered first, so every root is one.
+        source_root, target_root = np.split(roots, [len(sources)])
+        hub = np.empty(len(sources), np.int64)
+        hub[source_root[source]] = target
+        others = np.flatnonzero(hub[target_root] != np.arange(len(targets)))
+        yield pa.record_batch(
+            {
+                "source": sources.take(np.append(np.arange(len(sources)), target_root[others])),
+                "target": targets.take(np.append(hub[source_root], others)),
+            }
+        )
+
+
 def _relabel(rows: DataFrame, column: str, labels: Lookup) -> DataFrame:
     joined = skewed_join(rows, labels.renamed("node", column), [column], "left")
     return joined.withColumn(column, F.coalesce("component", column)).select(*rows.columns)

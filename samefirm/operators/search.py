@@ -17,6 +17,7 @@ from samefirm.functions.hashing import fingerprint
 from samefirm.operators.block_scores import comparable, comparable_side, score_cells
 from samefirm.operators.blocking import Blocks, expand_to_copies
 from samefirm.operators.cell_scorer import FLOOR, ORDER, SELECTORS, value_column
+from samefirm.operators.cells import SPREAD
 from samefirm.operators.scoring import POINTS_PER_FIELD
 from samefirm.operators.small_blocks import BroadcastBlocks
 from samefirm.operators.spec import MatchSpec
@@ -40,7 +41,11 @@ _LEFT, _RIGHT = "_left_profile", "_right_profile"
 def pairs_reaching(
     left: DataFrame, right: DataFrame, spec: MatchSpec, min_points: int | Column
 ) -> DataFrame:
-    """The rows of ``score_blocks`` with at least ``min_points``, which may be a left column."""
+    """The rows of ``score_blocks`` with at least ``min_points``, which may be a left column.
+
+    Tables with a ``SPREAD`` column may hold repeats, which saves a shuffle to remove them. A pair
+    then comes at least once, and at most once per cell.
+    """
     return _Search(spec).run(*comparable(_with_floor(left, min_points), right, spec))
 
 
@@ -181,7 +186,8 @@ class _Search:
         for records, profile in ((left, _LEFT), (right, _RIGHT)):
             values = [column for column in deciding if column in records.columns]
             digest = fingerprint(*values)
-            copies.append(records.withColumn(profile, digest).drop(*values))
+            named = records.withColumn(profile, digest).drop(*values)
+            copies.append(named.drop(SPREAD).distinct() if SPREAD in named.columns else named)
             profiles.append(records.select(*values).distinct().withColumn(profile, digest))
         return stage_all(*copies, *profiles)
 

@@ -5,10 +5,10 @@ dealt over many tasks and their values are copied to each. This needs no help fr
 execution, which leaves a hot partition whole when a later step wants the join's partitioning.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from samefirm.sources.checks import require_same_columns
@@ -26,6 +26,14 @@ def skewed_join(
     return HotKeys(table, keys).join(table, values, how)
 
 
+def with_group_totals(table: DataFrame, key: str, **totals: Column) -> DataFrame:
+    """Append aggregates over the rows that share a key, or null, with one shuffle of the rows.
+
+    The table is read more than once, so stage it if it is costly to compute.
+    """
+    return HotKeys(table, [key]).with_totals(totals)
+
+
 class HotKeys:
     """The most frequent keys of a table. They are counted once, and only if a join needs them."""
 
@@ -43,6 +51,29 @@ class HotKeys:
         copied = self._salted(values.rows, F.explode(F.sequence(F.lit(0), n_salts - 1)))
         return dealt.join(copied, [*self._keys, "_salt"], how).drop("_salt")
 
+    def with_totals(self, totals: Mapping[str, Column]) -> DataFrame:
+        """``with_group_totals``: hot keys are summed beforehand, and the others in a window."""
+        if self._salt_counts is None:
+            group = Window.partitionBy(*self._keys)
+            return self._table.withColumns({name: totals[name].over(group) for name in totals})
+        key, is_hot = F.struct(*self._keys), F.xxhash64(*self._keys) == F.col("_hot_key")
+        summed = stage(
+            self._table.join(F.broadcast(self._salt_counts), is_hot, "left_semi")
+            .groupBy(key.alias("_group"))
+            .agg(F.struct(*(total.alias(name) for name, total in totals.items())).alias("_totals"))
+        )
+        is_summed, group = F.isnotnull("_totals"), Window.partitionBy(*self._keys, "_salt")
+        values = {
+            name: F.when(is_summed, F.col("_totals")[name]).otherwise(total.over(group))
+            for name, total in totals.items()
+        }
+        return (
+            self._table.join(F.broadcast(summed), key == F.col("_group"), "left")
+            .withColumn("_salt", F.when(is_summed, F.spark_partition_id()))
+            .withColumns(values)
+            .drop("_group", "_totals", "_salt")
+        )
+
     @cached_property
     def _salt_counts(self) -> DataFrame | None:
         counts = self._table.groupBy(F.xxhash64(*self._keys).alias("_hot_key")).count()

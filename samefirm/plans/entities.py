@@ -6,14 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from samefirm.functions.hashing import fingerprint
+from samefirm.operators.cells import SPREAD
 from samefirm.operators.cleaning import CLEAN_COLUMNS
-from samefirm.operators.components import connected_components, thin_edges
+from samefirm.operators.components import connected_components, thin_edges, thin_two_sided_edges
 from samefirm.operators.search import pairs_reaching
-from samefirm.operators.skew import HotKeys, skewed_join
+from samefirm.operators.skew import skewed_join, with_group_totals
 from samefirm.operators.spec import points_needed
 from samefirm.plans import companies
 from samefirm.plans.companies import COMPANY_MATCH, DEFAULT_CUTOFF
-from samefirm.sources.workspace import Lookup, concurrently, stage, stage_all
+from samefirm.sources.workspace import Lookup, release, stage, stage_compact
+
+_IS_ACCOUNT, _IS_CLIENT = "record_type = 'account'", "record_type = 'client'"
 
 
 def cluster_records(
@@ -23,14 +26,14 @@ def cluster_records(
 
     An account and a client are connected by a known link or by a score sum of at least ``cutoff``.
     """
-    records = stage(profiled_records(accounts, clients))
+    records = stage_compact(profiled_records(accounts, clients))
     matches = matching_profiles(records, records, cutoff)
     return connect(records, matches, ["record_type", "record_id", "client_key", *fields])
 
 
 def profiled_records(accounts: DataFrame, clients: DataFrame) -> DataFrame:
-    """Both kinds of usable record, with ``business_id`` and a ``profile`` of the cleaned values."""
-    return (
+    """Both kinds of usable record, ``numbered``, with ``business_id`` and a ``profile`` digest."""
+    return numbered(
         companies.stack_records(accounts, clients)
         .withColumn("business_id", F.coalesce("client_ref", "client_id"))
         .withColumn("profile", fingerprint("record_type", *CLEAN_COLUMNS))
@@ -38,48 +41,83 @@ def profiled_records(accounts: DataFrame, clients: DataFrame) -> DataFrame:
     )
 
 
+def numbered(records: DataFrame) -> DataFrame:
+    """Give each record a ``row`` number of its own. The numbers hold only once they are stored."""
+    return records.withColumn("row", F.monotonically_increasing_id())
+
+
 def matching_profiles(left: DataFrame, right: DataFrame, cutoff: float) -> DataFrame:
-    """``source`` and ``target``: the left accounts' and the right clients' profiles that match."""
-    accounts = left.where("record_type = 'account'").selectExpr("profile source", *CLEAN_COLUMNS)
-    clients = right.where("record_type = 'client'").selectExpr("profile target", *CLEAN_COLUMNS)
-    profiles = stage_all(accounts.distinct(), clients.distinct())
-    pairs = pairs_reaching(*profiles, COMPANY_MATCH, points_needed(cutoff))
+    """``source`` and ``target``: the left accounts' and the right clients' profiles that match.
+
+    A match can come more than once.
+    """
+    compared = F.col("row").alias(SPREAD), *CLEAN_COLUMNS
+    accounts = left.where(_IS_ACCOUNT).select(F.col("profile").alias("source"), *compared)
+    clients = right.where(_IS_CLIENT).select(F.col("profile").alias("target"), *compared)
+    pairs = pairs_reaching(accounts, clients, COMPANY_MATCH, points_needed(cutoff))
     return pairs.select("source", "target")
 
 
 def connect(records: DataFrame, matches: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Some ``columns`` of ``profiled_records``, with ``cluster_key`` and ``cluster_size``.
+    """Some ``columns`` of stored ``profiled_records``, with ``cluster_key`` and ``cluster_size``.
+
+    The graph has no node per record. A business ID that both sources have stands for its lowest
+    client, and a profile with a match for its lowest client or partner. Edges arise only where
+    those differ, so a firm with one client needs none, and a chain's outlets or a record's copies
+    never add them by the square. The ``columns`` stay behind, and are joined once at the end.
 
-    The graph has no node per record: a record hangs on its business ID if the other source has that
-    ID too, and on its profile if that profile has a match. So a chain's thousands of outlets, or a
-    record's copies, add edges in proportion to their number and never to its square.
+    Both profiles of every match must occur among the records.
     """
-    edges, shared_ids = concurrently(
-        records.sparkSession, lambda: stage(thin_edges(matches)), lambda: _shared_ids(records)
+    matched, match_edges = _follow_matches(records, matches)
+    is_shared = F.isnotnull("business_id") & F.col("has_account")
+    by_id = F.when(is_shared, F.col("lowest"))
+    anchored = stage_compact(
+        with_group_totals(
+            matched,
+            "business_id",
+            lowest=F.min("client_key"),
+            has_account=F.max(F.isnull("client_key")),
+        ).select("row", "by_match", F.coalesce(by_id, "by_match", "client_key").alias("node"))
     )
-    ends = edges.selectExpr("explode(array(source, target)) AS profile", "true AS has_match")
-    with_ids = skewed_join(records, shared_ids, ["business_id"], "left")
-    anchored = (
-        HotKeys(records, ["profile"])
-        .join(with_ids, Lookup(ends.distinct()), "left")
-        .withColumn("matched", F.when(F.col("has_match"), F.col("profile")))
-        .withColumn("node", F.coalesce("id_node", "matched"))
-    )
-
-    bridges = anchored.select("id_node", "matched").dropna()
-    components = connected_components(edges.union(bridges))
+    bridges = anchored.where("node != by_match").select("node", "by_match")
+    components = connected_components(thin_edges(match_edges.union(bridges)))
+    joined = skewed_join(anchored, components, ["node"], "left")
     component = F.coalesce("component", "node").alias("component")
-    placed = stage(skewed_join(anchored, components, ["node"], "left").select(*columns, component))
-    clusters = Lookup(
-        placed.dropna(subset="component")
-        .groupBy("component")
-        .agg(F.min("client_key").alias("cluster_key"), F.count("*").alias("cluster_size"))
+    placed = stage_compact(joined.select("row", "node", component))
+    release(anchored, components.rows)
+
+    sized = with_group_totals(placed, "component", cluster_key=F.min("node"), n=F.count("node"))
+    clusters = sized.select("row", "cluster_key", F.greatest("n", F.lit(1)).alias("cluster_size"))
+    return records.select("row", *columns).join(clusters.hint("merge"), "row").drop("row")
+
+
+def _follow_matches(records: DataFrame, matches: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The records' keys with a client reached ``by_match``, and the edges between such clients."""
+    keys = ["row", "business_id", "client_key"]
+    thinned = stage_compact(thin_two_sided_edges(matches))
+
+    def beside(side: str, links: DataFrame) -> DataFrame:
+        own = records.where(side).select("profile", *keys)
+        return own.unionByName(links, allowMissingColumns=True)
+
+    clients = stage_compact(
+        with_group_totals(
+            beside(_IS_CLIENT, thinned.withColumnRenamed("target", "profile")),
+            "profile",
+            lowest=F.min("client_key"),
+            n_matches=F.count("source"),
+        ).selectExpr(*keys, "source", "IF(n_matches > 0, lowest, NULL) AS by_match")
     )
-    return skewed_join(placed, clusters, ["component"], "left").select(
-        *columns,
-        F.coalesce("cluster_key", "client_key").alias("cluster_key"),
-        F.coalesce("cluster_size", F.lit(1)).alias("cluster_size"),
+    release(thinned)
+    partners = clients.where("row IS NULL").selectExpr("source AS profile", "by_match AS partner")
+    accounts = stage_compact(
+        with_group_totals(beside(_IS_ACCOUNT, partners), "profile", by_match=F.min("partner"))
+        .where("row IS NOT NULL OR partner != by_match")
+        .drop("profile")
     )
+    matched = clients.select(*keys, "by_match").union(accounts.select(*keys, "by_match"))
+    edges = accounts.where("row IS NULL").selectExpr("partner AS source", "by_match AS target")
+    return matched.where("row IS NOT NULL"), edges
 
 
 def _shared_ids(records: DataFrame) -> Lookup:

@@ -1,8 +1,9 @@
 """Keep the stored firms current as accounts and clients change, without resolving them all again.
 
-The output folder holds ``clusters``, the cleaned records with their firms, and ``matches``, the
-pairs of profiles that reach the cut-off. A profile is a digest of cleaned values, so a match never
-turns wrong. It only stops counting while no record has one of its profiles.
+The output folder holds ``records``, the cleaned records, ``clusters``, their keys with their firms,
+and ``matches``, the pairs of profiles that reach the cut-off. Cleaned values are kept apart so that
+they move only to be scored. A profile is a digest of them, so a match never turns wrong. It only
+stops counting while no record has one of its profiles.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,7 +14,11 @@ from samefirm.plans import companies, entities, feeds
 from samefirm.plans.companies import DEFAULT_CUTOFF
 from samefirm.sources import tables
 from samefirm.sources.outputs import AppendTable, KeyedTable
-from samefirm.sources.workspace import Lookup, concurrently, output_folder, stage
+from samefirm.sources.workspace import Lookup, concurrently, output_folder, stage_compact
+
+_IDENTITY = ["record_type", "record_id"]
+_CONNECTING = ["client_key", "business_id", "profile"]
+_KEYS = [*_IDENTITY, *_CONNECTING]
 
 
 def maintain_entity_clusters(
@@ -26,16 +31,17 @@ def maintain_entity_clusters(
     the firms of the unchanged sources. The feeds may then come in any slices and any order.
     """
     folder = output_folder(spark, output_dir, "maintain_entity_clusters")
-    clusters = KeyedTable(spark, f"{folder}/clusters", "record")
+    records = KeyedTable(spark, f"{folder}/records", "record", compression="zstd")
+    clusters = KeyedTable(spark, f"{folder}/clusters", "record", compression="zstd")
     matches = AppendTable(spark, f"{folder}/matches")
     seen_updates = feeds.seen_updates(spark, folder)
     seen_exports = feeds.seen_exports(spark, folder)
     accounts, clients = companies.read_sources(spark, data_dir)
 
     def first_clusters() -> DataFrame:
-        records = stage(_records(accounts, clients))
-        matches.append(entities.matching_profiles(records, records, DEFAULT_CUTOFF), 0)
-        return entities.connect(records, matches.read(), records.columns)
+        stored = records.replace(_records(accounts, clients))
+        matches.append(entities.matching_profiles(stored, stored, DEFAULT_CUTOFF), 0)
+        return entities.connect(stored, matches.read(), _KEYS).select(_record_key(), "*")
 
     before, updates, exports = concurrently(
         spark,
@@ -45,18 +51,24 @@ def maintain_entity_clusters(
     )
     winners = feeds.winning_updates(accounts, updates)
     touched = Lookup(companies.stack_records(winners, exports).select(_record_key()))
-    arrived = stage(_records(winners.where("NOT is_deleted"), exports))
-    untouched = touched.join_to(before, "record", "left_anti").select(arrived.columns)
-    matches.append(_new_matches(arrived, untouched), matches.committed()[-1] + 1)
-
-    old = stage(_affected(before, touched, arrived, matches.read()))
-    staying = touched.join_to(old, "record", "left_anti").select(arrived.columns)
-    records = stage(staying.union(arrived))
-    new = stage(entities.connect(records, _between(matches.read(), records), records.columns))
-    clusters.merge(new, deleted_keys=touched.rows)
+    arrived = stage_compact(_records(winners.where("NOT is_deleted"), exports))
+    # A folder without ``records`` has the cleaned values in its clusters.
+    known = records.read_or_create(
+        lambda: entities.numbered(before.drop("cluster_key", "cluster_size"))
+    )
+    found = stage_compact(_new_matches(arrived, known))
+    matches.append(found, matches.committed()[-1] + 1)
+
+    marked = stage_compact(_mark_affected(before, touched, arrived, found))
+    old = marked.where("is_affected")
+    staying = touched.join_to(old, _record_key() == F.col("record"), "left_anti")
+    members = stage_compact(entities.numbered(staying.select(_KEYS).union(arrived.select(_KEYS))))
+    new = stage_compact(entities.connect(members, _between(matches.read(), members), _KEYS))
+    records.merge(arrived, deleted_keys=touched.rows)
+    clusters.merge(new.select(_record_key(), "*"), deleted_keys=touched.rows)
     seen_updates.record(updates)
     seen_exports.record(exports)
-    return _report(before, old, new)
+    return _report(old, new, marked.where("is_affected IS NULL"))
 
 
 def _record_key() -> Column:
@@ -68,33 +80,37 @@ def _records(accounts: DataFrame, clients: DataFrame) -> DataFrame:
     return entities.profiled_records(*usable).select(_record_key(), "*")
 
 
-def _new_matches(arrived: DataFrame, untouched: DataFrame) -> DataFrame:
+def _new_matches(arrived: DataFrame, known: DataFrame) -> DataFrame:
     """Score only the pairs with an arrived account, and those with an arrived client."""
     of_accounts, of_clients = concurrently(
         arrived.sparkSession,
-        lambda: entities.matching_profiles(arrived, untouched.union(arrived), DEFAULT_CUTOFF),
-        lambda: entities.matching_profiles(untouched, arrived, DEFAULT_CUTOFF),
+        lambda: entities.matching_profiles(arrived, known.unionByName(arrived), DEFAULT_CUTOFF),
+        lambda: entities.matching_profiles(known, arrived, DEFAULT_CUTOFF),
     )
     return of_accounts.union(of_clients)
 
 
-def _affected(
-    before: DataFrame, touched: Lookup, arrived: DataFrame, matches: DataFrame
+def _mark_affected(
+    before: DataFrame, touched: Lookup, arrived: DataFrame, new_matches: DataFrame
 ) -> DataFrame:
-    """The whole stored firms that hold a touched record, or one connected to an arrived record."""
-    both_ways = matches.union(matches.select("target", "source")).toDF("profile", "partner")
-    partners = Lookup(arrived.select("profile")).join_to(both_ways, "profile", "left_semi")
+    """Set ``is_affected`` in whole firms with a touched record, or one connected to an arrival."""
+    ends = new_matches.selectExpr("explode(array(source, target)) AS profile")
     clues = {
-        "record": touched,
-        "profile": Lookup(partners.selectExpr("partner AS profile").distinct()),
+        "profile": Lookup(ends.distinct()),
         "business_id": Lookup(arrived.select("business_id").distinct()),
     }
-    by_key, by_match, by_id = (
-        skewed_join(before, values, [column], "left_semi").select(_firm())
+    by_key = touched.join_to(before, "record", "left_semi").select(_firm())
+    by_match, by_id = (
+        skewed_join(before.select(column, _firm()), values, [column], "left_semi")
         for column, values in clues.items()
     )
-    firms = Lookup(by_key.union(by_match).union(by_id).distinct())
-    return skewed_join(before.select("*", _firm()), firms, ["firm"], "left_semi").drop("firm")
+    firms = by_key.union(by_match.select("firm")).union(by_id.select("firm")).distinct()
+    marks = Lookup(firms.withColumn("is_affected", F.lit(True)))
+    stored = before.select(*_KEYS, "cluster_key", _firm())
+    # The other records are only reported, so nothing that connects them is kept.
+    connecting = (F.when(F.col("is_affected"), F.col(name)).alias(name) for name in _CONNECTING)
+    marked = skewed_join(stored, marks, ["firm"], "left")
+    return marked.select(*_IDENTITY, "cluster_key", "is_affected", *connecting)
 
 
 def _firm() -> Column:
@@ -103,19 +119,19 @@ def _firm() -> Column:
 
 
 def _between(matches: DataFrame, records: DataFrame) -> DataFrame:
-    profiles = Lookup(records.select("profile").distinct())
-    for end in ("source", "target"):
-        matches = profiles.join_to(matches, F.col(end) == F.col("profile"), "left_semi")
+    for end, record_type in (("source", "account"), ("target", "client")):
+        side = records.where(F.col("record_type") == record_type).selectExpr(f"profile AS {end}")
+        matches = Lookup(side.distinct()).join_to(matches, end, "left_semi")
     return matches
 
 
-def _report(before: DataFrame, old: DataFrame, new: DataFrame) -> DataFrame:
+def _report(old: DataFrame, new: DataFrame, others: DataFrame) -> DataFrame:
     """Compare the affected records. All the others are unchanged, and are only scanned."""
-    identity, keys = ["record_type", "record_id"], ["old_cluster_key", "new_cluster_key"]
+    identity, keys = _IDENTITY, ["old_cluster_key", "new_cluster_key"]
     was, now = (F.col("cluster_key").alias(key) for key in keys)
     old_keys = old.select(*identity, was, F.lit(True).alias("is_old"))
     new_keys = new.select(*identity, now, F.lit(True).alias("is_new"))
-    compared = stage(old_keys.join(new_keys, identity, "full"))
+    compared = stage_compact(old_keys.join(new_keys, identity, "full"))
     flagged = compared
     for flag, (shared, other) in {"is_split": keys, "is_merged": keys[::-1]}.items():
         varies = compared.groupBy(shared).agg((F.min(other) < F.max(other)).alias(flag))
@@ -125,7 +141,6 @@ def _report(before: DataFrame, old: DataFrame, new: DataFrame) -> DataFrame:
         .when(F.isnull("is_new"), "removed")
         .when(~F.equal_null(*keys), "moved")
     )
-    others = Lookup(old.select("record")).join_to(before, "record", "left_anti")
     return (
         flagged.select(*identity, *keys, change.alias("change"), "is_split", "is_merged")
         .unionByName(others.select(*identity, was, now), allowMissingColumns=True)

@@ -26,8 +26,15 @@ class _Commit(NamedTuple):
 
 
 class _CommittedFolders:
-    def __init__(self, spark: SparkSession, location: str, schema: T.StructType | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        schema: T.StructType | None = None,
+        compression: str | None = None,
+    ):
         self.spark, self.location, self.schema = spark, location.rstrip("/"), schema
+        self.compression = compression
 
     def _commits(self) -> list[_Commit]:
         commits = {}
@@ -48,7 +55,7 @@ class _CommittedFolders:
             number = max(self.committed(), default=-1) + 1
         folder = f"{self.location}/{number:010d}-{kind}-{uuid.uuid4().hex}"
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(folder, partitionBy=list(partition_by) or None)
+        writer.parquet(folder, partitionBy=list(partition_by) or None, compression=self.compression)
         if kind != _CHANGES:
             self.schema = rows.schema
 
@@ -117,9 +124,14 @@ class KeyedTable(SnapshotTable):
     MAX_PENDING_MERGES = 16
 
     def __init__(
-        self, spark: SparkSession, location: str, key: str, schema: T.StructType | None = None
+        self,
+        spark: SparkSession,
+        location: str,
+        key: str,
+        schema: T.StructType | None = None,
+        compression: str | None = None,
     ):
-        super().__init__(spark, location, schema)
+        super().__init__(spark, location, schema, compression)
         self.key = key
 
     def merge(self, rows: DataFrame, deleted_keys: DataFrame | None = None) -> DataFrame:

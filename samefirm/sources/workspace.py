@@ -24,6 +24,7 @@ MAX_BROADCAST_BYTES = 16 * 1024 * 1024
 
 # Most columns hold nearly unique text, so the writer should give up on its dictionary early.
 _QUICK = {"parquet.dictionary.page.size": "65536"}
+_COMPACT = _QUICK | {"compression": "zstd"}
 _UNENCODED = {"compression": "none", "parquet.enable.dictionary": "false"}
 
 _scoped_folders: ContextVar[list[files.OwnFolder] | None] = ContextVar("folders", default=None)
@@ -52,6 +53,11 @@ def stage(rows: DataFrame, read_with: SparkSession | None = None) -> DataFrame:
     return _store(rows, _own_folder(rows.sparkSession), _QUICK, read_with)
 
 
+def stage_compact(rows: DataFrame) -> DataFrame:
+    """``stage`` with a stronger codec, for keys and IDs, which the usual one barely shrinks."""
+    return _store(rows, _own_folder(rows.sparkSession), _COMPACT)
+
+
 def stage_alone(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
     """Stage what ``build`` returns, and remove all tables that it staged on the way."""
     folder = _own_folder(spark)

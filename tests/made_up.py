@@ -56,6 +56,22 @@ def write_tables(folder: Path, **rows: list[dict]) -> str:
     return str(folder)
 
 
+def many_firms(count: int, n_words: int) -> dict[str, list[dict]]:
+    """Linked accounts and clients with names of random letters, and a feed that touches a few."""
+    rng, accounts, clients = random.Random(9), [], []
+    for n in range(count):
+        name = " ".join("".join(rng.choices("bdfgjkqvxz", k=12)) for _ in range(n_words))
+        fields = {"name": name, "state": f"S{n // 2}", "phone": f"296{n:07}", "city": f"Orvan {n}"}
+        accounts.append(account(f"A{n}", f"C{n}", **fields))
+        clients.append(client(n, f"C{n}", **fields))
+    return {
+        "crm_accounts": accounts,
+        "client_master": clients,
+        "account_updates": [update(n, f"A{n}", hour=1, state="S0") for n in range(5)],
+        "client_extract_lines": [extract_line(1, client(9, state="S0"))],
+    }
+
+
 def firm(**fields: str | None) -> dict:
     """The six fields of a complete company record."""
     return {field: ordinary[0] for field, (ordinary, _) in _VALUES.items()} | fields

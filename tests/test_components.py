@@ -2,7 +2,7 @@ import random
 from collections import defaultdict
 
 from samefirm.operators import components
-from samefirm.operators.components import connected_components, thin_edges
+from samefirm.operators.components import connected_components, thin_edges, thin_two_sided_edges
 from samefirm.plans.entities import entity_clusters
 from tests import made_up
 from tests.support import rows
@@ -47,3 +47,12 @@ def test_copies_on_both_sides_do_not_multiply(spark, tmp_path):
     data_dir = made_up.write_tables(tmp_path, crm_accounts=accounts, client_master=clients)
     clusters = entity_clusters(spark, data_dir).groupBy("cluster_key", "cluster_size").count()
     assert list(rows(clusters)) == [(0, 60_000, 60_000)]
+
+
+def test_two_sided_edges_keep_their_sides_and_their_components(spark):
+    clump = [(source, -target) for source in range(1, 30) for target in range(1, 20)]
+    zigzag = [(n + step, -n) for n in range(100, 140) for step in (0, 1)]
+    edges = spark.createDataFrame(clump + zigzag + clump, "source int, target int").coalesce(1)
+    thinned = thin_two_sided_edges(edges)
+    assert rows(thinned.selectExpr("source > 0", "target < 0")) == {(True, True): 47 + 80}
+    assert sorted(rows(connected_components(thinned).rows, "component").values()) == [48, 81]

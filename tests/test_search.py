@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from samefirm.operators import blocking, search
 from samefirm.operators.block_scores import count_scores, score_blocks
+from samefirm.operators.cells import SPREAD
 from samefirm.operators.groups import apply_to_candidates
 from samefirm.operators.search import StandingRecords, best_pairs, pairs_reaching, pairs_within
 from samefirm.operators.spec import MatchSpec
@@ -101,6 +102,13 @@ def test_pairs_reaching_a_total(sides, strategy, min_points):
     assert ((200, 200, 300) in found) == (min_points <= 300)
 
 
+def test_spread_repeats_lose_no_pair_and_are_not_multiplied(spark, sides, strategy):
+    left, right = (side.crossJoin(spark.range(30).toDF(SPREAD)) for side in sides)
+    found = rows(pairs_reaching(left, right, SPEC, 300), *RESULT)
+    assert set(found) == set(expected([pair for pair in ALL_PAIRS if pair[2] >= 300]))
+    assert max(found.values()) < 100
+
+
 @pytest.mark.parametrize("depth", [1, 3])
 def test_best_pairs_with_all_ties(sides, strategy, depth):
     assert rows(best_pairs(*sides, SPEC, "a", depth), *RESULT) == expected(ALL_PAIRS, depth)

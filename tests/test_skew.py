@@ -1,8 +1,10 @@
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
 from samefirm.operators import skew
-from samefirm.operators.skew import skewed_join
+from samefirm.operators.skew import skewed_join, with_group_totals
 from samefirm.session import setting
 from samefirm.sources.workspace import Lookup
 from tests.support import physical_plan, rows
@@ -39,6 +41,19 @@ def test_no_task_gets_a_hot_key_or_the_nulls_whole(spark, table, without_broadca
     assert sum(loads) == 6000 and max(loads) < 1000
 
 
+@pytest.mark.parametrize("rows_per_salt", [100, 10_000])
+def test_group_totals_reach_every_row_and_hot_keys_stay_spread(
+    spark, table, monkeypatch, many_partitions, rows_per_salt
+):
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", rows_per_salt)
+    totals = with_group_totals(table, "key", n=F.count("*"), lowest=F.min("payload"))
+    expected = table.selectExpr("*", "IF(key > 0, 1, 2000)", "IF(key > 0, payload, 0)")
+    assert rows(totals) == rows(expected)
+    with setting(spark, "spark.sql.shuffle.partitions", "24"):
+        placed = totals.select(F.spark_partition_id(), "n").collect()
+    assert max(Counter(task for task, _ in placed).values()) < 10 * rows_per_salt
+
+
 def test_lost_shuffle_output_changes_no_salted_row(spark, table, without_broadcasts):
     values = every_other_key(spark)
     with losing_shuffle_output(spark):

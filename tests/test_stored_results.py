@@ -168,6 +168,20 @@ def test_a_deleted_bridge_splits_a_firm_and_a_new_one_merges_two(spark, tmp_path
     }
 
 
+def test_a_client_that_moves_away_no_longer_joins_its_accounts(spark, tmp_path):
+    west, east = {"city": "Kell", "phone": "2965550111"}, {"postal": "90210", "name": "Qq"}
+    data_dir = made_up.write_tables(
+        tmp_path,
+        crm_accounts=[made_up.account("west", **west), made_up.account("east", **east)],
+        client_master=[made_up.client(1), made_up.client(2, **west), made_up.client(3, **east)],
+        client_extract_lines=[made_up.extract_line(1, made_up.client(1, state="S9"))],
+    )
+    report = reclustering.maintain_entity_clusters(spark, data_dir)
+    assert set(rows(report, "old_cluster_key", "is_split")) == {(1, True)}
+    new_keys = dict(list(rows(report, "record_id", "new_cluster_key")))
+    assert new_keys == {"1": 1, "2": 2, "west": 2, "3": 3, "east": 3}
+
+
 def test_links_follow_a_client_that_moves_away_and_comes_back(spark, tmp_path):
     sources = {
         "crm_accounts": [made_up.account("A")],
