@@ -16,6 +16,9 @@ from samefirm.plans import companies
 from samefirm.plans.companies import COMPANY_MATCH, DEFAULT_CUTOFF
 from samefirm.sources.workspace import Lookup, release, stage, stage_compact
 
+# Chooses between two exact ways to count votes, by the number of records.
+HUGE_FIRM = 10_000
+
 _IS_ACCOUNT, _IS_CLIENT = "record_type = 'account'", "record_type = 'client'"
 
 
@@ -143,12 +146,20 @@ def entity_clusters(
 def golden_records(spark: SparkSession, data_dir: str, cutoff: float = DEFAULT_CUTOFF) -> DataFrame:
     """Merge each firm's records into one: per field the commonest non-empty value, else null.
 
-    Ties go to the lowest value. Votes are counted before the shuffle, so a huge firm is no burden.
+    Ties go to the lowest value. An ordinary firm's records are shuffled once and vote within a
+    task. A huge firm's votes are counted before the shuffle, so that it is no burden.
     """
     clustered = cluster_records(*companies.read_usable(spark, data_dir), cutoff, CLEAN_COLUMNS)
+    voters, is_huge = clustered.dropna(subset="cluster_key"), F.col("cluster_size") > HUGE_FIRM
+    ordinary = voters.where(~is_huge).repartition("cluster_key")
+    return _elect(ordinary).union(_elect(voters.where(is_huge)))
+
+
+def _elect(voters: DataFrame) -> DataFrame:
+    # Unlike ``unpivot``, a generator keeps the partitioning of its input.
+    ballots = F.posexplode(F.array(*CLEAN_COLUMNS)).alias("field", "value")
     votes = (
-        clustered.dropna(subset="cluster_key")
-        .unpivot(["cluster_key", "record_type"], list(CLEAN_COLUMNS), "field", "value")
+        voters.select("cluster_key", "record_type", ballots)
         .groupBy("cluster_key", "field", "value")
         .agg(*companies.count_by_type())
     )
@@ -156,8 +167,8 @@ def golden_records(spark: SparkSession, data_dir: str, cutoff: float = DEFAULT_C
     sizes = [f"sum({n}) div {len(CLEAN_COLUMNS)} AS {n}" for n in ("n_accounts", "n_clients")]
     standing = "struct(-(n_accounts + n_clients), value)"
     winners = [
-        f"min(IF(field = '{column}' AND value != '', {standing}, NULL)).value AS {column}"
-        for column in CLEAN_COLUMNS
+        f"min(IF(field = {field} AND value != '', {standing}, NULL)).value AS {column}"
+        for field, column in enumerate(CLEAN_COLUMNS)
     ]
     return votes.groupBy("cluster_key").agg(*map(F.expr, sizes + winners))
 

@@ -2,9 +2,10 @@
 
 import pytest
 
-from samefirm.plans import reclustering
+from samefirm.plans import entities, reclustering
+from samefirm.plans.entities_sql import GOLDEN_RECORDS
 from tests import made_up
-from tests.support import bytes_moved
+from tests.support import assert_equals_sql, bytes_moved
 
 N_FIRMS, N_WORDS = 300, 100
 NAME_BYTES = 2 * N_FIRMS * N_WORDS * 13
@@ -23,3 +24,12 @@ def times_moved(spark, long_names_dir, without_broadcasts):
 
 def test_maintaining_firms_moves_values_only_to_store_and_score_them(times_moved):
     assert times_moved(reclustering.maintain_entity_clusters) < 6
+
+
+def test_golden_records_take_values_only_to_their_firm(times_moved):
+    assert times_moved(entities.golden_records) < 6
+
+
+def test_huge_firms_elect_the_same_values(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(entities, "HUGE_FIRM", 2)
+    assert_equals_sql(entities.golden_records(spark, odd_dir), GOLDEN_RECORDS, odd_dir)
