@@ -65,8 +65,9 @@ def pairs_within(records: DataFrame, spec: MatchSpec, record_id: str, min_points
 
 def best_totals(left: DataFrame, right: DataFrame, spec: MatchSpec, group: str) -> DataFrame:
     """Per value of the left column ``group``, the ``best_points`` of any of its pairs."""
-    sides = _with_floor(left.select(group, *spec.columns), 0), right.select(*spec.columns)
-    blocks = Blocks(*comparable(*(side.distinct() for side in sides), spec), spec.block)
+    left = left.select(group, *spec.columns, F.hash(*left.columns).alias(SPREAD))
+    right = right.select(*spec.columns, F.hash(*right.columns).alias(SPREAD))
+    blocks = Blocks(*comparable(_with_floor(left, 0), right, spec), spec.block)
     best_in_cells = score_cells(blocks, spec, depth=1)
     return best_in_cells.groupBy(group).agg(F.max("points").alias("best_points"))
 

@@ -11,16 +11,16 @@ from samefirm.functions.hashing import fingerprint
 from samefirm.functions.similarity import token_sort_ratio
 from samefirm.operators import evaluation, scoring
 from samefirm.operators.block_scores import count_scores, score_blocks
-from samefirm.operators.blocking import block_join, block_sizes
+from samefirm.operators.blocking import block_join
 from samefirm.operators.cleaning import CLEAN_COLUMNS
 from samefirm.operators.sampling import sample_rows, stratified_split
 from samefirm.operators.search import best_pairs, best_totals, keep_best, pairs_reaching
-from samefirm.operators.skew import skewed_join
+from samefirm.operators.skew import skewed_join, with_group_totals
 from samefirm.operators.spec import MatchSpec, points_needed, scores_sum
 from samefirm.plans import companies
 from samefirm.plans.companies import COMPANY_MATCH, DEFAULT_CUTOFF, PAIR_KEY
 from samefirm.sources.outputs import SnapshotTable
-from samefirm.sources.workspace import Lookup, output_folder, stage_all
+from samefirm.sources.workspace import Lookup, output_folder, stage_all, stage_compact
 
 # How many labeled pairs one pair of ``_counted_sides`` stands for.
 _PAIR_WEIGHT = "n_accounts * n_clients"
@@ -29,14 +29,20 @@ _SCORES = [*COMPANY_MATCH.score_columns, "scores_sum"]
 
 
 def linked_sides(accounts: DataFrame, clients: DataFrame) -> list[DataFrame]:
-    """The accounts and the clients that have a known link, each once however many it has."""
-    ids = block_sizes(
-        accounts.selectExpr("client_ref AS id"), clients.selectExpr("client_id AS id"), ["id"]
+    """The accounts and the clients that have a known link, each once however many it has.
+
+    They are staged, because pairing reads them several times.
+    """
+    records = accounts.withColumns({"_id": F.col("client_ref"), "_side": F.lit(0)}).unionByName(
+        clients.withColumns({"_id": F.col("client_id"), "_side": F.lit(1)}),
+        allowMissingColumns=True,
     )
-    shared = Lookup(ids.where("n_left > 0 AND n_right > 0").select("id"))
+    with_ids = records.drop("client_ref", "client_id").dropna(subset="_id")
+    grouped = with_group_totals(with_ids, "_id", _first=F.min("_side"), _last=F.max("_side"))
+    linked = stage_compact(grouped.where("_first < _last").drop("_first", "_last"))
     return [
-        skewed_join(accounts, shared.renamed("id", "client_ref"), ["client_ref"], "left_semi"),
-        skewed_join(clients, shared.renamed("id", "client_id"), ["client_id"], "left_semi"),
+        linked.where("_side = 0").withColumnRenamed("_id", "client_ref").select(accounts.columns),
+        linked.where("_side = 1").withColumnRenamed("_id", "client_id").select(clients.columns),
     ]
 
 
@@ -67,7 +73,8 @@ def points_beside_best(
     Those are searched for first and put on the account records, so no pair is ever shuffled.
     """
     best = Lookup(best_totals(accounts, clients, spec, "client_ref"))
-    return with_label(score_blocks(skewed_join(accounts, best, ["client_ref"]), clients, spec))
+    with_best = stage_compact(skewed_join(accounts, best, ["client_ref"]))
+    return with_label(score_blocks(with_best, clients, spec))
 
 
 def _counted_sides(accounts: DataFrame, clients: DataFrame) -> list[DataFrame]:

@@ -2,10 +2,10 @@
 
 import pytest
 
-from samefirm.plans import entities, reclustering
+from samefirm.plans import companies, entities, labeled, reclustering
 from samefirm.plans.entities_sql import GOLDEN_RECORDS
 from tests import made_up
-from tests.support import assert_equals_sql, bytes_moved
+from tests.support import assert_equals_sql, bytes_moved, physical_plan
 
 N_FIRMS, N_WORDS = 300, 100
 NAME_BYTES = 2 * N_FIRMS * N_WORDS * 13
@@ -33,3 +33,8 @@ def test_golden_records_take_values_only_to_their_firm(times_moved):
 def test_huge_firms_elect_the_same_values(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(entities, "HUGE_FIRM", 2)
     assert_equals_sql(entities.golden_records(spark, odd_dir), GOLDEN_RECORDS, odd_dir)
+
+
+def test_linked_records_are_not_joined_again_for_each_read(spark, odd_dir, without_broadcasts):
+    for side in labeled.linked_sides(*companies.stage_usable(spark, odd_dir)):
+        assert "Exchange" not in physical_plan(side) and not side.isEmpty()
