@@ -38,3 +38,7 @@ def test_huge_firms_elect_the_same_values(spark, odd_dir, monkeypatch):
 def test_linked_records_are_not_joined_again_for_each_read(spark, odd_dir, without_broadcasts):
     for side in labeled.linked_sides(*companies.stage_usable(spark, odd_dir)):
         assert "Exchange" not in physical_plan(side) and not side.isEmpty()
+
+
+def test_clustering_moves_values_only_to_clean_and_score_them(times_moved):
+    assert times_moved(entities.entity_clusters) < 3.75
