@@ -3,11 +3,13 @@
 import uuid
 from collections import Counter
 from collections.abc import Callable
+from contextlib import suppress
 from pathlib import Path
 
 import duckdb
 import pandas as pd
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame
 
 from tests.made_up import SOURCES
@@ -58,11 +60,20 @@ def bytes_moved(spark, job: Callable[[], DataFrame]) -> int:
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
-    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
-    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-    stages = map(store.lastStageAttempt, {number for run in jobs for number in run.stageIds})
+    jobs = context.statusTracker().getJobIdsForGroup(group)
+    stages = {s.stageId(): s for job_id in jobs for s in _known_stages(context, job_id)}.values()
     return sum(s.shuffleWriteBytes() + s.diskBytesSpilled() + s.outputBytes() for s in stages)
 
 
+def _known_stages(context, job_id: int) -> list:
+    """A job's stages, without the skipped ones that a long session forgets: they move nothing."""
+    store, stages = context._jsc.sc().statusStore(), []
+    for number in context.statusTracker().getJobInfo(job_id).stageIds:
+        with suppress(Py4JJavaError):
+            stages.append(store.lastStageAttempt(number))
+    assert len(stages) >= store.job(job_id).numCompletedStages(), "a stage that ran is forgotten"
+    return stages
+
+
 def physical_plan(table: DataFrame) -> str:
     return table._jdf.queryExecution().executedPlan().toString()
